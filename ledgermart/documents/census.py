@@ -3,23 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.json_text import descendants, is_json_object, kind_of, outline, pointer
+from ledgermart.functions.json_tree import outline
 from ledgermart.functions.times import parse_time
 
 
-def members_of_outlines(outlines: DataFrame) -> DataFrame:
-    """Replace `outline` by one row per member, with its `path` and `kind`; none if unreadable."""
-    text = F.col("outline")
-    others = [name for name in outlines.columns if name != "outline"]
-    members = outlines.select(*others, F.inline(F.when(is_json_object(text), descendants(text))))
-    return members.select(*others, "path", kind_of(F.col("value")).alias("kind"))
-
-
 def path_census(log: DataFrame) -> DataFrame:
     """Per JSON Pointer and kind of value, the documents that have it and when it was seen.
 
     Most documents share their shape with many others. Each is reduced to its outline and the
-    outlines are counted, so only the distinct ones are taken apart.
+    outlines are counted, so only the distinct ones are spread into a row per member.
     """
     stamped = log.select(
         "event_id",
@@ -35,9 +27,10 @@ def path_census(log: DataFrame) -> DataFrame:
             F.max("row_time").alias("last_seen"),
         )
     )
+    members = F.explode(F.from_json("outline", "map<string, string>")).alias("path", "kind")
     return (
-        members_of_outlines(outlines)
-        .groupBy(pointer(F.col("path")).alias("path"), "kind")
+        outlines.select("*", members)
+        .groupBy("path", "kind")
         .agg(
             F.sum("documents").alias("documents"),
             F.min("first_seen").alias("first_seen"),

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.json_text import leaves_by_pointer
+from ledgermart.documents.flatten import leaves_by_pointer, with_leaves
+from ledgermart.functions.times import parse_time
 from ledgermart.operators.ordered import previous, scan
 from ledgermart.sources import records
 
@@ -14,13 +15,15 @@ def document_diffs(log: DataFrame) -> DataFrame:
     Leaves are compared as text, so key order, escapes, white space and quotes around a number
     are no change. A document's first version gives no rows.
     """
-    versions = records.distinct_documents(
-        log.where("document_id != ''"), keep=["document_id", "row_time", "data"]
+    known = log.where("document_id != ''").select("event_id", "document_id", "timestamp", "data")
+    versions = with_leaves(known.distinct()).select(
+        "event_id",
+        "document_id",
+        parse_time(F.col("timestamp")).alias("row_time"),
+        leaves_by_pointer().alias("new"),
     )
-    flat = versions.withColumn("new", leaves_by_pointer(F.col("data"))).drop("data")
-    paired = scan(flat, ["document_id"], records.LOG_ORDER, old=previous(F.col("new")))
-    compared = F.map_values(F.map_zip_with("old", "new", _compare))
-    differences = F.filter(compared, lambda leaf: leaf.isNotNull())
+    paired = scan(versions, ["document_id"], records.LOG_ORDER, old=previous(F.col("new")))
+    differences = F.array_compact(F.map_values(F.map_zip_with("old", "new", _compare)))
     return paired.select("event_id", "document_id", F.inline(differences)).select(
         "event_id", "path", "document_id", "change", "old_value", "new_value"
     )

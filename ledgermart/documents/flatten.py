@@ -1,16 +1,18 @@
 """Flatten JSON documents of any shape and depth.
 
 A *leaf* is any value that is not an object; arrays stay whole and empty objects give nothing.
-The functions take rows that are unique in `keys` and hold a readable document in `column`.
+Each row is flattened on its own, without a shuffle, and rows without a readable document drop out.
 """
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.json_text import leaves, leaves_by_pointer, pointer
+from ledgermart.functions.json_tree import leaves, unescape_key
+from ledgermart.functions.text import column_named
+from ledgermart.operators.shape import compute_once
 from ledgermart.storage.workspace import materialize
 
 MAX_COLUMNS = 1_000
@@ -24,6 +26,17 @@ _NARROWEST_TYPE = """
 """
 
 
+def with_leaves(rows: DataFrame, column: str = "data") -> DataFrame:
+    """The rows with a readable document in `column`, which is replaced by its `leaves`."""
+    parsed = compute_once(rows, {"leaves": leaves(column_named(column))})
+    return parsed.where("leaves IS NOT NULL").drop(column)
+
+
+def leaves_by_pointer() -> Column:
+    """A row's `leaves` as a map from pointer to a struct, whose `text` may be null."""
+    return F.map_from_arrays("leaves.pointer", F.arrays_zip("leaves.text"))
+
+
 def flatten_by_path(
     rows: DataFrame, keys: Sequence[str], separator: str = "_", column: str = "data"
 ) -> DataFrame:
@@ -31,11 +44,8 @@ def flatten_by_path(
 
     If several leaves get the same name, the last in the document gives the `value`.
     """
-    return (
-        _leaf_rows(rows, keys, column)
-        .groupBy(*keys, F.array_join("leaf.path", separator).alias("name"))
-        .agg(F.max_by("leaf.text", "position").alias("value"))
-    )
+    named = _leaves_by_name(rows, keys, column, lambda pointer: _full_name(pointer, separator))
+    return named.select(*keys, "name", F.element_at("alike", -1)["text"].alias("value"))
 
 
 def flatten_by_parent(
@@ -46,21 +56,21 @@ def flatten_by_parent(
     Leaves of the same name are taken in document order. One is appended to `leaf_values` if the
     one before it lies inside the same object, at any depth; otherwise it starts the list afresh.
     """
-    path = F.col("leaf.path")
-    parent = F.coalesce(F.try_element_at(path, F.lit(-2)), F.lit(top_prefix))
-    name = F.concat(parent, F.lit("."), F.element_at(path, -1))
 
-    def add(so_far: Column, item: Column) -> Column:
-        depth = F.size(item["path"]) - 1
-        last_path = F.try_element_at(so_far, F.lit(-1))["path"]
-        same_object = F.slice(last_path, 1, depth) == F.slice(item["path"], 1, depth)
-        return F.when(same_object, F.concat(so_far, F.array(item))).otherwise(F.array(item))
+    def name(pointer: Column) -> Column:
+        last_two = F.substring_index(pointer, "/", -2)
+        prefix = F.when(last_two == pointer, top_prefix).otherwise("")
+        return F.concat(prefix, unescape_key(F.replace(last_two, F.lit("/"), F.lit("."))))
 
-    # The lists hold leaves of a single document.
-    alike = F.sort_array(F.collect_list(F.struct("position", "leaf.path", "leaf.text")))
-    named = _leaf_rows(rows, keys, column).groupBy(*keys, name.alias("name"))
-    kept = F.aggregate("alike", F.slice("alike", 1, 0), add)
-    return named.agg(alike.alias("alike")).select(*keys, "name", kept["text"].alias("leaf_values"))
+    def add(so_far: Column, leaf: Column) -> Column:
+        holder = F.regexp_extract(leaf["pointer"], "(?s)^.*/", 0)
+        inside = F.try_element_at(so_far, F.lit(-1))["pointer"].startswith(holder)
+        return F.when(inside, F.array_append(so_far, leaf)).otherwise(F.array(leaf))
+
+    folded = F.aggregate("alike", F.slice("alike", 1, 0), add)
+    kept = F.when(F.size("alike") == 1, F.col("alike")).otherwise(folded)
+    named = _leaves_by_name(rows, keys, column, name)
+    return named.select(*keys, "name", kept["text"].alias("leaf_values"))
 
 
 def flatten_wide(
@@ -73,28 +83,55 @@ def flatten_wide(
     """One row per document and one typed column for every leaf path found in the data.
 
     A column is boolean, bigint or double if all its values fit that type, and text otherwise, so
-    no value is lost. Names that would clash, even only in case, get a running number. More than
-    `max_columns` paths are an error.
+    no value is lost. Names that would clash, even only in case, get a running number. If there are
+    more than `max_columns` paths, the rarest go into one more column: the map `other_leaves`.
     """
-    flat = materialize(rows.select(*keys, leaves_by_pointer(F.col(column)).alias("leaves")))
-    found = sorted(
-        flat.select(F.inline(F.map_values("leaves")))
-        .groupBy("path")
-        .agg(pointer(F.col("path")).alias("pointer"), F.expr(_NARROWEST_TYPE).alias("dtype"))
+    flat = materialize(with_leaves(rows, column).select(*keys, "leaves"))
+    commonest = (
+        flat.select(F.inline("leaves"))
+        .groupBy("pointer")
+        .agg(F.expr(_NARROWEST_TYPE).alias("dtype"), F.count("*").alias("documents"))
+        .withColumn("name", _full_name(F.col("pointer"), separator))
+        .orderBy(F.desc("documents"), "pointer")
         .take(max_columns + 1)
     )
-    if len(found) > max_columns:
-        raise ValueError(f"the documents have over {max_columns} leaf paths; flatten them by path")
-    names = _distinct_names([separator.join(leaf.path) for leaf in found], taken=keys)
-    values = [
-        F.col("leaves")[leaf.pointer]["text"].cast(leaf.dtype).alias(name)
-        for leaf, name in zip(found, names)
-    ]
-    return flat.select(*keys, *values)
-
-
-def _leaf_rows(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    return rows.select(*keys, F.posexplode(leaves(F.col(column))).alias("position", "leaf"))
+    paths = sorted(commonest[:max_columns])
+    names = _distinct_names([path.name for path in paths], taken=[*keys, "other_leaves"])
+    texts = F.col("texts")
+    values = [texts[path.pointer].cast(path.dtype).alias(name) for path, name in zip(paths, names)]
+    if len(commonest) > max_columns:
+        placed = [path.pointer for path in paths]
+        others = F.map_filter(texts, lambda pointer, _: ~pointer.isin(placed))
+        values.append(others.alias("other_leaves"))
+    by_pointer = flat.withColumn("texts", F.map_from_arrays("leaves.pointer", "leaves.text"))
+    return by_pointer.select(*keys, *values)
+
+
+def _leaves_by_name(
+    rows: DataFrame, keys: Sequence[str], column: str, name_of: Callable[[Column], Column]
+) -> DataFrame:
+    """One row per document and `name`, with the document's leaves of that name in `alike`."""
+    names, distinct_names = F.col("names"), F.col("name")
+
+    def leaves_called(name: Column) -> Column:
+        return F.filter("leaves", lambda _, position: names[position] == name)
+
+    no_clash = F.size(distinct_names) == F.size(names)
+    alike = F.when(no_clash, F.transform("leaves", lambda leaf: F.array(leaf))).otherwise(
+        F.transform(distinct_names, leaves_called)
+    )
+    return (
+        with_leaves(rows, column)
+        .select(*keys, "leaves", F.transform("leaves.pointer", name_of).alias("names"))
+        .withColumn("name", F.array_distinct(names))
+        .withColumn("alike", alike)
+        .select(*keys, F.inline(F.arrays_zip("name", "alike")))
+    )
+
+
+def _full_name(pointer: Column, separator: str) -> Column:
+    escaped = F.lit(separator.replace("~", "~0"))
+    return unescape_key(F.replace(F.substr(pointer, F.lit(2)), F.lit("/"), escaped))
 
 
 def _distinct_names(wanted: Sequence[str], taken: Collection[str]) -> list[str]:

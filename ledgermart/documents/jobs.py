@@ -11,7 +11,7 @@ from ledgermart.operators.shape import stack
 from ledgermart.sources import records
 from ledgermart.sources.schemas import TRANSACTIONS, USERS
 from ledgermart.sources.tables import RawTables
-from ledgermart.storage.workspace import materialize, output_folder, save
+from ledgermart.storage.workspace import output_folder, save
 
 CARD_LATITUDE = FieldSpec("lat", ("business_card", "coordinates", "lat"), "float")
 OPTIONAL_PROFILE_FIELDS = (
@@ -60,19 +60,19 @@ def json_path_default(
 
 def flatten_full_path(spark: SparkSession, data_dir: str, separator: str = "_") -> DataFrame:
     """The leaves of every profile snapshot, named by their full path."""
-    return flatten.flatten_by_path(_snapshots(spark, data_dir), ["event_id"], separator)
+    return flatten.flatten_by_path(_profile_texts(spark, data_dir), ["event_id"], separator)
 
 
 def flatten_parent_prefix(spark: SparkSession, data_dir: str, top_prefix: str = "_") -> DataFrame:
     """The leaves of every profile snapshot, in lists named by immediate parent and key."""
-    return flatten.flatten_by_parent(_snapshots(spark, data_dir), ["event_id"], top_prefix)
+    return flatten.flatten_by_parent(_profile_texts(spark, data_dir), ["event_id"], top_prefix)
 
 
 def flatten_users_wide(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, separator: str = "_"
 ) -> DataFrame:
     """Publish the profile snapshots as a table with a typed column for every leaf path."""
-    wide = flatten.flatten_wide(materialize(_snapshots(spark, data_dir)), ["event_id"], separator)
+    wide = flatten.flatten_wide(_profile_texts(spark, data_dir), ["event_id"], separator)
     return save(wide, f"{output_folder(spark, output_dir, 'published')}/users_wide")
 
 
@@ -91,5 +91,5 @@ def _change_logs(raw: RawTables) -> dict[str, DataFrame]:
     return {source.table: raw.read(source) for source in (USERS, TRANSACTIONS)}
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.distinct_documents(RawTables(spark, data_dir).users, keep=["data"])
+def _profile_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RawTables(spark, data_dir).users.select("event_id", "data").distinct()

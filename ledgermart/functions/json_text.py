@@ -58,11 +58,6 @@ def unwrap(envelope: Column) -> Column:
     return F.when(intact, F.get(content, 0))
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one JSON object, with at most white space around it."""
-    return let(parse_enveloped(text, StructType()), unwrap).isNotNull()
-
-
 def is_json_value(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind."""
     return let(
@@ -71,39 +66,6 @@ def is_json_value(text: Column) -> Column:
     )
 
 
-def outline(text: Column) -> Column:
-    """The document with every number replaced by 0 and every string value by "0".
-
-    Keys, kinds and syntax errors stay, so documents of one shape share one outline.
-    """
-    return F.regexp_replace(text, _NEXT_SCALAR, "${before}${quote}0${quote}")
-
-
-def kind_of(tagged: Column) -> Column:
-    """Name the kind of a tagged value: object, array, string, number, boolean or null."""
-    return (
-        F.when(tagged.isNull(), "null")
-        .when(tagged.startswith(":"), "string")
-        .when(tagged.endswith(":"), "number")
-        .when(tagged.startswith("{"), "object")
-        .when(tagged.startswith("["), "array")
-        .otherwise("boolean")
-    )
-
-
-def text_of(tagged: Column) -> Column:
-    """A tagged string's own text; any other value as compact JSON with numbers as written."""
-    untagged = F.regexp_replace(
-        tagged, _NEXT_TAGGED_SCALAR, "${before}${number}${quote}${text}${quote}"
-    )
-    return (
-        F.when(tagged.startswith(":"), F.substr(tagged, F.lit(2)))
-        .when(tagged.endswith(":"), F.substring_index(tagged, ":", 1))
-        .when(tagged.contains("\\uD"), _with_plain_emoji(untagged))
-        .otherwise(untagged)
-    )
-
-
 def look_up(text: Column, paths: Column) -> Column:
     """Follow each of an array of key paths through a document; null if it is no JSON object.
 
@@ -119,82 +81,23 @@ def look_up(text: Column, paths: Column) -> Column:
     )
 
 
-def descendants(text: Column) -> Column:
-    """Every member of a JSON object at any depth, in document order; arrays are not entered.
-
-    Gives structs of `path` (the keys from the top down) and tagged `value`; an object's value is
-    '{}'. Each pass opens one more level, and a document has no more levels than opening braces.
-    """
-
-    def node(path: Column, value: Column, pending: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"), pending.alias("pending"))
-
-    def open_node(parent: Column) -> Column:
-        children = F.transform(
-            let(_members(parent["value"]), _distinct_entries),
-            lambda member: node(
-                F.concat(parent["path"], F.array(member["key"])),
-                member["value"],
-                member["value"].startswith("{"),
-            ),
-        )
-        opened = F.concat(F.array(node(parent["path"], F.lit("{}"), F.lit(False))), children)
-        return F.when(parent["pending"], opened).otherwise(F.array(parent))
-
-    def progress(nodes: Column, done: bool) -> Column:
-        return F.struct(nodes.alias("nodes"), F.lit(done).alias("done"))
+def _tag(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_SCALAR, '${before}"${number}:${text}"')
 
-    def open_level(state: Column, _: Column) -> Column:
-        nodes = state["nodes"]
-        deeper = progress(F.flatten(F.transform(nodes, open_node)), False)
-        return (
-            F.when(state["done"], state)
-            .when(F.exists(nodes, lambda each: each["pending"]), deeper)
-            .otherwise(progress(nodes, True))
-        )
 
-    braces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("{")))
-    top = node(F.array().cast("array<string>"), _tag(text), F.lit(True))
-    return F.aggregate(
-        F.array_repeat(F.lit(0), braces),
-        progress(F.array(top), False),
-        open_level,
-        lambda state: F.slice(state["nodes"], 2, F.size(state["nodes"])),
+def _text_of(tagged: Column) -> Column:
+    """A tagged string's own text; any other value as compact JSON with numbers as written."""
+    untagged = F.regexp_replace(
+        tagged, _NEXT_TAGGED_SCALAR, "${before}${number}${quote}${text}${quote}"
     )
-
-
-def leaves(text: Column) -> Column:
-    """The `path`, `kind` and `text` of an object's values that aren't objects, in their order."""
-    return F.transform(
-        F.filter(descendants(text), lambda member: ~member["value"].eqNullSafe("{}")),
-        lambda leaf: F.struct(
-            leaf["path"].alias("path"),
-            kind_of(leaf["value"]).alias("kind"),
-            text_of(leaf["value"]).alias("text"),
-        ),
+    return (
+        F.when(tagged.startswith(":"), F.substr(tagged, F.lit(2)))
+        .when(tagged.endswith(":"), F.substring_index(tagged, ":", 1))
+        .when(tagged.contains("\\uD"), _with_plain_emoji(untagged))
+        .otherwise(untagged)
     )
 
 
-def leaves_by_pointer(text: Column) -> Column:
-    """The `leaves` as a map from their JSON Pointers."""
-    entries = F.transform(leaves(text), lambda leaf: F.struct(pointer(leaf["path"]), leaf))
-    return F.map_from_entries(entries)
-
-
-def pointer(path: Column) -> Column:
-    """Write an array of keys as a JSON Pointer (RFC 6901)."""
-
-    def step(key: Column) -> Column:
-        escaped = F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-        return F.concat(F.lit("/"), escaped)
-
-    return F.array_join(F.transform(path, step), "")
-
-
-def _tag(text: Column) -> Column:
-    return F.regexp_replace(text, _NEXT_SCALAR, '${before}"${number}:${text}"')
-
-
 def _members(tagged_object: Column) -> Column:
     """One level of an object as a map, in document order and with repeated keys still in it."""
     return F.from_json(tagged_object, _MEMBERS, _STRICT)
@@ -205,14 +108,6 @@ def _last_entry(members: Column, key: Column) -> Column:
     return F.try_element_at(named, F.lit(-1))
 
 
-def _distinct_entries(members: Column) -> Column:
-    """A repeated key keeps its first place and its last value."""
-    keys = F.array_distinct(F.map_keys(members))
-    return F.when(F.size(keys) == F.size(members), F.map_entries(members)).otherwise(
-        F.transform(keys, lambda key: _last_entry(members, key))
-    )
-
-
 def _follow(top: Column, path: Column) -> Column:
     nothing = F.lit(None).cast("string")
 
@@ -241,7 +136,7 @@ def _follow(top: Column, path: Column) -> Column:
         return F.struct(
             end["status"].alias("status"),
             end["failed_key"].alias("failed_key"),
-            text_of(end["value"]).alias("text"),
+            _text_of(end["value"]).alias("text"),
         )
 
     return F.aggregate(path, state(FOUND, nothing, nothing, top), step, outcome)

@@ -6,6 +6,7 @@ the parser respelled) are read a second time by the slower, exact lookup. Both r
 one pass over the rows and without a shuffle.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
@@ -23,14 +24,14 @@ from ledgermart.operators.shape import compute_once
 
 READABLE = "readable"
 
-# What `from_json` returns for a number with a fraction or an exponent.
-_RESPELLED = r'(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
-# Such a number is still right to the cent, and as a float, if it is short.
-_INEXACT_AMOUNT = rf"^(?!-?\d{{1,6}}\.\d\d?\z){_RESPELLED}"
-_INEXACT_WHOLE_NUMBER = rf"^{_RESPELLED}"
-# As text, also -0 is respelled, and so is any number inside an array or an object.
-_INEXACT_TEXT = rf"^(?:{_RESPELLED}|0\z|[\[{{])"
-_INEXACT = {"float": _INEXACT_AMOUNT, "money": _INEXACT_AMOUNT, "int": _INEXACT_WHOLE_NUMBER}
+# `from_json` returns a number with a fraction or an exponent as the nearest double prints. If that
+# text is as short as these patterns allow, it converts to the same value as the written number.
+_SHORT_FRACTIONS = {
+    "float": r"^-?(?:\d{1,6}\.\d{1,4}|\d{1,3}\.\d{1,7})\z",
+    "money": r"^-?\d{1,7}\.\d\d?\z",
+}
+# As text, -0 and overflowing numbers are respelled too, as is any inside an array or an object.
+_RESPELLED_TEXT = r'^(?:(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity"|0)\z|[\[{])'
 
 _WORKING_COLUMNS = ("_document", "_paths", "_envelope", "_quick", "_exact")
 
@@ -76,6 +77,17 @@ class _Reading:
     def value(self) -> Column:
         return convert(self.text, self.spec.dtype)
 
+    @property
+    def may_be_respelled(self) -> Column:
+        """The cheap tests come first and spare most values the regular expression."""
+        text = self.quick
+        if self.spec.dtype in ("int", "bigint"):
+            return text.contains(".")
+        if self.spec.dtype in _SHORT_FRACTIONS:
+            return text.contains(".") & ~text.rlike(_SHORT_FRACTIONS[self.spec.dtype])
+        starts_with_letter = text.between("a", "zz") | text.between("A", "Zz")
+        return ~starts_with_letter & text.rlike(_RESPELLED_TEXT)
+
 
 def specs_from(declared: Mapping[str, Mapping[str, Any]]) -> list[FieldSpec]:
     """Build specs from plain data, such as {"stars": {"path": ["rating", "stars"], ...}}."""
@@ -153,11 +165,11 @@ def _read(
     for position, spec in enumerate(specs):
         leaf = reduce(Column.getField, spec.path, quick) if shape else F.lit(None).cast("string")
         readings.append(_Reading(spec, leaf, exact[position]))
-        doubts.append(leaf.rlike(_INEXACT.get(spec.dtype, _INEXACT_TEXT)))
+        doubts.append(readings[-1].may_be_respelled)
         if spec.required or spec in explain:
             doubts.append(leaf.isNull())
         elif spec in tell_null:
-            doubts.append(leaf.isNull() & document.contains("null"))
+            doubts.append(leaf.isNull() & _may_hold_null(document, spec.path[-1]))
 
     text = column_named(column)
     inputs = {
@@ -196,6 +208,13 @@ def _shape_of(paths: Sequence[tuple[str, ...]]) -> StructType | None:
     return StructType(fields)
 
 
+def _may_hold_null(document: Column, key: str) -> Column:
+    """Whether null follows this key anywhere in the text, or follows a key with an escape."""
+    return document.contains("null") & document.rlike(
+        rf'(?:{re.escape(key)}|\\.[^"]*+)"\s*+:\s*+null'
+    )
+
+
 @cache
 def _quick_parse() -> Column:
     return json_text.unwrap(F.col("_envelope"))

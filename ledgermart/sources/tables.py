@@ -5,6 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.sources import schemas
+from ledgermart.storage.files import Folder
+
+# Spark gives a task no less than this much of a file.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+# Below this size a table is parsed sooner than it is shuffled.
+_TINY_TABLE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -16,7 +22,8 @@ class RawTables:
 
     def read(self, source: schemas.Source) -> DataFrame:
         """The raw rows of one of the three logs."""
-        return self._scan(source.table, source.schema)
+        rows = self._scan(source.table, source.schema)
+        return self._spread(rows, source.table, source.number_column) if source.fields else rows
 
     @property
     def transactions(self) -> DataFrame:
@@ -36,7 +43,8 @@ class RawTables:
     @property
     def deliveries(self) -> DataFrame:
         """Later CSV deliveries of the ledger's change log, one row per file."""
-        return self._scan("export_files", schemas.DELIVERIES_SCHEMA)
+        files = self._scan("export_files", schemas.DELIVERIES_SCHEMA)
+        return self._spread(files, "export_files", "file_id")
 
     @property
     def field_specs(self) -> DataFrame:
@@ -45,3 +53,15 @@ class RawTables:
 
     def _scan(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+
+    def _spread(self, rows: DataFrame, table: str, key: str) -> DataFrame:
+        """Deal out a table that is too small to give every core a split, as parsing it is slow.
+
+        Larger tables are read as they lie, without a shuffle.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if len(rows.inputFiles()) >= cores:
+            return rows
+        size = Folder(self.spark, self.folder).size_of(f"{table}.parquet")
+        too_few_splits = _TINY_TABLE_BYTES < size < cores * _LEAST_SPLIT_BYTES
+        return rows.repartition(cores, key) if too_few_splits else rows

@@ -24,6 +24,10 @@ class Folder:
         """Whether a file or folder of this name lies inside."""
         return self._files.exists(self._locate(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file or folder inside."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def finished_datasets(self) -> list[str]:
         """The names of the subfolders whose write has been committed."""
         markers = self._files.globStatus(self._locate(f"*/{SUCCESS_MARKER}")) or []
