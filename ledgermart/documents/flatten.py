@@ -111,21 +111,24 @@ def _leaves_by_name(
     rows: DataFrame, keys: Sequence[str], column: str, name_of: Callable[[Column], Column]
 ) -> DataFrame:
     """One row per document and `name`, with the document's leaves of that name in `alike`."""
-    names, distinct_names = F.col("names"), F.col("name")
+    ordered, starts = F.col("ordered"), F.col("starts")
 
-    def leaves_called(name: Column) -> Column:
-        return F.filter("leaves", lambda _, position: names[position] == name)
+    def named(leaf: Column, place: Column) -> Column:
+        return F.struct(name_of(leaf["pointer"]).alias("name"), place, leaf.alias("leaf"))
+
+    def new_name_at(entry: Column, index: Column) -> Column:
+        return F.when(~entry["name"].eqNullSafe(F.get(ordered, index - 1)["name"]), index)
+
+    def stretch(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size(ordered))
+        return F.slice(ordered, start + 1, end - start)
 
-    no_clash = F.size(distinct_names) == F.size(names)
-    alike = F.when(no_clash, F.transform("leaves", lambda leaf: F.array(leaf))).otherwise(
-        F.transform(distinct_names, leaves_called)
-    )
     return (
         with_leaves(rows, column)
-        .select(*keys, "leaves", F.transform("leaves.pointer", name_of).alias("names"))
-        .withColumn("name", F.array_distinct(names))
-        .withColumn("alike", alike)
-        .select(*keys, F.inline(F.arrays_zip("name", "alike")))
+        .select(*keys, F.sort_array(F.transform("leaves", named)).alias("ordered"))
+        .withColumn("starts", F.array_compact(F.transform(ordered, new_name_at)))
+        .select(*keys, F.explode(F.transform(starts, stretch)).alias("stretch"))
+        .select(*keys, F.expr("stretch[0].name AS name"), F.expr("stretch.leaf AS alike"))
     )
 
 

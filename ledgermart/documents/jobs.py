@@ -9,7 +9,6 @@ from ledgermart.documents import census, diffs, flatten, requested
 from ledgermart.operators.fields import FieldSpec, trace_field
 from ledgermart.operators.shape import stack
 from ledgermart.sources import records
-from ledgermart.sources.schemas import TRANSACTIONS, USERS
 from ledgermart.sources.tables import RawTables
 from ledgermart.storage.workspace import output_folder, save
 
@@ -29,7 +28,7 @@ def json_shred_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = requested.read_requests(raw.field_specs)
     values = [
         requested.requested_values(log, [it for it in requests if it.source_table == table])
-        for table, log in _change_logs(raw).items()
+        for table, log in raw.change_logs.items()
     ]
     return reduce(DataFrame.union, values)
 
@@ -37,7 +36,7 @@ def json_shred_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every field of the spec table, how often it is missing, null or lost in conversion."""
     raw = RawTables(spark, data_dir)
-    return requested.conformance(_change_logs(raw), raw.field_specs)
+    return requested.conformance(raw.change_logs, raw.field_specs)
 
 
 def json_path_strict(
@@ -78,7 +77,7 @@ def flatten_users_wide(
 
 def json_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and kind of value in both change logs, with when it was first and last seen."""
-    logs = _change_logs(RawTables(spark, data_dir))
+    logs = RawTables(spark, data_dir).change_logs
     return stack({table: census.path_census(log) for table, log in logs.items()}, "source")
 
 
@@ -87,9 +86,5 @@ def user_document_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return diffs.document_diffs(RawTables(spark, data_dir).users)
 
 
-def _change_logs(raw: RawTables) -> dict[str, DataFrame]:
-    return {source.table: raw.read(source) for source in (USERS, TRANSACTIONS)}
-
-
 def _profile_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return RawTables(spark, data_dir).users.select("event_id", "data").distinct()

@@ -28,6 +28,7 @@ class _Number(str):
     __slots__ = ()
 
 
+_encode = json.JSONEncoder(ensure_ascii=False).encode
 _KINDS = {
     dict: "object",
     list: "array",
@@ -110,11 +111,21 @@ def _text(value: Any) -> str:
 
 
 def _compact(value: Any) -> str:
-    if type(value) is list:
-        return "[" + ",".join(map(_compact, value)) + "]"
-    if type(value) is dict:
-        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
-    return value if type(value) is _Number else json.dumps(value, ensure_ascii=False)
+    """JSON without white space. `pending` holds values with the text around them, last first."""
+    written, pending = [], [("", value, "")]
+    while pending:
+        before, value, after = pending.pop()
+        if type(value) not in (dict, list) or not value:
+            written += [before, value if type(value) is _Number else _encode(value), after]
+            continue
+        if type(value) is dict:
+            brackets, inner = "{}", [[f",{_encode(key)}:", it, ""] for key, it in value.items()]
+        else:
+            brackets, inner = "[]", [[",", it, ""] for it in value]
+        inner[0][0] = before + brackets[0] + inner[0][0].removeprefix(",")
+        inner[-1][2] = brackets[1] + after
+        pending += reversed(inner)
+    return "".join(written)
 
 
 def _utf8(text: str) -> bytes:

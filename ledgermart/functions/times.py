@@ -50,6 +50,11 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def moment_or_now(moment: datetime | None) -> Column:
+    """A constant timestamp: `moment`, or without one the time of this call."""
+    return F.lit(in_utc(moment or datetime.now(UTC)))
+
+
 def epoch_seconds(moment: datetime) -> int:
     """Whole seconds from 1970 to `moment`."""
     return int(in_utc(moment).timestamp())

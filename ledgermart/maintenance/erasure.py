@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.fields import shred
 from ledgermart.operators.joins import assemble
-from ledgermart.session import run_together
+from ledgermart.session import side_by_side
 from ledgermart.sources import records
-from ledgermart.sources.schemas import ANALYTICS, TRANSACTIONS, USER_ID, USERS
+from ledgermart.sources.schemas import ANALYTICS, TRANSACTIONS, USER_ID, USERS, Source
 from ledgermart.storage.workspace import materialize, save
 
 _OWNER_IN_PATH = r"(?s)^users/(.+)/entries\z"
+_COUNTED_AS = {USERS: "user_rows", TRANSACTIONS: "transaction_rows", ANALYTICS: "analytics_rows"}
 
 
 def closed_accounts(raw_users: DataFrame) -> DataFrame:
@@ -22,33 +23,31 @@ def closed_accounts(raw_users: DataFrame) -> DataFrame:
 def erase_accounts(
     raw_users: DataFrame, raw_analytics: DataFrame, raw_transactions: DataFrame, folder: str
 ) -> DataFrame:
-    """Write the three tables and an audit record to `folder`, and return that record.
+    """Write the three tables to `<folder>/kept` and an audit record beside them; return the record.
 
     A ledger row belongs to the user that its document names, or failing that to the one in its
     path. The inputs are only read.
     """
     closed = materialize(closed_accounts(raw_users))
-    ids = closed.selectExpr("user_id AS closed_id")
+    logs = {USERS: raw_users, TRANSACTIONS: raw_transactions, ANALYTICS: raw_analytics}
 
-    def erase(raw: DataFrame, owner: str, table: str, count: str) -> DataFrame:
-        is_closed = F.col(owner) == F.col("closed_id")
-        save(raw.join(ids, is_closed, "left_anti"), f"{folder}/{table}")
-        erased = raw.join(ids, is_closed, "left_semi")
-        return erased.groupBy(F.col(owner).alias("user_id")).agg(F.count("*").alias(count))
+    def erase(source: Source) -> DataFrame:
+        # Rows are left out by number, which unlike the user spreads a large account evenly.
+        raw, number = logs[source], source.number_column
+        doomed = _with_owner(raw, source).join(closed, "user_id", "left_semi")
+        erased = materialize(doomed.groupBy(number, "user_id").count())
+        save(raw.join(erased, number, "left_anti"), f"{folder}/kept/{source.table}.parquet")
+        return erased.groupBy("user_id").agg(F.sum("count").alias(_COUNTED_AS[source]))
 
-    def erase_transactions() -> DataFrame:
-        # The documents are parsed once, for the numbers of the rows to leave out of the copy.
+    counts = side_by_side(closed.sparkSession, erase, logs)
+    return save(assemble(closed, list(counts.values()), "user_id").fillna(0), f"{folder}/audit")
+
+
+def _with_owner(raw: DataFrame, source: Source) -> DataFrame:
+    """Raw rows with the account that they belong to as `user_id`."""
+    if source == USERS:
+        return raw.withColumn("user_id", F.col("document_id"))
+    if source == TRANSACTIONS:
         owner = F.coalesce("user_id", F.regexp_extract("parent_path", _OWNER_IN_PATH, 1))
-        owned = shred(raw_transactions, [USER_ID], on_unreadable="flag").withColumn("user_id", owner)
-        doomed = owned.join(closed, "user_id", "left_semi")
-        erased = materialize(doomed.groupBy("event_id", "user_id").count())
-        save(raw_transactions.join(erased, "event_id", "left_anti"), f"{folder}/{TRANSACTIONS.table}")
-        return erased.groupBy("user_id").agg(F.sum("count").alias("transaction_rows"))
-
-    counts = run_together(
-        closed.sparkSession,
-        lambda: erase(raw_users, "document_id", USERS.table, "user_rows"),
-        erase_transactions,
-        lambda: erase(raw_analytics, "user_id", ANALYTICS.table, "analytics_rows"),
-    )
-    return save(assemble(closed, counts, "user_id").fillna(0), f"{folder}/audit")
+        return shred(raw, [USER_ID], on_unreadable="flag").withColumn("user_id", owner)
+    return raw

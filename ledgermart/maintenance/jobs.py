@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from ledgermart.maintenance.upsert import MergedCustomers
 from ledgermart.operators import metrics
 from ledgermart.operators.joins import assemble
 from ledgermart.plans import customers
-from ledgermart.session import run_together
+from ledgermart.session import side_by_side
 from ledgermart.sources import records, schemas
 from ledgermart.sources.tables import RawTables
 from ledgermart.storage.workspace import output_folder, save
@@ -27,6 +26,12 @@ MID_YEAR = datetime(2021, 7, 1, tzinfo=UTC)
 NEW_YEAR = datetime(2022, 1, 1, tzinfo=UTC)
 LAST_MONTH = datetime(2022, 4, 1, tzinfo=UTC)
 
+_ROWS_ARE_CALLED = {
+    schemas.TRANSACTIONS: "entries",
+    schemas.USERS: "snapshots",
+    schemas.ANALYTICS: "app_events",
+}
+
 
 def customer_table_upsert(
     spark: SparkSession,
@@ -40,7 +45,7 @@ def customer_table_upsert(
     listed again, like one that is retried, changes nothing.
     """
     raw = RawTables(spark, data_dir)
-    table = MergedCustomers(spark, f"{output_folder(spark, output_dir, 'merged')}/customers")
+    table = MergedCustomers(spark, f"{output_folder(spark, output_dir, 'merged')}/customers_merged")
     for run_time in run_times:
         logs = [
             raw.read(source).where(_stored_before(source, run_time))
@@ -112,7 +117,8 @@ def transactions_partition_refresh(
     """Load the entries stored before `cut` by month, add the later ones, and report the effect."""
     log = RawTables(spark, data_dir).transactions
     is_recent = _stored_before(schemas.TRANSACTIONS, cut).eqNullSafe(False)
-    table = MonthlyTransactions(spark, f"{output_folder(spark, output_dir, 'monthly')}/transactions")
+    folder = output_folder(spark, output_dir, "monthly")
+    table = MonthlyTransactions(spark, f"{folder}/transactions_by_month")
     table.refresh(log.where(~is_recent))
     return table.refresh_and_report(log.where(is_recent))
 
@@ -149,17 +155,12 @@ def consistent_user_sample(
     raw = RawTables(spark, data_dir)
     folder = f"{output_folder(spark, output_dir, 'sampled')}/sample"
 
-    def write_and_count(source: schemas.Source, count: str) -> DataFrame:
+    def write_and_count(source: schemas.Source) -> DataFrame:
         chosen = sampling.sample_source(raw.read(source), source, fraction, seed)
         stored = sampling.with_owner(save(chosen, f"{folder}/{source.table}.parquet"), source)
-        return stored.groupBy(F.col("owner").alias("user_id")).agg(F.count("*").alias(count))
-
-    entries, *others = run_together(
-        spark,
-        partial(write_and_count, schemas.TRANSACTIONS, "entries"),
-        partial(write_and_count, schemas.USERS, "snapshots"),
-        partial(write_and_count, schemas.ANALYTICS, "app_events"),
-    )
+        return stored.groupBy("owner").count().toDF("user_id", _ROWS_ARE_CALLED[source])
+
+    entries, *others = side_by_side(spark, write_and_count, _ROWS_ARE_CALLED).values()
     return assemble(entries, others, "user_id", how="full").fillna(0)
 
 

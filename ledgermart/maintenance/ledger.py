@@ -36,7 +36,10 @@ class CurrentLedger:
         """Merge a batch of the change log. A batch that stopped halfway counts as not applied."""
         batch = len(self._taken.batches())
         changes = records.changes(log, *_FIELDS).withColumnRenamed("deleted", "gone")
-        known = self._taken.read(self._documents.batches())
+        # Numbers rise with arrival, so their range lets the scan skip most earlier batches.
+        least, greatest = log.selectExpr("min(event_id)", "max(event_id)").first()
+        in_range = F.col("event_id").between(F.lit(least), F.lit(greatest))
+        known = self._taken.read(self._documents.batches()).where(in_range)
         unseen = changes.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti")
         self._taken.append(unseen, batch)
 

@@ -38,7 +38,9 @@ FEATURES = {
 }
 
 
-def activity(raw_transactions: DataFrame, raw_users: DataFrame, raw_analytics: DataFrame) -> DataFrame:
+def activity(
+    raw_transactions: DataFrame, raw_users: DataFrame, raw_analytics: DataFrame
+) -> DataFrame:
     """One row per timed entry, snapshot and app event of a user: its `kind`, `day` and rating."""
     kinds = {
         "entry": records.documents(raw_transactions, schemas.USER_ID),

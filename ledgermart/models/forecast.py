@@ -78,7 +78,7 @@ def forecast_gmv(raw_transactions: DataFrame, month: date, folder: str) -> DataF
 
 
 def errors(forecasts: DataFrame) -> DataFrame:
-    """Root mean square log errors of the forecast, of last month's value and of the best constant."""
+    """Root mean square log errors of the forecast, last month's value and the best constant."""
     error = "sqrt(avg(pow(log1p({}) - log1p(actual_gmv), 2)))"
     return forecasts.selectExpr(
         "count(*) AS users",

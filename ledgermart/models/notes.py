@@ -19,7 +19,9 @@ WORD_BUCKETS = 2**16
 _WORD = r"[\p{L}\p{M}\p{N}]++|\p{So}"
 
 
-def predict_entry_types(raw_transactions: DataFrame, learn_before: datetime, folder: str) -> DataFrame:
+def predict_entry_types(
+    raw_transactions: DataFrame, learn_before: datetime, folder: str
+) -> DataFrame:
     """Learn from typed entries stored before a time, and predict the type of all other notes.
 
     The model is naive Bayes over the set of a note's words. Writes the `model`, the `predictions`

@@ -45,7 +45,8 @@ def segment_users(raw_transactions: DataFrame, segments: int, model_path: str) -
         k=segments, featuresCol="scaled", predictionCol="segment", maxIter=50, tol=0.01, seed=1
     )
     vectors = users.select(feature_vector(FEATURES))
-    return assign_segments(users, fit_and_save(Pipeline(stages=[scaling, clustering]), vectors, model_path))
+    model = fit_and_save(Pipeline(stages=[scaling, clustering]), vectors, model_path)
+    return assign_segments(users, model)
 
 
 def assign_segments(users: DataFrame, model: PipelineModel) -> DataFrame:

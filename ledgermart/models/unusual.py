@@ -5,10 +5,12 @@ together, such as many entries with no app events.
 """
 
 import numpy as np
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.times import SECONDS_PER_DAY
+from ledgermart.models.training import feature_vector
 from ledgermart.operators.joins import assemble
 from ledgermart.plans.customers import LEDGER_FIELDS
 from ledgermart.sources import records, schemas
@@ -33,7 +35,9 @@ FEATURES = {
 }
 
 
-def behaviour(raw_transactions: DataFrame, raw_users: DataFrame, raw_analytics: DataFrame) -> DataFrame:
+def behaviour(
+    raw_transactions: DataFrame, raw_users: DataFrame, raw_analytics: DataFrame
+) -> DataFrame:
     """One row of features per user found in any of the three sources."""
     entries = records.distinct_documents(
         raw_transactions, *LEDGER_FIELDS, schemas.CREATION_TIME, keep=["operation"]
@@ -75,31 +79,32 @@ def behaviour(raw_transactions: DataFrame, raw_users: DataFrame, raw_analytics:
 def unusualness(users: DataFrame, key: str = "user_id", reasons: int = 3) -> DataFrame:
     """Per row of numeric features, a `score` that is about 1 for an ordinary one, and `reasons`.
 
-    The reasons name the features that add most to the score. `users` is read twice.
+    The reasons name the features that add most to the score. `users` is read more than once.
     """
     names = [name for name in users.columns if name != key]
-    covariances = F.array([F.array([F.covar_pop(row, other) for other in names]) for row in names])
-    moments = users.agg(F.array([F.avg(name) for name in names]), covariances).first()
-    means, covariance = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
-    spreads = np.sqrt(np.diag(covariance))
-    spreads[spreads < 1e-9] = np.inf
-    precision = np.linalg.inv(covariance / np.outer(spreads, spreads) + RIDGE * np.eye(len(names)))
-    weights = precision / np.outer(spreads, spreads)
-
-    centred = [f"(`{name}` - {mean:.17e})" for name, mean in zip(names, means)]
+    means, weights = _centre_and_precision(users.select(feature_vector(names)), len(names))
+    centred = F.array([F.col(name) - mean for name, mean in zip(names, means.tolist())])
+    dot_product = "aggregate(zip_with(row, centred, (w, x) -> w * x), 0D, (a, b) -> a + b)"
+    parts = F.expr(f"transform(weights, (row, i) -> centred[i] * {dot_product}) AS part")
+    ranked = F.sort_array(F.arrays_zip(parts, F.lit(names).alias("feature")), asc=False)
+    return (
+        users.select(key, centred.alias("centred"), F.array(*map(F.lit, weights)).alias("weights"))
+        .select(key, ranked.alias("parts"))
+        .selectExpr(
+            key,
+            "sqrt(greatest(aggregate(parts.part, 0D, (a, b) -> a + b), 0) / size(parts)) AS score",
+            f"slice(parts.feature, 1, {reasons}) AS reasons",
+        )
+    )
 
-    def contribution(row: int) -> str:
-        weighted = " + ".join(f"{weight:.17e} * {it}" for weight, it in zip(weights[row], centred))
-        return f"{centred[row]} * ({weighted})"
 
-    parts = F.array(
-        [
-            F.struct(F.expr(contribution(row)).alias("part"), F.lit(name).alias("feature"))
-            for row, name in enumerate(names)
-        ]
-    )
-    return users.select(key, F.sort_array(parts, asc=False).alias("parts")).selectExpr(
-        key,
-        "sqrt(greatest(aggregate(parts.part, 0D, (a, b) -> a + b), 0) / size(parts)) AS score",
-        f"slice(parts.feature, 1, {reasons}) AS reasons",
-    )
+def _centre_and_precision(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features' means and the inverse of their covariance; constant features get no weight."""
+    if len(vectors.take(2)) < 2:
+        return np.zeros(size), np.zeros((size, size))
+    (moments,) = vectors.agg(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()
+    spreads = moments["std"].toArray()
+    spreads = np.where(spreads < 1e-9, np.inf, spreads)
+    correlation = np.nan_to_num(Correlation.corr(vectors, "features").first()[0].toArray())
+    precision = np.linalg.inv(correlation + RIDGE * np.eye(size))
+    return moments["mean"].toArray(), precision / np.outer(spreads, spreads)

@@ -4,6 +4,9 @@ Every document is parsed once, into a struct of just the wanted paths. The few f
 struct may not tell the whole truth (broken text, a scalar where an object belongs, a number that
 the parser respelled) are read a second time by the slower, exact lookup. Both run in the JVM, in
 one pass over the rows and without a shuffle.
+
+The working columns are arrays with one element per spec: `_quick` holds the texts from the first
+parse, `_exact` the results of the lookup where it was needed, and `_texts` the better of the two.
 """
 
 import re
@@ -20,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgermart.functions import json_text
 from ledgermart.functions.conversions import convert
 from ledgermart.functions.text import column_named
-from ledgermart.operators.shape import compute_once
+from ledgermart.operators.shape import compute_once, insist
 
 READABLE = "readable"
 
@@ -33,7 +36,7 @@ _SHORT_FRACTIONS = {
 # As text, -0 and overflowing numbers are respelled too, as is any inside an array or an object.
 _RESPELLED_TEXT = r'^(?:(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity"|0)\z|[\[{])'
 
-_WORKING_COLUMNS = ("_document", "_paths", "_envelope", "_quick", "_exact")
+_WORKING_COLUMNS = ("_document", "_paths", "_envelope", "_parsed", "_quick", "_exact", "_texts")
 
 
 @dataclass(frozen=True)
@@ -57,38 +60,6 @@ class FieldSpec:
         object.__setattr__(self, "path", tuple(self.path))
 
 
-@dataclass(frozen=True)
-class _Reading:
-    """Where the quick parse and the exact lookup put one field."""
-
-    spec: FieldSpec
-    quick: Column
-    exact: Column
-
-    @property
-    def text(self) -> Column:
-        return F.when(self.exact.isNull(), self.quick).otherwise(self.exact["text"])
-
-    @property
-    def found(self) -> Column:
-        return F.coalesce(self.exact["status"] == json_text.FOUND, self.quick.isNotNull())
-
-    @property
-    def value(self) -> Column:
-        return convert(self.text, self.spec.dtype)
-
-    @property
-    def may_be_respelled(self) -> Column:
-        """The cheap tests come first and spare most values the regular expression."""
-        text = self.quick
-        if self.spec.dtype in ("int", "bigint"):
-            return text.contains(".")
-        if self.spec.dtype in _SHORT_FRACTIONS:
-            return text.contains(".") & ~text.rlike(_SHORT_FRACTIONS[self.spec.dtype])
-        starts_with_letter = text.between("a", "zz") | text.between("A", "Zz")
-        return ~starts_with_letter & text.rlike(_RESPELLED_TEXT)
-
-
 def specs_from(declared: Mapping[str, Mapping[str, Any]]) -> list[FieldSpec]:
     """Build specs from plain data, such as {"stars": {"path": ["rating", "stars"], ...}}."""
     return [FieldSpec(name, **settings) for name, settings in declared.items()]
@@ -108,43 +79,40 @@ def shred(
     if on_unreadable not in ("drop", "flag", "fail"):
         raise ValueError(f"unknown treatment of unreadable documents: {on_unreadable!r}")
     defaulted = [spec for spec in specs if spec.default is not None]
-    parsed, readings = _read(df, column, specs, tell_null=defaulted)
-
-    readable = _is_readable()
+    parsed = _read(df, column, specs, tell_null=defaulted)
     if on_unreadable == "fail":
-        parsed = _insist(parsed, readable, F.lit(f"{column} is not exactly one JSON object"))
+        parsed = insist(parsed, _is_readable(), F.lit(f"{column} is not exactly one JSON object"))
+
     values = {}
-    for reading in readings:
-        spec, value = reading.spec, reading.value
-        if spec.default is not None:
+    for position, spec in enumerate(specs):
+        value = _value(position, spec.dtype)
+        if spec in defaulted:
             default = convert(F.lit(spec.default).cast("string"), spec.dtype)
-            value = F.when(readable & ~reading.found, default).otherwise(value)
+            value = F.when(_is_absent(position), default).otherwise(value)
         values[spec.name] = value
     return _finish(parsed, values, keep_unreadable=on_unreadable == "flag")
 
 
 def classify_fields(df: DataFrame, specs: Sequence[FieldSpec], column: str = "data") -> DataFrame:
     """For readable rows, add per spec what became of it: missing, json_null, converted, failed."""
-    parsed, readings = _read(df, column, specs, tell_null=specs)
     outcomes = {
-        reading.spec.name: F.when(~reading.found, "missing")
-        .when(reading.text.isNull(), "json_null")
-        .when(reading.value.isNotNull(), "converted")
+        spec.name: F.when(_is_absent(position), "missing")
+        .when(F.expr(f"_texts[{position}] IS NULL"), "json_null")
+        .when(F.isnotnull(_value(position, spec.dtype)), "converted")
         .otherwise("failed")
-        for reading in readings
+        for position, spec in enumerate(specs)
     }
-    return _finish(parsed, outcomes)
+    return _finish(_read(df, column, specs, tell_null=specs), outcomes)
 
 
 def trace_field(df: DataFrame, spec: FieldSpec, column: str = "data") -> DataFrame:
     """For readable rows, add a field with the `status` of its lookup and the `failed_key`."""
-    parsed, (reading,) = _read(df, column, [spec], explain=[spec])
     traced = {
-        "status": F.coalesce(reading.exact["status"], F.lit(json_text.FOUND)),
-        "failed_key": reading.exact["failed_key"],
-        spec.name: reading.value,
+        "status": F.expr(f"coalesce(_exact[0].status, '{json_text.FOUND}')"),
+        "failed_key": F.expr("_exact[0].failed_key"),
+        spec.name: _value(0, spec.dtype),
     }
-    return _finish(parsed, traced)
+    return _finish(_read(df, column, [spec], explain=[spec]), traced)
 
 
 def _read(
@@ -153,41 +121,50 @@ def _read(
     specs: Sequence[FieldSpec],
     explain: Sequence[FieldSpec] = (),
     tell_null: Sequence[FieldSpec] = (),
-) -> tuple[DataFrame, list[_Reading]]:
-    """Parse every document quickly, and the doubtful ones exactly.
+) -> DataFrame:
+    """Add the working columns: parse every document quickly, and the doubtful ones exactly.
 
     The quick parse shows an absent path like a JSON null. Specs in `tell_null` need to know which
     of the two it was; those in `explain` also need to know why a path is absent.
     """
-    shape = _shape_of([spec.path for spec in specs])
-    document, quick, exact = F.col("_document"), F.col("_quick"), F.col("_exact")
-    readings, doubts = [], [quick.isNull() if shape is not None else F.lit(True)]
+    doubts = [F.isnull("_quick")]
     for position, spec in enumerate(specs):
-        leaf = reduce(Column.getField, spec.path, quick) if shape else F.lit(None).cast("string")
-        readings.append(_Reading(spec, leaf, exact[position]))
-        doubts.append(readings[-1].may_be_respelled)
+        doubts.append(_may_be_respelled(position, spec.dtype))
         if spec.required or spec in explain:
-            doubts.append(leaf.isNull())
+            doubts.append(F.expr(f"_quick[{position}] IS NULL"))
         elif spec in tell_null:
-            doubts.append(leaf.isNull() & _may_hold_null(document, spec.path[-1]))
+            doubts.append(F.expr(f"_quick[{position}] IS NULL") & _may_hold_null(spec.path[-1]))
 
-    text = column_named(column)
+    paths = [spec.path for spec in specs]
     inputs = {
-        "_document": text,
-        "_paths": F.lit([list(spec.path) for spec in specs]).cast("array<array<string>>"),
-        "_envelope": json_text.parse_enveloped(text, shape or StructType()),
+        "_document": column_named(column),
+        "_paths": F.lit([list(path) for path in paths]).cast("array<array<string>>"),
     }
     parsed = (
-        df.withColumns(inputs)
-        .withColumn("_quick", _quick_parse())
+        _parse_quickly(df.withColumns(inputs), paths)
         .withColumn("_exact", F.when(reduce(or_, doubts), _exact_lookup()))
+        .withColumn("_texts", F.expr("coalesce(_exact.text, _quick)"))
+    )
+    for position, spec in enumerate(specs):
+        if spec.required:
+            problem = F.lit(f"required field {spec.name} is absent at key ")
+            failed_key = F.expr(f"_exact[{position}].failed_key")
+            parsed = insist(parsed, ~_is_absent(position), F.concat(problem, failed_key))
+    return parsed
+
+
+def _parse_quickly(documents: DataFrame, paths: Sequence[tuple[str, ...]]) -> DataFrame:
+    """Add `_quick`, which is null for documents that don't fit the shape of the paths."""
+    shape = _shape_of(paths)
+    if shape is None:
+        return documents.withColumn("_quick", F.lit(None).cast("array<string>"))
+    parsed = F.col("_parsed")
+    texts = F.array([reduce(Column.getField, path, parsed) for path in paths])
+    return (
+        documents.withColumn("_envelope", json_text.parse_enveloped(F.col("_document"), shape))
+        .withColumn("_parsed", json_text.unwrap(F.col("_envelope")))
+        .withColumn("_quick", F.when(F.isnotnull(parsed), texts.cast("array<string>")))
     )
-    for reading in readings:
-        if reading.spec.required:
-            problem = F.lit(f"required field {reading.spec.name} is absent at key ")
-            present = reading.found | ~_is_readable()
-            parsed = _insist(parsed, present, F.concat(problem, reading.exact["failed_key"]))
-    return parsed, readings
 
 
 def _shape_of(paths: Sequence[tuple[str, ...]]) -> StructType | None:
@@ -208,16 +185,21 @@ def _shape_of(paths: Sequence[tuple[str, ...]]) -> StructType | None:
     return StructType(fields)
 
 
-def _may_hold_null(document: Column, key: str) -> Column:
-    """Whether null follows this key anywhere in the text, or follows a key with an escape."""
-    return document.contains("null") & document.rlike(
-        rf'(?:{re.escape(key)}|\\.[^"]*+)"\s*+:\s*+null'
-    )
+def _may_be_respelled(position: int, dtype: str) -> Column:
+    """The cheap tests come first and spare most values the regular expression."""
+    text = f"_quick[{position}]"
+    if dtype in ("int", "bigint"):
+        return F.expr(f"contains({text}, '.')")
+    if dtype in _SHORT_FRACTIONS:
+        return F.expr(f"contains({text}, '.') AND {text} NOT RLIKE r'{_SHORT_FRACTIONS[dtype]}'")
+    starts_with_letter = f"{text} >= 'a' AND {text} < '{{' OR {text} >= 'A' AND {text} < '['"
+    return F.expr(f"NOT ({starts_with_letter}) AND {text} RLIKE r'{_RESPELLED_TEXT}'")
 
 
-@cache
-def _quick_parse() -> Column:
-    return json_text.unwrap(F.col("_envelope"))
+def _may_hold_null(key: str) -> Column:
+    """Whether null follows this key anywhere in the text, or follows a key with an escape."""
+    document, pattern = F.col("_document"), rf'(?:{re.escape(key)}|\\.[^"]*+)"\s*+:\s*+null'
+    return document.contains("null") & document.rlike(pattern)
 
 
 @cache
@@ -226,13 +208,16 @@ def _exact_lookup() -> Column:
 
 
 def _is_readable() -> Column:
-    return F.expr("_quick IS NOT NULL OR _exact IS NOT NULL")
+    return F.isnotnull("_texts")
+
+
+def _is_absent(position: int) -> Column:
+    not_found = f"_exact[{position}].status != '{json_text.FOUND}'"
+    return F.expr(f"_texts IS NOT NULL AND coalesce({not_found}, _quick[{position}] IS NULL)")
 
 
-def _insist(df: DataFrame, condition: Column, problem: Column) -> DataFrame:
-    """Fail at a row that breaks `condition`. It is a filter, so column pruning cannot skip it."""
-    verdict = F.when(condition, True).otherwise(F.raise_error(problem))
-    return compute_once(df, {"_passed": verdict}).where("_passed").drop("_passed")
+def _value(position: int, dtype: str) -> Column:
+    return convert(F.expr(f"_texts[{position}]"), dtype)
 
 
 def _finish(

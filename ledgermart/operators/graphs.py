@@ -22,7 +22,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merged = materialize(_choose_neighbours(edges, salt=len(merges)))
         merges.append(merged)
-        edges = materialize(_simplified(_rename(_rename(edges, "source", merged), "target", merged)))
+        contracted = _rename(_rename(edges, "source", merged), "target", merged)
+        edges = materialize(_simplified(contracted))
 
     labelled = nodes.withColumn("component", F.col("node"))
     if not merges:

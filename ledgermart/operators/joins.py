@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def assemble(anchor: DataFrame, parts: Sequence[DataFrame], key: str, how: str = "left") -> DataFrame:
+def assemble(
+    anchor: DataFrame, parts: Sequence[DataFrame], key: str, how: str = "left"
+) -> DataFrame:
     """Put tables with one row per key side by side; with left joins, `anchor` picks the keys.
 
     Tables that were just aggregated by `key` are already partitioned by it and need no shuffle.

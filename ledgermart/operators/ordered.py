@@ -96,7 +96,8 @@ def scan(
     """
     rows, size = materialize_and_measure(df, F.count("*"))
     group = F.struct(*keys) if keys else F.lit(0)
-    rows = rows.withColumn("_place", F.struct(group.alias("group"), F.struct(*order).alias("order")))
+    place = F.struct(group.alias("group"), F.struct(*order).alias("order"))
+    rows = rows.withColumn("_place", place)
     cuts = _choose_cuts(rows, size)
 
     if not cuts:

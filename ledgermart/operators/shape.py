@@ -20,10 +20,18 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     would parse a document once per condition. It pushes nothing through a generator's output.
     As with `withColumns`, a new column replaces an old one of the same name.
     """
-    replaced = {name.lower() for name in columns}
-    kept = [column_named(name) for name in df.columns if name.lower() not in replaced]
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return df.select(*kept, values.alias("_values")).select(*kept, F.inline(F.array("_values")))
+    packed = df.withColumn("_values", values).drop(*columns)
+    return packed.selectExpr("*", "inline(array(_values))").drop("_values")
+
+
+def insist(df: DataFrame, condition: Column, problem: Column) -> DataFrame:
+    """Fail the job with the message `problem` at a row that breaks `condition`.
+
+    Every row of the final result is checked, whichever of its columns are used.
+    """
+    verdict = F.when(condition, True).otherwise(F.raise_error(problem))
+    return compute_once(df, {"_passed": verdict}).where("_passed").drop("_passed")
 
 
 def convert_columns(df: DataFrame, conversions: Mapping[str, Conversion]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that build and publish the customer table from a folder of raw tables."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from ledgermart.operators.shape import nest
 from ledgermart.plans import customers
 from ledgermart.plans.load import control_totals, load
 from ledgermart.plans.transform import CUSTOMERS_STAGE, INPUT_STAGES, transform
-from ledgermart.session import run_together
+from ledgermart.session import side_by_side
 from ledgermart.sources import records, schemas
 from ledgermart.sources.tables import RawTables
 from ledgermart.storage.files import new_run_id
@@ -80,7 +79,8 @@ def load_transactions_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "transactions"
 ) -> DataFrame:
     """Append all typed entries to the warehouse and return control totals of what is there."""
-    target = warehouse_table(spark, table, output_folder(spark, output_dir, "warehouse"))
+    folder = output_folder(spark, output_dir, "warehouse")
+    target = warehouse_table(spark, table, folder, split_by="event_id")
     entries = records.typed(RawTables(spark, data_dir).transactions, schemas.TRANSACTIONS)
     target.append(entries, new_run_id())
     return control_totals(target.read())
@@ -110,5 +110,5 @@ def _stage_sources(raw: RawTables, work_dir: str | None) -> Stages:
     def stage(source: schemas.Source) -> None:
         stages.write(source.name, records.typed(raw.read(source), source))
 
-    run_together(raw.spark, *(partial(stage, source) for source in schemas.SOURCES))
+    side_by_side(raw.spark, stage, schemas.SOURCES)
     return stages

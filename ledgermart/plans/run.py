@@ -2,10 +2,10 @@
 
 import json
 import logging
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial
 from itertools import count
 from typing import Any
 
@@ -16,7 +16,7 @@ from ledgermart.functions.times import in_utc
 from ledgermart.plans.extract import extract, open_export
 from ledgermart.plans.load import load
 from ledgermart.plans.transform import CUSTOMERS_STAGE, INPUT_STAGES, transform
-from ledgermart.session import run_together
+from ledgermart.session import side_by_side
 from ledgermart.sources.schemas import SOURCES
 from ledgermart.storage.files import RunFolder, new_run_id
 from ledgermart.storage.stages import Stages
@@ -69,11 +69,9 @@ class EtlRun:
         asked = in_utc(self._settings.run_time or datetime.now(UTC))
         self._note(f"attempt-{number}", {"run_time": asked.isoformat()})
 
-        work = {"extract": self._extract, "transform": self._transform, "load": self._load}
         pending = [task for task in TASKS[: TASKS.index(until) + 1] if not self.has_finished(task)]
         for task in pending:
-            _log.info("run %s, attempt %d: starting %s", self._settings.run_id, number, task)
-            self._note(task, {"attempt": number, "outputs": self._describe(work[task]())})
+            self._do(task, number)
         if self.has_finished(TASKS[-1]):
             self.stages.remove(*INPUT_STAGES, CUSTOMERS_STAGE)
         return pending
@@ -92,18 +90,27 @@ class EtlRun:
         ]
         return self._spark.createDataFrame(rows, REPORT_SCHEMA)
 
+    def _do(self, task: str, attempt: int) -> None:
+        work = {"extract": self._extract, "transform": self._transform, "load": self._load}
+        _log.info("run %s, attempt %d: starting %s", self._settings.run_id, attempt, task)
+        started = time.monotonic()
+        outputs = self._describe(work[task]())
+        seconds = time.monotonic() - started
+        self._note(task, {"attempt": attempt, "seconds": seconds, "outputs": outputs})
+        _log.info("run %s: %s took %.1f seconds", self._settings.run_id, task, seconds)
+
     def _extract(self) -> dict[str, DataFrame]:
-        settings = self._settings
+        spark, settings = self._spark, self._settings
         quarantine = None if settings.strict else self.quarantine
         # All three headers are checked before any export is read through.
         exports = {
-            source: open_export(
-                self._spark, source, settings.exports[source.name], settings.multi_line
-            )
+            source: open_export(spark, source, settings.exports[source.name], settings.multi_line)
             for source in SOURCES
         }
-        jobs = [partial(extract, raw, it, self.stages, quarantine) for it, raw in exports.items()]
-        return dict(zip((source.name for source in SOURCES), run_together(self._spark, *jobs)))
+        staged = side_by_side(
+            spark, lambda source: extract(exports[source], source, self.stages, quarantine), SOURCES
+        )
+        return {source.name: rows for source, rows in staged.items()}
 
     def _transform(self) -> dict[str, DataFrame]:
         run_time = datetime.fromisoformat(self._recall("attempt-1")["run_time"])
@@ -121,8 +128,7 @@ class EtlRun:
             users = F.count_distinct(_USER_COLUMNS.get(name, "user_id")).alias("users")
             return datasets[name].agg(F.count("*").alias("rows"), users).first().asDict()
 
-        counts = run_together(self._spark, *(partial(measure, name) for name in datasets))
-        return dict(zip(datasets, counts))
+        return side_by_side(self._spark, measure, datasets)
 
     def _note(self, name: str, content: Mapping[str, Any]) -> None:
         self._journal.create_text(f"{name}.json", json.dumps(content, indent=2))

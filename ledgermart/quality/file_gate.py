@@ -16,12 +16,12 @@ def file_verdicts(files: DataFrame) -> DataFrame:
     landed before); bad_header (no timestamp or no data column); rejected (a bad record); accepted.
     """
     checked = shred(file_records(files, ["operation", "data"]), [], on_unreadable="flag")
+    is_bad = F.expr("shape != 'ok' OR NOT (readable OR operation <=> 'DELETE')")
+    has_columns = F.array_contains("header", "timestamp") & F.array_contains("header", "data")
     contents = checked.groupBy("file_id").agg(
-        F.expr("count(*) AS records"),
-        F.expr("count_if(shape != 'ok' OR NOT (readable OR operation <=> 'DELETE')) AS bad_records"),
-        F.expr("every(array_contains(header, 'timestamp') AND array_contains(header, 'data'))").alias(
-            "has_columns"
-        ),
+        F.count("*").alias("records"),
+        F.count_if(is_bad).alias("bad_records"),
+        F.every(has_columns).alias("has_columns"),
     )
     arrivals = files.select("file_id", "landed_at", body_digest())
     originals = arrivals.groupBy("digest").agg(

@@ -1,7 +1,6 @@
 """Quality checks over a folder of raw tables."""
 
 from datetime import date, datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +8,11 @@ from ledgermart.defaults import FIRST_DAY, LAST_DAY, RUN_TIME
 from ledgermart.operators.shape import stack
 from ledgermart.plans.customers import DEVICE_COLUMNS
 from ledgermart.quality import arrivals, coverage, file_gate, quarantine, validation
-from ledgermart.session import run_together
+from ledgermart.session import side_by_side
 from ledgermart.sources import records
-from ledgermart.sources.schemas import SOURCES, TRANSACTIONS, USERS
+from ledgermart.sources.schemas import SOURCES
 from ledgermart.sources.tables import RawTables
-from ledgermart.storage.workspace import cached, output_folder, save
+from ledgermart.storage.workspace import output_folder, save, save_apart
 
 
 def export_file_gate(
@@ -23,11 +22,11 @@ def export_file_gate(
     folder = output_folder(spark, output_dir, "gate")
     files = RawTables(spark, data_dir).deliveries
     verdicts = save(file_gate.file_verdicts(files), f"{folder}/verdicts")
-    run_together(
-        spark,
-        lambda: save(file_gate.accepted_records(files, verdicts), f"{folder}/published"),
-        lambda: save(file_gate.refused_files(files, verdicts), f"{folder}/refused"),
-    )
+    outputs = {
+        "published": file_gate.accepted_records(files, verdicts),
+        "refused": file_gate.refused_files(files, verdicts),
+    }
+    side_by_side(spark, lambda name: save(outputs[name], f"{folder}/{name}"), outputs)
     return verdicts
 
 
@@ -35,13 +34,13 @@ def quarantine_bad_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Split both change logs into readable and quarantined rows, and return the latter."""
-    raw = RawTables(spark, data_dir)
+    logs = RawTables(spark, data_dir).change_logs
     folder = output_folder(spark, output_dir, "screened")
-    separations = [
-        partial(quarantine.separate_unreadable, raw.read(source), source.table, folder)
-        for source in (USERS, TRANSACTIONS)
-    ]
-    return reduce(DataFrame.union, run_together(spark, *separations))
+
+    def separate(table: str) -> DataFrame:
+        return quarantine.separate_unreadable(logs[table], f"{folder}/screened_{table}")
+
+    return stack(side_by_side(spark, separate, logs), "source")
 
 
 def validate_transactions(
@@ -50,9 +49,9 @@ def validate_transactions(
     """Write valid entries, invalid entries and a count per rule; return who broke which rules."""
     raw = RawTables(spark, data_dir)
     folder = output_folder(spark, output_dir, "validated")
-    with cached(validation.check_entries(raw.transactions, raw.users, run_time)) as checked:
-        save(checked.where("size(violations) = 0").drop("violations"), f"{folder}/valid")
-        invalid = save(checked.where("size(violations) > 0"), f"{folder}/invalid")
+    checked = validation.check_entries(raw.transactions, raw.users, run_time)
+    judged = checked.selectExpr("*", "if(size(violations) = 0, 'valid', 'invalid') AS verdict")
+    invalid = save_apart(judged, "verdict", f"{folder}/entries").where("verdict = 'invalid'")
     save(validation.violations_per_rule(invalid), f"{folder}/violations_per_rule")
     return invalid.select("event_id", "user_id", "violations")
 

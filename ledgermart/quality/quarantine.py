@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.json_text import is_json_value
 from ledgermart.operators.fields import READABLE, shred
 from ledgermart.sources.records import without_empty_text
-from ledgermart.storage.workspace import cached, save
+from ledgermart.storage.workspace import save_apart
 
 
 def unreadable_reason() -> Column:
@@ -20,17 +20,14 @@ def unreadable_reason() -> Column:
     )
 
 
-def separate_unreadable(log: DataFrame, source: str, folder: str) -> DataFrame:
-    """Write a log's rows to `readable/<source>` or `quarantine/<source>`; return the latter."""
+def separate_unreadable(log: DataFrame, path: str) -> DataFrame:
+    """Write a log's rows to `route=readable` or `route=quarantine`, and return the latter."""
     readable = F.col(READABLE)
-    with cached(shred(without_empty_text(log), [], on_unreadable="flag")) as rows:
-        good = rows.where(readable).drop(READABLE)
-        good.write.mode("overwrite").parquet(f"{folder}/readable/{source}")
-        bad = rows.where(~readable).select(
-            F.lit(source).alias("source"),
-            "event_id",
-            "document_id",
-            unreadable_reason().alias("reason"),
-            "data",
-        )
-        return save(bad, f"{folder}/quarantine/{source}")
+    routed = shred(without_empty_text(log), [], on_unreadable="flag").withColumns(
+        {
+            "reason": F.when(~readable, unreadable_reason()),
+            "route": F.when(readable, "readable").otherwise("quarantine"),
+        }
+    )
+    quarantined = save_apart(routed.drop(READABLE), "route", path).where("route = 'quarantine'")
+    return quarantined.select("event_id", "document_id", "reason", "data")

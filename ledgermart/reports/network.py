@@ -12,7 +12,7 @@ from ledgermart.storage.workspace import materialize
 _CONTACTS = (
     FieldSpec("phone", ("business_card", "mobile_no")),
     FieldSpec("other_phone", ("business_card", "alternate_mobile_no")),
-    FieldSpec("push_address", ("fcm_token",)),
+    FieldSpec("push_token", ("fcm_token",)),
 )
 
 
@@ -39,7 +39,9 @@ def linked_accounts(raw_users: DataFrame, raw_analytics: DataFrame) -> DataFrame
     return grouped.selectExpr("node AS user_id", "group_id", "group_size")
 
 
-def trade_credit_rank(raw_transactions: DataFrame, raw_users: DataFrame, iterations: int) -> DataFrame:
+def trade_credit_rank(
+    raw_transactions: DataFrame, raw_users: DataFrame, iterations: int
+) -> DataFrame:
     """PageRank of the shops over the credit that they give one another, and their creditors."""
     profiles = records.documents(raw_users, schemas.PROFILE_ID)
     shops = materialize(profiles.selectExpr("id AS node").dropna().distinct())
@@ -67,10 +69,8 @@ def _identifiers(raw_users: DataFrame, raw_analytics: DataFrame) -> DataFrame:
     contacts = (
         records.documents(raw_users, schemas.PROFILE_USER_ID, *_CONTACTS)
         .withColumns({name: digits(name) for name in ("phone", "other_phone")})
-        .selectExpr(
-            "user_id",
-            "stack(3, 'phone', phone, 'phone', other_phone, 'push', push_address) AS (kind, identifier)",
-        )
+        .selectExpr("user_id", "stack(3, 'phone', phone, 'phone', other_phone, 'push', push_token)")
+        .toDF("user_id", "kind", "identifier")
     )
     devices = records.app_events(raw_analytics).selectExpr("user_id", "'device'", "device_id")
     return contacts.union(devices).where("user_id IS NOT NULL").distinct()

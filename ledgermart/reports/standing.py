@@ -76,8 +76,9 @@ def trade_benchmarks(raw_transactions: DataFrame, raw_users: DataFrame) -> DataF
     ranked = materialize(ranked_values(shops, ["business_type"], typical.name))
     medians = ranked.groupBy("business_type").agg(median_value(typical.name).alias("peer_median"))
     placed = lookup(shops, ranked, ["business_type", typical.name])
-    return lookup(placed, medians, ["business_type"]).selectExpr(
-        "user_id", "business_type", typical.name, "peers", "peer_median", "below / peers AS share_below"
+    share_below = F.expr("below / peers AS share_below")
+    return lookup(placed, medians, ["business_type"]).select(
+        "user_id", "business_type", typical.name, "peers", "peer_median", share_below
     )
 
 
@@ -91,7 +92,8 @@ def rolling_totals(raw_transactions: DataFrame) -> DataFrame:
     visits = (
         records.live(raw_transactions, *fields)
         .dropna(subset=["user_id", "creation_timestamp"])
-        .groupBy("user_id", "customer_id", F.unix_date(epoch_date("creation_timestamp")).alias("day"))
+        .withColumn("day", F.unix_date(epoch_date("creation_timestamp")))
+        .groupBy("user_id", "customer_id", "day")
         .agg(
             F.expr("count(*) AS entries"),
             F.expr("sum(amount) FILTER (WHERE transaction_type = 'credit') AS credits"),

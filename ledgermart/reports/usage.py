@@ -57,10 +57,8 @@ def sessions(raw_analytics: DataFrame, silence_minutes: int) -> DataFrame:
 
 def activation_funnel(raw_analytics: DataFrame, within_days: int) -> DataFrame:
     """Per signup month, the users who took the funnel's steps in order and `within_days`."""
-    relevant = raw_analytics.where(F.col("event_name").isin(*FUNNEL))
-    events = materialize(
-        records.user_events(relevant).selectExpr("user_id", "event_name", "unix_micros(row_time) at")
-    )
+    relevant = records.user_events(raw_analytics.where(F.col("event_name").isin(*FUNNEL)))
+    events = materialize(relevant.selectExpr("user_id", "event_name", "unix_micros(row_time) at"))
     limit = within_days * SECONDS_PER_DAY * MICROS_PER_SECOND
 
     reached: dict[str, DataFrame] = {}
@@ -70,7 +68,8 @@ def activation_funnel(raw_analytics: DataFrame, within_days: int) -> DataFrame:
         if earlier is None:
             candidates = candidates.withColumn("deadline", F.col("at") + limit)
         else:
-            candidates = lookup(candidates, earlier, ["user_id"]).where("at BETWEEN since AND deadline")
+            in_time = F.expr("at BETWEEN since AND deadline")
+            candidates = lookup(candidates, earlier, ["user_id"]).where(in_time)
         earlier = candidates.groupBy("user_id").agg(
             F.min("at").alias("since"), F.min("deadline").alias("deadline")
         )

@@ -1,12 +1,16 @@
 """Start a Spark session, and run independent actions of one job side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # No result depends on these; cluster sizing is left to spark-submit.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,11 +27,26 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent actions at once, so that one's last tasks don't leave the cluster idle.
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those of `settings` that the session has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> dict[Item, Result]:
+    """Run an action on a few items at once, so that one's last tasks don't leave the cluster idle.
 
-    Waits for all of them, then returns their results in order or raises the first failure.
+    Waits for all of them, then returns each item's result or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        running = {it: pool.submit(inheritable_thread_target(spark)(action), it) for it in items}
+    return {item: future.result() for item, future in running.items()}

@@ -1,26 +1,41 @@
 """Read and write CSV files in the exports' dialect: a header, and quotes escaped by doubling."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgermart.functions.csv_text import split_fields, split_records, unquote
+from ledgermart.operators.ordered import max_before, running_sum, scan
+from ledgermart.operators.shape import insist
 
 DIALECT = {
-    "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+LARGE_FILE_BYTES = 512 * 2**20
 
 
 def scan_csv(
-    spark: SparkSession, path: str, view: str | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    view: str | None = None,
+    multi_line: bool = True,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Read a file or folder with every column as text, and offer it as `view` if one is named.
 
     A file whose header differs from the others' fails the job instead of shifting columns.
-    Line breaks inside values make a file unsplittable, so each file is one task; for exports
-    with one record per line, `multi_line=False` lets Spark split large files.
+
+    Where values may hold line breaks, Spark gives each file to one task. An export with a large
+    file is therefore read by lines, which are then joined into records again. That takes shuffles;
+    `multi_line=False` spares them for exports that are known to have one record per line.
     """
-    rows = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    reader = spark.read.options(**DIALECT, header=True, multiLine=multi_line, enforceSchema=False)
+    rows = reader.csv(path)
+    if multi_line and _largest_file(spark, path) > large_file_bytes:
+        rows = _parse_records(_join_lines(spark, path), rows.schema)
     if view:
         rows.createOrReplaceTempView(view)
     return rows
@@ -28,4 +43,49 @@ def scan_csv(
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write one file per partition, replacing an earlier export; file names sort by partition."""
-    rows.write.options(**DIALECT).mode("overwrite").csv(path)
+    rows.write.options(**DIALECT, header=True).mode("overwrite").csv(path)
+
+
+def _largest_file(spark: SparkSession, path: str) -> int:
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("zeroifnull(max(length))").first()[0]
+
+
+def _join_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per `record`. A line continues one if an odd number of quotes precede it in the file.
+
+    That record then began on the last earlier line that has an odd number of quotes itself.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS n) AS place",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+        "value",
+    )
+    placed = scan(
+        lines,
+        ["file"],
+        ["place"],
+        odd_lines=running_sum(F.col("odd")),
+        filled_lines=running_sum(F.expr(r"int(value NOT IN ('', '\r'))")),
+        last_odd=max_before(F.expr("if(odd = 1, place, NULL)")),
+    )
+    joined = placed.groupBy("file", F.expr("if(odd_lines % 2 = odd, place, last_odd)")).agg(
+        F.expr(r"array_join(sort_array(collect_list(struct(place, value))).value, '\n') AS text"),
+        F.expr("min(filled_lines) = 1 AS is_header"),
+    )
+    records = joined.withColumn("record", F.rtrim("text", F.lit("\r"))).where("record != ''")
+    record = F.col("record")
+    is_single = ~record.contains("\n") | (F.size(split_records(record)) == 1)
+    return insist(records, is_single, F.concat(F.lit("a quote outside a quoted field in "), "file"))
+
+
+def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    header = F.transform(split_fields(F.lower("record")), unquote)
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(header == F.lit([name.lower() for name in schema.names]), False)
+        .otherwise(F.raise_error(F.concat(F.lit("a different header in "), "file")))
+    )
+    fields = F.from_csv("record", schema.toDDL(), DIALECT)
+    return records.where(is_data).select(F.inline(F.array(fields)))

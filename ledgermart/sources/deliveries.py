@@ -15,20 +15,19 @@ LEDGER_COLUMNS = (TRANSACTIONS.number_column, *TRANSACTIONS.text_columns)
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def deliveries_in_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def deliveries_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder in the form of the deliveries table, identified by their paths."""
-    reader = spark.readStream if streaming else spark.read
-    return (
-        reader.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .load(folder)
-        .selectExpr(
-            "xxhash64(path) AS file_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "modificationTime AS landed_at",
-            "make_valid_utf8(string(content)) AS body",
-        )
-    )
+    return _as_deliveries(spark.read.format("binaryFile").load(folder))
+
+
+def arriving_deliveries(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """`deliveries_in_folder` as a stream."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _as_deliveries(reader.load(folder))
 
 
 def body_digest() -> Column:
@@ -64,6 +63,16 @@ def file_records(
         "CASE sign(size(fields) - size(header)) WHEN 0 THEN 'ok' WHEN 1 THEN 'long' "
         "ELSE 'short' END AS shape"
     )
-    named = fields.select(*keep, F.expr("pos + 1L AS record_no"), "header", *map(under, columns), shape)
+    record_no = F.expr("pos + 1L AS record_no")
+    named = fields.select(*keep, record_no, "header", *map(under, columns), shape)
     unquoted = convert_columns(named, dict.fromkeys(columns, unquote))
     return convert_columns(unquoted, dict.fromkeys(columns, empty_as_null))
+
+
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "modificationTime AS landed_at",
+        "make_valid_utf8(string(content)) AS body",
+    )

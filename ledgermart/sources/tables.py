@@ -40,6 +40,11 @@ class RawTables:
         """The app's usage events."""
         return self.read(schemas.ANALYTICS)
 
+    @property
+    def change_logs(self) -> dict[str, DataFrame]:
+        """The two logs that hold JSON documents, by table name."""
+        return {source.table: self.read(source) for source in schemas.SOURCES if source.fields}
+
     @property
     def deliveries(self) -> DataFrame:
         """Later CSV deliveries of the ledger's change log, one row per file."""

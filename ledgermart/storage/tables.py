@@ -55,8 +55,8 @@ class KeyedTable:
     """A table with one row per key, changed by batches with rising numbers.
 
     A batch writes only the rows it changes, and a key's row is that of its latest batch. After
-    `snapshot_every` batches the whole table is written out once, which bounds the work of reading
-    it. Folders older than the latest snapshot are then unused and may be left to a retention rule.
+    `snapshot_every` batches the whole table is written out once, so that reading it never takes
+    more than that many batches and one snapshot.
     """
 
     def __init__(

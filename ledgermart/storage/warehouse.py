@@ -30,17 +30,22 @@ class WarehouseTable(Protocol):
 
 @dataclass(frozen=True)
 class Connection:
-    """How to reach a relational database. `writers` caps the connections open at one time."""
+    """How to reach a relational database.
+
+    `jdbc_class` is needed only if Java does not find it by the URL, and `sessions` caps the
+    connections that are open at one time.
+    """
 
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
-    writers: int = 8
-    rows_per_insert: int = 10_000
+    jdbc_class: str | None = None
+    sessions: int = 8
+    rows_per_trip: int = 10_000
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "Connection | None":
-        """The connection in LEDGERMART_JDBC_URL, _USER, _PASSWORD and _WRITERS, if there is one."""
+        """The connection in LEDGERMART_JDBC_URL, _USER, _PASSWORD, _CLASS and _SESSIONS, if any."""
         url = environment.get("LEDGERMART_JDBC_URL")
         if not url:
             return None
@@ -48,13 +53,22 @@ class Connection:
             url,
             environment.get("LEDGERMART_JDBC_USER"),
             environment.get("LEDGERMART_JDBC_PASSWORD"),
-            int(environment.get("LEDGERMART_JDBC_WRITERS", cls.writers)),
+            environment.get("LEDGERMART_JDBC_CLASS"),
+            int(environment.get("LEDGERMART_JDBC_SESSIONS", cls.sessions)),
         )
 
     @property
     def options(self) -> dict[str, str]:
         """The options of Spark's JDBC source."""
-        given = {"url": self.url, "user": self.user, "password": self.password}
+        given = {
+            "url": self.url,
+            "user": self.user,
+            "password": self.password,
+            "driver": self.jdbc_class,
+            "numPartitions": str(self.sessions),
+            "batchsize": str(self.rows_per_trip),
+            "fetchsize": str(self.rows_per_trip),
+        }
         return {name: value for name, value in given.items() if value is not None}
 
 
@@ -65,11 +79,14 @@ class RelationalTable:
     Spark's tasks each commit their own rows, so a plain append can stop halfway or, when an
     executor is lost, insert rows twice. Rows therefore go to a staging table first. Once it is
     seen to be complete, one transaction copies them and notes the load in LOADS_TABLE.
+
+    A large table should name a whole-number column to `split_by`; it is then read in parallel.
     """
 
     spark: SparkSession
     connection: Connection
     name: str
+    split_by: str | None = None
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a load of this name has been added before."""
@@ -88,7 +105,7 @@ class RelationalTable:
         self._write(rows.limit(0), staging)
         try:
             self._write(rows, staging)
-            staged, expected = self._count(staging), rows.count()
+            staged, expected = self._number(f"SELECT COUNT(*) FROM {staging}"), rows.count()
             if staged != expected:
                 raise RuntimeError(f"staged {staged} of {expected} rows; run the load again")
             self._publish(staging, rows.columns, batch)
@@ -98,12 +115,19 @@ class RelationalTable:
 
     def read(self) -> DataFrame:
         """The rows of all loads."""
-        return self._read(self.name)
+        if self.split_by is None:
+            return self._read(self.name)
+        column = self._quoted([self.split_by])
+        return self._read(
+            self.name,
+            partitionColumn=self.split_by,
+            lowerBound=self._number(f"SELECT MIN({column}) FROM {self.name}"),
+            upperBound=self._number(f"SELECT MAX({column}) FROM {self.name}"),
+        )
 
     def _publish(self, staging: str, columns: list[str], batch: str) -> None:
+        names = self._quoted(columns)
         with closing(self._connect()) as session:
-            quote = session.getMetaData().getIdentifierQuoteString()
-            names = ", ".join(quote + name.replace(quote, quote * 2) + quote for name in columns)
             session.setAutoCommit(False)
             try:
                 copy = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}"
@@ -117,9 +141,14 @@ class RelationalTable:
                 session.rollback()
                 raise
 
-    def _count(self, table: str) -> int:
+    def _quoted(self, columns: list[str]) -> str:
         with closing(self._connect()) as session:
-            result = session.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            quote = session.getMetaData().getIdentifierQuoteString()
+        return ", ".join(quote + name.replace(quote, quote * 2) + quote for name in columns)
+
+    def _number(self, query: str) -> int:
+        with closing(self._connect()) as session:
+            result = session.createStatement().executeQuery(query)
             result.next()
             return result.getLong(1)
 
@@ -128,22 +157,21 @@ class RelationalTable:
         database = self.connection
         return manager.getConnection(database.url, database.user, database.password)
 
-    def _read(self, table: str) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**self.connection.options)
-        return reader.options(dbtable=table, fetchsize=self.connection.rows_per_insert).load()
+    def _read(self, table: str, **options: str | int) -> DataFrame:
+        reader = self.spark.read.format("jdbc")
+        return reader.options(**self.connection.options, **options, dbtable=table).load()
 
     def _write(self, rows: DataFrame, table: str, **options: str) -> None:
-        database = self.connection
-        writer = rows.write.format("jdbc").options(**database.options, **options)
-        sizes = {"numPartitions": database.writers, "batchsize": database.rows_per_insert}
-        writer.options(dbtable=table, **sizes).mode("append").save()
+        writer = rows.write.format("jdbc").mode("append")
+        writer.options(**self.connection.options, **options, dbtable=table).save()
 
 
 def warehouse_table(
-    spark: SparkSession, name: str, folder: str, connection: Connection | None = None
+    spark: SparkSession, name: str, folder: str | None, split_by: str | None = None
 ) -> WarehouseTable:
-    """The table `name` in the given or configured database; without one, `<folder>/<name>`."""
-    connection = connection or Connection.from_environment()
-    if connection:
-        return RelationalTable(spark, connection, name)
+    """The table `name` in the database that the environment names, or else `<folder>/<name>`."""
+    if connection := Connection.from_environment():
+        return RelationalTable(spark, connection, name, split_by)
+    if not folder:
+        raise ValueError("name a warehouse folder, or a database in LEDGERMART_JDBC_URL")
     return AppendTable(spark, f"{folder}/{name}")

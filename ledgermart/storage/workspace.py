@@ -34,6 +34,12 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_apart(rows: DataFrame, column: str, path: str) -> DataFrame:
+    """`save` with a subfolder for each of the few values of `column`, in one pass over the rows."""
+    rows.write.partitionBy(column).mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute an intermediate result once and cut its lineage.
 

@@ -5,19 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.defaults import RUN_TIME
-from ledgermart.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, in_utc
+from ledgermart.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, moment_or_now
 from ledgermart.operators.runs import spans
 from ledgermart.sources import records, schemas
 from ledgermart.storage.tables import DELETED, AppendTable, KeyedTable
-from ledgermart.streaming.base import StreamedTable, read_through
+from ledgermart.storage.workspace import cached
+from ledgermart.streaming.base import StreamedTable, read_through, schemas_of
 from ledgermart.streaming.state import RunTable, drop_repeats
 
 
 class EntryBursts(StreamedTable):
-    """Runs of at least `min_entries` new entries, each typed within `max_gap` seconds of the last."""
+    """Runs of `min_entries` or more new entries, typed at most `max_gap` seconds apart."""
 
-    input_schemas = (schemas.TRANSACTIONS.schema,)
+    inputs = schemas_of(schemas.TRANSACTIONS)
 
     def __init__(
         self, spark: SparkSession, folder: str, max_gap: int = 299, min_entries: int = 5
@@ -55,13 +55,13 @@ class DormancyAlerts(StreamedTable):
     """An alert for every silence of more than `days` in a user's app events.
 
     The end of each run of activity is stored as an alert that is due `days` later, and `read`
-    returns those due before `clock`. So an alert appears as time passes, without any new event.
+    returns those due before `clock`, by default now. So alerts appear without any new event.
     """
 
-    input_schemas = (schemas.ANALYTICS.schema,)
+    inputs = schemas_of(schemas.ANALYTICS)
 
     def __init__(
-        self, spark: SparkSession, folder: str, days: int = 30, clock: datetime = RUN_TIME
+        self, spark: SparkSession, folder: str, days: int = 30, clock: datetime | None = None
     ) -> None:
         super().__init__(spark, folder)
         self._silence = days * SECONDS_PER_DAY * MICROS_PER_SECOND
@@ -76,7 +76,7 @@ class DormancyAlerts(StreamedTable):
         self._runs.add_spans(spans(rows, "user_id", seen_at, self._silence), batch)
 
     def read(self) -> DataFrame:
-        now, returned_at = F.lit(in_utc(self._clock)), F.timestamp_micros("next_start")
+        now, returned_at = moment_or_now(self._clock), F.timestamp_micros("next_start")
         alerts = self._runs.read().select(
             "user_id",
             F.timestamp_micros("end").alias("last_seen"),
@@ -93,7 +93,7 @@ class UnsyncedEntries(StreamedTable):
     spans around it and never all of its user's entries. An event is listed until one confirms it.
     """
 
-    input_schemas = (schemas.ANALYTICS.schema, schemas.TRANSACTIONS.schema)
+    inputs = schemas_of(schemas.ANALYTICS, schemas.TRANSACTIONS)
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: int = 60) -> None:
         super().__init__(spark, folder)
@@ -111,27 +111,33 @@ class UnsyncedEntries(StreamedTable):
         return events.unionByName(typed, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        entries = rows.where("typed_at IS NOT NULL")
-        self._typed.append(spans(entries, "user_id", F.col("typed_at"), self._tolerance), batch)
-
-        events = rows.where("typed_at IS NULL").drop("typed_at")
-        waiting = self._match(events, self._typed.read(), "left_anti")
-        earlier = self._unconfirmed.read(before=batch)
-        confirmed = self._match(earlier, self._typed.read([batch]), "left_semi")
-        changes = waiting.withColumn(DELETED, F.lit(False)).union(
-            confirmed.withColumn(DELETED, F.lit(True))
-        )
-        self._unconfirmed.merge(changes, batch)
+        with cached(rows):
+            entries = rows.where("typed_at IS NOT NULL")
+            self._typed.append(spans(entries, "user_id", F.col("typed_at"), self._tolerance), batch)
+
+            new = rows.where("typed_at IS NULL").drop("typed_at")
+            waiting = new.join(self._confirmed(new, self._typed.read()), "row_id", "left_anti")
+            listed = self._unconfirmed.read(before=batch)
+            settled = self._confirmed(listed, self._typed.read([batch])).distinct()
+            changes = settled.withColumn(DELETED, F.lit(True)).unionByName(
+                waiting.withColumn(DELETED, F.lit(False))
+            )
+            self._unconfirmed.merge(changes, batch)
 
     def read(self) -> DataFrame:
         return self._unconfirmed.read()
 
-    def _match(self, events: DataFrame, typed: DataFrame, how: str) -> DataFrame:
-        width, second = self._tolerance + 1, F.unix_seconds("event_time")
-        reach = typed.selectExpr(
-            "user_id AS typist",
-            f"start - {self._tolerance} AS earliest",
-            f"end + {self._tolerance} AS latest",
-        ).withColumn("slot", F.expr(f"explode(sequence(floor(earliest / {width}), floor(latest / {width})))"))
-        nearby = F.expr("user_id = typist") & (F.floor(second / width) == F.col("slot"))
-        return events.join(reach, nearby & second.between(F.col("earliest"), F.col("latest")), how)
+    def _confirmed(self, events: DataFrame, typed: DataFrame) -> DataFrame:
+        """Each event once for every span that confirms it.
+
+        As an inner join it lets Spark broadcast a small batch instead of shuffling the history.
+        """
+        reach, width = self._tolerance, self._tolerance + 1
+        slotted = typed.selectExpr("*", f"floor(start / {width}) AS slot")
+        slot = f"floor(unix_seconds(event_time) / {width})"
+        return (
+            events.selectExpr("*", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot")
+            .join(slotted, ["user_id", "slot"])
+            .where(f"unix_seconds(event_time) BETWEEN start - {reach} AND end + {reach}")
+            .select(*events.columns)
+        )

@@ -1,12 +1,14 @@
 """What all streamed tables share: sources, checkpoints and the handling of a micro-batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgermart.session import default_settings
+from ledgermart.sources.schemas import Source
 from ledgermart.storage.tables import KeyedTable
 
 # Used where the session has made no choice of its own.
@@ -18,24 +20,16 @@ STATE_SETTINGS = {
 }
 
 
-def arriving_rows(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 class StreamedTable(ABC):
     """A stored table in `folder` and the streaming query that maintains it.
 
     Spark replays the last batch after a stop. Every write is named by its batch and skipped if it
     is already there, so a restart loses and doubles nothing.
+
+    `inputs` holds the name and the declared schema of each stream that the table is made from.
     """
 
-    input_schemas: tuple[str, ...]
+    inputs: ClassVar[Mapping[str, str]]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -44,7 +38,7 @@ class StreamedTable(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the work, over one stream for each of `input_schemas`."""
+        """The streaming part of the work, over one stream for each of `inputs`."""
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -54,12 +48,19 @@ class StreamedTable(ABC):
     def read(self) -> DataFrame:
         """The table as it is now."""
 
+    def arriving(self, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+        """One of the inputs, as a stream of the Parquet files that land in a folder."""
+        reader = self.spark.readStream.schema(self.inputs[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(folder)
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: with an interval such as '1 minute' for good, else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, STATE_SETTINGS):
             return writer.foreachBatch(self.store).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -87,19 +88,11 @@ class AggregatedTable(StreamedTable):
         return self._table.read()
 
 
+def schemas_of(*sources: Source) -> dict[str, str]:
+    """The `inputs` of a table that is made from these logs."""
+    return {source.name: source.schema for source in sources}
+
+
 def read_through(rows: DataFrame) -> None:
     """Evaluate a batch whose write is skipped; only then does Spark commit the batch's state."""
     rows.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a query copies those it finds when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

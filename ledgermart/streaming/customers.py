@@ -1,16 +1,15 @@
 """The customer table and the users' current profiles, kept current from streams."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.defaults import RUN_TIME
 from ledgermart.operators.metrics import aggregate_in_one_step
 from ledgermart.plans import customers
 from ledgermart.sources import records, schemas
-from ledgermart.streaming.base import AggregatedTable
+from ledgermart.streaming.base import AggregatedTable, schemas_of
 
 _MONTHS_OF_YEAR = (None, *range(1, 13))
 
@@ -18,14 +17,15 @@ _MONTHS_OF_YEAR = (None, *range(1, 13))
 class CustomerTable(AggregatedTable):
     """The batch job's metrics as one streaming aggregation, with state of fixed size per user.
 
-    A batch touches only the state of its own users and writes only their rows.
+    A batch touches only the state of its own users and writes only their rows. Their ages count to
+    `run_time`, by default the time of the batch, which `created_at` records.
     """
 
-    input_schemas = tuple(source.schema for source in schemas.SOURCES)
+    inputs = schemas_of(*schemas.SOURCES)
     keys = ("user_id",)
     schema = customers.STORED_SCHEMA
 
-    def __init__(self, spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> None:
+    def __init__(self, spark: SparkSession, folder: str, run_time: datetime | None = None) -> None:
         super().__init__(spark, folder)
         self._run_time = run_time
 
@@ -45,9 +45,12 @@ class CustomerTable(AggregatedTable):
             tagged.append(rows.withColumn("source", F.lit(number)))
             metrics += [metric.where(F.col("source") == number) for metric in of_source]
         together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-        per_user = aggregate_in_one_step(together, "user_id", metrics, "month", _MONTHS_OF_YEAR)
-        described = customers.with_profile_ages(per_user.select("*", "device.*"), self._run_time)
-        return customers.with_stored_names(customers.published_rows(described))
+        return aggregate_in_one_step(together, "user_id", metrics, "month", _MONTHS_OF_YEAR)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        run_time = self._run_time or datetime.now(UTC)
+        described = customers.with_profile_ages(rows.select("*", "device.*"), run_time)
+        super().store(customers.with_stored_names(customers.published_rows(described)), batch)
 
     def read(self) -> DataFrame:
         return customers.with_plain_names(super().read())
@@ -60,7 +63,7 @@ class OpenAccounts(AggregatedTable):
     late neither overwrites a newer one nor reopens a closed account.
     """
 
-    input_schemas = (schemas.USERS.schema,)
+    inputs = schemas_of(schemas.USERS)
     keys = ("document_id",)
     schema = """document_id string, event_id bigint, changed_at timestamp, business_name string,
                 business_type string, rating float, user_last_activity timestamp"""

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.times import utc_date
 from ledgermart.sources import records, schemas
-from ledgermart.streaming.base import AggregatedTable
+from ledgermart.streaming.base import AggregatedTable, schemas_of
 from ledgermart.streaming.state import drop_repeats
 
 
 class DailyTotals(AggregatedTable):
     """Entries and amounts per day and transaction type. A late entry corrects its own day."""
 
-    input_schemas = (schemas.TRANSACTIONS.schema,)
+    inputs = schemas_of(schemas.TRANSACTIONS)
     keys = ("day", "transaction_type")
     schema = "day date, transaction_type string, entries bigint, amount double, max_amount float"
 

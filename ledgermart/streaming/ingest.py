@@ -1,16 +1,20 @@
 """Turn arriving CSV files into a typed table of ledger changes."""
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.times import parse_time
 from ledgermart.operators.fields import READABLE, shred
 from ledgermart.quality.quarantine import unreadable_reason
-from ledgermart.sources.deliveries import file_records
+from ledgermart.sources.deliveries import arriving_deliveries, file_records
 from ledgermart.sources.schemas import DELIVERIES_SCHEMA, TRANSACTIONS
 from ledgermart.storage.tables import AppendTable
+from ledgermart.storage.workspace import cached
 from ledgermart.streaming.base import StreamedTable
 
+_RAW_COLUMNS = ("event_id", "timestamp", "document_id", "operation", "data")
 _COLUMNS = {
     "event_id": "string",
     "document_id": "string",
@@ -27,7 +31,7 @@ class IngestedTransactions(StreamedTable):
     that column of the table. Unreadable records go to `quarantine` with their place and a reason.
     """
 
-    input_schemas = (DELIVERIES_SCHEMA,)
+    inputs: ClassVar = {"deliveries": DELIVERIES_SCHEMA}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -35,25 +39,31 @@ class IngestedTransactions(StreamedTable):
         self._table = AppendTable(spark, f"{folder}/transactions", f"{schema}, digest binary")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
+    def arriving(self, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+        """The CSV files that land in a folder, as a stream of deliveries."""
+        return arriving_deliveries(self.spark, folder, files_per_batch)
+
     def prepare(self, files: DataFrame) -> DataFrame:
-        records = file_records(files, ["event_id", "timestamp", "document_id", "operation", "data"])
+        records = file_records(files, _RAW_COLUMNS).drop("header", "shape")
         return shred(records, TRANSACTIONS.fields, on_unreadable="flag").withColumns(
             {
                 "changed_at": parse_time(F.col("timestamp")),
                 "data": F.when(~F.col(READABLE), F.col("data")),
             }
-        ).drop("header", "shape")
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        unreadable = rows.where(f"NOT {READABLE}").select(
-            "file_id", "record_no", "event_id", "timestamp", "document_id", "operation", "data"
         )
-        self.quarantine.append(unreadable.withColumn("reason", unreadable_reason()), batch)
 
-        values = F.struct(*_COLUMNS).withField("changed_at", F.unix_micros("changed_at"))
-        distinct = rows.where(READABLE).select(*_COLUMNS).distinct()
-        digested = distinct.withColumn("digest", F.unhex(F.sha2(F.to_json(values), 256)))
-        self._table.append(digested.join(self._table.read(), "digest", "left_anti"), batch)
+    def store(self, rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            unreadable = rows.where(f"NOT {READABLE}").select("file_id", "record_no", *_RAW_COLUMNS)
+            self.quarantine.append(unreadable.withColumn("reason", unreadable_reason()), batch)
+            self._table.append(self._not_stored(rows.where(READABLE).select(*_COLUMNS)), batch)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("digest")
+
+    def _not_stored(self, typed: DataFrame) -> DataFrame:
+        values = F.struct(*_COLUMNS).withField("changed_at", F.unix_micros("changed_at"))
+        new = typed.distinct().withColumn("digest", F.unhex(F.sha2(F.to_json(values), 256)))
+        # The semi join lets Spark broadcast a small batch instead of shuffling the history.
+        known = self._table.read().join(new, "digest", "left_semi")
+        return new.join(known, "digest", "left_anti").select(*new.columns)
