@@ -39,8 +39,18 @@ ODD_AMOUNTS = (
     'null 0 -5 12.345 0.005 "7.5" 125e-1 "1,200" "" true [1] {"value":3} 1e39 "NaN" 5000000.25'
 ).split()
 ODD_SECONDS = ["null", "0", "-86401", "1650000000000", '"soon"', "2000000000", '"1640995200.9"']
+ODD_POINTS = ['{"lat":null}', '{"lat":"x"}', "{}", "[1,2]"]
+ODD_RATINGS = [
+    '{"stars":null}',
+    '{"stars":" 4.5 "}',
+    '{"stars":9}',
+    "3",
+    '{"rating":{"stars":1},"stars":2}',
+]
+SHARED_PHONES = ['"+999 01"', '"(999)01"', "99902"]
+VERSIONS = ["1.9.1", "1.10.0", "01.9.1", "2.3.0-beta", " 1.0.0", "1.2.3456789012", None]
 UNREADABLE = [None, "", " \n", "[]", "null", "3", '"text"', "{'a': 1}", '{"a": 1', '{"a": 1} x']
-NOTES = ["", "rice oil", "loan paid", 'a "b", c', "two\nlines", "back\\slash", "🧺 ژوڤک", "x" * 70]
+NOTES = ["", "rice oil", "loan paid", 'a "b", c', "two\nlines", "back\\slash", "🧺 ژو", "x" * 70]
 
 SCHEMAS = {
     **{
@@ -82,11 +92,16 @@ FIELD_SPECS = [
 ]
 
 
+def write_table(path: Path, table: str, rows: list[tuple]) -> None:
+    """Write rows of one raw table as a Parquet file."""
+    records = [dict(zip(SCHEMAS[table].names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, SCHEMAS[table]), path)
+
+
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
     """Write the named raw tables, and the others empty; return the folder."""
-    for table, schema in SCHEMAS.items():
-        records = [dict(zip(schema.names, row)) for row in rows.get(table, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table}.parquet")
+    for table in SCHEMAS:
+        write_table(folder / f"{table}.parquet", table, rows.get(table, []))
     return str(folder)
 
 
@@ -172,15 +187,15 @@ class AwkwardTables:
 
     def _profile_row(self, event_id: int) -> tuple:
         user = self._user(slice(None, None, self._pick([2, 3])))
-        phone = self._mostly(self._text("", "000", "n/a"), ['"+999 01"', '"(999)01"', "99902"], 0.02)
-        point = self._mostly('{"lat":1.5,"lng":2}', ['{"lat":null}', '{"lat":"x"}', "{}", "[1,2]"], 0.4)
-        card = f'{{"name":"in","mobile_no":{phone},"alternate_mobile_no":null,"coordinates":{point}}}'
-        ratings = ['{"stars":null}', '{"stars":" 4.5 "}', '{"stars":9}', "3", '{"rating":{"stars":1},"stars":2}']
+        phone = self._mostly(self._text("", "000", "n/a"), SHARED_PHONES, 0.02)
+        point = self._mostly('{"lat":1.5,"lng":2}', ODD_POINTS, 0.4)
+        phones = f'"mobile_no":{phone},"alternate_mobile_no":null'
+        card = f'{{"name":"in",{phones},"coordinates":{point}}}'
         document = {
             "id": self._text(user, user, user, user, self._user()),
             "user_last_activity": self._seconds(),
             "user_signup_date": self._seconds(),
-            "rating": self._mostly('{"stars":4}', ratings, 0.3),
+            "rating": self._mostly('{"stars":4}', ODD_RATINGS, 0.3),
             "business_name": self._text("Shop", "Shop", "Shop", "shop", None),
             "businesss_type": self._text("grocery", "grocery", "grocery", "tailor", "", None),
             "business_card": self._mostly(card, ["null", "{}", "[]", '"none"']),
@@ -205,14 +220,14 @@ class AwkwardTables:
             self._mostly(self._pick([f"phone-{user}", "", None]), ["shared"], 0.002),
             self._pick(["en-us", "EN_gb", " ur ", "-x", "İt", "", None]),
             self._pick(["Port, East", "(not set)", "(Not Set)", " Lün ", "", None]),
-            self._pick(["1.9.1", "1.10.0", "01.9.1", "2.3.0-beta", " 1.0.0", "1.2.3456789012", None]),
+            self._pick(VERSIONS),
             self._pick(["A3", 'Tab 7"', "two\nlines", "", None]),
         )
 
     def _deliveries(self, source: Source) -> list[tuple]:
         names = [source.number_column, *source.text_columns]
         pool = [dict(zip(names, self._ledger_row(10_000 + n))) for n in range(60)]
-        bodies = ["", "﻿\n", ",".join(names)]
+        bodies = ["", "\ufeff\n", ",".join(names)]
         for _ in range(40):
             header = self._random.sample([*names, "shard"], self._pick([6, 7, 7]))
             text = io.StringIO()
@@ -225,7 +240,7 @@ class AwkwardTables:
             for row in self._random.sample(pool, self._pick([1, 2, 8])):
                 fields = [row.get(name) for name in header]
                 writer.writerow(self._mostly(fields, [fields[:-2], [*fields, "extra"]], 0.1))
-            body = self._mostly("", ["﻿"]) + text.getvalue()
+            body = self._mostly("", ["\ufeff"]) + text.getvalue()
             bodies += [self._mostly(body, [body[:-40]])] * self._pick([1, 1, 2])
-        numbers = self._random.sample(range(500), len(bodies))
-        return [(n, "entries.csv", self._pick(ANCHORS[-3:]), body) for n, body in zip(numbers, bodies)]
+        numbered = zip(self._random.sample(range(500), len(bodies)), bodies)
+        return [(n, "entries.csv", self._pick(ANCHORS[-3:]), body) for n, body in numbered]

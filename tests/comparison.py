@@ -1,12 +1,16 @@
-"""Compare results without regard to row order."""
+"""Compare results without regard to row order, and look at their plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from ledgermart.sources.duckdb_sql import TYPED_SOURCES
+
 TABLES = ("raw_transactions", "raw_users", "raw_analytics", "export_files", "field_specs")
 
 
@@ -15,6 +19,13 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return _sorted_rows(df.toArrow())
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def run_sql(folder: str, statement: str):
     """The Arrow result of a DuckDB statement over a folder of raw tables."""
     with duckdb.connect() as database:
@@ -25,6 +36,16 @@ def run_sql(folder: str, statement: str):
         return database.sql(statement).to_arrow_table()
 
 
+def sql_rows(folder: str, query: str) -> list[tuple]:
+    """The rows of a DuckDB query over the typed relations: entries, snapshots and so on."""
+    return _sorted_rows(typed_table(folder, f"({query})"))
+
+
+def typed_table(folder: str, relation: str):
+    """One of DuckDB's typed relations, or a subquery over them, as an Arrow table."""
+    return run_sql(folder, f"{TYPED_SOURCES} SELECT * FROM {relation}")
+
+
 def assert_matches_sql(df: DataFrame, folder: str, statement: str) -> None:
     """The result has the statement's columns and rows."""
     expected = run_sql(folder, statement)
@@ -34,8 +55,9 @@ def assert_matches_sql(df: DataFrame, folder: str, statement: str) -> None:
 
 def assert_same_rows(df: DataFrame, expected) -> None:
     """The result has exactly the expected rows; floating-point sums may differ by rounding."""
-    actual = rows_of(df)
-    wanted = rows_of(expected) if isinstance(expected, DataFrame) else _sorted(map(_plain, expected))
+    if isinstance(expected, DataFrame):
+        expected = rows_of(expected)
+    actual, wanted = rows_of(df), _sorted(map(_plain, expected))
     for got, want in zip(actual, wanted):
         assert _close(got, want), f"got {got}, expected {want}"
     assert len(actual) == len(wanted)
