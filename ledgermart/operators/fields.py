@@ -9,7 +9,6 @@ The working columns are arrays with one element per spec: `_quick` holds the tex
 parse, `_exact` the results of the lookup where it was needed, and `_texts` the better of the two.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
@@ -18,13 +17,15 @@ from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from ledgermart.functions import json_text
 from ledgermart.functions.conversions import convert
 from ledgermart.functions.text import column_named
 from ledgermart.operators.shape import compute_once, insist
 
+Path = tuple[str, ...]
+
 READABLE = "readable"
 
 # `from_json` returns a number with a fraction or an exponent as the nearest double prints. If that
@@ -36,7 +37,7 @@ _SHORT_FRACTIONS = {
 # As text, -0 and overflowing numbers are respelled too, as is any inside an array or an object.
 _RESPELLED_TEXT = r'^(?:(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity"|0)\z|[\[{])'
 
-_WORKING_COLUMNS = ("_document", "_paths", "_envelope", "_parsed", "_quick", "_exact", "_texts")
+_WORKING_COLUMNS = ("_document", "_paths", "_parsed", "_quick", "_variants", "_exact", "_texts")
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class FieldSpec:
     """
 
     name: str
-    path: tuple[str, ...]
+    path: Path
     dtype: str = "string"
     default: Any = None
     required: bool = False
@@ -78,15 +79,14 @@ def shred(
     """
     if on_unreadable not in ("drop", "flag", "fail"):
         raise ValueError(f"unknown treatment of unreadable documents: {on_unreadable!r}")
-    defaulted = [spec for spec in specs if spec.default is not None]
-    parsed = _read(df, column, specs, tell_null=defaulted)
+    parsed = _read(df, column, specs, tell_null=any(spec.default is not None for spec in specs))
     if on_unreadable == "fail":
         parsed = insist(parsed, _is_readable(), F.lit(f"{column} is not exactly one JSON object"))
 
     values = {}
     for position, spec in enumerate(specs):
         value = _value(position, spec.dtype)
-        if spec in defaulted:
+        if spec.default is not None:
             default = convert(F.lit(spec.default).cast("string"), spec.dtype)
             value = F.when(_is_absent(position), default).otherwise(value)
         values[spec.name] = value
@@ -102,7 +102,7 @@ def classify_fields(df: DataFrame, specs: Sequence[FieldSpec], column: str = "da
         .otherwise("failed")
         for position, spec in enumerate(specs)
     }
-    return _finish(_read(df, column, specs, tell_null=specs), outcomes)
+    return _finish(_read(df, column, specs, tell_null=True), outcomes)
 
 
 def trace_field(df: DataFrame, spec: FieldSpec, column: str = "data") -> DataFrame:
@@ -112,64 +112,68 @@ def trace_field(df: DataFrame, spec: FieldSpec, column: str = "data") -> DataFra
         "failed_key": F.expr("_exact[0].failed_key"),
         spec.name: _value(0, spec.dtype),
     }
-    return _finish(_read(df, column, [spec], explain=[spec]), traced)
+    return _finish(_read(df, column, [spec], explain=True), traced)
 
 
 def _read(
     df: DataFrame,
     column: str,
     specs: Sequence[FieldSpec],
-    explain: Sequence[FieldSpec] = (),
-    tell_null: Sequence[FieldSpec] = (),
+    explain: bool = False,
+    tell_null: bool = False,
 ) -> DataFrame:
     """Add the working columns: parse every document quickly, and the doubtful ones exactly.
 
-    The quick parse shows an absent path like a JSON null. Specs in `tell_null` need to know which
-    of the two it was; those in `explain` also need to know why a path is absent.
+    As text, an absent path looks like a JSON null. With `tell_null`, documents that hold a null
+    are also parsed into `_variants`, where the two differ. With `explain`, absent paths are looked
+    up exactly, which names the key that failed.
     """
-    doubts = [F.isnull("_quick")]
-    for position, spec in enumerate(specs):
-        doubts.append(_may_be_respelled(position, spec.dtype))
-        if spec.required or spec in explain:
-            doubts.append(F.expr(f"_quick[{position}] IS NULL"))
-        elif spec in tell_null:
-            doubts.append(F.expr(f"_quick[{position}] IS NULL") & _may_hold_null(spec.path[-1]))
-
     paths = [spec.path for spec in specs]
     inputs = {
         "_document": column_named(column),
         "_paths": F.lit([list(path) for path in paths]).cast("array<array<string>>"),
     }
-    parsed = (
-        _parse_quickly(df.withColumns(inputs), paths)
-        .withColumn("_exact", F.when(reduce(or_, doubts), _exact_lookup()))
-        .withColumn("_texts", F.expr("coalesce(_exact.text, _quick)"))
-    )
+    document = F.col("_document")
+    parsed = _parse_quickly(df.withColumns(inputs), "_quick", document, paths, StringType())
+
+    doubts = [F.isnull("_quick")]
+    for position, spec in enumerate(specs):
+        doubts.append(_may_be_respelled(position, spec.dtype))
+        if spec.required or explain:
+            doubts.append(F.expr(f"_quick[{position}] IS NULL"))
+    if tell_null:
+        with_null = F.when(document.contains("null"), document)
+        parsed = _parse_quickly(parsed, "_variants", with_null, paths, VariantType())
+        doubts.append(F.isnotnull(with_null) & F.isnull("_variants"))
+    parsed = parsed.withColumn("_exact", F.when(reduce(or_, doubts), _exact_lookup()))
+
     for position, spec in enumerate(specs):
         if spec.required:
-            problem = F.lit(f"required field {spec.name} is absent at key ")
             failed_key = F.expr(f"_exact[{position}].failed_key")
-            parsed = insist(parsed, ~_is_absent(position), F.concat(problem, failed_key))
-    return parsed
+            problem = F.concat(F.lit(f"required field {spec.name} is absent at key "), failed_key)
+            parsed = insist(parsed, F.isnull(failed_key), problem)
+    return parsed.withColumn("_texts", F.expr("coalesce(_exact.text, _quick)"))
 
 
-def _parse_quickly(documents: DataFrame, paths: Sequence[tuple[str, ...]]) -> DataFrame:
-    """Add `_quick`, which is null for documents that don't fit the shape of the paths."""
-    shape = _shape_of(paths)
+def _parse_quickly(
+    rows: DataFrame, name: str, document: Column, paths: Sequence[Path], leaf: DataType
+) -> DataFrame:
+    """Add an array of the values at the paths; null if the document doesn't fit their shape."""
+    shape = _shape_of(paths, leaf)
     if shape is None:
-        return documents.withColumn("_quick", F.lit(None).cast("array<string>"))
+        return rows.withColumn(name, F.lit(None).cast(ArrayType(leaf)))
     parsed = F.col("_parsed")
-    texts = F.array([reduce(Column.getField, path, parsed) for path in paths])
+    values = F.array([reduce(Column.getField, path, parsed) for path in paths])
     return (
-        documents.withColumn("_envelope", json_text.parse_enveloped(F.col("_document"), shape))
-        .withColumn("_parsed", json_text.unwrap(F.col("_envelope")))
-        .withColumn("_quick", F.when(F.isnotnull(parsed), texts.cast("array<string>")))
+        rows.withColumn("_parsed", json_text.parse_enveloped(document, shape))
+        .withColumn("_parsed", json_text.unwrap(parsed))
+        .withColumn(name, F.when(F.isnotnull(parsed), values.cast(ArrayType(leaf))))
     )
 
 
-def _shape_of(paths: Sequence[tuple[str, ...]]) -> StructType | None:
-    """A struct with a text leaf per path; none if one path ends inside another or keys clash."""
-    below: dict[str, list[tuple[str, ...]]] = {}
+def _shape_of(paths: Sequence[Path], leaf: DataType) -> StructType | None:
+    """A struct with a leaf per path; none if one path ends inside another or keys clash."""
+    below: dict[str, list[Path]] = {}
     for path in paths:
         below.setdefault(path[0], []).append(path[1:])
     if len({key.lower() for key in below}) < len(below):
@@ -177,8 +181,8 @@ def _shape_of(paths: Sequence[tuple[str, ...]]) -> StructType | None:
     fields = []
     for key, rests in below.items():
         if not any(rests):
-            fields.append(StructField(key, StringType()))
-        elif all(rests) and (inner := _shape_of(rests)):
+            fields.append(StructField(key, leaf))
+        elif all(rests) and (inner := _shape_of(rests, leaf)):
             fields.append(StructField(key, inner))
         else:
             return None
@@ -196,12 +200,6 @@ def _may_be_respelled(position: int, dtype: str) -> Column:
     return F.expr(f"NOT ({starts_with_letter}) AND {text} RLIKE r'{_RESPELLED_TEXT}'")
 
 
-def _may_hold_null(key: str) -> Column:
-    """Whether null follows this key anywhere in the text, or follows a key with an escape."""
-    document, pattern = F.col("_document"), rf'(?:{re.escape(key)}|\\.[^"]*+)"\s*+:\s*+null'
-    return document.contains("null") & document.rlike(pattern)
-
-
 @cache
 def _exact_lookup() -> Column:
     return json_text.look_up(F.col("_document"), F.col("_paths"))
@@ -212,8 +210,9 @@ def _is_readable() -> Column:
 
 
 def _is_absent(position: int) -> Column:
-    not_found = f"_exact[{position}].status != '{json_text.FOUND}'"
-    return F.expr(f"_texts IS NOT NULL AND coalesce({not_found}, _quick[{position}] IS NULL)")
+    exactly = f"_exact[{position}].status != '{json_text.FOUND}'"
+    quickly = f"_quick[{position}] IS NULL AND _variants[{position}] IS NULL"
+    return F.expr(f"_texts IS NOT NULL AND coalesce({exactly}, {quickly})")
 
 
 def _value(position: int, dtype: str) -> Column:

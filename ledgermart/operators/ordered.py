@@ -10,15 +10,17 @@ The sample decides only how the work is spread: any cuts give the same result.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ledgermart.operators.shape import compute_once
 from ledgermart.storage.workspace import materialize_and_measure
 
 SLICES_PER_PARTITION = 4
-MAX_SLICES = 20_000
+MAX_SLICES = 8_000
 SAMPLES_PER_SLICE = 16
 
 
@@ -98,18 +100,21 @@ def scan(
     group = F.struct(*keys) if keys else F.lit(0)
     place = F.struct(group.alias("group"), F.struct(*order).alias("order"))
     rows = rows.withColumn("_place", place)
-    cuts = _choose_cuts(rows, size)
+    places = _choose_cuts(rows, size)
 
-    if not cuts:
+    if not places:
         whole = Window.partitionBy("_place.group").orderBy(*order)
         results = {name: it.combine(it.within(whole), F.lit(None)) for name, it in columns.items()}
         return rows.withColumns(results).drop("_place")
 
-    sliced = _number_slices(rows, cuts)
-    along_slices = Window.partitionBy("_group").orderBy("_slice")
+    listed = ArrayType(rows.schema["_place"].dataType)
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(places)}]"), listed))
+    sliced = _number_slices(rows, cuts, len(places))
+    bordering_cut = F.get(cuts, F.expr("int((_slice - 1) DIV 2)"))
+    along_slices = Window.partitionBy(bordering_cut["group"]).orderBy("_slice")
     carried = (
         sliced.where("_slice >= 0")
-        .groupBy("_slice", F.col("_place.group").alias("_group"))
+        .groupBy("_slice")
         .agg(*(it.summary.alias(name) for name, it in columns.items()))
         .select(
             "_slice",
@@ -124,12 +129,16 @@ def scan(
         name: it.combine(it.within(one_slice), F.col(f"_carried_{name}"))
         for name, it in columns.items()
     }
-    joined = sliced.join(carried, "_slice", "left")
+    # The join shares the window's shuffle.
+    joined = sliced.join(carried.hint("shuffle_hash"), "_slice", "left")
     return joined.withColumns(results).drop("_place", *carried.columns)
 
 
 def _choose_cuts(rows: DataFrame, size: int) -> list[str]:
-    """Evenly spaced places, as JSON, that lie inside groups larger than one slice."""
+    """Evenly spaced places inside the groups that are larger than one slice.
+
+    The sample has a fixed size. Places travel as JSON, so that no value is altered on the way.
+    """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(SLICES_PER_PARTITION * partitions, MAX_SLICES) * SAMPLES_PER_SLICE
@@ -142,27 +151,24 @@ def _choose_cuts(rows: DataFrame, size: int) -> list[str]:
         .collect()
     )
     marks = sample[::SAMPLES_PER_SLICE]
-    return [mark.place for earlier, mark in zip(marks, marks[1:]) if earlier.group == mark.group]
+    return [mark.place for earlier, mark in pairwise(marks) if earlier.group == mark.group]
 
 
-def _number_slices(rows: DataFrame, places: Sequence[str]) -> DataFrame:
+def _number_slices(rows: DataFrame, cuts: Column, count: int) -> DataFrame:
     """Add `_slice`: rising from 0 along the groups that are cut, a negative hash for the rest."""
-    place_type = rows.schema["_place"].dataType
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(place_type)))
-    place, group, passed = F.col("_place"), F.col("_place.group"), F.col("_passed")
-
-    def bisect(count: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, count + step - 1) < place, count + step).otherwise(count)
-
-    steps = [2**power for power in reversed(range(len(places).bit_length()))]
+    # A binary search for the cuts `_passed`, one projection per step so that Spark compiles it.
+    searched = rows.withColumns({"_cuts": cuts, "_passed": F.lit(0)})
+    for power in reversed(range(count.bit_length())):
+        further = f"_passed + {2**power}"
+        step = F.expr(f"if(get(_cuts, {further} - 1) < _place, {further}, _passed)")
+        searched = searched.withColumn("_passed", step)
     # Between two cuts lie the end of one large group and the start of the next.
-    number = (
-        F.when(F.get(cuts, passed - 1)["group"] == group, 2 * passed)
-        .when(F.get(cuts, passed)["group"] == group, 2 * passed + 1)
-        .otherwise(-1 - F.shiftrightunsigned(F.xxhash64(group), 1))
+    number = F.expr(
+        """CASE WHEN get(_cuts, _passed - 1).group = _place.group THEN 2 * _passed
+                WHEN get(_cuts, _passed).group = _place.group THEN 2 * _passed + 1
+                ELSE -1 - shiftrightunsigned(xxhash64(_place.group), 1) END"""
     )
-    searched = rows.withColumn("_passed", F.aggregate(F.lit(steps), F.lit(0), bisect))
-    return searched.select(*rows.columns, F.explode(F.array(number)).alias("_slice"))
+    return compute_once(searched, {"_slice": number}).drop("_cuts", "_passed")
 
 
 def _neighbour(value: Column, offset: Callable, at_edge: Callable) -> Running:

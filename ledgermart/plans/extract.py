@@ -20,19 +20,24 @@ NEEDED_COLUMNS = {
 }
 
 
+def check_header(spark: SparkSession, source: Source, path: str) -> None:
+    """Fail if an export lacks a needed column. Only its first line is read."""
+    present = {name.lower() for name in scan_csv(spark, path, multi_line=False).columns}
+    absent = [name for name in NEEDED_COLUMNS[source] if name not in present]
+    if absent:
+        raise ValueError(f"the {source.name} export at {path} lacks columns: {', '.join(absent)}")
+
+
 def open_export(
     spark: SparkSession, source: Source, path: str, multi_line: bool = True
 ) -> DataFrame:
-    """Read an export in the source's raw schema, failing at once if a needed column is absent.
+    """Read an export in the source's raw schema.
 
-    Headers match in any case. Other declared columns that are absent are null, and undeclared
-    ones pass through. An export without row numbers is numbered in the order it is read.
+    Headers match in any case. Declared columns that are absent are null, and undeclared ones pass
+    through. An export without row numbers is numbered in the order it is read.
     """
     text = scan_csv(spark, path, multi_line=multi_line)
     headers = {name.lower(): column_named(name) for name in text.columns}
-    absent = [name for name in NEEDED_COLUMNS[source] if name not in headers]
-    if absent:
-        raise ValueError(f"the {source.name} export at {path} lacks columns: {', '.join(absent)}")
     number = headers.pop(source.number_column, F.monotonically_increasing_id())
     nothing = F.lit(None).cast("string")
     declared = [headers.pop(name, nothing).alias(name) for name in source.text_columns]

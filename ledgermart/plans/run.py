@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.times import in_utc
-from ledgermart.plans.extract import extract, open_export
+from ledgermart.plans.extract import check_header, extract, open_export
 from ledgermart.plans.load import load
 from ledgermart.plans.transform import CUSTOMERS_STAGE, INPUT_STAGES, transform
 from ledgermart.session import side_by_side
-from ledgermart.sources.schemas import SOURCES
+from ledgermart.sources.schemas import SOURCES, Source
 from ledgermart.storage.files import RunFolder, new_run_id
 from ledgermart.storage.stages import Stages
 from ledgermart.storage.warehouse import WarehouseTable
@@ -102,15 +102,15 @@ class EtlRun:
     def _extract(self) -> dict[str, DataFrame]:
         spark, settings = self._spark, self._settings
         quarantine = None if settings.strict else self.quarantine
+        paths = {source: settings.exports[source.name] for source in SOURCES}
+
+        def stage(source: Source) -> DataFrame:
+            export = open_export(spark, source, paths[source], settings.multi_line)
+            return extract(export, source, self.stages, quarantine)
+
         # All three headers are checked before any export is read through.
-        exports = {
-            source: open_export(spark, source, settings.exports[source.name], settings.multi_line)
-            for source in SOURCES
-        }
-        staged = side_by_side(
-            spark, lambda source: extract(exports[source], source, self.stages, quarantine), SOURCES
-        )
-        return {source.name: rows for source, rows in staged.items()}
+        side_by_side(spark, lambda source: check_header(spark, source, paths[source]), SOURCES)
+        return {source.name: rows for source, rows in side_by_side(spark, stage, SOURCES).items()}
 
     def _transform(self) -> dict[str, DataFrame]:
         run_time = datetime.fromisoformat(self._recall("attempt-1")["run_time"])

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.defaults import FIRST_DAY, LAST_DAY, RUN_TIME
 from ledgermart.operators.shape import stack
-from ledgermart.plans.customers import DEVICE_COLUMNS
-from ledgermart.quality import arrivals, coverage, file_gate, quarantine, validation
+from ledgermart.plans import customers
+from ledgermart.quality import arrivals, coverage, file_gate, quarantine, reconcile, validation
 from ledgermart.session import side_by_side
 from ledgermart.sources import records
 from ledgermart.sources.schemas import SOURCES
@@ -43,6 +43,12 @@ def quarantine_bad_documents(
     return stack(side_by_side(spark, separate, logs), "source")
 
 
+def repair_quarantined_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable versions of the quarantined documents that can be mended, for someone to approve."""
+    logs = RawTables(spark, data_dir).change_logs
+    return stack({table: quarantine.repairs(log) for table, log in logs.items()}, "source")
+
+
 def validate_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -67,13 +73,30 @@ def source_coverage_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return coverage.source_coverage(raw.transactions, raw.users, raw.analytics)
 
 
+def ledger_total_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each user's total in the customer table is repeats, edits and deleted entries."""
+    return reconcile.total_breakdown(RawTables(spark, data_dir).transactions)
+
+
+def customer_table_differences(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Per column, for how many users moving to the corrected customer table changes the value."""
+    raw = RawTables(spark, data_dir)
+    inputs = (raw.users, raw.analytics, raw.transactions, run_time)
+    published = customers.customer_table_from_logs(*inputs)
+    corrected = customers.corrected_customer_table(*inputs)
+    return reconcile.column_differences(published, corrected, "user_id")
+
+
 def typed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, ranges and estimated distinct values of every field that extraction yields."""
     raw = RawTables(spark, data_dir)
+    app_columns = customers.DEVICE_COLUMNS.values()
     profiles = {
         source.table: coverage.column_profile(
             records.typed(raw.read(source), source),
-            [spec.name for spec in source.fields] or ["user_id", *DEVICE_COLUMNS.values()],
+            [spec.name for spec in source.fields] or ["user_id", *app_columns],
         )
         for source in SOURCES
     }

@@ -31,3 +31,18 @@ def separate_unreadable(log: DataFrame, path: str) -> DataFrame:
     )
     quarantined = save_apart(routed.drop(READABLE), "route", path).where("route = 'quarantine'")
     return quarantined.select("event_id", "document_id", "reason", "data")
+
+
+def repairs(log: DataFrame) -> DataFrame:
+    """The unreadable documents that one small `repair` makes readable, with the `repaired` text.
+
+    Repeats count once. Documents that were cut off are left alone, since their values are lost.
+    """
+    rows = shred(log.select("event_id", "data"), [], on_unreadable="flag")
+    broken = rows.where(f"NOT {READABLE} AND data != ''").select("event_id", "data").distinct()
+    attempts = {
+        "text_after_object": F.regexp_extract("data", r"(?s)^.*\}", 0),
+        "single_quotes": F.translate("data", "'", '"'),
+    }
+    tried = broken.withColumns(attempts).unpivot(broken.columns, [*attempts], "repair", "repaired")
+    return shred(tried, [], column="repaired")

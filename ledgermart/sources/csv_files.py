@@ -15,6 +15,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 LARGE_FILE_BYTES = 512 * 2**20
+ROWS_PER_FILE = 250_000
 
 
 def scan_csv(
@@ -42,8 +43,9 @@ def scan_csv(
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write one file per partition, replacing an earlier export; file names sort by partition."""
-    rows.write.options(**DIALECT, header=True).mode("overwrite").csv(path)
+    """Write files whose names sort in the order of the rows, replacing an earlier export."""
+    writer = rows.write.options(**DIALECT, header=True, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.mode("overwrite").csv(path)
 
 
 def _largest_file(spark: SparkSession, path: str) -> int:
@@ -70,14 +72,19 @@ def _join_lines(spark: SparkSession, path: str) -> DataFrame:
         filled_lines=running_sum(F.expr(r"int(value NOT IN ('', '\r'))")),
         last_odd=max_before(F.expr("if(odd = 1, place, NULL)")),
     )
-    joined = placed.groupBy("file", F.expr("if(odd_lines % 2 = odd, place, last_odd)")).agg(
-        F.expr(r"array_join(sort_array(collect_list(struct(place, value))).value, '\n') AS text"),
-        F.expr("min(filled_lines) = 1 AS is_header"),
+    opens_record = F.expr("odd = 1 AND odd_lines % 2 = 1")
+    ends_in_field = F.size(split_records(F.concat("value", F.lit("\nnext line")))) == 1
+    stray_quote = F.concat(F.lit("a quote outside a quoted field in "), "file")
+    in_order = F.expr("sort_array(collect_list(struct(place, value))).value")
+    return (
+        insist(placed, ~opens_record | ends_in_field, stray_quote)
+        .groupBy("file", F.expr("if(odd_lines % 2 = odd, place, last_odd)"))
+        .agg(
+            F.rtrim(F.array_join(in_order, "\n"), F.lit("\r")).alias("record"),
+            F.expr("min(filled_lines) = 1 AS is_header"),
+        )
+        .where("record != ''")
     )
-    records = joined.withColumn("record", F.rtrim("text", F.lit("\r"))).where("record != ''")
-    record = F.col("record")
-    is_single = ~record.contains("\n") | (F.size(split_records(record)) == 1)
-    return insist(records, is_single, F.concat(F.lit("a quote outside a quoted field in "), "file"))
 
 
 def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:

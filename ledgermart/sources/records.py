@@ -96,8 +96,8 @@ def last_changes(changed: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     It is an aggregate, so a much-changed document is reduced before the shuffle, and it works on
     streams. The columns named in `summed` are added up over all of a document's changes.
     """
-    values = F.struct(*(name for name in changed.columns if name not in ("document_id", *summed)))
-    last = F.max_by(values, F.struct(*LOG_ORDER)).alias("last")
+    values = [it for it in changed.columns if it not in ("document_id", *LOG_ORDER, *summed)]
+    last = F.max(F.struct(*LOG_ORDER, *values)).alias("last")
     reduced = changed.groupBy("document_id").agg(last, *(F.sum(it).alias(it) for it in summed))
     return reduced.select("document_id", "last.*", *summed)
 

@@ -16,6 +16,7 @@ from ledgermart.storage.files import new_run_id
 from ledgermart.storage.tables import AppendTable
 
 LOADS_TABLE = "ledgermart_loads"
+LOAD_ATTEMPTS = 3
 
 
 class WarehouseTable(Protocol):
@@ -101,17 +102,9 @@ class RelationalTable:
         if not loads.where((loads["target"] == self.name) & (loads["load_id"] == batch)).isEmpty():
             return
 
-        staging = f"ledgermart_staging_{new_run_id()}"
-        self._write(rows.limit(0), staging)
-        try:
-            self._write(rows, staging)
-            staged, expected = self._number(f"SELECT COUNT(*) FROM {staging}"), rows.count()
-            if staged != expected:
-                raise RuntimeError(f"staged {staged} of {expected} rows; run the load again")
-            self._publish(staging, rows.columns, batch)
-        finally:
-            with closing(self._connect()) as session:
-                session.createStatement().executeUpdate(f"DROP TABLE {staging}")
+        expected = rows.count()
+        if not any(self._try_load(rows, expected, batch) for _ in range(LOAD_ATTEMPTS)):
+            raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}")
 
     def read(self) -> DataFrame:
         """The rows of all loads."""
@@ -125,6 +118,20 @@ class RelationalTable:
             upperBound=self._number(f"SELECT MAX({column}) FROM {self.name}"),
         )
 
+    def _try_load(self, rows: DataFrame, expected: int, batch: str) -> bool:
+        """Stage the rows and publish them, unless a task that ran twice has doubled some."""
+        staging = f"ledgermart_staging_{new_run_id()}"
+        self._write(rows.limit(0), staging)
+        try:
+            self._write(rows, staging)
+            is_exact = self._number(f"SELECT COUNT(*) FROM {staging}") == expected
+            if is_exact:
+                self._publish(staging, rows.columns, batch)
+            return is_exact
+        finally:
+            with closing(self._connect()) as session:
+                session.createStatement().executeUpdate(f"DROP TABLE {staging}")
+
     def _publish(self, staging: str, columns: list[str], batch: str) -> None:
         names = self._quoted(columns)
         with closing(self._connect()) as session:

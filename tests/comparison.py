@@ -1,32 +1,53 @@
 """Compare results without regard to row order, and look at their plans."""
 
-import io
 import math
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.sources.duckdb_sql import TYPED_SOURCES
 
 TABLES = ("raw_transactions", "raw_users", "raw_analytics", "export_files", "field_specs")
 
 
-def rows_of(df: DataFrame) -> list[tuple]:
+def run_ahead(spark: SparkSession, request, jobs: Mapping[str, Callable]) -> Iterator[dict]:
+    """Run the jobs of a module's selected tests several at a time, as one keeps few cores busy.
+
+    Yields futures of each job's rows and plan, by the test's parameters `name` and `tables`.
+    """
+
+    def run(name: str, folder: str) -> tuple[pa.Table, str]:
+        result = jobs[name](spark.newSession(), folder)
+        return result.toArrow(), plan_of(result)
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in map(itemgetter("name", "tables"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as sorted tuples of plain values, with times in UTC and without a zone."""
-    return _sorted_rows(df.toArrow())
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return _sorted(map(_plain, zip(*(column.to_pylist() for column in table.columns))))
 
 
 def plan_of(df: DataFrame) -> str:
-    """The physical plan as `explain` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
-def run_sql(folder: str, statement: str):
+def run_sql(folder: str, statement: str) -> pa.Table:
     """The Arrow result of a DuckDB statement over a folder of raw tables."""
     with duckdb.connect() as database:
         for table in TABLES:
@@ -38,33 +59,29 @@ def run_sql(folder: str, statement: str):
 
 def sql_rows(folder: str, query: str) -> list[tuple]:
     """The rows of a DuckDB query over the typed relations: entries, snapshots and so on."""
-    return _sorted_rows(typed_table(folder, f"({query})"))
+    return rows_of(typed_table(folder, f"({query})"))
 
 
-def typed_table(folder: str, relation: str):
+def typed_table(folder: str, relation: str) -> pa.Table:
     """One of DuckDB's typed relations, or a subquery over them, as an Arrow table."""
     return run_sql(folder, f"{TYPED_SOURCES} SELECT * FROM {relation}")
 
 
-def assert_matches_sql(df: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str) -> None:
     """The result has the statement's columns and rows."""
     expected = run_sql(folder, statement)
-    assert df.columns == expected.column_names
-    assert_same_rows(df, _sorted_rows(expected))
+    assert result.schema.names == expected.column_names
+    assert_same_rows(result, rows_of(expected))
 
 
-def assert_same_rows(df: DataFrame, expected) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected) -> None:
     """The result has exactly the expected rows; floating-point sums may differ by rounding."""
     if isinstance(expected, DataFrame):
         expected = rows_of(expected)
-    actual, wanted = rows_of(df), _sorted(map(_plain, expected))
+    actual, wanted = rows_of(result), _sorted(map(_plain, expected))
     for got, want in zip(actual, wanted):
         assert _close(got, want), f"got {got}, expected {want}"
-    assert len(actual) == len(wanted)
-
-
-def _sorted_rows(table) -> list[tuple]:
-    return _sorted(map(_plain, zip(*(column.to_pylist() for column in table.columns))))
+    assert len(actual) == len(wanted), f"got {len(actual)} rows, expected {len(wanted)}"
 
 
 def _sorted(rows) -> list[tuple]:

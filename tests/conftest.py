@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": java,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.checkpoint.dir": str(scratch / "shared"),
         # Far from UTC, so that any use of the session's zone shows in the results.

@@ -4,7 +4,7 @@ import pytest
 
 from ledgermart.cli import JOBS
 from ledgermart.sources.duckdb_sql import statement
-from tests.comparison import assert_matches_sql, plan_of
+from tests.comparison import assert_matches_sql, run_ahead
 
 STATEMENTS = {
     "customer_table_direct": "customer_table",
@@ -34,6 +34,9 @@ STATEMENTS = {
     "validate_transactions": "entry_violations",
     "validate_user_histories": "contradictory_histories",
     "source_coverage_reconciliation": "source_coverage",
+    "repair_quarantined_documents": "repaired_documents",
+    "ledger_total_breakdown": "total_breakdown",
+    "customer_table_differences": "customer_differences",
     "sync_lag_daily": "sync_lag",
     "daily_volume_check": "daily_volumes",
     "json_shred_by_spec": "requested_values",
@@ -68,20 +71,27 @@ STATEMENTS = {
 }
 
 
+def statement_of(name: str) -> str:
+    return statement(JOBS[name].__module__.removesuffix(".jobs"), STATEMENTS[name])
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    yield from run_ahead(spark, request, JOBS)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_the_rows_of_its_statement(spark, request, name, tables):
-    job, folder = JOBS[name], request.getfixturevalue(tables)
-    package = job.__module__.removesuffix(".jobs")
-    result = job(spark, folder)
+def test_job_returns_the_rows_of_its_statement(outcomes, request, name, tables):
+    rows, plan = outcomes[name, tables].result()
 
-    assert_matches_sql(result, folder, statement(package, STATEMENTS[name]))
-    plan = plan_of(result)
+    assert_matches_sql(rows, request.getfixturevalue(tables), statement_of(name))
     for slow_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert slow_step not in plan
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
-def test_estimates_and_models_accept_empty_tables(spark, empty_dir, name):
-    expected = 17 if name == "typed_column_profile" else 0
-    assert JOBS[name](spark, empty_dir).count() == expected
+def test_estimates_and_models_accept_empty_tables(outcomes, name, tables):
+    rows, _ = outcomes[name, tables].result()
+    assert len(rows) == (17 if name == "typed_column_profile" else 0)

@@ -13,7 +13,6 @@ from ledgermart.maintenance.partitions import MonthlyTransactions
 from ledgermart.maintenance.sorted_export import export_sorted
 from ledgermart.quality import jobs as checks
 from ledgermart.sources.schemas import DELIVERIES_SCHEMA, TRANSACTIONS
-from ledgermart.sources.tables import RawTables
 from ledgermart.storage.tables import KeyedTable
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_same_rows, rows_of, sql_rows

@@ -49,6 +49,22 @@ def test_a_load_counts_once_and_only_as_a_whole(spark, database):
     assert_same_rows(table.read(), [(number, "é" * 50_000) for number in range(4)])
 
 
+def test_rows_that_a_repeated_task_doubled_are_staged_again(spark, database, monkeypatch):
+    rows, write = spark.range(5), RelationalTable._write
+    doubled = [spark.range(2)]
+
+    def write_with_one_repeat(table, written, name, **options):
+        if doubled and not written.isEmpty():
+            write(table, doubled.pop(), name)
+        write(table, written, name, **options)
+
+    monkeypatch.setattr(RelationalTable, "_write", write_with_one_repeat)
+    table = RelationalTable(spark, database, "numbers")
+    table.append(rows, "run-1")
+    assert not doubled
+    assert_same_rows(table.read(), rows)
+
+
 def test_credentials_come_from_the_environment_and_are_not_printed():
     # The address and the credentials are made up for the test.
     given = {"URL": "jdbc:postgresql://db.invalid/shop", "USER": "loader", "PASSWORD": "made-up"}
