@@ -4,8 +4,7 @@ A *leaf* is any value that is not an object; arrays stay whole and empty objects
 Each row is flattened on its own, without a shuffle, and rows without a readable document drop out.
 """
 
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +12,6 @@ from pyspark.sql import functions as F
 from ledgermart.functions.json_tree import leaves, unescape_key
 from ledgermart.functions.text import column_named
 from ledgermart.operators.shape import compute_once
-from ledgermart.storage.workspace import materialize
-
-MAX_COLUMNS = 1_000
-
-_NARROWEST_TYPE = """
-    CASE WHEN every(nullif(kind, 'null') = 'boolean') THEN 'boolean'
-         WHEN every(nullif(kind, 'null') = 'number') IS NOT TRUE THEN 'string'
-         WHEN every(kind != 'number' OR text RLIKE '^-?[0-9]{1,18}$') THEN 'bigint'
-         WHEN every(kind != 'number' OR abs(double(text)) < pow(2, 53)) THEN 'double'
-         ELSE 'string' END
-"""
 
 
 def with_leaves(rows: DataFrame, column: str = "data") -> DataFrame:
@@ -44,7 +32,7 @@ def flatten_by_path(
 
     If several leaves get the same name, the last in the document gives the `value`.
     """
-    named = _leaves_by_name(rows, keys, column, lambda pointer: _full_name(pointer, separator))
+    named = _leaves_by_name(rows, keys, column, lambda pointer: full_name(pointer, separator))
     return named.select(*keys, "name", F.element_at("alike", -1)["text"].alias("value"))
 
 
@@ -73,38 +61,10 @@ def flatten_by_parent(
     return named.select(*keys, "name", kept["text"].alias("leaf_values"))
 
 
-def flatten_wide(
-    rows: DataFrame,
-    keys: Sequence[str],
-    separator: str = "_",
-    column: str = "data",
-    max_columns: int = MAX_COLUMNS,
-) -> DataFrame:
-    """One row per document and one typed column for every leaf path found in the data.
-
-    A column is boolean, bigint or double if all its values fit that type, and text otherwise, so
-    no value is lost. Names that would clash, even only in case, get a running number. If there are
-    more than `max_columns` paths, the rarest go into one more column: the map `other_leaves`.
-    """
-    flat = materialize(with_leaves(rows, column).select(*keys, "leaves"))
-    commonest = (
-        flat.select(F.inline("leaves"))
-        .groupBy("pointer")
-        .agg(F.expr(_NARROWEST_TYPE).alias("dtype"), F.count("*").alias("documents"))
-        .withColumn("name", _full_name(F.col("pointer"), separator))
-        .orderBy(F.desc("documents"), "pointer")
-        .take(max_columns + 1)
-    )
-    paths = sorted(commonest[:max_columns])
-    names = _distinct_names([path.name for path in paths], taken=[*keys, "other_leaves"])
-    texts = F.col("texts")
-    values = [texts[path.pointer].cast(path.dtype).alias(name) for path, name in zip(paths, names)]
-    if len(commonest) > max_columns:
-        placed = [path.pointer for path in paths]
-        others = F.map_filter(texts, lambda pointer, _: ~pointer.isin(placed))
-        values.append(others.alias("other_leaves"))
-    by_pointer = flat.withColumn("texts", F.map_from_arrays("leaves.pointer", "leaves.text"))
-    return by_pointer.select(*keys, *values)
+def full_name(pointer: Column, separator: str) -> Column:
+    """The keys of a pointer, unescaped and joined by `separator`."""
+    escaped = F.lit(separator.replace("~", "~0"))
+    return unescape_key(F.replace(F.substr(pointer, F.lit(2)), F.lit("/"), escaped))
 
 
 def _leaves_by_name(
@@ -130,21 +90,3 @@ def _leaves_by_name(
         .select(*keys, F.explode(F.transform(starts, stretch)).alias("stretch"))
         .select(*keys, F.expr("stretch[0].name AS name"), F.expr("stretch.leaf AS alike"))
     )
-
-
-def _full_name(pointer: Column, separator: str) -> Column:
-    escaped = F.lit(separator.replace("~", "~0"))
-    return unescape_key(F.replace(F.substr(pointer, F.lit(2)), F.lit("/"), escaped))
-
-
-def _distinct_names(wanted: Sequence[str], taken: Collection[str]) -> list[str]:
-    uses = Counter(name.lower() for name in taken)
-    names = []
-    for base in wanted:
-        name = base or "_"
-        while uses[name.lower()]:
-            uses[base.lower()] += 1
-            name = f"{base}_{uses[base.lower()]}"
-        uses[name.lower()] += 1
-        names.append(name)
-    return names

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermart.documents import census, diffs, flatten, requested
+from ledgermart.documents import census, diffs, flatten, requested, wide
 from ledgermart.operators.fields import FieldSpec, trace_field
 from ledgermart.operators.shape import stack
 from ledgermart.sources import records
@@ -71,8 +71,8 @@ def flatten_users_wide(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, separator: str = "_"
 ) -> DataFrame:
     """Publish the profile snapshots as a table with a typed column for every leaf path."""
-    wide = flatten.flatten_wide(_profile_texts(spark, data_dir), ["event_id"], separator)
-    return save(wide, f"{output_folder(spark, output_dir, 'published')}/users_wide")
+    table = wide.flatten_wide(_profile_texts(spark, data_dir), ["event_id"], separator)
+    return save(table, f"{output_folder(spark, output_dir, 'published')}/users_wide")
 
 
 def json_path_census(spark: SparkSession, data_dir: str) -> DataFrame:

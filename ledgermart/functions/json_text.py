@@ -33,14 +33,14 @@ _STRICT = {
 
 # Strings and numbers as RFC 8259 defines them.
 _CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_SCALAR = (
     rf'\G(?<before>(?:[^"\d-]++|"{_CHARACTERS}"\s*+:)*+)'
-    rf'(?:(?<number>{_NUMBER})(?!\s*+:)|(?<quote>")(?<text>{_CHARACTERS})")'
+    rf'(?:(?<number>{NUMBER})(?!\s*+:)|(?<quote>")(?<text>{_CHARACTERS})")'
 )
 _NEXT_TAGGED_SCALAR = (
     rf'\G(?<before>(?:[^"]++|"{_CHARACTERS}":)*+)'
-    rf'(?:"(?<number>{_NUMBER}):"|(?<quote>"):(?<text>{_CHARACTERS})")'
+    rf'(?:"(?<number>{NUMBER}):"|(?<quote>"):(?<text>{_CHARACTERS})")'
 )
 
 

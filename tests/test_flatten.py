@@ -1,9 +1,12 @@
 """Flattening documents whose shape is not known."""
 
+import json
+
 from hypothesis import HealthCheck, Phase, given, settings
 
-from ledgermart.documents.flatten import flatten_by_parent, flatten_by_path, flatten_wide
+from ledgermart.documents.flatten import flatten_by_parent, flatten_by_path
 from ledgermart.documents.jobs import flatten_full_path, flatten_users_wide
+from ledgermart.documents.wide import flatten_wide
 from tests import json_documents
 from tests.comparison import assert_same_rows, plan_of, rows_of, sql_rows
 
@@ -99,28 +102,36 @@ def test_a_leaf_joins_a_list_and_an_object_replaces_it(spark):
     assert_same_rows(flatten_by_parent(rows, ["n"]), listed)
 
 
-def test_wide_columns_take_the_narrowest_type_that_loses_nothing(spark):
+def test_wide_columns_take_the_type_of_most_values_and_misfits_are_kept(spark):
     rows = table(
         spark,
-        '{"flag": true, "count": 1, "size": 1, "mixed": 1, "huge": 1e400, "never": null}',
-        '{"flag": null, "count": 2, "size": 2.5, "mixed": "x"}',
-    )
-    wide = flatten_wide(rows, ["n"])
-    assert wide.schema.simpleString() == (
-        "struct<n:int,count:bigint,flag:boolean,huge:string,mixed:string,never:string,size:double>"
+        '{"count": 1, "flag": true, "never": null, "phone": "007", "size": 1}',
+        '{"count": 2, "flag": false, "phone": "008", "size": 1e400}',
+        '{"count": "many", "flag": 1, "phone": 9, "size": "2.5"}',
     )
-    expected = [(0, 1, True, "1e400", "1", None, 1.0), (1, 2, None, None, "x", None, 2.5)]
+    wide = flatten_wide(rows, ["n"]).drop("n")
+
+    typed = {name: dtype for name, dtype in wide.dtypes if dtype != "string"}
+    assert typed == {"count": "bigint", "flag": "boolean", "size": "double"}
+    expected = [
+        (1, True, None, "007", 1.0, "{}"),
+        (2, False, None, "008", None, '{"/size":"1e400"}'),
+        (None, None, None, "9", 2.5, '{"/count":"many","/flag":"1"}'),
+    ]
     assert_same_rows(wide, expected)
 
 
-def test_wide_columns_never_share_a_name(spark):
-    wide = flatten_wide(table(spark, '{"a": {"b": 1}, "a_b": 2, "A_B": 3, "n": 4}'), ["n"])
-    assert wide.first().asDict() == {"n": 0, "A_B": 3, "a_b_2": 1, "a_b_3": 2, "n_2": 4}
+def test_wide_columns_have_plain_names_of_their_own(spark):
+    wide = flatten_wide(table(spark, '{"a": {"b": 1}, "a.b": 2, "A B": 3, "n": 4}'), ["n"])
+
+    expected = {"n": 0, "A_B": 3, "a_b_2": 2, "a_b_3": 1, "n_2": 4, "other_leaves": "{}"}
+    assert wide.first().asDict() == expected
+    assert wide.schema["a_b_3"].metadata == {"comment": "/a/b"}
 
 
-def test_paths_beyond_the_column_limit_are_kept_in_a_map(spark):
-    wide = flatten_wide(table(spark, '{"a": 1, "b": 2}', '{"a": 3}'), ["n"], max_columns=1)
-    assert [tuple(row) for row in wide.orderBy("n").collect()] == [(0, 1, {"/b": "2"}), (1, 3, {})]
+def test_paths_beyond_the_column_limit_are_kept(spark):
+    wide = flatten_wide(table(spark, '{"a": "x", "b": 2}', '{"a": "y"}'), ["n"], max_columns=1)
+    assert_same_rows(wide, [(0, "x", '{"/b":"2"}'), (1, "y", "{}")])
 
 
 def test_the_wide_profile_table_holds_every_snapshot_and_value(spark, awkward_dir):
@@ -128,4 +139,5 @@ def test_the_wide_profile_table_holds_every_snapshot_and_value(spark, awkward_di
     leaves = flatten_full_path(spark, awkward_dir, separator="\t").where("value IS NOT NULL")
 
     assert [(len(wide),)] == sql_rows(awkward_dir, "SELECT count(*) FROM distinct_snapshots")
-    assert sum(value is not None for row in wide for value in row[1:]) == leaves.count()
+    in_columns = sum(value is not None for row in wide for value in row[1:-1])
+    assert in_columns + sum(len(json.loads(row[-1])) for row in wide) == leaves.count()
