@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.fields import shred
-from ledgermart.operators.joins import assemble
+from ledgermart.operators.joins import assemble, lookup
 from ledgermart.session import side_by_side
 from ledgermart.sources import records
 from ledgermart.sources.schemas import ANALYTICS, TRANSACTIONS, USER_ID, USERS, Source
@@ -34,7 +34,7 @@ def erase_accounts(
     def erase(source: Source) -> DataFrame:
         # Rows are left out by number, which unlike the user spreads a large account evenly.
         raw, number = logs[source], source.number_column
-        doomed = _with_owner(raw, source).join(closed, "user_id", "left_semi")
+        doomed = lookup(_with_owner(raw, source), closed, ["user_id"], "left_semi")
         erased = materialize(doomed.groupBy(number, "user_id").count())
         save(raw.join(erased, number, "left_anti"), f"{folder}/kept/{source.table}.parquet")
         return erased.groupBy("user_id").agg(F.sum("count").alias(_COUNTED_AS[source]))

@@ -18,7 +18,7 @@ def feature_vector(names: Sequence[str]) -> Column:
 def fit_and_save(estimator: Estimator, examples: DataFrame, path: str) -> Model:
     """Fit a model, save it, and return the saved copy, so that scores come from what is stored."""
     model = estimator.fit(examples)
-    model.write().overwrite().save(path)
+    model.save(path)
     return type(model).load(path)
 
 

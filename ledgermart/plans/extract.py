@@ -45,30 +45,29 @@ def open_export(
     return text.select(numbered, *declared, *headers.values())
 
 
-def extract(raw: DataFrame, source: Source, stages: Stages, quarantine: str | None) -> DataFrame:
+def extract(raw: DataFrame, source: Source, stages: Stages, strict: bool = False) -> DataFrame:
     """Stage a source's rows with their documents expanded, and register the stage as a view.
 
-    Rows with an unreadable document go to `<quarantine>/<source>`, unchanged and with a reason.
-    Without a quarantine folder the first such row fails the job.
+    Rows with an unreadable document go to the run's quarantine, unchanged and with a reason. With
+    `strict` the first such row fails the job instead.
     """
     if not source.fields:
         staged = stages.write(source.name, raw)
-    elif quarantine is None:
+    elif strict:
         typed = shred(raw, source.fields, on_unreadable="fail")
         staged = stages.write(source.name, typed.drop("data"))
     else:
-        staged = _stage_readable(raw, source, stages, quarantine)
+        staged = _stage_readable(raw, source, stages)
     staged.createOrReplaceTempView(source.name)
     return staged
 
 
-def _stage_readable(raw: DataFrame, source: Source, stages: Stages, quarantine: str) -> DataFrame:
+def _stage_readable(raw: DataFrame, source: Source, stages: Stages) -> DataFrame:
     readable = F.col(READABLE)
     parsed = shred(raw, source.fields, on_unreadable="flag")
     # Both writes share one parse; the bulky text is cached only for the rows set aside.
     with cached(parsed.withColumn("data", F.when(~readable, F.col("data")))) as rows:
         staged = stages.write(source.name, rows.where(readable).drop(READABLE, "data"))
-        set_aside = rows.where(~readable).drop(READABLE, *(spec.name for spec in source.fields))
-        explained = set_aside.withColumn("reason", unreadable_reason())
-        explained.write.mode("overwrite").parquet(f"{quarantine}/{source.name}")
+        unreadable = rows.where(~readable).drop(READABLE, *(spec.name for spec in source.fields))
+        stages.set_aside(source.name, unreadable.withColumn("reason", unreadable_reason()))
     return staged

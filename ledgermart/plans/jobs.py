@@ -98,10 +98,14 @@ def customer_table_nested(
 def customer_table_corrected(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Publish the customer table of all known users, with edits and deletions applied."""
+    """Publish the customer table of all known users, with edits and deletions applied.
+
+    It replaces the table of the run before.
+    """
     raw = RawTables(spark, data_dir)
     rows = customers.corrected_customer_table(raw.users, raw.analytics, raw.transactions, run_time)
-    return save(rows, f"{output_folder(spark, output_dir, 'published')}/customers_corrected")
+    folder = output_folder(spark, output_dir, "published")
+    return save(rows, f"{folder}/customers_corrected", mode="overwrite")
 
 
 def _stage_sources(raw: RawTables, work_dir: str | None) -> Stages:

@@ -18,13 +18,15 @@ from ledgermart.plans.load import load
 from ledgermart.plans.transform import CUSTOMERS_STAGE, INPUT_STAGES, transform
 from ledgermart.session import side_by_side
 from ledgermart.sources.schemas import SOURCES, Source
-from ledgermart.storage.files import RunFolder, new_run_id
+from ledgermart.storage.files import Folder, new_run_id
 from ledgermart.storage.stages import Stages
 from ledgermart.storage.warehouse import WarehouseTable
 
 TASKS = ("extract", "transform", "load")
-REPORT_SCHEMA = "dataset string, task string, finished_in int, row_count bigint, user_count bigint"
 
+_NOTE_SCHEMA = """
+    task string, attempt int, outputs map<string, struct<row_count: bigint, user_count: bigint>>
+"""
 _USER_COLUMNS = {source.name: source.user_column for source in SOURCES}
 _log = logging.getLogger(__name__)
 
@@ -34,9 +36,9 @@ class RunSettings:
     """What a run reads and how.
 
     `exports` maps users, analytics and transactions to CSV paths. Stages, journal and quarantine
-    go under `work_dir`, apart for each `run_id`. With `strict` an unreadable document fails the
-    run. With `audit` the journal also holds the rows and users of every dataset, at the price of
-    reading each once more.
+    go into `<work_dir>/run-<run_id>`. With `strict` an unreadable document fails the run. With
+    `audit` the journal also holds the rows and users of every dataset, at the price of reading
+    each once more.
     """
 
     exports: Mapping[str, str]
@@ -55,9 +57,8 @@ class EtlRun:
         self._spark = spark
         self._settings = settings
         self._target = target
-        self._journal = RunFolder(spark, settings.work_dir, "journal", settings.run_id)
         self.stages = Stages(spark, settings.work_dir, settings.run_id)
-        self.quarantine = f"{settings.work_dir}/quarantine-{settings.run_id}"
+        self._journal = Folder(spark, f"{self.stages.folder.path}/journal")
 
     def attempt(self, until: str = TASKS[-1]) -> list[str]:
         """Do the unfinished tasks up to `until` and return their names.
@@ -82,13 +83,10 @@ class EtlRun:
 
     def report(self) -> DataFrame:
         """One row per stored dataset: the task and attempt that made it, and its counts."""
-        notes = {task: self._recall(task) for task in TASKS if self.has_finished(task)}
-        rows = [
-            (dataset, task, note["attempt"], counts.get("rows"), counts.get("users"))
-            for task, note in notes.items()
-            for dataset, counts in note["outputs"].items()
-        ]
-        return self._spark.createDataFrame(rows, REPORT_SCHEMA)
+        paths = [f"{self._journal.path}/{task}.json" for task in TASKS if self.has_finished(task)]
+        notes = self._spark.read.json(paths, _NOTE_SCHEMA, multiLine=True)
+        datasets = notes.selectExpr("*", "explode(outputs) AS (dataset, counts)")
+        return datasets.selectExpr("dataset", "task", "attempt AS finished_in", "counts.*")
 
     def _do(self, task: str, attempt: int) -> None:
         work = {"extract": self._extract, "transform": self._transform, "load": self._load}
@@ -96,24 +94,24 @@ class EtlRun:
         started = time.monotonic()
         outputs = self._describe(work[task]())
         seconds = time.monotonic() - started
-        self._note(task, {"attempt": attempt, "seconds": seconds, "outputs": outputs})
+        self._note(task, {"task": task, "attempt": attempt, "seconds": seconds, "outputs": outputs})
         _log.info("run %s: %s took %.1f seconds", self._settings.run_id, task, seconds)
 
     def _extract(self) -> dict[str, DataFrame]:
         spark, settings = self._spark, self._settings
-        quarantine = None if settings.strict else self.quarantine
         paths = {source: settings.exports[source.name] for source in SOURCES}
 
         def stage(source: Source) -> DataFrame:
             export = open_export(spark, source, paths[source], settings.multi_line)
-            return extract(export, source, self.stages, quarantine)
+            return extract(export, source, self.stages, settings.strict)
 
         # All three headers are checked before any export is read through.
         side_by_side(spark, lambda source: check_header(spark, source, paths[source]), SOURCES)
         return {source.name: rows for source, rows in side_by_side(spark, stage, SOURCES).items()}
 
     def _transform(self) -> dict[str, DataFrame]:
-        run_time = datetime.fromisoformat(self._recall("attempt-1")["run_time"])
+        first_attempt = json.loads(self._journal.read_text("attempt-1.json"))
+        run_time = datetime.fromisoformat(first_attempt["run_time"])
         return {CUSTOMERS_STAGE: transform(self.stages, run_time, keep_inputs=True)}
 
     def _load(self) -> dict[str, DataFrame]:
@@ -125,13 +123,10 @@ class EtlRun:
             return {name: {} for name in datasets}
 
         def measure(name: str) -> dict[str, int]:
-            users = F.count_distinct(_USER_COLUMNS.get(name, "user_id")).alias("users")
-            return datasets[name].agg(F.count("*").alias("rows"), users).first().asDict()
+            users = F.count_distinct(_USER_COLUMNS.get(name, "user_id")).alias("user_count")
+            return datasets[name].agg(F.count("*").alias("row_count"), users).first().asDict()
 
         return side_by_side(self._spark, measure, datasets)
 
     def _note(self, name: str, content: Mapping[str, Any]) -> None:
         self._journal.create_text(f"{name}.json", json.dumps(content, indent=2))
-
-    def _recall(self, name: str) -> dict[str, Any]:
-        return json.loads(self._journal.read_text(f"{name}.json"))

@@ -43,9 +43,8 @@ def scan_csv(
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write files whose names sort in the order of the rows, replacing an earlier export."""
-    writer = rows.write.options(**DIALECT, header=True, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    """Create a folder of files whose names sort in the order of the rows."""
+    rows.write.options(**DIALECT, header=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def _largest_file(spark: SparkSession, path: str) -> int:

@@ -11,6 +11,7 @@ from ledgermart.operators.shape import convert_columns
 from ledgermart.sources.schemas import TRANSACTIONS
 
 LEDGER_COLUMNS = (TRANSACTIONS.number_column, *TRANSACTIONS.text_columns)
+LARGE_BODY_BYTES = 2**20
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -43,17 +44,13 @@ def file_records(
     `record_no` counts a file's records from 1 and `header` lists its column names. Each of
     `columns` holds the field under the first header of that name, null if empty or absent.
     `shape` is ok, short or long as the record has as many fields as the header, fewer or more.
+
+    The records of large files are dealt out to all tasks; those of the others are not shuffled.
     """
-    lines = F.col("lines")
-    split = files.select(*keep, split_records(F.col("body")).alias("lines"))
-    headed = split.select(
-        *keep,
-        F.transform(split_fields(F.get(lines, 0)), unquote).alias("header"),
-        F.slice(lines, 2, F.size(lines)).alias("lines"),
-    )
-    # An inner explode would make Catalyst split every body a second time, to skip empty files.
-    records = headed.select(*keep, "header", F.posexplode_outer(lines)).where("col IS NOT NULL")
-    fields = records.withColumn("fields", split_fields(F.col("col")))
+    is_large = F.octet_length("body") > LARGE_BODY_BYTES
+    of_large_files = _split(files.where(is_large), keep).repartition("pos")
+    records = _split(files.where(~is_large), keep).union(of_large_files)
+    fields = records.withColumn("fields", split_fields(F.col("record")))
 
     def under(name: str) -> Column:
         position = F.array_position("header", name).cast("int") - 1
@@ -69,6 +66,19 @@ def file_records(
     return convert_columns(unquoted, dict.fromkeys(columns, empty_as_null))
 
 
+def _split(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per `record`, with its position `pos` and its file's `header`."""
+    lines = F.col("lines")
+    headed = files.select(*keep, split_records(F.col("body")).alias("lines")).select(
+        *keep,
+        F.transform(split_fields(F.get(lines, 0)), unquote).alias("header"),
+        F.slice(lines, 2, F.size(lines)).alias("lines"),
+    )
+    # An inner explode would make Catalyst split every body a second time, to skip empty files.
+    records = headed.select(*keep, "header", F.posexplode_outer(lines).alias("pos", "record"))
+    return records.where("record IS NOT NULL")
+
+
 def _as_deliveries(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "xxhash64(path) AS file_id",

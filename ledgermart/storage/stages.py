@@ -15,29 +15,33 @@ class Stages:
     ) -> None:
         self.spark = spark
         self.run_id = run_id or new_run_id()
-        self._folder = RunFolder(spark, work_dir or shared_root(spark), "stages", self.run_id)
+        self.folder = RunFolder(spark, work_dir or shared_root(spark), "run", self.run_id)
         self._schemas: dict[str, StructType] = {}
 
     def names(self) -> list[str]:
         """The stages that are completely written."""
-        return self._folder.finished_datasets()
+        return self.folder.finished_datasets()
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a stage, replacing an earlier one, and return it read back."""
-        self._folder.write_dataset(check_name(name), rows)
+        self.folder.write_dataset(check_name(name), rows)
         self._schemas[name] = rows.schema
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         """Read a stage; one that is absent or only half written is an error."""
-        if not self._folder.has(f"{name}/{SUCCESS_MARKER}"):
+        if not self.folder.has(f"{name}/{SUCCESS_MARKER}"):
             raise FileNotFoundError(f"run {self.run_id} has no finished stage {name!r}")
         reader = self.spark.read
         if name in self._schemas:
             reader = reader.schema(self._schemas[name])
-        return reader.parquet(f"{self._folder.path}/{name}")
+        return reader.parquet(f"{self.folder.path}/{name}")
+
+    def set_aside(self, name: str, rows: DataFrame) -> None:
+        """Write rows to `quarantine/<name>`, which outlasts the stages."""
+        self.folder.write_dataset(f"quarantine/{check_name(name)}", rows)
 
     def remove(self, *names: str) -> None:
         """Remove stages that no later task needs."""
         for name in names:
-            self._folder.remove(name)
+            self.folder.remove(name)

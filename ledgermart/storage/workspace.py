@@ -28,15 +28,15 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return chosen or f"{shared_root(spark)}/{label}-{new_run_id()}"
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table, replacing an earlier one, and return it read back."""
-    rows.write.mode("overwrite").parquet(path)
+def save(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a Parquet table, by default a new one, and return it read back."""
+    rows.write.mode(mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def save_apart(rows: DataFrame, column: str, path: str) -> DataFrame:
     """`save` with a subfolder for each of the few values of `column`, in one pass over the rows."""
-    rows.write.partitionBy(column).mode("overwrite").parquet(path)
+    rows.write.partitionBy(column).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,12 +2,14 @@
 
 import csv
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from ledgermart.sources.csv_files import LARGE_FILE_BYTES, scan_csv, write_csv
+from ledgermart.sources.deliveries import LARGE_BODY_BYTES, file_records
 from ledgermart.sources.jobs import csv_scan_files
 from ledgermart.sources.tables import RawTables
 from tests.comparison import assert_same_rows
@@ -36,9 +38,10 @@ def records(count: int) -> list[tuple]:
 def test_any_text_survives_an_export(small_splits, tmp_path, limit):
     rows = [*records(500), ("long", "line\n" * 1000, "x" * 5000), ("n", "a.b", "data")]
     written = small_splits.createDataFrame(rows, "n string, `a.b` string, data string")
-    write_csv(written.repartition(2), str(tmp_path))
+    path = str(tmp_path / "export")
+    write_csv(written.repartition(2), path)
 
-    read = scan_csv(small_splits, str(tmp_path), view="export", large_file_bytes=limit)
+    read = scan_csv(small_splits, path, view="export", large_file_bytes=limit)
     assert read.dtypes == written.dtypes
     assert_same_rows(small_splits.table("export"), rows)
 
@@ -82,3 +85,16 @@ def test_deliveries_give_the_same_records_from_a_folder(spark, awkward_dir, tmp_
     from_folder = csv_scan_files(spark, awkward_dir, csv_folder=str(tmp_path))
     from_table = csv_scan_files(spark, awkward_dir)
     assert_same_rows(from_folder.drop("file_id"), from_table.drop("file_id"))
+
+
+def test_the_records_of_a_large_delivery_are_spread_and_keep_their_numbers(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    count = LARGE_BODY_BYTES // 200
+    body = "n,data\n" + "".join(f"{number},{'x' * 200}\n" for number in range(1, count + 1))
+    files = session.createDataFrame([(1, body), (2, "n\n1")], "file_id int, body string")
+
+    found = file_records(files, ["n"]).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(found) == count + 1
+    assert all(int(record.n) == record.record_no for record in found)
+    assert max(Counter(record.task for record in found).values()) < count / 4

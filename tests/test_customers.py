@@ -107,6 +107,11 @@ def test_the_corrected_table_drops_the_inherited_rules(spark, folder, published)
     assert has(corrected["edited"], amount_of_credits=1)
 
 
+def test_the_corrected_table_replaces_the_earlier_one(spark, folder, empty_dir, tmp_path):
+    assert not jobs.customer_table_corrected(spark, folder, str(tmp_path)).isEmpty()
+    assert jobs.customer_table_corrected(spark, empty_dir, str(tmp_path)).isEmpty()
+
+
 def test_single_rules_can_be_changed_and_the_run_time_is_now(spark, folder):
     typed = [records.typed(RawTables(spark, folder).read(source), source) for source in SOURCES]
     month = utc_month(parse_time(F.col("timestamp")))

@@ -58,20 +58,20 @@ def test_extract_stages_readable_rows_and_sets_the_others_aside(
 ):
     raw = RawTables(spark, awkward_dir).read(source)
     export = open_export(spark, source, exports[source.name])
-    staged = extract(export, source, Stages(spark), str(tmp_path))
+    staged = extract(export, source, Stages(spark, str(tmp_path), run_id="1"))
 
     assert staged.dtypes == records.typed(raw, source).dtypes
     assert_same_rows(spark.table(source.name), records.typed(raw, source))
     if source.fields:
-        set_aside = spark.read.parquet(str(tmp_path / source.name)).select(*raw.columns)
+        set_aside = spark.read.parquet(str(tmp_path / "run-1" / "quarantine" / source.name))
         others = records.without_empty_text(raw).join(staged, "event_id", "left_anti")
-        assert_same_rows(set_aside, others)
+        assert_same_rows(set_aside.select(*raw.columns), others)
 
 
 def test_a_strict_extract_fails_and_leaves_no_stage(spark, exports):
     stages = Stages(spark)
     with pytest.raises(SparkRuntimeException, match="not exactly one JSON object"):
-        extract(open_export(spark, USERS, exports["users"]), USERS, stages, quarantine=None)
+        extract(open_export(spark, USERS, exports["users"]), USERS, stages, strict=True)
     assert stages.names() == []
 
 

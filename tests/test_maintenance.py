@@ -125,9 +125,9 @@ def test_exported_files_in_name_order_hold_the_rows_in_order(spark, tmp_path):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     keys = sorted(["😀", "～", 'a "b", c', *(f"u{number}" for number in range(500))])
     rows = session.createDataFrame([(key,) for key in [*reversed(keys), None]], "key string")
-    export_sorted(rows, "key", str(tmp_path))
+    export_sorted(rows, "key", str(tmp_path / "export"))
 
-    files = sorted(tmp_path.glob("*.csv"))
+    files = sorted(tmp_path.glob("export/*.csv"))
     records = [record for file in files for record in csv.DictReader(file.read_text().splitlines())]
     assert len(files) > 1
     assert [record["key"] for record in records] == ["", *keys]

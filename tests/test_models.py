@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -17,6 +18,24 @@ from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.rows import app_event, entry, snapshot
 
 
+@pytest.fixture(scope="module")
+def shops_dir(tmp_path_factory) -> str:
+    """Shops that each record about their usual amount every few days, until they quit."""
+    draw, ledger = random.Random(2), []
+    for shop in [None, "", *map(str, range(400))]:
+        usual, opened = 10 ** draw.uniform(1, 4), draw.randrange(240)
+        for day in range(opened, opened + int(draw.expovariate(1 / 150)), draw.randint(3, 20)):
+            at = draw.choices([str(date(2021, 6, 1) + timedelta(day)), None], [50, 1])[0]
+            amount = draw.choices([usual * draw.uniform(0.2, 2), "junk", -1], [50, 1, 1])[0]
+            ledger.append(entry(len(ledger), shop, amount=amount, at=at))
+    return write_tables(tmp_path_factory.mktemp("shops"), raw_transactions=ledger + ledger[::20])
+
+
+@pytest.fixture(params=["shops_dir", "large_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def columns_of(df, *names) -> list[np.ndarray]:
     table = df.toArrow()
     return [np.array(table[name].to_pylist()) for name in names]
@@ -46,8 +65,8 @@ def test_churn_is_scored_for_the_right_users_from_earlier_rows_alone(spark, awkw
     assert_same_rows(blind.drop("churned"), scores.drop("churned"))
 
 
-def test_churn_scores_are_calibrated_and_rank_as_well_as_idleness(spark, large_dir, tmp_path):
-    scores = jobs.churn_prediction(spark, large_dir, str(tmp_path))
+def test_churn_scores_are_calibrated_and_rank_as_well_as_idleness(spark, folder, tmp_path):
+    scores = jobs.churn_prediction(spark, folder, str(tmp_path))
     chance, idle, churned = columns_of(scores, "churn_probability", "idle_days", "churned")
 
     assert area_under_curve(chance, churned) >= area_under_curve(idle, churned) - 0.02
@@ -70,8 +89,8 @@ def test_volume_is_forecast_for_the_right_users_from_earlier_rows(spark, awkward
     assert_same_rows(blind.drop("actual_gmv"), forecasts.drop("actual_gmv"))
 
 
-def test_the_forecast_beats_last_month_and_any_constant(spark, large_dir, tmp_path):
-    forecasts = jobs.next_month_gmv_forecast(spark, large_dir, str(tmp_path))
+def test_the_forecast_beats_last_month_and_any_constant(spark, folder, tmp_path):
+    forecasts = jobs.next_month_gmv_forecast(spark, folder, str(tmp_path))
     volumes = columns_of(forecasts, "predicted_gmv", "previous_gmv", "actual_gmv")
     predicted, previous, actual = np.log1p(volumes)
     error, baseline = (np.sqrt(np.mean((guess - actual) ** 2)) for guess in (predicted, previous))
@@ -94,10 +113,10 @@ def test_segments_describe_live_entries_and_can_be_assigned_later(spark, awkward
     assert_same_rows(segments.assign_segments(users.drop("segment"), saved), users)
 
 
-def test_segments_are_tight(spark, large_dir):
-    users = jobs.user_segments(spark, large_dir)
+def test_segments_are_tight(spark, folder):
+    users = jobs.user_segments(spark, folder)
     *features, segment = columns_of(users, *segments.FEATURES, "segment")
-    scaled = np.column_stack([(values - values.mean()) / values.std() for values in features])
+    scaled = np.column_stack([(it - it.mean()) / (it.std() or 1) for it in features])
     assert set(segment) == set(range(5))
 
     centres = np.array([scaled[segment == number].mean(axis=0) for number in range(5)])

@@ -4,12 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from ledgermart.storage.files import Folder, RunFolder
 from ledgermart.storage.stages import Stages
 from ledgermart.storage.tables import AppendTable, KeyedTable
-from ledgermart.storage.workspace import materialize, shared_root
+from ledgermart.storage.workspace import materialize, save, shared_root
 from tests.comparison import assert_same_rows
 
 KEYED = "key string, value int"
@@ -97,6 +97,13 @@ def test_a_run_removes_nothing_that_it_did_not_make(spark, tmp_path):
     assert (tmp_path / "stages-taken").exists()
 
 
+def test_a_result_does_not_replace_what_is_already_there(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(AnalysisException, match="already exists"):
+        save(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_a_small_file_is_created_once(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "journal"))
     folder.create_text("note.json", "é")
