@@ -100,30 +100,15 @@ def scan(
     group = F.struct(*keys) if keys else F.lit(0)
     place = F.struct(group.alias("group"), F.struct(*order).alias("order"))
     rows = rows.withColumn("_place", place)
-    places = _choose_cuts(rows, size)
+    cuts = _choose_cuts(rows, size)
 
-    if not places:
+    if not cuts:
         whole = Window.partitionBy("_place.group").orderBy(*order)
         results = {name: it.combine(it.within(whole), F.lit(None)) for name, it in columns.items()}
         return rows.withColumns(results).drop("_place")
 
-    listed = ArrayType(rows.schema["_place"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(places)}]"), listed))
-    sliced = _number_slices(rows, cuts, len(places))
-    bordering_cut = F.get(cuts, F.expr("int((_slice - 1) DIV 2)"))
-    along_slices = Window.partitionBy(bordering_cut["group"]).orderBy("_slice")
-    carried = (
-        sliced.where("_slice >= 0")
-        .groupBy("_slice")
-        .agg(*(it.summary.alias(name) for name, it in columns.items()))
-        .select(
-            "_slice",
-            *(
-                it.across(F.col(name), along_slices).alias(f"_carried_{name}")
-                for name, it in columns.items()
-            ),
-        )
-    )
+    sliced = _number_slices(rows, cuts)
+    carried = _carry_across(sliced, cuts, columns)
     one_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     results = {
         name: it.combine(it.within(one_slice), F.col(f"_carried_{name}"))
@@ -135,40 +120,60 @@ def scan(
 
 
 def _choose_cuts(rows: DataFrame, size: int) -> list[str]:
-    """Evenly spaced places inside the groups that are larger than one slice.
-
-    The sample has a fixed size. Places travel as JSON, so that no value is altered on the way.
-    """
+    """Evenly spaced places, in order and as JSON, inside the groups larger than one slice."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(SLICES_PER_PARTITION * partitions, MAX_SLICES) * SAMPLES_PER_SLICE
+    # JSON shortens timestamps, so places are sorted as `_constant` will read them back.
+    read_back = F.from_json(F.to_json("_place"), ArrayType(rows.schema["_place"].dataType))[0]
     sample = (
         rows.select("_place")
         .sample(min(1.0, wanted / max(size, 1)), seed=1)
-        .orderBy("_place")
+        .select(read_back.alias("place"))
+        .orderBy("place")
         .limit(2 * wanted)
-        .selectExpr("to_json(struct(_place.group)) AS group", "to_json(_place) AS place")
+        .selectExpr("to_json(struct(place.group)) AS group", "to_json(place) AS place")
         .collect()
     )
     marks = sample[::SAMPLES_PER_SLICE]
     return [mark.place for earlier, mark in pairwise(marks) if earlier.group == mark.group]
 
 
-def _number_slices(rows: DataFrame, cuts: Column, count: int) -> DataFrame:
+def _number_slices(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
     """Add `_slice`: rising from 0 along the groups that are cut, a negative hash for the rest."""
-    # A binary search for the cuts `_passed`, one projection per step so that Spark compiles it.
-    searched = rows.withColumns({"_cuts": cuts, "_passed": F.lit(0)})
-    for power in reversed(range(count.bit_length())):
-        further = f"_passed + {2**power}"
-        step = F.expr(f"if(get(_cuts, {further} - 1) < _place, {further}, _passed)")
-        searched = searched.withColumn("_passed", step)
+    # A binary search for the cuts `_passed`, one projection per level so that Spark compiles it.
+    searched, passed = rows.withColumn("_passed", F.lit(0)), F.col("_passed")
+    for power in reversed(range(len(cuts).bit_length())):
+        level = _constant(cuts[2**power - 1 :: 2 ** (power + 1)], rows)
+        beyond = F.when(F.get(level, passed) < F.col("_place"), 1).otherwise(0)
+        searched = searched.withColumn("_passed", 2 * passed + beyond)
+
     # Between two cuts lie the end of one large group and the start of the next.
-    number = F.expr(
-        """CASE WHEN get(_cuts, _passed - 1).group = _place.group THEN 2 * _passed
-                WHEN get(_cuts, _passed).group = _place.group THEN 2 * _passed + 1
-                ELSE -1 - shiftrightunsigned(xxhash64(_place.group), 1) END"""
+    cut_groups, group = _constant(cuts, rows)["group"], F.col("_place.group")
+    number = (
+        F.when(F.get(cut_groups, passed - 1) == group, 2 * passed)
+        .when(F.get(cut_groups, passed) == group, 2 * passed + 1)
+        .otherwise(-1 - F.shiftrightunsigned(F.xxhash64(group), 1))
     )
-    return compute_once(searched, {"_slice": number}).drop("_cuts", "_passed")
+    return compute_once(searched, {"_slice": number}).drop("_passed")
+
+
+def _carry_across(sliced: DataFrame, cuts: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    """One row per slice of a large group, with what it needs from the group's other slices."""
+    bordering_cut = F.expr("int((_slice - 1) DIV 2)")
+    group = F.get(_constant(cuts, sliced)["group"], bordering_cut)
+    along_slices = Window.partitionBy(group).orderBy("_slice")
+    summaries = [it.summary.alias(name) for name, it in columns.items()]
+    carried = [
+        it.across(F.col(name), along_slices).alias(f"_carried_{name}")
+        for name, it in columns.items()
+    ]
+    return sliced.where("_slice >= 0").groupBy("_slice").agg(*summaries).select("_slice", *carried)
+
+
+def _constant(cuts: Sequence[str], rows: DataFrame) -> Column:
+    """Cuts as an array of places in `rows`."""
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.schema["_place"].dataType))
 
 
 def _neighbour(value: Column, offset: Callable, at_edge: Callable) -> Running:

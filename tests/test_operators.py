@@ -54,6 +54,14 @@ def test_sliced_windows_equal_plain_ones(spark, skewed, keys):
     assert_same_rows(sliced, rows.withColumns(plain))
 
 
+def test_groups_and_orders_may_differ_by_microseconds(spark):
+    rows = spark.range(3000).selectExpr(
+        "id", "timestamp_micros(id % 2) AS a", "id % 3 AS b", "timestamp_micros(-id) AS time"
+    )
+    numbered = ordered.scan(rows, ["a", "b"], ["time", "id"], n=ordered.running_sum(F.lit(1)))
+    assert_same_rows(numbered.select("id", "n"), [(n, 500 - n // 6) for n in range(3000)])
+
+
 def test_no_window_holds_much_of_a_hot_key(spark, skewed):
     place_in_slice = ordered.Running(
         within=F.row_number().over,
