@@ -28,6 +28,11 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return chosen or f"{shared_root(spark)}/{label}-{new_run_id()}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder; what is written there goes when the application ends."""
+    return f"{_scratch_folder(spark, shared_root(spark))}/{new_run_id()}"
+
+
 def save(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write a Parquet table, by default a new one, and return it read back."""
     rows.write.mode(mode).parquet(path)
@@ -46,9 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     It is written to the shared folder, so it outlives any executor, later steps read only the
     columns they need, and the planner knows its true size. It goes when the application ends.
     """
-    spark = rows.sparkSession
-    scratch = _scratch_folder(spark, shared_root(spark))
-    return save(rows, f"{scratch}/{new_run_id()}")
+    return save(rows, scratch_path(rows.sparkSession))
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
