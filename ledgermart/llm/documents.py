@@ -33,6 +33,10 @@ class Carried:
         self.rows = docs.toDF(*self._aliases).withColumn("doc_id", F.col("doc_id").cast("long"))
         self.schema: str = self.rows.schema.toNullable().toDDL()
 
+    def column(self, name: str) -> Column:
+        """One of the documents' columns, by its own name."""
+        return F.col(self._aliases[self._names.index(name)])
+
     def restore(self, rows: DataFrame, added: Mapping[str, Column] | None = None) -> DataFrame:
         """The documents' columns under their own names, then the `added`, which replace namesakes."""
         added = added or {}
