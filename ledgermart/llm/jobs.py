@@ -2,13 +2,17 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermart.llm.decontamination import contained_items
 from ledgermart.llm.exact_dedup import exact_duplicates
 from ledgermart.llm.line_dedup import remove_similar_lines
 from ledgermart.llm.lm_scoring import backoff_scores
+from ledgermart.llm.near_dedup import near_duplicates
 from ledgermart.llm.packing import Capacity, pack_pieces, token_pieces
+from ledgermart.llm.substring_dedup import remove_repeated_strings
+from ledgermart.llm.toxicity import fit_toxicity, score_toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -25,6 +29,18 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_table(spark, folder), keep="largest")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model that has seen no label of the `held_out` fifth."""
+    docs = read_table(spark, folder).select("doc_id", "text")
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out()))
+    return score_toxicity(docs, model).select("doc_id", held_out(), "score", "predicted")
+
+
+def held_out() -> Column:
+    """A fixed fifth of the ids, on which models are judged."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Take out each line that nearly repeats an earlier line of the corpus."""
     return remove_similar_lines(read_table(spark, folder).select("doc_id", "text"))
@@ -36,6 +52,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.drop("text_key")
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share four fifths of their four-word shingles, and keep the oldest."""
+    return near_duplicates(read_table(spark, folder), threshold=0.8, width=4)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Report what each document loses when all repeated strings of 200 bytes are removed."""
+    docs = read_table(spark, folder).select("doc_id", "text")
+    return remove_repeated_strings(docs, length=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept_bytes) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score each document with a trigram model of all the others."""
     return backoff_scores(read_table(spark, folder))
