@@ -19,6 +19,14 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
+def split_at_any_line_end(text: Column) -> Column:
+    """Like `split_records`, but a lone carriage return ends a record too."""
+    field = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+    record = rf"\G[\r\n]*+(?!\z)({field}(?:,{field})*+)"
+    several = F.regexp_extract_all(text, F.lit(record), 1)
+    return F.when(text.contains("\r") | text.contains("\n"), several).otherwise(F.array(text))
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record as they are written; `unquote` gives their values."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

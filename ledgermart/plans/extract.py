@@ -9,8 +9,7 @@ from ledgermart.plans.customers import DEVICE_COLUMNS
 from ledgermart.quality.quarantine import unreadable_reason
 from ledgermart.sources.csv_files import scan_csv
 from ledgermart.sources.schemas import ANALYTICS, TRANSACTIONS, USERS, Source
-from ledgermart.storage.stages import Stages
-from ledgermart.storage.workspace import cached
+from ledgermart.storage.stages import SET_ASIDE, Stages
 
 # The columns without which the customer table cannot be built.
 NEEDED_COLUMNS = {
@@ -34,11 +33,11 @@ def open_export(
     """Read an export in the source's raw schema.
 
     Headers match in any case. Declared columns that are absent are null, and undeclared ones pass
-    through. An export without row numbers is numbered in the order it is read.
+    through. An export without row numbers is numbered in the order of its records, with gaps.
     """
-    text = scan_csv(spark, path, multi_line=multi_line)
+    text = scan_csv(spark, path, multi_line=multi_line, position="_position")
     headers = {name.lower(): column_named(name) for name in text.columns}
-    number = headers.pop(source.number_column, F.monotonically_increasing_id())
+    number = headers.pop(source.number_column, headers.pop("_position"))
     nothing = F.lit(None).cast("string")
     declared = [headers.pop(name, nothing).alias(name) for name in source.text_columns]
     numbered = number.try_cast("bigint").alias(source.number_column)
@@ -63,11 +62,7 @@ def extract(raw: DataFrame, source: Source, stages: Stages, strict: bool = False
 
 
 def _stage_readable(raw: DataFrame, source: Source, stages: Stages) -> DataFrame:
-    readable = F.col(READABLE)
     parsed = shred(raw, source.fields, on_unreadable="flag")
-    # Both writes share one parse; the bulky text is cached only for the rows set aside.
-    with cached(parsed.withColumn("data", F.when(~readable, F.col("data")))) as rows:
-        staged = stages.write(source.name, rows.where(readable).drop(READABLE, "data"))
-        unreadable = rows.where(~readable).drop(READABLE, *(spec.name for spec in source.fields))
-        stages.set_aside(source.name, unreadable.withColumn("reason", unreadable_reason()))
-    return staged
+    explained = F.struct(*map(column_named, raw.columns), unreadable_reason().alias("reason"))
+    routed = parsed.withColumn(SET_ASIDE, F.when(~F.col(READABLE), explained))
+    return stages.write(source.name, routed.drop(READABLE, "data"))

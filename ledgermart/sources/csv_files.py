@@ -1,12 +1,12 @@
 """Read and write CSV files in the exports' dialect: a header, and quotes escaped by doubling."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermart.functions.csv_text import split_fields, split_records, unquote
-from ledgermart.operators.ordered import max_before, running_sum, scan
-from ledgermart.operators.shape import insist
+from ledgermart.functions.csv_text import split_at_any_line_end, split_fields, unquote
+from ledgermart.functions.text import empty_as_null
+from ledgermart.sources.csv_splits import read_records
 
 DIALECT = {
     "quote": '"',
@@ -14,7 +14,6 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-LARGE_FILE_BYTES = 512 * 2**20
 ROWS_PER_FILE = 250_000
 
 
@@ -23,20 +22,24 @@ def scan_csv(
     path: str,
     view: str | None = None,
     multi_line: bool = True,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    position: str | None = None,
 ) -> DataFrame:
     """Read a file or folder with every column as text, and offer it as `view` if one is named.
 
-    A file whose header differs from the others' fails the job instead of shifting columns.
+    Files of any size are split over tasks and read by the same rules. What stands between quotes
+    survives exactly. A file whose header differs from the others' fails the job instead of shifting
+    columns. `position` names a further column, which rises in the order of files and records.
 
-    Where values may hold line breaks, Spark gives each file to one task. An export with a large
-    file is therefore read by lines, which are then joined into records again. That takes shuffles;
-    `multi_line=False` spares them for exports that are known to have one record per line.
+    `multi_line=False` is faster, for exports that are known to have one record per line; positions
+    then follow the order in which Spark reads the splits.
     """
     reader = spark.read.options(**DIALECT, header=True, multiLine=multi_line, enforceSchema=False)
     rows = reader.csv(path)
-    if multi_line and _largest_file(spark, path) > large_file_bytes:
-        rows = _parse_records(_join_lines(spark, path), rows.schema)
+    if multi_line:
+        rows = _parse_records(read_records(spark, path), rows.schema)
+    else:
+        rows = rows.withColumn("_position", F.monotonically_increasing_id())
+    rows = rows.withColumnRenamed("_position", position) if position else rows.drop("_position")
     if view:
         rows.createOrReplaceTempView(view)
     return rows
@@ -47,51 +50,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, header=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def _largest_file(spark: SparkSession, path: str) -> int:
-    files = spark.read.format("binaryFile").load(path)
-    return files.selectExpr("zeroifnull(max(length))").first()[0]
+def _parse_records(texts: DataFrame, schema: StructType) -> DataFrame:
+    each = F.posexplode_outer(split_at_any_line_end(F.col("records"))).alias("number", "record")
+    names = F.lit([name.lower() for name in schema.names])
 
+    def is_expected(field: Column, at: Column) -> Column:
+        """Spark numbers the columns whose names are empty or repeated."""
+        numbered = F.concat(F.coalesce(empty_as_null(field), F.lit("_c")), at.cast("string"))
+        return F.get(names, at).isin(field, numbered)
 
-def _join_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per `record`. A line continues one if an odd number of quotes precede it in the file.
-
-    That record then began on the last earlier line that has an odd number of quotes itself.
-    """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS n) AS place",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
-        "value",
-    )
-    placed = scan(
-        lines,
-        ["file"],
-        ["place"],
-        odd_lines=running_sum(F.col("odd")),
-        filled_lines=running_sum(F.expr(r"int(value NOT IN ('', '\r'))")),
-        last_odd=max_before(F.expr("if(odd = 1, place, NULL)")),
-    )
-    opens_record = F.expr("odd = 1 AND odd_lines % 2 = 1")
-    ends_in_field = F.size(split_records(F.concat("value", F.lit("\nnext line")))) == 1
-    stray_quote = F.concat(F.lit("a quote outside a quoted field in "), "file")
-    in_order = F.expr("sort_array(collect_list(struct(place, value))).value")
-    return (
-        insist(placed, ~opens_record | ends_in_field, stray_quote)
-        .groupBy("file", F.expr("if(odd_lines % 2 = odd, place, last_odd)"))
-        .agg(
-            F.rtrim(F.array_join(in_order, "\n"), F.lit("\r")).alias("record"),
-            F.expr("min(filled_lines) = 1 AS is_header"),
-        )
-        .where("record != ''")
-    )
-
-
-def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     header = F.transform(split_fields(F.lower("record")), unquote)
     is_data = (
-        F.when(~F.col("is_header"), True)
-        .when(header == F.lit([name.lower() for name in schema.names]), False)
+        F.when(F.expr("NOT first OR number > 0"), True)
+        .when(F.transform(header, is_expected) == F.lit([True] * len(schema)), False)
         .otherwise(F.raise_error(F.concat(F.lit("a different header in "), "file")))
     )
-    fields = F.from_csv("record", schema.toDDL(), DIALECT)
-    return records.where(is_data).select(F.inline(F.array(fields)))
+    fields = F.inline(F.array(F.from_csv("record", schema.toDDL(), DIALECT)))
+    return texts.select("*", each).where(is_data).select(
+        fields, F.expr("position + number AS _position")
+    )

@@ -1,17 +1,18 @@
 """Delivered CSV files, each with a header of its own, as rows of text columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.csv_text import split_fields, split_records, unquote
 from ledgermart.functions.text import empty_as_null
+from ledgermart.functions.times import utc_month
 from ledgermart.operators.shape import convert_columns
 from ledgermart.sources.schemas import TRANSACTIONS
 
 LEDGER_COLUMNS = (TRANSACTIONS.number_column, *TRANSACTIONS.text_columns)
-LARGE_BODY_BYTES = 2**20
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -31,13 +32,28 @@ def arriving_deliveries(
     return _as_deliveries(reader.load(folder))
 
 
+def by_month_landed(files: DataFrame) -> Iterator[DataFrame]:
+    """The files of each month in order, chosen by a range that lets the scan skip all others."""
+    landed_at = F.col("landed_at")
+    for (month,) in files.select(utc_month(landed_at).alias("month")).distinct().sort("month").collect():
+        if month is None:
+            yield files.where(landed_at.isNull())
+            continue
+        start = datetime.combine(month, time(), UTC)
+        end = (start + timedelta(days=31)).replace(day=1)
+        yield files.where((landed_at >= start) & (landed_at < end))
+
+
 def body_digest() -> Column:
     """A file's SHA-256, which stands in for its text wherever files are compared."""
     return F.sha2("body", 256).alias("digest")
 
 
 def file_records(
-    files: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS, keep: Sequence[str] = ("file_id",)
+    files: DataFrame,
+    columns: Sequence[str] = LEDGER_COLUMNS,
+    keep: Sequence[str] = ("file_id",),
+    spread: bool = False,
 ) -> DataFrame:
     """One row per record of each file's `body`, beside the file's columns named in `keep`.
 
@@ -45,11 +61,12 @@ def file_records(
     `columns` holds the field under the first header of that name, null if empty or absent.
     `shape` is ok, short or long as the record has as many fields as the header, fewer or more.
 
-    The records of large files are dealt out to all tasks; those of the others are not shuffled.
+    Each body is read once. Where a few files hold most records, `spread` deals the records out to
+    all tasks before their fields are parsed; otherwise nothing is shuffled.
     """
-    is_large = F.octet_length("body") > LARGE_BODY_BYTES
-    of_large_files = _split(files.where(is_large), keep).repartition("pos")
-    records = _split(files.where(~is_large), keep).union(of_large_files)
+    records = _split(files, keep)
+    if spread:
+        records = records.repartition(*keep, "pos")
     fields = records.withColumn("fields", split_fields(F.col("record")))
 
     def under(name: str) -> Column:

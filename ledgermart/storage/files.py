@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can write to."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the folder is there."""
@@ -28,15 +30,27 @@ class Folder:
         """The bytes in a file or folder inside."""
         return self._files.getContentSummary(self._locate(name)).getLength()
 
+    def names(self, pattern: str) -> list[str]:
+        """The relative paths of the files and folders inside that match a glob pattern, in order."""
+        found, steps = self._files.globStatus(self._locate(pattern)) or [], pattern.count("/") + 1
+        return sorted("/".join(it.getPath().toString().split("/")[-steps:]) for it in found)
+
     def finished_datasets(self) -> list[str]:
         """The names of the subfolders whose write has been committed."""
-        markers = self._files.globStatus(self._locate(f"*/{SUCCESS_MARKER}")) or []
-        return sorted(marker.getPath().getParent().getName() for marker in markers)
+        return [name.partition("/")[0] for name in self.names(f"*/{SUCCESS_MARKER}")]
 
-    def write_dataset(self, name: str, rows: DataFrame) -> None:
+    def write_dataset(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Write a Parquet subfolder, which counts as finished only once all of it is there."""
+        if not self.has(name):
+            self._made.add(name)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{name}")
+        writer.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+
+    def discard(self, name: str) -> None:
+        """Remove a dataset if it was created through this very object; leave anything else."""
+        if name in self._made:
+            self._files.delete(self._locate(name), True)
+            self._made.remove(name)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -85,6 +99,13 @@ class RunFolder(Folder):
         self._files.deleteOnExit(self._locate())
 
 
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The start of a file."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
+    with closing(path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def check_name(name: str) -> str:
     """Return `name` if it is safe as one step of a path and as part of a table name."""
     if not (name.isascii() and name.replace("-", "").replace("_", "").isalnum()):

@@ -6,6 +6,10 @@ from pyspark.sql.types import StructType
 from ledgermart.storage.files import SUCCESS_MARKER, RunFolder, check_name, new_run_id
 from ledgermart.storage.workspace import shared_root
 
+SET_ASIDE = "_set_aside"
+# Spares readers of the stage the wide column above.
+_KEPT = "_kept"
+
 
 class Stages:
     """Named datasets in a folder of the run's own, so that concurrent runs never meet."""
@@ -23,25 +27,35 @@ class Stages:
         return self.folder.finished_datasets()
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a stage, replacing an earlier one, and return it read back."""
+        """Write a stage, replacing an earlier one, and return it read back.
+
+        A row with a struct in the column SET_ASIDE is no part of the stage. Those structs go to
+        `quarantine/<name>`, which outlasts the stages. Either way the rows are computed once.
+        """
+        routed = SET_ASIDE in rows.columns
+        if routed:
+            rows = rows.withColumn(_KEPT, rows[SET_ASIDE].isNull())
         self.folder.write_dataset(check_name(name), rows)
         self._schemas[name] = rows.schema
+        if routed:
+            set_aside = self._scan(name).where(f"NOT {_KEPT}").select(f"{SET_ASIDE}.*")
+            self.folder.write_dataset(f"quarantine/{name}", set_aside)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         """Read a stage; one that is absent or only half written is an error."""
+        rows = self._scan(name)
+        return rows.where(_KEPT).drop(_KEPT, SET_ASIDE) if _KEPT in rows.columns else rows
+
+    def remove(self, *names: str) -> None:
+        """Remove stages that no later task needs."""
+        for name in names:
+            self.folder.remove(name)
+
+    def _scan(self, name: str) -> DataFrame:
         if not self.folder.has(f"{name}/{SUCCESS_MARKER}"):
             raise FileNotFoundError(f"run {self.run_id} has no finished stage {name!r}")
         reader = self.spark.read
         if name in self._schemas:
             reader = reader.schema(self._schemas[name])
         return reader.parquet(f"{self.folder.path}/{name}")
-
-    def set_aside(self, name: str, rows: DataFrame) -> None:
-        """Write rows to `quarantine/<name>`, which outlasts the stages."""
-        self.folder.write_dataset(f"quarantine/{check_name(name)}", rows)
-
-    def remove(self, *names: str) -> None:
-        """Remove stages that no later task needs."""
-        for name in names:
-            self.folder.remove(name)

@@ -6,27 +6,44 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
-from ledgermart.sources.csv_files import LARGE_FILE_BYTES, scan_csv, write_csv
-from ledgermart.sources.deliveries import LARGE_BODY_BYTES, file_records
+from ledgermart.sources import csv_splits
+from ledgermart.sources.csv_files import scan_csv, write_csv
+from ledgermart.sources.deliveries import file_records
 from ledgermart.sources.jobs import csv_scan_files
 from ledgermart.sources.tables import RawTables
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 VALUES = [
     *(None, "plain", " padded ", "#1", "a,b", '"', '""', 'say "hi"', "back\\", "ژو 😀"),
     *("two\nlines", "\n", "a\n\nb", 'a\n"b",c\nd', "cr\r\nlf", "lone\rreturn", '{\n "a": "b"\n}'),
 ]
-BOTH_WAYS = pytest.mark.parametrize("limit", [LARGE_FILE_BYTES, 0], ids=["by file", "by line"])
+# Files written byte by byte, some of them broken on purpose, and their rows.
+ODD_FILES = {
+    "stray quote": ('n,v\n1,Tab 7"\n2,A3\n3,"x"\n', [("1", 'Tab 7"'), ("2", "A3"), ("3", "x")]),
+    "quoted CRLF": ('n,v\r\n1,"a\r\nb"\r\n2,"\r"\r\n', [("1", "a\r\nb"), ("2", "\r")]),
+    "CR ends": ('n,v\r1,"a\r\rb"\r2,c\r', [("1", "a\r\rb"), ("2", "c")]),
+    "mixed ends": ('n,v\r1,"a\nb"\r2,c\n3,d\r\n', [("1", "a\nb"), ("2", "c"), ("3", "d")]),
+    "unclosed quote": ('n,v\n1,a\n2,"b\n3,c\n4,d\n', [("1", "a"), ("2", "b\n3,c\n4,d\n")]),
+    "cut off": ('n,v\n1,"b\n3,c', [("1", "b\n3,c")]),
+    "quotes alone": ('n,v\n"\n","\n"\n"\n""\n",x', [("\n", "\n"), ('\n"\n', "x")]),
+    "ragged": (
+        '\ufeff"n",v\r\n1,""\r\n\r\n2\r\n3,"x\ny",surplus\r\n4,last',
+        [("1", None), ("2", None), ("3", "x\ny"), ("4", "last")],
+    ),
+}
+
+
+def with_splits_of(spark, size: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
 
 
 @pytest.fixture(scope="module")
 def small_splits(spark):
     """A session that cuts files every few hundred bytes, and so inside many records."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    return session
+    return with_splits_of(spark, 700)
 
 
 def records(count: int) -> list[tuple]:
@@ -34,24 +51,39 @@ def records(count: int) -> list[tuple]:
     return [(str(number), pick(VALUES), pick(VALUES)) for number in range(count)]
 
 
-@BOTH_WAYS
-def test_any_text_survives_an_export(small_splits, tmp_path, limit):
+@pytest.mark.parametrize("split_bytes", [700, 2**27])
+def test_any_text_survives_an_export(spark, tmp_path, split_bytes):
+    session, path = with_splits_of(spark, split_bytes), str(tmp_path / "an export")
     rows = [*records(500), ("long", "line\n" * 1000, "x" * 5000), ("n", "a.b", "data")]
-    written = small_splits.createDataFrame(rows, "n string, `a.b` string, data string")
-    path = str(tmp_path / "export")
-    write_csv(written.repartition(2), path)
+    written = session.createDataFrame(rows, "n string, `a.b` string, data string")
+    write_csv(written.coalesce(2), path)
+
+    assert scan_csv(session, path, view="export").dtypes == written.dtypes
+    assert_same_rows(session.table("export"), rows)
+    assert scan_csv(session, path, position="at").orderBy("at").drop("at").collect() == rows
 
-    read = scan_csv(small_splits, path, view="export", large_file_bytes=limit)
-    assert read.dtypes == written.dtypes
-    assert_same_rows(small_splits.table("export"), rows)
+
+@pytest.mark.parametrize("split_bytes", [4, 2**27])
+@pytest.mark.parametrize("name", ODD_FILES)
+def test_odd_files_read_the_same_however_they_are_split(spark, tmp_path, name, split_bytes):
+    text, expected = ODD_FILES[name]
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    assert_same_rows(scan_csv(with_splits_of(spark, split_bytes), str(tmp_path)), expected)
+
+
+def test_only_records_that_cross_a_boundary_are_shuffled(small_splits, tmp_path):
+    (tmp_path / "export.csv").write_text("n,n,\n" + '1,"a,b",c\n' * 500)
+    read = scan_csv(small_splits, str(tmp_path))
+    assert "Exchange" not in plan_of(read)
+    assert read.rdd.getNumPartitions() > 5
+    assert_same_rows(read, [("1", "a,b", "c")] * 500)
 
 
-@BOTH_WAYS
-def test_marks_line_ends_and_ragged_records_are_tolerated(small_splits, tmp_path, limit):
-    path = tmp_path / "export.csv"
-    path.write_bytes('\ufeff"a",b\r\n1,""\r\n\r\n2\r\n3,"x\ny",surplus\r\n4,last'.encode())
-    expected = [("1", None), ("2", None), ("3", "x\ny"), ("4", "last")]
-    assert_same_rows(scan_csv(small_splits, str(path), large_file_bytes=limit), expected)
+def test_a_quote_left_open_for_longer_than_any_value_is_named(small_splits, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_splits, "LONGEST_RECORD", 2000)
+    (tmp_path / "export.csv").write_text('n\n"' + "line\n" * 1000)
+    with pytest.raises(ValueError, match="after byte 0 of .*export.csv is not closed"):
+        scan_csv(small_splits, str(tmp_path))
 
 
 def test_an_export_of_single_lines_is_split_without_a_shuffle(small_splits, tmp_path):
@@ -64,18 +96,18 @@ def test_an_export_of_single_lines_is_split_without_a_shuffle(small_splits, tmp_
     assert_same_rows(read, rows)
 
 
-@BOTH_WAYS
-def test_files_with_different_headers_fail_the_job(spark, tmp_path, limit):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_files_with_different_headers_fail_the_job(spark, tmp_path, multi_line):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Exception, match="header"):
-        scan_csv(spark, str(tmp_path), large_file_bytes=limit).collect()
+        scan_csv(spark, str(tmp_path), multi_line=multi_line).collect()
 
 
-def test_a_stray_quote_in_a_large_file_fails_the_job_instead_of_merging_records(spark, tmp_path):
-    (tmp_path / "export.csv").write_text('n,model\n1,Tab 7"\n2,A3\n')
-    with pytest.raises(SparkRuntimeException, match="quote outside a quoted field"):
-        scan_csv(spark, str(tmp_path), large_file_bytes=0).collect()
+def test_a_delivered_body_is_scanned_once(spark, awkward_dir):
+    plan = plan_of(file_records(RawTables(spark, awkward_dir).deliveries))
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in plan
 
 
 def test_deliveries_give_the_same_records_from_a_folder(spark, awkward_dir, tmp_path):
@@ -90,11 +122,12 @@ def test_deliveries_give_the_same_records_from_a_folder(spark, awkward_dir, tmp_
 def test_the_records_of_a_large_delivery_are_spread_and_keep_their_numbers(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    count = LARGE_BODY_BYTES // 200
+    count = 5000
     body = "n,data\n" + "".join(f"{number},{'x' * 200}\n" for number in range(1, count + 1))
     files = session.createDataFrame([(1, body), (2, "n\n1")], "file_id int, body string")
 
-    found = file_records(files, ["n"]).selectExpr("*", "spark_partition_id() AS task").collect()
+    spread = file_records(files, ["n"], spread=True)
+    found = spread.selectExpr("*", "spark_partition_id() AS task").collect()
     assert len(found) == count + 1
     assert all(int(record.n) == record.record_no for record in found)
     assert max(Counter(record.task for record in found).values()) < count / 4
