@@ -5,27 +5,31 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.json_tree import outline
 from ledgermart.functions.times import parse_time
+from ledgermart.storage.workspace import materialize
 
 
 def path_census(log: DataFrame) -> DataFrame:
     """Per JSON Pointer and kind of value, the documents that have it and when it was seen.
 
-    Most documents share their shape with many others. Each is reduced to its outline and the
-    outlines are counted, so only the distinct ones are spread into a row per member.
+    Most documents share their shape with many others. Each is reduced to its outline, and only a
+    digest of that is shuffled and counted. The distinct outlines are then spread into members.
     """
     stamped = log.select(
         "event_id",
         parse_time(F.col("timestamp")).alias("row_time"),
         outline(F.col("data")).alias("outline"),
     )
+    stamped = materialize(stamped.withColumn("digest", F.unhex(F.md5("outline"))))
     outlines = (
-        stamped.distinct()
-        .groupBy("outline")
+        stamped.drop("outline")
+        .distinct()
+        .groupBy("digest")
         .agg(
             F.count("*").alias("documents"),
             F.min("row_time").alias("first_seen"),
             F.max("row_time").alias("last_seen"),
         )
+        .join(stamped.select("digest", "outline").distinct(), "digest")
     )
     members = F.explode(F.from_json("outline", "map<string, string>")).alias("path", "kind")
     return (

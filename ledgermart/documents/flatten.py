@@ -26,14 +26,19 @@ def leaves_by_pointer() -> Column:
 
 
 def flatten_by_path(
-    rows: DataFrame, keys: Sequence[str], separator: str = "_", column: str = "data"
+    rows: DataFrame,
+    keys: Sequence[str],
+    separator: str = "_",
+    column: str = "data",
+    prefix: str = "",
 ) -> DataFrame:
-    """One row per document and `name`, the keys from the top down joined by `separator`.
+    """One row per document and `name`: any `prefix` and the keys, joined by `separator`.
 
     If several leaves get the same name, the last in the document gives the `value`.
     """
     named = _leaves_by_name(rows, keys, column, lambda pointer: full_name(pointer, separator))
-    return named.select(*keys, "name", F.element_at("alike", -1)["text"].alias("value"))
+    name = F.concat(F.lit(prefix and prefix + separator), "name").alias("name")
+    return named.select(*keys, name, F.element_at("alike", -1)["text"].alias("value"))
 
 
 def flatten_by_parent(

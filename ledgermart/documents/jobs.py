@@ -1,7 +1,6 @@
 """Jobs that explore and flatten the documents in a folder of raw tables."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,12 +24,7 @@ OPTIONAL_PROFILE_FIELDS = (
 def json_shred_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the spec table, typed, for every document of its source."""
     raw = RawTables(spark, data_dir)
-    requests = requested.read_requests(raw.field_specs)
-    values = [
-        requested.requested_values(log, [it for it in requests if it.source_table == table])
-        for table, log in raw.change_logs.items()
-    ]
-    return reduce(DataFrame.union, values)
+    return requested.requested_values(raw.change_logs, raw.field_specs)
 
 
 def field_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +51,12 @@ def json_path_default(
     return records.distinct_documents(RawTables(spark, data_dir).users, *specs)
 
 
-def flatten_full_path(spark: SparkSession, data_dir: str, separator: str = "_") -> DataFrame:
-    """The leaves of every profile snapshot, named by their full path."""
-    return flatten.flatten_by_path(_profile_texts(spark, data_dir), ["event_id"], separator)
+def flatten_full_path(
+    spark: SparkSession, data_dir: str, separator: str = "_", prefix: str = ""
+) -> DataFrame:
+    """The leaves of every profile snapshot, named by their full path after any `prefix`."""
+    profiles = _profile_texts(spark, data_dir)
+    return flatten.flatten_by_path(profiles, ["event_id"], separator, prefix=prefix)
 
 
 def flatten_parent_prefix(spark: SparkSession, data_dir: str, top_prefix: str = "_") -> DataFrame:

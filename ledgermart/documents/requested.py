@@ -1,67 +1,51 @@
-"""Extract and assess the fields that analysts request in a table of specs."""
+"""Extract and assess the fields that analysts request in a table of specs.
 
-from collections.abc import Mapping, Sequence
+The specs stay data: a log's specs are one array value, each document is looked up once for all of
+them, and values are converted after they have been spread into rows. So the plan is the same for
+any number of specs.
+"""
+
+from collections.abc import Mapping
 from functools import reduce
-from typing import NamedTuple
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.fields import FieldSpec, classify_fields
-from ledgermart.sources import records
+from ledgermart.functions import json_text
+from ledgermart.functions.conversions import convert
+from ledgermart.operators.shape import compute_once
 
 VALUE_TYPES = ("string", "int", "float")
 OUTCOMES = ("missing", "json_null", "converted", "failed")
-MAX_REQUESTS = 10_000
-
-
-class Request(NamedTuple):
-    """A row of the spec table. Its path may be empty and its type unknown."""
-
-    field_name: str
-    source_table: str
-    key_path: list[str]
-    dtype: str
-
-
-def read_requests(field_specs: DataFrame) -> list[Request]:
-    """Fetch the requests, which become part of the plan; there may be up to MAX_REQUESTS."""
-    rows = field_specs.select(*Request._fields).take(MAX_REQUESTS + 1)
-    if len(rows) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} fields are requested; extract them in parts")
-    return [Request(*row) for row in rows]
 
 
-def requested_values(log: DataFrame, requests: Sequence[Request]) -> DataFrame:
-    """One row per request and readable document, with the value in the column of its type."""
-    specs = _specs(requests)
-    documents = records.distinct_documents(log, *specs.values())
+def requested_values(logs: Mapping[str, DataFrame], field_specs: DataFrame) -> DataFrame:
+    """One row per spec and readable document, with the value in the column of its type.
 
-    def values_of_type(dtype: str) -> str:
-        values = (
-            specs[number].name if number in specs and request.dtype == dtype else "NULL"
-            for number, request in enumerate(requests)
-        )
-        return f"CAST(array({', '.join(values)}) AS array<{dtype}>)"
-
-    columns = [F.expr(values_of_type(dtype)).alias(f"{dtype}_value") for dtype in VALUE_TYPES]
-    fields = documents.select("event_id", F.inline(F.arrays_zip(_field_names(requests), *columns)))
-    return fields.select("field_name", "event_id", *fields.columns[2:])
+    `logs` holds the change logs by table name; a spec for another table has no documents.
+    """
+    found = _found(logs, field_specs, repeats=False)
+    return found.select("field_name", "event_id", *_typed_values())
 
 
 def conformance(logs: Mapping[str, DataFrame], field_specs: DataFrame) -> DataFrame:
-    """Per request, in how many documents its field is missing, null, converted or lost.
-
-    `logs` holds the change logs by table name; a request for another table has no documents.
-    """
-    requests = read_requests(field_specs)
-    tallies = [
-        _tally_outcomes(log, [request for request in requests if request.source_table == table])
-        for table, log in logs.items()
-    ]
+    """Per spec, in how many documents its field is missing, null, converted or lost."""
+    converted = reduce(or_, (value.isNotNull() for value in _typed_values()))
+    outcome = (
+        F.when(~F.col("present"), "missing")
+        .when(F.isnull("text"), "json_null")
+        .when(converted, "converted")
+        .otherwise("failed")
+    )
+    tallies = (
+        _found(logs, field_specs, repeats=True)
+        .groupBy("field_name", outcome.alias("outcome"))
+        .agg(F.count("*").alias("documents"), F.min("event_id").alias("first_event"))
+    )
     per_outcome = [F.expr(f"sum(if(outcome = '{it}', documents, 0)) AS {it}") for it in OUTCOMES]
     return (
-        field_specs.join(reduce(DataFrame.union, tallies), "field_name", "left")
+        field_specs.join(tallies, "field_name", "left")
         .groupBy("field_name")
         .agg(
             F.expr("zeroifnull(sum(documents)) AS documents"),
@@ -71,40 +55,34 @@ def conformance(logs: Mapping[str, DataFrame], field_specs: DataFrame) -> DataFr
     )
 
 
-def _tally_outcomes(log: DataFrame, requests: Sequence[Request]) -> DataFrame:
-    """Count documents by their combination of outcomes, then list each combination by field."""
-    specs = _specs(requests)
+def _found(logs: Mapping[str, DataFrame], field_specs: DataFrame, repeats: bool) -> DataFrame:
+    """Per spec and readable document: whether the path is `present`, and the value's `text`."""
 
-    def outcome(number: int, request: Request) -> Column:
-        if number not in specs:
-            return F.lit("missing")
-        if request.dtype not in VALUE_TYPES:
-            return F.replace(specs[number].name, F.lit("converted"), F.lit("failed"))
-        return F.col(specs[number].name)
-
-    outcomes = F.array([outcome(*numbered) for numbered in enumerate(requests)])
-    by_field = F.arrays_zip(_field_names(requests), outcomes.cast("array<string>").alias("outcome"))
-    return (
-        classify_fields(log, list(specs.values()))
-        .groupBy(*(spec.name for spec in specs.values()))
-        .agg(F.count("*").alias("documents"), F.min("event_id").alias("first_event"))
-        .select(F.inline(by_field), "documents", "first_event")
-    )
+    def describe(spec: Column, found: Column) -> Column:
+        present = (F.size(spec["key_path"]) > 0) & (found["status"] == json_text.FOUND)
+        return spec.dropFields("key_path").withField("present", present.eqNullSafe(True)).withField(
+            "text", found["text"]
+        )
 
+    def of_log(table: str) -> DataFrame:
+        own = field_specs.where(F.col("source_table") == table)
+        listed = F.sort_array(F.collect_list(F.struct("field_name", "dtype", "key_path")))
+        specs = own.select(listed).scalar()
+        rows = logs[table].select("event_id", "data", specs.alias("specs"))
+        found = json_text.look_up(F.col("data"), F.col("specs.key_path"))
+        documents = compute_once(rows, {"found": found}).where("found IS NOT NULL")
+        documents = documents.select("event_id", "found")
+        if not repeats:
+            documents = documents.distinct()
+        return documents.withColumn("specs", specs).select(
+            "event_id", F.inline(F.zip_with("specs", "found", describe))
+        )
 
-def _field_names(requests: Sequence[Request]) -> Column:
-    names = F.lit([request.field_name for request in requests])
-    return names.cast("array<string>").alias("field_name")
+    return reduce(DataFrame.union, map(of_log, logs))
 
 
-def _specs(requests: Sequence[Request]) -> dict[int, FieldSpec]:
-    """Specs for the requests whose path can exist, by position; unknown types are read as text."""
-    return {
-        number: FieldSpec(
-            f"field_{number}",
-            request.key_path,
-            request.dtype if request.dtype in VALUE_TYPES else "string",
-        )
-        for number, request in enumerate(requests)
-        if request.key_path and None not in request.key_path
-    }
+def _typed_values() -> list[Column]:
+    return [
+        F.when(F.col("dtype") == dtype, convert(F.col("text"), dtype)).alias(f"{dtype}_value")
+        for dtype in VALUE_TYPES
+    ]

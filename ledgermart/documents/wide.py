@@ -11,27 +11,20 @@ from ledgermart.documents.flatten import full_name, with_leaves
 from ledgermart.functions.json_text import NUMBER
 from ledgermart.storage.workspace import materialize
 
-MAX_COLUMNS = 1_000
 OTHER_LEAVES = "other_leaves"
 
 
 def flatten_wide(
-    rows: DataFrame,
-    keys: Sequence[str],
-    separator: str = "_",
-    column: str = "data",
-    max_columns: int = MAX_COLUMNS,
+    rows: DataFrame, keys: Sequence[str], separator: str = "_", column: str = "data"
 ) -> DataFrame:
     """One row per readable document, and a column per leaf path with its pointer as a comment.
 
     A column takes the type of most of its values, so that a little junk does not turn it into text.
-    No value is lost: those that don't fit go into `other_leaves`, a JSON object by pointer, as do
-    the rarest paths if there are more than `max_columns`.
+    No value is lost: those that don't fit go into `other_leaves`, a JSON object by pointer. The
+    paths are collected, since they are the table's schema.
     """
     flat = materialize(with_leaves(rows, column).select(*keys, "leaves"))
-    commonest = _typed_paths(flat, separator).orderBy(F.desc("documents"), "pointer")
-    found = commonest.take(max_columns + 1)
-    paths = sorted(found[:max_columns])
+    paths = sorted(_typed_paths(flat, separator).collect())
     names = _column_names([path.name for path in paths], taken=[*keys, OTHER_LEAVES])
 
     texts = F.col("texts")
@@ -40,9 +33,6 @@ def flatten_wide(
         for path, name in zip(paths, names)
     ]
     others = _misfits(texts, paths)
-    if len(found) > max_columns:
-        placed = [path.pointer for path in paths]
-        others = F.map_concat(others, F.map_filter(texts, lambda pointer, _: ~pointer.isin(placed)))
     by_pointer = flat.withColumn("texts", F.map_from_arrays("leaves.pointer", "leaves.text"))
     return by_pointer.select(*keys, *columns, F.to_json(others).alias(OTHER_LEAVES))
 
@@ -59,7 +49,7 @@ def _typed_paths(flat: DataFrame, separator: str) -> DataFrame:
     return (
         flat.select(F.inline("leaves"))
         .groupBy("pointer")
-        .agg(dtype.alias("dtype"), F.count("*").alias("documents"))
+        .agg(dtype.alias("dtype"))
         .withColumn("name", full_name(F.col("pointer"), separator))
     )
 

@@ -3,12 +3,17 @@
 Left to itself `from_json` ignores text after a document, respells numbers (1.50 comes back as
 1.5) and returns the string "{}" just like the object {}. Two devices close those gaps:
 
-* A document is parsed inside an *envelope* that ends in a marker. The marker is in its place
-  only if the document is exactly one JSON value.
+* A document is parsed inside an *envelope* that ends in a random marker. The marker is in its
+  place only if the document is exactly one JSON value.
 * Before parsing, scalars are *tagged*: the number 1.50 becomes the string "1.50:" and the string
   "abc" becomes ":abc". The first character of a tagged value then tells its kind.
+
+`from_json` can check and skip a value of any depth, but return none of over 1,000 levels. Objects
+that might be so deep are taken apart by counting their brackets instead, with the same result.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
@@ -20,7 +25,7 @@ MISSING_KEY = "missing_key"
 NOT_OBJECT = "not_object"
 
 _MEMBERS = MapType(StringType(), StringType())
-_MARKER = "ledgermart_envelope_marker"
+_MARKER = f"m{uuid4().hex[-15:]}"
 _END = f'{{"{_MARKER}":""}}'
 _ERROR = "ledgermart_envelope_error"
 _STRICT = {
@@ -42,6 +47,8 @@ _NEXT_TAGGED_SCALAR = (
     rf'\G(?<before>(?:[^"]++|"{_CHARACTERS}":)*+)'
     rf'(?:"(?<number>{NUMBER}):"|(?<quote>"):(?<text>{_CHARACTERS})")'
 )
+_STRING = rf'"{_CHARACTERS}"'
+_MANY_BRACKETS = r"\A(?:[^\[{]*+[\[{]){900}+"
 
 
 def parse_enveloped(text: Column, shape: DataType) -> Column:
@@ -62,9 +69,9 @@ def unwrap(envelope: Column) -> Column:
 
 def is_json_value(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind."""
-    return let(
-        parse_enveloped(text, StringType()),
-        lambda envelope: envelope[_ERROR].isNull() & F.get(envelope[_MARKER], 1).eqNullSafe(_END),
+    # Only a single value can stand both after a key and in an array.
+    return _is_object(F.concat(F.lit('{"":'), text, F.lit("}"))) & _is_object(
+        F.concat(F.lit('{"":['), text, F.lit("]}"))
     )
 
 
@@ -74,7 +81,8 @@ def look_up(text: Column, paths: Column) -> Column:
     Gives one struct per path: its `status` (FOUND, MISSING_KEY or NOT_OBJECT), the `failed_key`
     and the `text` of the value. Of a key given twice the last value counts.
     """
-    top = let(parse_enveloped(_tag(text), _MEMBERS), unwrap)
+    parsed = F.map_entries(let(parse_enveloped(_tag(text), _MEMBERS), unwrap))
+    top = F.when(~_may_be_deep(text), parsed).when(_is_object(text), _split_members(_tag(text)))
     return let(
         top,
         lambda members: F.when(
@@ -83,6 +91,14 @@ def look_up(text: Column, paths: Column) -> Column:
     )
 
 
+def _is_object(text: Column) -> Column:
+    return let(parse_enveloped(text, StructType()), unwrap).isNotNull()
+
+
+def _may_be_deep(text: Column) -> Column:
+    return (F.octet_length(text) > 1800) & text.rlike(_MANY_BRACKETS)
+
+
 def _tag(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_SCALAR, '${before}"${number}:${text}"')
 
@@ -101,12 +117,44 @@ def _text_of(tagged: Column) -> Column:
 
 
 def _members(tagged_object: Column) -> Column:
-    """One level of an object as a map, in document order and with repeated keys still in it."""
-    return F.from_json(tagged_object, _MEMBERS, _STRICT)
+    """The `key` and `value` of an object's members, in document order and with repeated keys."""
+    parsed = F.map_entries(F.from_json(tagged_object, _MEMBERS, _STRICT))
+    return F.when(_may_be_deep(tagged_object), _split_members(tagged_object)).otherwise(parsed)
+
+
+def _split_members(tagged_object: Column) -> Column:
+    """`_members` of a valid object of any depth: it is cut at the commas of its first level."""
+
+    def advance(state: Column, token: Column) -> Column:
+        at, depth, cuts = state["at"] + 1, state["depth"], state["cuts"]
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        cuts = F.when((depth == 1) & token.isin(",", "}"), F.array_append(cuts, at)).otherwise(cuts)
+        return F.struct(at.alias("at"), (depth + step).alias("depth"), cuts.alias("cuts"))
+
+    def split(tokens: Column) -> Column:
+        def member(after: Column, before: Column) -> Column:
+            key, first = (F.try_element_at(tokens, after + it) for it in (1, 3))
+            whole = F.array_join(F.slice(tokens, after + 3, before - after - 3), "")
+            value = F.when(first.startswith('"'), _unquoted(first)).when(first != "null", whole)
+            return F.when(before > after + 1, F.struct(_unquoted(key).alias("key"), value.alias("value")))
+
+        def between(state: Column) -> Column:
+            cuts = state["cuts"]
+            return F.array_compact(F.zip_with(cuts, F.slice(cuts, 2, F.size(cuts)), member))
+
+        start = F.expr("CAST(struct(0, 0, array(1)) AS struct<at: int, depth: int, cuts: array<int>>)")
+        return F.aggregate(tokens, start, advance, between)
+
+    tokens = F.regexp_extract_all(tagged_object, F.lit(rf"{_STRING}|\w++|\S"), 0)
+    return let(F.transform(tokens, _with_plain_string), split)
+
+
+def _unquoted(string: Column) -> Column:
+    return F.parse_json(string).cast("string")
 
 
 def _last_entry(members: Column, key: Column) -> Column:
-    named = F.filter(F.map_entries(members), lambda entry: entry["key"] == key)
+    named = F.filter(members, lambda entry: entry["key"] == key)
     return F.try_element_at(named, F.lit(-1))
 
 
@@ -146,11 +194,11 @@ def _follow(top: Column, path: Column) -> Column:
 
 def _with_plain_emoji(json: Column) -> Column:
     """Undo the escaping of surrogate pairs that `from_json` applies inside arrays and objects."""
-    tokens = F.regexp_extract_all(json, F.lit(rf'"{_CHARACTERS}"|[^"]++'), 0)
-    plain = F.transform(
-        tokens,
-        lambda token: F.when(token.startswith('"'), F.to_json(F.parse_json(token))).otherwise(
-            token
-        ),
-    )
-    return F.array_join(plain, "")
+    tokens = F.regexp_extract_all(json, F.lit(rf'{_STRING}|[^"]++'), 0)
+    return F.array_join(F.transform(tokens, _with_plain_string), "")
+
+
+def _with_plain_string(token: Column) -> Column:
+    """A string token with no more escapes than it needs; any other token as it is."""
+    escaped = token.startswith('"') & token.contains("\\")
+    return F.when(escaped, F.to_json(F.parse_json(token))).otherwise(token)

@@ -1,14 +1,15 @@
 """Walk JSON documents of unknown shape and depth.
 
-This is the library's only Python on executors. Spark's expressions cannot recurse, and its variant
-type sorts keys and respells numbers, whereas flattening needs both as they were written. Documents
-arrive in Arrow batches; naming, comparing and counting their members is left to Spark.
+Spark's expressions cannot recurse, and its variant type sorts keys and respells numbers, whereas
+flattening needs both as they were written. So documents are walked in Python, in Arrow batches;
+naming, comparing and counting their members is left to Spark.
 
 A member is identified by its *pointer* (RFC 6901), such as /rating/stars. A *leaf* is a member
 that is not an object; arrays are leaves. Text that is not exactly one JSON object gives null.
 """
 
 import json
+import re
 import sys
 from collections.abc import Iterator
 from typing import Any
@@ -29,6 +30,7 @@ class _Number(str):
 
 
 _encode = json.JSONEncoder(ensure_ascii=False).encode
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]')
 _KINDS = {
     dict: "object",
     list: "array",
@@ -79,28 +81,60 @@ def _outlines(texts: pa.Array) -> pa.Array:
     return pa.array([it if it is None else describe(it) for it in _parse(texts)], pa.string())
 
 
-def _parse(texts: pa.Array) -> Iterator[dict | None]:
+def _decoder(**options: Any) -> json.JSONDecoder:
     def refuse(word: str) -> None:
         raise ValueError(f"{word} is not JSON")
 
-    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=refuse)
+    return json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=refuse, **options)
+
+
+def _parse(texts: pa.Array) -> Iterator[dict | None]:
+    decoder = _decoder()
     for text in texts.to_pylist():
         try:
-            value = decoder.decode(text or "null")
+            try:
+                value = decoder.decode(text or "null")
+            except RecursionError:
+                value = _decode_without_recursion(text)
         except ValueError:
             value = None
         yield value if type(value) is dict else None
 
 
+def _decode_without_recursion(text: str) -> Any:
+    """Decode each container as it closes, with an empty array standing in for each one inside."""
+    decoder, unclosed, done = _decoder(object_pairs_hook=tuple), [([], [])], 0
+
+    def close() -> Any:
+        written, children = unclosed.pop()
+        container, children = decoder.decode("".join(written)), iter(children)
+        if type(container) is list:
+            return [next(children) if it == [] else it for it in container]
+        return {key: next(children) if it == [] else it for key, it in container}
+
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in ("{", "["):
+            unclosed[-1][0].append(text[done : token.start()] + "[]")
+            unclosed.append(([], []))
+            done = token.start()
+        elif token[0] in ("}", "]") and len(unclosed) > 1:
+            unclosed[-1][0].append(text[done : token.end()])
+            value, done = close(), token.end()
+            unclosed[-1][1].append(value)
+    if len(unclosed) > 1 or decoder.decode("".join(unclosed[0][0]) + text[done:]) != []:
+        raise ValueError("not exactly one JSON container")
+    return value
+
+
 def _members(document: dict) -> Iterator[tuple[str, Any]]:
-    open_objects = [("", iter(document.items()))]
+    pointer, open_objects = "", [(0, iter(document.items()))]
     while open_objects:
-        parent, members = open_objects[-1]
+        parent_length, members = open_objects[-1]
         for key, value in members:
-            pointer = f"{parent}/{key.replace('~', '~0').replace('/', '~1')}"
+            pointer = f"{pointer[:parent_length]}/{key.replace('~', '~0').replace('/', '~1')}"
             yield pointer, value
             if type(value) is dict:
-                open_objects.append((pointer, iter(value.items())))
+                open_objects.append((len(pointer), iter(value.items())))
                 break
         else:
             open_objects.pop()

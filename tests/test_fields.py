@@ -4,9 +4,11 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from pyspark.errors import SparkRuntimeException
 
+from ledgermart.documents.requested import requested_values
 from ledgermart.operators.fields import FieldSpec, classify_fields, shred, specs_from, trace_field
 from ledgermart.sources.schemas import TRANSACTIONS
 from ledgermart.sources.tables import RawTables
+from ledgermart.storage.workspace import save
 from tests import json_documents
 from tests.awkward_tables import UNREADABLE
 from tests.comparison import assert_same_rows, plan_of, rows_of
@@ -91,6 +93,41 @@ def test_long_and_deep_documents_are_read_whole(spark):
     assert_same_rows(found, [("1.50", note), (None, "after")])
 
 
+def test_an_unrelated_deep_member_changes_nothing(spark):
+    deep = '{"a": [' * 1100 + '1.50, "\\u00e9\\n"' + "]}" * 1100
+    rest = '"rating": 4, "n": 0, "n": 1.50, "e": 1e3, "s": "\\u00e9,}", "o": {"k": [null, true]}'
+    specs = [STARS, FieldSpec("e", ["e"], "int"), FieldSpec("k", ["o", "k"])]
+    specs += [FieldSpec(key, [key]) for key in "ns"] + [FieldSpec("x", ["d", "x"], default="none")]
+    documents = [f'{{"d": {{"y": {it}, "x": null}}, {rest}}}' for it in ("{}", deep)]
+    found = shred(table(spark, [*documents, documents[1] + "}"]), specs).drop("data")
+    assert_same_rows(found, [(None, None, "[null,true]", "1.50", "é,}", None)] * 2)
+
+    compact = deep.replace(" ", "").replace("\\u00e9", "é")
+    assert [*values(spark, documents[1:], FieldSpec("y", ["d", "y"])).values()] == [compact]
+
+
+def test_text_that_imitates_the_envelope_is_unreadable(spark):
+    forged = '{"amount":5},{"ledgermart_envelope_marker":""}]} junk'
+    assert shred(table(spark, [forged]), TRANSACTIONS.fields).isEmpty()
+
+
+def test_the_plan_for_a_table_of_specs_does_not_grow_with_it(spark, tmp_path):
+    log = spark.createDataFrame([(1, '{"7": 7.5, "11999": 1}')], "event_id long, data string")
+    sizes = []
+    for count in (20, 12_000):
+        specs = spark.range(count).selectExpr(
+            "string(id) AS field_name",
+            "'log' AS source_table",
+            "array(string(id)) AS key_path",
+            "'int' AS dtype",
+        )
+        found = requested_values({"log": log}, save(specs, str(tmp_path / str(count))))
+        sizes.append(plan_of(found).count("("))
+        totals = found.selectExpr("count(*)", "sum(int_value)")
+        assert_same_rows(totals, [(count, 7 + count // 12_000)])
+    assert sizes[0] == sizes[1]
+
+
 def test_unreadable_documents_are_dropped_flagged_or_fatal(spark):
     broken = [*UNREADABLE, "{} {}", "{},{}", '[{"a": 1}]', '{"a": NaN}', '{"a": 1,}', '{1: "a"}']
     rows = table(spark, [" {}\n", *broken])

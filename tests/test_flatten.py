@@ -129,9 +129,19 @@ def test_wide_columns_have_plain_names_of_their_own(spark):
     assert wide.schema["a_b_3"].metadata == {"comment": "/a/b"}
 
 
-def test_paths_beyond_the_column_limit_are_kept(spark):
-    wide = flatten_wide(table(spark, '{"a": "x", "b": 2}', '{"a": "y"}'), ["n"], max_columns=1)
-    assert_same_rows(wide, [(0, "x", '{"/b":"2"}'), (1, "y", "{}")])
+def test_every_path_gets_a_column(spark):
+    document = {f"key{number}": f"text{number}" for number in range(1500)}
+    wide = flatten_wide(table(spark, json.dumps(document)), ["n"])
+    assert wide.first().asDict() == {"n": 0, **document, "other_leaves": "{}"}
+
+
+def test_documents_of_any_depth_are_flattened_under_a_prefix(spark):
+    inmost = '{"x": {"gone": 1}, "y": "]}", "x": [[], {"z": 1.50}]}'
+    deep = '{"a": ' * 20_000 + inmost + "}" * 20_000
+    broken = [deep[:-1], deep + "}", deep + "{}", deep.replace('"y":', '"y"'), deep[:-1] + "]"]
+    name = "top" + ".a" * 20_000
+    flat = flatten_by_path(table(spark, deep, *broken), ["n"], ".", prefix="top")
+    assert_same_rows(flat, [(0, f"{name}.x", '[[],{"z":1.50}]'), (0, f"{name}.y", "]}")])
 
 
 def test_the_wide_profile_table_holds_every_snapshot_and_value(spark, awkward_dir):
