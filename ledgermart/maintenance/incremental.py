@@ -24,7 +24,8 @@ class IncrementalMetrics:
         self._metrics = customers.total_metrics() + customers.monthly_metrics()
         schema = self._partials(empty_table(spark, _ENTRY_SCHEMA)).schema
         self._state = KeyedTable(spark, f"{path}/state", _STATE_KEYS, schema)
-        self._files = AppendTable(spark, f"{path}/files", "digest string, file_id bigint")
+        with_files = f"{schema.toNullable().toDDL()}, digest string, file_id bigint"
+        self._added = AppendTable(spark, f"{path}/added", with_files)
 
     def start_from(self, log: DataFrame) -> None:
         """Make the ledger's history the first state, unless that has been done."""
@@ -33,22 +34,23 @@ class IncrementalMetrics:
     def add_files(self, files: DataFrame) -> None:
         """Add the records of delivered files, except those whose text has been added before.
 
-        Files count as applied only once the state holds them, so after a stop at any point the
-        same files can be offered again.
+        A batch's files and their partial results are stored in one write, and only then merged into
+        the state. A merge that stopped is finished first, so the same files can be offered again.
         """
-        batch = len(self._files.batches()) + 1
+        batch = len(self._added.batches()) + 1
+        if batch > 1 and self._state.last_batch() != batch - 1:
+            self._merge_added(batch - 1)
         distinct = files.groupBy(body_digest()).agg(F.min("file_id").alias("file_id"))
-        self._files.append(distinct.join(self.applied_files(), "digest", "left_anti"), batch)
-
-        chosen = files.join(self._files.read([batch]), "file_id", "left_semi")
+        new = materialize(distinct.join(self.applied_files(), "digest", "left_anti"))
+        chosen = files.join(new, "file_id", "left_semi")
         entries = shred(file_records(chosen, ["timestamp", "data"]), customers.LEDGER_FIELDS)
-        added = materialize(self._partials(entries))
-        pieces = self._state.read(matching=added.select(*_STATE_KEYS)).union(added)
-        self._state.merge(metrics.merge_partials(pieces, _STATE_KEYS, self._metrics), batch)
+        self._added.append(self._partials(entries).unionByName(new, allowMissingColumns=True), batch)
+        self._merge_added(batch)
 
     def applied_files(self) -> DataFrame:
         """The files whose records are in the state."""
-        return self._files.read(self._state.batches())
+        merged = self._added.read(range((self._state.last_batch() or 0) + 1))
+        return merged.where("file_id IS NOT NULL").select("digest", "file_id")
 
     def read(self) -> DataFrame:
         """The metrics per user, equal to one computation over everything added."""
@@ -57,6 +59,11 @@ class IncrementalMetrics:
             "user_id", "amount_of_credits", "amount_of_debits", *_COUNTS, *customers.MONTHLY_METRICS
         )
 
+    def _merge_added(self, batch: int) -> None:
+        added = self._added.read([batch]).where("user_id IS NOT NULL").drop("digest", "file_id")
+        pieces = self._state.read(matching=added.select(*_STATE_KEYS)).union(added)
+        self._state.merge(metrics.merge_partials(pieces, _STATE_KEYS, self._metrics), batch)
+
     def _partials(self, entries: DataFrame) -> DataFrame:
         dated = entries.where("user_id IS NOT NULL").withColumn("month", customers.month_of_year())
         return metrics.partials(dated, _STATE_KEYS, self._metrics)

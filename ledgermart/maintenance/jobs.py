@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.defaults import FIRST_DAY, LAST_DAY, RUN_TIME
-from ledgermart.functions.times import in_utc, parse_time, utc_month
+from ledgermart.functions.times import in_utc, parse_time
 from ledgermart.maintenance import erasure, history, sampling
 from ledgermart.maintenance.incremental import IncrementalMetrics
 from ledgermart.maintenance.ledger import CurrentLedger
@@ -19,6 +19,7 @@ from ledgermart.operators.joins import assemble
 from ledgermart.plans import customers
 from ledgermart.session import side_by_side
 from ledgermart.sources import records, schemas
+from ledgermart.sources.deliveries import by_month_landed
 from ledgermart.sources.tables import RawTables
 from ledgermart.storage.workspace import output_folder, save
 
@@ -64,9 +65,8 @@ def customer_metrics_incremental(
     raw = RawTables(spark, data_dir)
     state = IncrementalMetrics(spark, f"{output_folder(spark, output_dir, 'incremental')}/metrics")
     state.start_from(raw.transactions)
-    files, month_landed = raw.deliveries, utc_month("landed_at")
-    for (month,) in sorted(files.select(month_landed).distinct().collect()):
-        state.add_files(files.where(month_landed == month))
+    for files in by_month_landed(raw.deliveries):
+        state.add_files(files)
     return state.read()
 
 

@@ -33,20 +33,18 @@ class CurrentLedger:
         )
 
     def apply(self, log: DataFrame) -> None:
-        """Merge a batch of the change log. A batch that stopped halfway counts as not applied."""
+        """Merge a batch of the change log, after finishing any that stopped halfway."""
         batch = len(self._taken.batches())
+        if batch and self._documents.last_batch() != batch - 1:
+            self._merge_taken(batch - 1)
         changes = records.changes(log, *_FIELDS).withColumnRenamed("deleted", "gone")
         # Numbers rise with arrival, so their range lets the scan skip most earlier batches.
         least, greatest = log.selectExpr("min(event_id)", "max(event_id)").first()
         in_range = F.col("event_id").between(F.lit(least), F.lit(greatest))
-        known = self._taken.read(self._documents.batches()).where(in_range)
+        known = self._taken.read().where(in_range)
         unseen = changes.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti")
         self._taken.append(unseen, batch)
-
-        new = self._taken.read([batch]).withColumn("changes", F.lit(1))
-        stored = self._documents.read(before=batch, matching=new.select("document_id"))
-        merged = records.last_changes(stored.unionByName(new), summed=["changes"])
-        self._documents.merge(merged, batch)
+        self._merge_taken(batch)
 
     def read(self) -> DataFrame:
         """One row per document that exists, with its last change and its number of changes."""
@@ -54,3 +52,9 @@ class CurrentLedger:
         fields = [spec.name for spec in _FIELDS]
         changed_at = F.col("row_time").alias("changed_at")
         return documents.select("document_id", "event_id", changed_at, *fields, "changes")
+
+    def _merge_taken(self, batch: int) -> None:
+        new = self._taken.read([batch]).withColumn("changes", F.lit(1))
+        stored = self._documents.read(matching=new.select("document_id"))
+        merged = records.last_changes(stored.unionByName(new), summed=["changes"])
+        self._documents.merge(merged, batch)

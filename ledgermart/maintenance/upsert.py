@@ -21,7 +21,7 @@ class MergedCustomers:
     def merge(self, customers: DataFrame, run_time: datetime) -> None:
         """Replace or insert the run's users. A run is known by its time and is merged once."""
         run = epoch_seconds(run_time)
-        earlier = self._table.read(before=run).selectExpr(
+        earlier = self._table.read().selectExpr(
             "user_id", "first_loaded", "no_of_transactions AS previous_no_of_transactions"
         )
         matched = lookup(with_stored_names(customers), earlier, ["user_id"], "left")

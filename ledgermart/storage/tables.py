@@ -5,6 +5,7 @@ already there is not written again, so a replayed batch has no further effect.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ DELETED = "deleted"
 
 
 class AppendTable:
-    """A table to which batches of rows are added."""
+    """A table to which a few large, named batches are added."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str | None = None
@@ -26,6 +27,10 @@ class AppendTable:
         self._folder = Folder(spark, path)
         self._schema = schema
 
+    def exists(self) -> bool:
+        """Whether any batch has been added."""
+        return bool(self.batches())
+
     def batches(self) -> list[str]:
         """The names of the batches added so far."""
         return [name.removeprefix("batch=") for name in self._folder.finished_datasets()]
@@ -51,94 +56,127 @@ class AppendTable:
         return reader.parquet(*(f"{self._folder.path}/{name}" for name in names))
 
 
-class KeyedTable:
-    """A table with one row per key, changed by batches with rising numbers.
+class Segment(NamedTuple):
+    """The subfolder with batches `first` to `last`, whose rows have been merged `level` times."""
+
+    first: int
+    last: int
+    level: int
+
+    def __str__(self) -> str:
+        return "batches_{}_{}_{}".format(*self)
+
 
-    A batch writes only the rows it changes, and a key's row is that of its latest batch. After
-    `snapshot_every` batches the whole table is written out once, so that reading it never takes
-    more than that many batches and one snapshot.
+class BatchLog:
+    """A table that takes batches with rising numbers, and merges old ones into larger segments.
+
+    Whenever there are `fan_in` segments of one level, they become one of the next. After n batches
+    a reader thus opens about log n segments, and each row has been rewritten about log n times.
+
+    Merged segments stay until the next merge, for readers that are under way. Then they are removed
+    if this object wrote them; `superseded` lists those that earlier runs have left.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: StructType | str,
-        snapshot_every: int = 16,
+        self, spark: SparkSession, path: str, schema: StructType | str, fan_in: int = 8
     ) -> None:
-        self._spark = spark
-        self._keys = list(keys)
+        self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._changes = Folder(spark, f"{path}/changes")
-        self._snapshots = Folder(spark, f"{path}/snapshots")
-        self._snapshot_every = snapshot_every
-
-    def batches(self) -> list[int]:
-        """The numbers of the batches merged so far, in order."""
-        return sorted({*_numbers(self._changes), *_numbers(self._snapshots)})
+        self._fan_in = fan_in
 
-    def merge(self, changes: DataFrame, batch: int) -> bool:
-        """Insert or replace rows, one per key; a row with true in `deleted` removes its key.
+    def last_batch(self) -> int | None:
+        """The number of the latest batch, if there is any."""
+        return max((segment.last for segment in self._segments()), default=None)
 
-        Returns false, without reading the rows, if this batch has been merged before.
-        """
-        merged = self.batches()
-        if batch in merged:
+    def append(self, rows: DataFrame, batch: int) -> bool:
+        """Add a batch. Returns false, without reading the rows, if it has been added before."""
+        segments = self._segments()
+        if any(segment.first <= batch <= segment.last for segment in segments):
             return False
-        if merged and batch < merged[-1]:
-            raise ValueError(f"batch {batch} is older than batch {merged[-1]}, which is merged")
-        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False).alias(DELETED)
-        columns = [column_named(name) for name in self._schema.names]
-        self._changes.write_dataset(f"batch={batch}", changes.select(*columns, deleted))
-
-        snapshot = max(_numbers(self._snapshots), default=-1)
-        if sum(number > snapshot for number in [*merged, batch]) >= self._snapshot_every:
-            whole = self.read().withColumn(DELETED, F.lit(False))
-            self._snapshots.write_dataset(f"batch={batch}", whole)
+        if segments and batch < (last := segments[-1].last):
+            raise ValueError(f"batch {batch} is older than batch {last}, which is merged")
+        segments.append(Segment(batch, batch, 0))
+        self._folder.write_dataset(str(segments[-1]), self._stored(rows))
+
+        while [it.level for it in segments[-self._fan_in :]] == [segments[-1].level] * self._fan_in:
+            parts = segments[-self._fan_in :]
+            if parts[0].level == 0:
+                for name in self.superseded():
+                    self._folder.discard(name)
+            segments[-self._fan_in :] = [Segment(parts[0].first, batch, parts[0].level + 1)]
+            merged = self._combine(parts, is_all=len(segments) == 1)
+            self._folder.write_dataset(str(segments[-1]), merged)
         return True
 
-    def changes_of(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote, with their `deleted` flag."""
-        return self._scan(self._changes, [batch]).drop("batch")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._combine(self._segments(), is_all=True)
+
+    def superseded(self) -> list[str]:
+        """The subfolders whose rows are all in a larger segment too."""
+        current = set(map(str, self._segments()))
+        return [name for name in self._folder.finished_datasets() if name not in current]
+
+    def _segments(self) -> list[Segment]:
+        names, current = self._folder.finished_datasets(), []
+        finished = (Segment(*map(int, name.split("_")[1:])) for name in names)
+        for segment in sorted(finished, key=lambda it: (it.first, -it.level)):
+            if not current or segment.first > current[-1].last:
+                current.append(segment)
+        return current
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(column_named, self._schema.names))
+
+    def _combine(self, segments: Sequence[Segment], is_all: bool) -> DataFrame:
+        """The rows of consecutive segments as one; `is_all` if there is none before them."""
+        if not segments:
+            return empty_table(self._folder.spark, self._schema)
+        paths = (f"{self._folder.path}/{segment}" for segment in segments)
+        return self._folder.spark.read.schema(self._schema).parquet(*paths)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were `before` a batch.
 
-        With `matching`, a table of some key columns, only rows with those values are resolved.
-        """
+class KeyedTable(BatchLog):
+    """A table with one row per key. A batch holds only the rows it changes, and the latest wins."""
 
-        def wanted(folder: Folder) -> list[int]:
-            return [number for number in _numbers(folder) if before is None or number < before]
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | str,
+        fan_in: int = 8,
+    ) -> None:
+        super().__init__(spark, path, schema, fan_in)
+        self._keys = list(keys)
+        self._schema = StructType([*self._schema.fields]).add(DELETED, "boolean")
 
-        snapshot = wanted(self._snapshots)[-1:]
-        later = [number for number in wanted(self._changes) if number > max(snapshot, default=-1)]
-        if not snapshot and not later:
-            return empty_table(self._spark, self._schema)
-        rows = self._scan(self._changes, later) if later else self._scan(self._snapshots, snapshot)
-        if snapshot and later:
-            rows = rows.union(self._scan(self._snapshots, snapshot))
+    def merge(self, changes: DataFrame, batch: int) -> bool:
+        """`append` rows, one per key; a row with true in `deleted` removes its key."""
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        return self.append(changes, batch)
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `matching`, a table of some key columns, only those it names."""
+        return self._combine(self._segments(), is_all=True, matching=matching).drop(DELETED)
+
+    def _combine(
+        self, segments: Sequence[Segment], is_all: bool, matching: DataFrame | None = None
+    ) -> DataFrame:
+        rows = super()._combine(segments, is_all)
+        if len(segments) > 1:
+            number = F.regexp_extract("_metadata.file_path", r"_(-?\d+)_\d+/[^/]+$", 1)
+            rows = rows.withColumn("_batch", number.cast("long"))
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        if len(snapshot + later) > 1:
-            rows = self._latest(rows)
-        return rows.where(f"NOT {DELETED}").select(*map(column_named, self._schema.names))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        values = [column_named(name) for name in self._schema.names if name not in self._keys]
-        latest = F.max_by(F.struct(*values, DELETED), "batch").alias("latest")
-        return versions.groupBy(*self._keys).agg(latest).select(*self._keys, "latest.*")
-
-    def _scan(self, folder: Folder, batches: Sequence[int]) -> DataFrame:
-        stored = StructType([*self._schema.fields]).add(DELETED, "boolean").add("batch", "long")
-        reader = self._spark.read.schema(stored).option("basePath", folder.path)
-        return reader.parquet(*(f"{folder.path}/batch={number}" for number in batches))
+        if len(segments) > 1:
+            values = [column_named(name) for name in self._schema.names if name not in self._keys]
+            latest = rows.groupBy(*self._keys).agg(F.max_by(F.struct(values), "_batch").alias("row"))
+            rows = self._stored(latest.select(*self._keys, "row.*"))
+        return rows.where(f"NOT {DELETED}") if is_all else rows
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-def _numbers(folder: Folder) -> list[int]:
-    return sorted(int(name.removeprefix("batch=")) for name in folder.finished_datasets())

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, moment_or_now
-from ledgermart.operators.runs import spans
 from ledgermart.sources import records, schemas
-from ledgermart.storage.tables import DELETED, AppendTable, KeyedTable
-from ledgermart.storage.workspace import cached
-from ledgermart.streaming.base import StreamedTable, read_through, schemas_of
-from ledgermart.streaming.state import RunTable, drop_repeats
+from ledgermart.storage.tables import DELETED
+from ledgermart.streaming.base import AggregatedTable, schemas_of
+from ledgermart.streaming.state import changed_runs, drop_repeats
 
 
-class EntryBursts(StreamedTable):
+class EntryBursts(AggregatedTable):
     """Runs of `min_entries` or more new entries, typed at most `max_gap` seconds apart."""
 
     inputs = schemas_of(schemas.TRANSACTIONS)
+    keys = ("user_id", "started_at")
+    schema = "user_id string, started_at timestamp, ended_at timestamp, entries long, amount double"
 
     def __init__(
         self, spark: SparkSession, folder: str, max_gap: int = 299, min_entries: int = 5
@@ -25,40 +25,28 @@ class EntryBursts(StreamedTable):
         super().__init__(spark, folder)
         self._max_gap = max_gap
         self._min_entries = min_entries
-        sums = {"entries": "bigint", "amount": "double"}
-        self._runs = RunTable(spark, f"{folder}/runs", max_gap, sums)
-        schema = """user_id string, started_at timestamp, ended_at timestamp, entries bigint,
-                    amount double"""
-        self._bursts = KeyedTable(spark, f"{folder}/bursts", ["user_id", "started_at"], schema)
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         created = transactions.where("operation = 'CREATE'")
         entries = records.documents(created, schemas.USER_ID, schemas.CREATION_TIME, schemas.AMOUNT)
-        known = entries.dropna(subset=["user_id", "creation_timestamp"])
-        return drop_repeats(known.select("event_id", "user_id", "creation_timestamp", "amount"))
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        typed_at = F.col("creation_timestamp").cast("bigint")
-        totals = [F.count("*").alias("entries"), F.sum("amount").alias("amount")]
-        typed = spans(rows, "user_id", typed_at, self._max_gap, *totals)
-        if not self._runs.add_spans(typed, batch):
-            read_through(rows)
-        changed = self._runs.changes_of(batch).where(F.col("entries") >= self._min_entries)
+        known = entries.dropna(subset=["user_id", "creation_timestamp"]).selectExpr(
+            "event_id", "user_id", "bigint(creation_timestamp) AS time", "amount"
+        )
+        runs = changed_runs(drop_repeats(known), self._max_gap, key="start")
         times = {"started_at": F.timestamp_seconds("start"), "ended_at": F.timestamp_seconds("end")}
-        self._bursts.merge(changed.withColumns(times), batch)
-
-    def read(self) -> DataFrame:
-        return self._bursts.read()
+        return runs.where(F.col("entries") >= self._min_entries).withColumns(times)
 
 
-class DormancyAlerts(StreamedTable):
+class DormancyAlerts(AggregatedTable):
     """An alert for every silence of more than `days` in a user's app events.
 
-    The end of each run of activity is stored as an alert that is due `days` later, and `read`
-    returns those due before `clock`, by default now. So alerts appear without any new event.
+    The alert after a user's latest event is stored ahead of its time, and `read` returns those due
+    before `clock`, by default now. So alerts appear without any new event.
     """
 
     inputs = schemas_of(schemas.ANALYTICS)
+    keys = ("user_id", "last_seen")
+    schema = "user_id string, last_seen timestamp, alert_at timestamp, returned_at timestamp"
 
     def __init__(
         self, spark: SparkSession, folder: str, days: int = 30, clock: datetime | None = None
@@ -66,78 +54,60 @@ class DormancyAlerts(StreamedTable):
         super().__init__(spark, folder)
         self._silence = days * SECONDS_PER_DAY * MICROS_PER_SECOND
         self._clock = clock
-        self._runs = RunTable(spark, f"{folder}/alerts", self._silence)
 
     def prepare(self, analytics: DataFrame) -> DataFrame:
-        return records.user_events(analytics).select("user_id", "row_time")
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        seen_at = F.unix_micros("row_time")
-        self._runs.add_spans(spans(rows, "user_id", seen_at, self._silence), batch)
+        seen = records.user_events(analytics).selectExpr(
+            "user_id", "unix_micros(row_time) AS time", "double(NULL) AS amount"
+        )
+        return changed_runs(seen, self._silence, key="end").withColumns(
+            {
+                "last_seen": F.timestamp_micros("end"),
+                "alert_at": F.timestamp_micros(F.col("end") + self._silence),
+                "returned_at": F.timestamp_micros("next_start"),
+            }
+        )
 
     def read(self) -> DataFrame:
-        now, returned_at = moment_or_now(self._clock), F.timestamp_micros("next_start")
-        alerts = self._runs.read().select(
-            "user_id",
-            F.timestamp_micros("end").alias("last_seen"),
-            F.timestamp_micros(F.col("end") + self._silence).alias("alert_at"),
-            F.when(returned_at < now, returned_at).alias("returned_at"),
-        )
-        return alerts.where(F.col("alert_at") < now)
+        now, returned_at = moment_or_now(self._clock), F.col("returned_at")
+        due = super().read().where(F.col("alert_at") < now)
+        return due.withColumn("returned_at", F.when(returned_at < now, returned_at))
 
 
-class UnsyncedEntries(StreamedTable):
+class UnsyncedEntries(AggregatedTable):
     """The app's add_entry events for which no entry typed within `tolerance` seconds has come.
 
-    Entries are remembered as spans no wider than the tolerance, so an event meets only the few
-    spans around it and never all of its user's entries. An event is listed until one confirms it.
+    The state is kept per user and slot of the tolerance's width: the slot's events, the latest entry
+    from it or the slot before, and the earliest from it or the slot after. An entry thus meets only
+    the events around it, however late it comes, and an event is listed until one confirms it.
     """
 
     inputs = schemas_of(schemas.ANALYTICS, schemas.TRANSACTIONS)
+    keys = ("row_id",)
+    schema = "row_id bigint, user_id string, event_time timestamp, app_version string"
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: int = 60) -> None:
         super().__init__(spark, folder)
         self._tolerance = tolerance
-        self._typed = AppendTable(spark, f"{folder}/typed", "user_id string, start long, end long")
-        schema = "row_id bigint, user_id string, event_time timestamp, app_version string"
-        self._unconfirmed = KeyedTable(spark, f"{folder}/unconfirmed", ["row_id"], schema)
 
     def prepare(self, analytics: DataFrame, transactions: DataFrame) -> DataFrame:
+        reach, width = self._tolerance, self._tolerance + 1
         events = records.user_events(analytics.where("event_name = 'add_entry'")).selectExpr(
-            "row_id", "user_id", "row_time AS event_time", "app_version"
+            "user_id",
+            f"floor(unix_seconds(row_time) / {width}) AS slot",
+            "struct(row_id, row_time AS event_time, app_version) AS event",
         )
-        entries = records.documents(transactions, schemas.USER_ID, schemas.CREATION_TIME)
-        typed = entries.selectExpr("user_id", "bigint(creation_timestamp) AS typed_at").dropna()
-        return events.unionByName(typed, allowMissingColumns=True)
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            entries = rows.where("typed_at IS NOT NULL")
-            self._typed.append(spans(entries, "user_id", F.col("typed_at"), self._tolerance), batch)
-
-            new = rows.where("typed_at IS NULL").drop("typed_at")
-            waiting = new.join(self._confirmed(new, self._typed.read()), "row_id", "left_anti")
-            listed = self._unconfirmed.read(before=batch)
-            settled = self._confirmed(listed, self._typed.read([batch])).distinct()
-            changes = settled.withColumn(DELETED, F.lit(True)).unionByName(
-                waiting.withColumn(DELETED, F.lit(False))
-            )
-            self._unconfirmed.merge(changes, batch)
-
-    def read(self) -> DataFrame:
-        return self._unconfirmed.read()
-
-    def _confirmed(self, events: DataFrame, typed: DataFrame) -> DataFrame:
-        """Each event once for every span that confirms it.
-
-        As an inner join it lets Spark broadcast a small batch instead of shuffling the history.
-        """
-        reach, width = self._tolerance, self._tolerance + 1
-        slotted = typed.selectExpr("*", f"floor(start / {width}) AS slot")
-        slot = f"floor(unix_seconds(event_time) / {width})"
-        return (
-            events.selectExpr("*", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot")
-            .join(slotted, ["user_id", "slot"])
-            .where(f"unix_seconds(event_time) BETWEEN start - {reach} AND end + {reach}")
-            .select(*events.columns)
+        entries = (
+            records.documents(transactions, schemas.USER_ID, schemas.CREATION_TIME)
+            .selectExpr("user_id", "bigint(creation_timestamp) AS typed_at")
+            .dropna()
+            .withColumn("own_slot", F.expr(f"floor(typed_at / {width})"))
+            .withColumn("slot", F.expr("explode(sequence(own_slot - 1, own_slot + 1))"))
+        )
+        slots = events.unionByName(entries, allowMissingColumns=True).groupBy("user_id", "slot").agg(
+            F.expr("collect_list(event) AS events"),
+            F.expr(f"max(if(own_slot <= slot, typed_at, NULL)) + {reach} AS confirmed_until"),
+            F.expr(f"min(if(own_slot >= slot, typed_at, NULL)) - {reach} AS confirmed_from"),
         )
+        second = F.unix_seconds("event_time")
+        confirmed = (second <= F.col("confirmed_until")) | (second >= F.col("confirmed_from"))
+        return slots.select("*", F.inline("events")).withColumn(DELETED, confirmed.eqNullSafe(True))

@@ -70,7 +70,10 @@ class StreamedTable(ABC):
 
 
 class AggregatedTable(StreamedTable):
-    """The result of a streaming aggregation, of which each batch merges the rows it changed."""
+    """The result of a stateful stream, of which each batch merges the rows it changed.
+
+    History is looked up in the state store, key by key; a batch never scans the stored table.
+    """
 
     output_mode = "update"
     keys: tuple[str, ...]

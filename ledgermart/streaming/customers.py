@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.functions.times import days_before, in_utc, utc_date
 from ledgermart.operators.metrics import aggregate_in_one_step
 from ledgermart.plans import customers
 from ledgermart.sources import records, schemas
@@ -17,8 +18,8 @@ _MONTHS_OF_YEAR = (None, *range(1, 13))
 class CustomerTable(AggregatedTable):
     """The batch job's metrics as one streaming aggregation, with state of fixed size per user.
 
-    A batch touches only the state of its own users and writes only their rows. Their ages count to
-    `run_time`, by default the time of the batch, which `created_at` records.
+    A batch touches only the state of its own users and writes only their rows, with ages that
+    count to its own time. `read` brings the ages of all users to `run_time`, by default now.
     """
 
     inputs = schemas_of(*schemas.SOURCES)
@@ -53,7 +54,11 @@ class CustomerTable(AggregatedTable):
         super().store(customers.with_stored_names(customers.published_rows(described)), batch)
 
     def read(self) -> DataFrame:
-        return customers.with_plain_names(super().read())
+        run_time = in_utc(self._run_time or datetime.now(UTC))
+        passed = days_before(run_time, utc_date("created_at"))
+        current = {it: F.col(it) + passed for it in ("days_since_last_activity", "days_since_signup")}
+        current["created_at"] = F.when(F.isnotnull("created_at"), run_time)
+        return customers.with_plain_names(super().read()).withColumns(current)
 
 
 class OpenAccounts(AggregatedTable):

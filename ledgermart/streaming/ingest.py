@@ -10,9 +10,9 @@ from ledgermart.operators.fields import READABLE, shred
 from ledgermart.quality.quarantine import unreadable_reason
 from ledgermart.sources.deliveries import arriving_deliveries, file_records
 from ledgermart.sources.schemas import DELIVERIES_SCHEMA, TRANSACTIONS
-from ledgermart.storage.tables import AppendTable
+from ledgermart.storage.tables import BatchLog
 from ledgermart.storage.workspace import cached
-from ledgermart.streaming.base import StreamedTable
+from ledgermart.streaming.base import StreamedTable, read_through
 
 _RAW_COLUMNS = ("event_id", "timestamp", "document_id", "operation", "data")
 _COLUMNS = {
@@ -27,8 +27,8 @@ _COLUMNS = {
 class IngestedTransactions(StreamedTable):
     """Each distinct typed record is stored once, in whichever file and however late it comes.
 
-    Records are compared by a SHA-256 of their values, stored beside them, so a batch reads only
-    that column of the table. Unreadable records go to `quarantine` with their place and a reason.
+    Records are compared by a SHA-256 of their values, which is all that the state holds, so a batch
+    reads nothing of the table. Unreadable records go to `quarantine` with place and reason.
     """
 
     inputs: ClassVar = {"deliveries": DELIVERIES_SCHEMA}
@@ -36,8 +36,9 @@ class IngestedTransactions(StreamedTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = ", ".join(f"{name} {dtype}" for name, dtype in _COLUMNS.items())
-        self._table = AppendTable(spark, f"{folder}/transactions", f"{schema}, digest binary")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+        self._table = BatchLog(spark, f"{folder}/transactions", schema)
+        texts = ", ".join(f"{name} string" for name in (*_RAW_COLUMNS, "reason"))
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"file_id long, record_no long, {texts}")
 
     def arriving(self, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The CSV files that land in a folder, as a stream of deliveries."""
@@ -45,25 +46,21 @@ class IngestedTransactions(StreamedTable):
 
     def prepare(self, files: DataFrame) -> DataFrame:
         records = file_records(files, _RAW_COLUMNS).drop("header", "shape")
-        return shred(records, TRANSACTIONS.fields, on_unreadable="flag").withColumns(
-            {
-                "changed_at": parse_time(F.col("timestamp")),
-                "data": F.when(~F.col(READABLE), F.col("data")),
-            }
+        readable = F.col(READABLE)
+        typed = shred(records, TRANSACTIONS.fields, on_unreadable="flag").withColumns(
+            {"changed_at": parse_time(F.col("timestamp")), "data": F.when(~readable, F.col("data"))}
         )
+        values = F.struct(*_COLUMNS).withField("changed_at", F.unix_micros("changed_at"))
+        place = F.struct("file_id", "record_no")
+        identity = F.when(readable, F.to_json(values)).otherwise(F.to_json(place))
+        return typed.withColumn("digest", F.unhex(F.sha2(identity, 256))).dropDuplicates(["digest"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            unreadable = rows.where(f"NOT {READABLE}").select("file_id", "record_no", *_RAW_COLUMNS)
-            self.quarantine.append(unreadable.withColumn("reason", unreadable_reason()), batch)
-            self._table.append(self._not_stored(rows.where(READABLE).select(*_COLUMNS)), batch)
+            unreadable = rows.where(f"NOT {READABLE}").withColumn("reason", unreadable_reason())
+            self.quarantine.append(unreadable, batch)
+            if not self._table.append(rows.where(READABLE), batch):
+                read_through(rows)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("digest")
-
-    def _not_stored(self, typed: DataFrame) -> DataFrame:
-        values = F.struct(*_COLUMNS).withField("changed_at", F.unix_micros("changed_at"))
-        new = typed.distinct().withColumn("digest", F.unhex(F.sha2(F.to_json(values), 256)))
-        # The semi join lets Spark broadcast a small batch instead of shuffling the history.
-        known = self._table.read().join(new, "digest", "left_semi")
-        return new.join(known, "digest", "left_anti").select(*new.columns)
+        return self._table.read()

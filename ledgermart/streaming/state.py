@@ -1,13 +1,26 @@
-"""State that several streamed tables need."""
+"""State that several streamed tables need. A batch touches only the state of its own keys."""
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Iterator
+from functools import partial
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgermart.operators.runs import number_runs
-from ledgermart.storage.tables import DELETED, KeyedTable
-from ledgermart.storage.workspace import cached
+from ledgermart.storage.tables import DELETED
+
+# The task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_RUN = np.dtype(
+    [(name, "<i8") for name in ("start", "end", "next_start", "entries", "amounts")] + [("amount", "<f8")]
+)
+_NO_NEXT_RUN = 2**63 - 1
 
 
 def drop_repeats(changes: DataFrame) -> DataFrame:
@@ -15,46 +28,78 @@ def drop_repeats(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["event_id"])
 
 
-class RunTable(KeyedTable):
-    """Each user's runs of activity, from `start` to `end`, with sums and the `next_start`.
+def changed_runs(activity: DataFrame, max_gap: int, key: Literal["start", "end"]) -> DataFrame:
+    """From a stream of `user_id`, whole-number `time` and `amount`, the runs that each batch changes.
+
+    A run has `start`, `end`, `next_start`, `entries` and `amount`. One whose `key` has gone is
+    given as it was, but `deleted`. Spark's session windows need a watermark to update their output.
+    This needs none: however late a row is, it extends or joins its user's runs.
 
-    Spark's session windows need a watermark to update their output. This table needs none: a late
-    span extends or joins the stored runs, and the rows it supersedes are deleted.
+    Each task first reduces its rows to one span per user and slot of the gap's width. So a user's
+    state and input grow with the calendar, but not with the number of their rows.
     """
+    rows = activity.selectExpr("user_id", "time", "amount", f"time - pmod(time, {max_gap + 1}) AS slot")
+    totals = "entries long, amounts long, amount double"
+    spans = rows.mapInArrow(_reduce_to_spans, f"user_id string, start long, end long, {totals}")
+    changed = spans.groupBy("user_id").applyInPandasWithState(
+        partial(_add_spans, max_gap, key),
+        f"user_id string, start long, end long, next_start long, {totals}, {DELETED} boolean",
+        "runs binary",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    return changed.selectExpr(
+        "user_id",
+        "start",
+        "end",
+        f"nullif(next_start, {_NO_NEXT_RUN}) AS next_start",
+        "entries",
+        "if(amounts > 0, amount, NULL) AS amount",
+        DELETED,
+    )
+
+
+def _reduce_to_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {
+        "start": ("time", "min"),
+        "end": ("time", "max"),
+        "entries": ("time", "count"),
+        "amounts": ("amount", "count"),
+        "amount": ("amount", "sum"),
+    }
+    for batch in batches:
+        slots = pa.table(batch).group_by(["user_id", "slot"], use_threads=False)
+        spans = slots.aggregate(list(totals.values()))
+        named = {name: spans["_".join(total)].fill_null(0) for name, total in totals.items()}
+        yield from pa.table({"user_id": spans["user_id"], **named}).to_batches()
+
+
+def _add_spans(
+    max_gap: int, key: str, user: tuple[str], spans: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    old = new = np.frombuffer(state.get[0] if state.exists else b"", _RUN)
+    for frame in spans:
+        pieces = np.zeros(len(frame), _RUN)
+        for name in frame.columns[1:]:
+            pieces[name] = frame[name]
+        new = _join_pieces(np.concatenate([new, pieces]), max_gap)
+    state.update((new.tobytes(),))
+
+    unchanged, current = set(old.tolist()), set(new[key].tolist())
+    written = new[[run not in unchanged for run in new.tolist()]]
+    gone = old[[it not in current for it in old[key].tolist()]]
+    runs = np.concatenate([written, gone])
+    columns = {name: runs[name] for name in _RUN.names}
+    yield pd.DataFrame({"user_id": user[0], **columns, DELETED: np.arange(len(runs)) >= len(written)})
+
 
-    def __init__(
-        self, spark: SparkSession, path: str, max_gap: int, sums: Mapping[str, str] | None = None
-    ) -> None:
-        self._max_gap = max_gap
-        self._sums = dict(sums or {})
-        columns = ["user_id string", "start bigint", "end bigint", "next_start bigint"]
-        columns += [f"{name} {dtype}" for name, dtype in self._sums.items()]
-        super().__init__(spark, path, ["user_id", "start"], ", ".join(columns))
-
-    def add_spans(self, spans: DataFrame, batch: int) -> bool:
-        """`merge` new spans into their users' runs, writing only the runs that change."""
-        with cached(spans):
-            stored = self.read(before=batch, matching=spans.select("user_id"))
-            pieces = stored.withColumn("stored", F.lit(True)).unionByName(
-                spans.withColumn("stored", F.lit(False)), allowMissingColumns=True
-            )
-            numbered = number_runs(pieces, "user_id", self._max_gap)
-            return self.merge(self._changed_runs(numbered), batch)
-
-    def _changed_runs(self, pieces: DataFrame) -> DataFrame:
-        # A run absorbs at most one stored run per slot of the calendar, which bounds the list.
-        runs = pieces.groupBy("user_id", "run").agg(
-            F.expr("min(start) AS start"),
-            F.expr("max(end) AS end"),
-            F.expr("every(stored) AS untouched"),
-            F.expr("max(next_start) AS stored_next_start"),
-            F.expr("collect_list(start) FILTER (WHERE stored) AS absorbed"),
-            *(F.sum(name).alias(name) for name in self._sums),
-        )
-        next_start = F.lead("start").over(Window.partitionBy("user_id").orderBy("run"))
-        return (
-            runs.withColumn("next_start", next_start)
-            .where("NOT (untouched AND next_start <=> stored_next_start)")
-            .withColumn("key", F.expr("explode(array_union(array(start), absorbed))"))
-            .withColumns({DELETED: F.expr("key != start"), "start": F.col("key")})
-        )
+def _join_pieces(pieces: np.ndarray, max_gap: int) -> np.ndarray:
+    pieces = pieces[np.argsort(pieces["start"], stable=True)]
+    reach = np.maximum.accumulate(pieces["end"])
+    firsts = np.flatnonzero(np.append(True, pieces["start"][1:] - reach[:-1] > max_gap))
+    runs = pieces[firsts]
+    runs["end"] = np.maximum.reduceat(pieces["end"], firsts)
+    runs["next_start"] = np.append(runs["start"][1:], _NO_NEXT_RUN)
+    for name in ("entries", "amounts", "amount"):
+        runs[name] = np.add.reduceat(pieces[name], firsts)
+    return runs

@@ -8,7 +8,8 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from ledgermart.storage.files import Folder, RunFolder
 from ledgermart.storage.stages import Stages
-from ledgermart.storage.tables import AppendTable, KeyedTable
+from ledgermart.storage.tables import AppendTable, BatchLog, KeyedTable
+from ledgermart.storage.versions import Commits, VersionedTable
 from ledgermart.storage.workspace import materialize, save, shared_root
 from tests.comparison import assert_same_rows
 
@@ -34,8 +35,8 @@ def test_a_batch_is_appended_once_and_only_as_a_whole(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1), ("a", 1)])
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 16])
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, snapshot_every):
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, fan_in):
     batches = [
         [("a", 1, False), (None, 2, False), ("b", 3, False)],
         [("a", None, False), ("b", None, True)],
@@ -43,20 +44,56 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, snapshot_every
         [(None, 4, False), ("never", None, True)],
         [("b", 5, False), ("a", None, True)],
     ]
-    table = KeyedTable(spark, str(tmp_path), ["key"], KEYED, snapshot_every)
-    states = [{}]
+    table = KeyedTable(spark, str(tmp_path), ["key"], KEYED, fan_in)
+    state = {}
     for number, changes in enumerate(batches):
         assert table.merge(spark.createDataFrame(changes, f"{KEYED}, deleted boolean"), number)
         gone = {key for key, _, deleted in changes if deleted}
-        merged = states[-1] | {key: value for key, value, _ in changes}
-        states.append({key: value for key, value in merged.items() if key not in gone})
+        merged = state | {key: value for key, value, _ in changes}
+        state = {key: value for key, value in merged.items() if key not in gone}
+        assert_same_rows(table.read(), state.items())
 
-    for number, state in enumerate(states):
-        assert_same_rows(table.read(before=number), state.items())
     wanted = spark.createDataFrame([(None,), (None,), ("a",)], "key string")
     assert_same_rows(table.read(matching=wanted), [(None, 4)])
 
 
+def test_a_long_log_stays_a_few_folders_and_removes_only_its_own(spark, tmp_path):
+    def add(log: BatchLog, batch: int) -> bool:
+        return log.append(spark.range(batch, batch + 1, 1, 1), batch)
+
+    earlier_run, log = (BatchLog(spark, str(tmp_path), "id long", fan_in=3) for _ in range(2))
+    add(earlier_run, 0)
+    for batch in range(1, 31):
+        add(log, batch)
+        assert len(list(tmp_path.iterdir())) <= 13
+
+    assert not add(log, 7)
+    assert_same_rows(log.read(), spark.range(31))
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 3
+    assert log.superseded() == [f"batches_{it}_{it}_0" for it in (0, 27, 28, 29)]
+
+
+def test_a_failed_replacement_leaves_the_published_version(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for size in (1, 2, 3):
+        table.replace(spark.range(size))
+    with pytest.raises(SparkRuntimeException):
+        table.replace(failing_rows(spark))
+
+    for size in (3, 2, 1, 1):
+        assert table.read().count() == size
+        table.roll_back()
+
+
+def test_of_two_commits_after_the_same_one_the_second_fails(spark, tmp_path):
+    commits = Commits(spark, str(tmp_path))
+    seen = commits.latest()
+    commits.add(seen, by="first")
+    with pytest.raises(FileExistsError):
+        commits.add(seen, by="second")
+    assert commits.latest() == {"number": 1, "by": "first"}
+
+
 def test_a_merge_that_stops_is_repeated_or_comes_late_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], KEYED)
     table.merge(spark.createDataFrame([("0", 7)], KEYED), 5)

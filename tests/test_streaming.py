@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from ledgermart import cli
 from ledgermart.defaults import RUN_TIME
 from ledgermart.plans.jobs import customer_table_direct
+from ledgermart.storage.tables import BatchLog
 from ledgermart.streaming.alerts import DormancyAlerts, EntryBursts, UnsyncedEntries
 from ledgermart.streaming.customers import CustomerTable, OpenAccounts
 from ledgermart.streaming.daily_totals import DailyTotals
@@ -155,6 +156,41 @@ def test_an_entry_confirms_events_that_came_before_or_after_it(feeder):
     assert_same_rows(unconfirmed.select("row_id"), [(939,), (1061,)])
 
 
+@pytest.mark.parametrize("kind", [EntryBursts, DormancyAlerts, UnsyncedEntries, IngestedTransactions])
+def test_a_small_batch_touches_little_of_a_long_history(spark, tmp_path, monkeypatch, kind):
+    table = kind(spark, str(tmp_path / "table"))
+
+    def take_in(numbers: range) -> list:
+        """Land a row for each number, and return the progress of each stateful step."""
+        rows = {
+            "transactions": [typed_at(it, it * 1000, f"u{it % 200}") for it in numbers],
+            "analytics": [app_event(it, f"u{it % 200}", "add_entry") for it in numbers],
+        }
+        for name in kind.inputs:
+            (tmp_path / name).mkdir(exist_ok=True)
+            path = tmp_path / name / str(numbers.start)
+            if name in rows:
+                write_table(path, f"raw_{name}", rows[name])
+            else:
+                path.write_text("event_id,data\n" + "".join(f"{it},{{}}\n" for it in numbers))
+        query = table.start(*(table.arriving(it, str(tmp_path / it)) for it in kind.inputs))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators
+
+    take_in(range(2000))
+    monkeypatch.setattr(BatchLog, "_combine", lambda *_: pytest.fail("a stored table was scanned"))
+    for state in take_in(range(2000, 2001)):
+        assert state.numRowsUpdated <= 4 < 200 <= state.numRowsTotal
+
+
+def test_the_ages_of_silent_users_keep_counting(spark, feeder, tmp_path):
+    profile = snapshot(1, "u", user_last_activity=seconds("2022-04-08"))
+    feeder(CustomerTable, run_time=RUN_TIME)(transactions=[entry(1, "u")], users=[profile])
+    later = CustomerTable(spark, str(tmp_path / "table"), run_time=datetime(2022, 4, 21)).read()
+    ages = later.select("days_since_last_activity", "days_since_signup", "created_at")
+    assert_same_rows(ages, [(13, None, datetime(2022, 4, 21))])
+
+
 def test_arriving_files_are_ingested_once_by_the_stream_command(spark, tmp_path):
     landing, folder = tmp_path / "landing", str(tmp_path / "table")
     landing.mkdir()
