@@ -17,6 +17,7 @@ from ledgermart.maintenance import jobs as maintenance
 from ledgermart.models import jobs as models
 from ledgermart.operators.fields import shred, specs_from
 from ledgermart.plans import jobs as plans
+from ledgermart.plans.customers import SPLIT_BY
 from ledgermart.plans.run import TASKS, EtlRun, RunSettings
 from ledgermart.quality import jobs as quality
 from ledgermart.reports import jobs as reports
@@ -120,7 +121,7 @@ def _run_etl(spark: SparkSession, options: argparse.Namespace) -> None:
         multi_line=not options.single_line,
         audit=options.audit,
     )
-    target = warehouse_table(spark, options.table, options.warehouse)
+    target = warehouse_table(spark, options.table, options.warehouse, SPLIT_BY)
     EtlRun(spark, settings, target).attempt(options.until)
 
 

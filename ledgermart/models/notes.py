@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,16 +42,17 @@ def predict_entry_types(
 
     types = StringIndexer(inputCol="actual_type", outputCol="label").fit(examples)
     if len(types.labels) < 2:
-        only_type = F.lit(next(iter(types.labels), None)).cast("string")
-        predicted = others.withColumn("predicted_type", only_type)
+        only_type = f"X'{types.labels[0].encode().hex()}'" if types.labels else "NULL"
+        constant = f"SELECT *, string({only_type}) AS predicted_type FROM __THIS__"
+        stages = [SQLTransformer(statement=constant)]
     else:
         stages = [
             HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
             NaiveBayes(smoothing=0.001),
             IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
         ]
-        model = fit_and_save(Pipeline(stages=stages), types.transform(examples), f"{folder}/model")
-        predicted = model.transform(others)
+    model = fit_and_save(Pipeline(stages=stages), types.transform(examples), f"{folder}/model")
+    predicted = model.transform(others)
     columns = ["document_id", "actual_type", "predicted_type"]
     predictions = save(predicted.select(*columns), f"{folder}/predictions")
     save(accuracy_per_type(predictions), f"{folder}/accuracy")

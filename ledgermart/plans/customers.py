@@ -56,6 +56,8 @@ STORED_SCHEMA = """
     `calculated_fields.median_trans_per_month` bigint,
     `calculated_fields.months_transacting` bigint
 """
+# The whole number by which a relational copy is read in parallel.
+SPLIT_BY = "no_of_transactions"
 
 # The fields of an entry that the ledger metrics read.
 LEDGER_FIELDS = (schemas.USER_ID, schemas.TRANSACTION_TYPE, schemas.AMOUNT)
@@ -182,28 +184,39 @@ def customer_table_from_logs(
     )
 
 
+def parsed_logs(
+    raw_users: DataFrame, raw_analytics: DataFrame, raw_transactions: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows of the three logs, with the fields that either customer table needs."""
+    return (
+        records.parsed(raw_users, *schemas.USERS.fields),
+        records.app_events(raw_analytics),
+        records.parsed(raw_transactions, *LEDGER_FIELDS),
+    )
+
+
 def corrected_customer_table(
-    raw_users: DataFrame, raw_analytics: DataFrame, raw_transactions: DataFrame, run_time: datetime
+    users: DataFrame, analytics: DataFrame, transactions: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """The same columns, meaning what their names say.
+    """The same columns, meaning what their names say, from the `parsed_logs`.
 
     Every known user is listed, only live entries count, credits are counted as credits, months
     are calendar months, and the signup date is the earliest that any snapshot gives.
     """
     has_user = "user_id IS NOT NULL"
-    entries = records.live(raw_transactions, *LEDGER_FIELDS).where(has_user)
+    entries = records.last_changes(records.changes_among(transactions))
+    entries = entries.where(f"NOT deleted AND {has_user}")
     by_calendar = [metric.where(F.isnotnull("month")) for metric in monthly_metrics()]
     dated = entries.withColumn("month", utc_month("row_time"))
     ledger = metrics.aggregate(dated, "user_id", total_metrics() + by_calendar, "month")
 
-    fields = (schemas.PROFILE_USER_ID, schemas.RATING, schemas.LAST_ACTIVITY, schemas.SIGNUP_DATE)
-    snapshots = records.distinct_documents(raw_users, *fields).where(has_user)
+    snapshots = users.select("event_id", *(spec.name for spec in schemas.USERS.fields))
+    snapshots = snapshots.withColumnRenamed("id", "user_id").where(has_user).distinct()
     unchanged = [metric for metric in snapshot_metrics() if metric.name != "signup"]
     signup = metrics.least("signup", "user_signup_date")
     profiles = metrics.aggregate(snapshots, "user_id", [*unchanged, signup])
 
-    devices = first_devices(records.app_events(raw_analytics))
-    everyone = assemble(ledger, [profiles, devices], "user_id", how="full")
+    everyone = assemble(ledger, [profiles, first_devices(analytics)], "user_id", how="full")
     return (
         with_profile_ages(everyone, run_time)
         .withColumn("created_at", F.lit(in_utc(run_time)))

@@ -14,6 +14,7 @@ from ledgermart.sources import records, schemas
 from ledgermart.sources.tables import RawTables
 from ledgermart.storage.files import new_run_id
 from ledgermart.storage.stages import Stages
+from ledgermart.storage.versions import VersionedTable
 from ledgermart.storage.warehouse import warehouse_table
 from ledgermart.storage.workspace import output_folder, save
 
@@ -63,7 +64,7 @@ def load_customer_table(
 ) -> DataFrame:
     """Append the customer table of several daily runs to the warehouse and return all of it."""
     folder = output_folder(spark, output_dir, "warehouse")
-    target = warehouse_table(spark, table, folder)
+    target = warehouse_table(spark, table, folder, customers.SPLIT_BY)
     sources = _stage_sources(RawTables(spark, data_dir), None)
     users, analytics, transactions = map(sources.read, INPUT_STAGES)
     for day in range(days):
@@ -100,12 +101,13 @@ def customer_table_corrected(
 ) -> DataFrame:
     """Publish the customer table of all known users, with edits and deletions applied.
 
-    It replaces the table of the run before.
+    It replaces the table of the run before, which stays readable until the new one is complete.
     """
     raw = RawTables(spark, data_dir)
-    rows = customers.corrected_customer_table(raw.users, raw.analytics, raw.transactions, run_time)
+    logs = customers.parsed_logs(raw.users, raw.analytics, raw.transactions)
+    rows = customers.corrected_customer_table(*logs, run_time)
     folder = output_folder(spark, output_dir, "published")
-    return save(rows, f"{folder}/customers_corrected", mode="overwrite")
+    return VersionedTable(spark, f"{folder}/customers_corrected").replace(rows)
 
 
 def _stage_sources(raw: RawTables, work_dir: str | None) -> Stages:

@@ -3,8 +3,11 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermart.defaults import FIRST_DAY, LAST_DAY, RUN_TIME
+from ledgermart.functions.times import utc_date
+from ledgermart.operators.fields import READABLE
 from ledgermart.operators.shape import stack
 from ledgermart.plans import customers
 from ledgermart.quality import arrivals, coverage, file_gate, quarantine, reconcile, validation
@@ -12,7 +15,7 @@ from ledgermart.session import side_by_side
 from ledgermart.sources import records
 from ledgermart.sources.schemas import SOURCES
 from ledgermart.sources.tables import RawTables
-from ledgermart.storage.workspace import output_folder, save, save_apart
+from ledgermart.storage.workspace import materialize, output_folder, save, save_apart
 
 
 def export_file_gate(
@@ -83,9 +86,12 @@ def customer_table_differences(
 ) -> DataFrame:
     """Per column, for how many users moving to the corrected customer table changes the value."""
     raw = RawTables(spark, data_dir)
-    inputs = (raw.users, raw.analytics, raw.transactions, run_time)
-    published = customers.customer_table_from_logs(*inputs)
-    corrected = customers.corrected_customer_table(*inputs)
+    users, events, ledger = customers.parsed_logs(raw.users, raw.analytics, raw.transactions)
+    users, ledger = materialize(users), materialize(ledger)
+    published = customers.customer_table(
+        users, events, ledger.where(READABLE), run_time, month=F.month(utc_date("row_time"))
+    )
+    corrected = customers.corrected_customer_table(users, events, ledger, run_time)
     return reconcile.column_differences(published, corrected, "user_id")
 
 

@@ -30,11 +30,10 @@ def monthly_gmv(raw_transactions: DataFrame) -> DataFrame:
     totals = [F.sum(name).alias(name) for name in additive]
     ranked = ranked_values(per_user, ["month"], "user_gmv", *totals)
     months = ranked.groupBy("month").agg(*totals, median_value("user_gmv").alias("median_user_gmv"))
-    earlier = ranked.groupBy(F.add_months("month", 1).alias("month")).agg(
-        F.sum("gmv").alias("earlier_gmv")
-    )
-    compared = months.join(earlier, "month", "left")
-    return compared.withColumn("growth", F.try_divide("gmv", "earlier_gmv")).drop("earlier_gmv")
+    # 32-bit seconds span fewer than 1,700 months, so one window can hold them all.
+    before = F.lag(F.struct("month", "gmv")).over(Window.orderBy("month"))
+    earlier_gmv = F.when(F.add_months(before["month"], 1) == F.col("month"), before["gmv"])
+    return months.withColumn("growth", F.try_divide("gmv", earlier_gmv))
 
 
 def gmv_concentration(raw_transactions: DataFrame) -> DataFrame:

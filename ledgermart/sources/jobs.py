@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.functions.text import base_language, city_key, version_numbers
 from ledgermart.operators.shape import Conversion, convert_columns, shorten_text
+from ledgermart.session import side_by_side
 from ledgermart.sources import records, schemas
 from ledgermart.sources.deliveries import deliveries_in_folder, file_records
 from ledgermart.sources.tables import RawTables
+from ledgermart.storage.workspace import materialize
 
 TIDY_APP_VALUES = {
     "device_language": base_language,
@@ -45,10 +47,17 @@ def csv_scan_files(spark: SparkSession, data_dir: str, csv_folder: str | None =
 def sql_over_views(
     spark: SparkSession, data_dir: str, question: str = ACTIVITY_BY_PHONE_MODEL
 ) -> DataFrame:
-    """Answer a SQL question about the typed views users, analytics and transactions."""
+    """Answer a SQL question about the typed views users, analytics and transactions.
+
+    Each log is parsed once, into Parquet. This question and any later one in the session then read
+    only their own columns, with their filters pushed into the scan.
+    """
     raw = RawTables(spark, data_dir)
-    for source in schemas.SOURCES:
-        records.typed(raw.read(source), source).createOrReplaceTempView(source.name)
+
+    def offer(source: schemas.Source) -> None:
+        materialize(records.typed(raw.read(source), source)).createOrReplaceTempView(source.name)
+
+    side_by_side(spark, offer, schemas.SOURCES)
     return spark.sql(question)
 
 

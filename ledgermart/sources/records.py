@@ -77,19 +77,28 @@ def timed(rows: DataFrame) -> DataFrame:
     return compute_once(rows, {"row_time": F.col("row_time")}).where("row_time IS NOT NULL")
 
 
-def changes(log: DataFrame, *specs: FieldSpec) -> DataFrame:
-    """The rows that change a known document: readable ones, and deletions, flagged `deleted`."""
-    rows = shred(log.where("document_id != ''"), specs, on_unreadable="flag")
-    deleted = F.expr("operation <=> 'DELETE'")
-    return rows.where(deleted | F.col(READABLE)).select(
-        "document_id",
+def parsed(log: DataFrame, *specs: FieldSpec) -> DataFrame:
+    """Every row of a change log with its fields, and whether it is `readable` and `deleted`."""
+    return shred(log, specs, on_unreadable="flag").select(
+        empty_as_null(F.col("document_id")).alias("document_id"),
         parse_time(F.col("timestamp")).alias("row_time"),
         "event_id",
-        deleted.alias("deleted"),
+        F.expr("operation <=> 'DELETE' AS deleted"),
         *(spec.name for spec in specs),
+        READABLE,
     )
 
 
+def changes_among(parsed_rows: DataFrame) -> DataFrame:
+    """Of `parsed` rows, those that change a known document: readable ones, and deletions."""
+    return parsed_rows.where(f"document_id IS NOT NULL AND (deleted OR {READABLE})").drop(READABLE)
+
+
+def changes(log: DataFrame, *specs: FieldSpec) -> DataFrame:
+    """The rows of a change log that change a known document."""
+    return changes_among(parsed(log, *specs))
+
+
 def last_changes(changed: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     """Each document's last change in *log order*: by time, timeless first, then by number.
 

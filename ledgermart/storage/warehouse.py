@@ -4,20 +4,27 @@ Both kinds take each load once and as a whole, however often a task or the load
 """
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermart.operators.shape import unnest
 from ledgermart.storage.files import new_run_id
 from ledgermart.storage.tables import AppendTable
+from ledgermart.storage.workspace import materialize_and_measure
 
 LOADS_TABLE = "ledgermart_loads"
 LOAD_ATTEMPTS = 3
 
+_CREATE_LOADS = f"""CREATE TABLE {LOADS_TABLE} (
+    target VARCHAR(255) NOT NULL, load_id VARCHAR(255) NOT NULL, PRIMARY KEY (target, load_id))"""
+
 
 class WarehouseTable(Protocol):
     """A table that is created by its first load."""
@@ -28,6 +35,9 @@ class WarehouseTable(Protocol):
     def read(self) -> DataFrame:
         """The rows of all loads."""
 
+    def exists(self) -> bool:
+        """Whether the table can be read."""
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -81,7 +91,8 @@ class RelationalTable:
     executor is lost, insert rows twice. Rows therefore go to a staging table first. Once it is
     seen to be complete, one transaction copies them and notes the load in LOADS_TABLE.
 
-    A large table should name a whole-number column to `split_by`; it is then read in parallel.
+    A large table should name a whole-number column to `split_by`. It is then read in parallel,
+    each session taking the rows with one remainder of that number.
     """
 
     spark: SparkSession
@@ -92,31 +103,49 @@ class RelationalTable:
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a load of this name has been added before."""
         rows = unnest(rows)
-        self._write(rows.limit(0), self.name)
-        self._write(
-            self.spark.sql("SELECT '' AS target, '' AS load_id LIMIT 0"),
-            LOADS_TABLE,
-            createTableColumnTypes="target VARCHAR(255), load_id VARCHAR(255)",
-        )
-        loads = self._read(LOADS_TABLE)
-        if not loads.where((loads["target"] == self.name) & (loads["load_id"] == batch)).isEmpty():
+        self._create(self.name, lambda: self._write(rows.limit(0), self.name))
+        self._create(LOADS_TABLE, lambda: self._execute(_CREATE_LOADS))
+        if self._has_load(batch):
             return
 
-        expected = rows.count()
+        # The rows are computed once, however often they have to be sent.
+        rows, expected = materialize_and_measure(rows, F.count("*"))
         if not any(self._try_load(rows, expected, batch) for _ in range(LOAD_ATTEMPTS)):
             raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}")
 
     def read(self) -> DataFrame:
         """The rows of all loads."""
+        reader, options = self.spark.read, self.connection.options
         if self.split_by is None:
-            return self._read(self.name)
-        column = self._quoted([self.split_by])
-        return self._read(
-            self.name,
-            partitionColumn=self.split_by,
-            lowerBound=self._number(f"SELECT MIN({column}) FROM {self.name}"),
-            upperBound=self._number(f"SELECT MAX({column}) FROM {self.name}"),
-        )
+            return reader.jdbc(self.connection.url, self.name, properties=options)
+        sessions = self.connection.sessions
+        remainder = f"ABS(MOD(COALESCE({self._quoted([self.split_by])}, 0), {sessions}))"
+        shares = [f"{remainder} = {session}" for session in range(sessions)]
+        return reader.jdbc(self.connection.url, self.name, predicates=shares, properties=options)
+
+    def exists(self) -> bool:
+        """Whether the table can be read."""
+        return self._exists(self.name)
+
+    def _create(self, table: str, create: Callable[[], None]) -> None:
+        """Create a table, unless it exists or a concurrent load is quicker."""
+        try:
+            if not self._exists(table):
+                create()
+        except Py4JJavaError:
+            if not self._exists(table):
+                raise
+
+    def _exists(self, table: str) -> bool:
+        try:
+            self.spark.read.jdbc(self.connection.url, table, properties=self.connection.options)
+        except (Py4JJavaError, AnalysisException):
+            return False
+        return True
+
+    def _has_load(self, batch: str) -> bool:
+        query = f"SELECT COUNT(*) FROM {LOADS_TABLE} WHERE target = ? AND load_id = ?"
+        return self._number(query, self.name, batch) > 0
 
     def _try_load(self, rows: DataFrame, expected: int, batch: str) -> bool:
         """Stage the rows and publish them, unless a task that ran twice has doubled some."""
@@ -129,45 +158,46 @@ class RelationalTable:
                 self._publish(staging, rows.columns, batch)
             return is_exact
         finally:
-            with closing(self._connect()) as session:
-                session.createStatement().executeUpdate(f"DROP TABLE {staging}")
+            self._execute(f"DROP TABLE {staging}")
 
     def _publish(self, staging: str, columns: list[str], batch: str) -> None:
+        """The load is noted first, so that its key makes a concurrent attempt wait and give up."""
         names = self._quoted(columns)
+        note = f"INSERT INTO {LOADS_TABLE} VALUES (?, ?)"
+        copy = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}"
         with closing(self._connect()) as session:
             session.setAutoCommit(False)
             try:
-                copy = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}"
-                session.createStatement().executeUpdate(copy)
-                note = session.prepareStatement(f"INSERT INTO {LOADS_TABLE} VALUES (?, ?)")
-                note.setString(1, self.name)
-                note.setString(2, batch)
-                note.executeUpdate()
-                session.commit()
-            except BaseException:
-                session.rollback()
-                raise
+                try:
+                    _prepared(session, note, self.name, batch).executeUpdate()
+                    _prepared(session, copy).executeUpdate()
+                    session.commit()
+                finally:
+                    session.rollback()
+            except Py4JJavaError:
+                if not self._has_load(batch):
+                    raise
 
     def _quoted(self, columns: list[str]) -> str:
         with closing(self._connect()) as session:
             quote = session.getMetaData().getIdentifierQuoteString()
         return ", ".join(quote + name.replace(quote, quote * 2) + quote for name in columns)
 
-    def _number(self, query: str) -> int:
+    def _number(self, query: str, *texts: str) -> int:
         with closing(self._connect()) as session:
-            result = session.createStatement().executeQuery(query)
+            result = _prepared(session, query, *texts).executeQuery()
             result.next()
             return result.getLong(1)
 
+    def _execute(self, statement: str) -> None:
+        with closing(self._connect()) as session:
+            _prepared(session, statement).executeUpdate()
+
     def _connect(self):
         manager = getattr(self.spark._jvm, "java.sql.DriverManager")
         database = self.connection
         return manager.getConnection(database.url, database.user, database.password)
 
-    def _read(self, table: str, **options: str | int) -> DataFrame:
-        reader = self.spark.read.format("jdbc")
-        return reader.options(**self.connection.options, **options, dbtable=table).load()
-
     def _write(self, rows: DataFrame, table: str, **options: str) -> None:
         writer = rows.write.format("jdbc").mode("append")
         writer.options(**self.connection.options, **options, dbtable=table).save()
@@ -182,3 +212,10 @@ def warehouse_table(
     if not folder:
         raise ValueError("name a warehouse folder, or a database in LEDGERMART_JDBC_URL")
     return AppendTable(spark, f"{folder}/{name}")
+
+
+def _prepared(session, statement: str, *texts: str):
+    prepared = session.prepareStatement(statement)
+    for position, text in enumerate(texts, 1):
+        prepared.setString(position, text)
+    return prepared

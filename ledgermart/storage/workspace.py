@@ -33,9 +33,9 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folder(spark, shared_root(spark))}/{new_run_id()}"
 
 
-def save(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write a Parquet table, by default a new one, and return it read back."""
-    rows.write.mode(mode).parquet(path)
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it read back."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgermart.sources.duckdb_sql import TYPED_SOURCES
 
@@ -68,9 +69,11 @@ def typed_table(folder: str, relation: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str) -> None:
-    """The result has the statement's columns and rows."""
+    """The result has the statement's columns, types and rows."""
     expected = run_sql(folder, statement)
     assert result.schema.names == expected.column_names
+    result = result.toArrow() if isinstance(result, DataFrame) else result
+    assert _types(result) == _types(expected)
     assert_same_rows(result, rows_of(expected))
 
 
@@ -84,6 +87,11 @@ def assert_same_rows(result: DataFrame | pa.Table, expected) -> None:
     assert len(actual) == len(wanted), f"got {len(actual)} rows, expected {len(wanted)}"
 
 
+def _types(table: pa.Table) -> dict[str, str]:
+    """Spark's names for the columns' types; DuckDB's timestamps are in UTC but have no zone."""
+    return {field.name: from_arrow_type(field.type).simpleString() for field in table.schema}
+
+
 def _sorted(rows) -> list[tuple]:
     def exact_values_first(row: tuple):
         exact = [repr(value) for value in row if not isinstance(value, float | tuple)]

@@ -139,6 +139,14 @@ def test_entry_types_are_learnt_from_whole_notes_in_any_script(spark, tmp_path):
     assert_same_rows(predictions, [*expected, ("d20", None, "goods")])
 
 
+def test_a_model_of_one_type_is_saved_too(spark, tmp_path):
+    rows = [entry(1, "u", note="rice", type="it's é"), entry(2, "u", note="oil")]
+    folder = write_tables(tmp_path, raw_transactions=rows)
+    predictions = jobs.entry_type_from_note(spark, folder, str(tmp_path / "output"))
+    assert_same_rows(predictions, [("d2", None, "it's é")])
+    assert list((tmp_path / "output").glob("**/model/metadata"))
+
+
 def test_entry_types_beat_guessing_the_commonest(spark, large_dir):
     known = jobs.entry_type_from_note(spark, large_dir).where("actual_type IS NOT NULL")
     actual, predicted = columns_of(known, "actual_type", "predicted_type")

@@ -1,11 +1,13 @@
 """Loads into a relational table, tried on the in-process Derby that comes with Spark."""
 
+from threading import Barrier
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from ledgermart.plans import jobs
+from ledgermart.session import side_by_side
 from ledgermart.sources.duckdb_sql import statement
 from ledgermart.storage.warehouse import Connection, RelationalTable, warehouse_table
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -23,6 +25,7 @@ def test_customers_are_loaded_into_the_configured_database(spark, database, awkw
 
     expected = statement("ledgermart.plans", "customer_table_of_two_days")
     assert_matches_sql(loaded, awkward_dir, expected)
+    assert loaded.rdd.getNumPartitions() == database.sessions
     stored = RelationalTable(spark, database, "customers").read()
     assert stored.columns[-1] == "calculated_fields.months_transacting"
 
@@ -65,6 +68,32 @@ def test_rows_that_a_repeated_task_doubled_are_staged_again(spark, database, mon
     assert_same_rows(table.read(), rows)
 
 
+def test_two_attempts_at_once_load_once(spark, database, monkeypatch):
+    both_staged, publish = Barrier(2, timeout=120), RelationalTable._publish
+
+    def publish_together(*arguments):
+        both_staged.wait()
+        publish(*arguments)
+
+    monkeypatch.setattr(RelationalTable, "_publish", publish_together)
+    table = RelationalTable(spark, database, "numbers")
+    side_by_side(spark, lambda _: table.append(spark.range(5), "run-1"), ["first", "second"])
+    assert_same_rows(table.read(), spark.range(5))
+
+
+def test_a_load_computes_its_rows_once(spark, database):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    table = RelationalTable(spark, database, "numbers", split_by="id")
+    table.append(spark.range(-4, 5).mapInArrow(counted, "id long"), "run-1")
+    assert computed.value == table.read().count() == 9
+
+
 def test_credentials_come_from_the_environment_and_are_not_printed():
     # The address and the credentials are made up for the test.
     given = {"URL": "jdbc:postgresql://db.invalid/shop", "USER": "loader", "PASSWORD": "made-up"}
