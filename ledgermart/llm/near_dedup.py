@@ -81,15 +81,17 @@ def _verdicts(corpus: ShardedCorpus, threshold: float, width: int, block_size: i
         return _spanning_links(jaccard, rows)
 
     followers = materialize(_followers(nodes, block_size))
-    sets = _with_sets(corpus, width, followers.select("node").distinct())
-    blocks = followers.join(sets, "node").groupBy("leader", "block")
+    # A node has at most two blocks for each band.
+    asked = followers.groupBy("node").agg(F.collect_list(F.struct("leader", "block")).alias("to"))
+    sets = _with_sets(corpus, width, asked).select("node", "shingles", F.inline("to"))
+    blocks = sets.groupBy("leader", "block")
     groups = linked_groups(blocks.applyInArrow(link_block, "source long, target long"))
 
     members = lookup(signed.drop("bands"), nodes.drop("bands"), same_set, "left")
     members = to_roots(members.withColumn("root", F.coalesce("node", "place")), "root", groups)
     unsettled = materialize(_unsettled(followers, groups))
     if not unsettled.isEmpty():
-        missed = _links_between_groups(jaccard, unsettled.join(sets, "node"))
+        missed = _links_between_groups(jaccard, _with_sets(corpus, width, unsettled))
         members = to_roots(members, "root", linked_groups(missed))
 
     members = materialize(members.select("place", "doc_id", "size", "root"))
@@ -125,27 +127,33 @@ def _sign(width: int, bands: int, shard: Shard) -> pa.Table:
 
 
 def _followers(nodes: DataFrame, block_size: int) -> DataFrame:
-    """Each `node` with each `leader` of its buckets and one `block` of the leader's `blocks`."""
+    """Each `node` with each `leader` of its buckets, in a `block` of the leader's `blocks`.
+
+    Where there are several, a node is in two at random, which ties the blocks of a family together.
+    """
     buckets = nodes.select("node", "size", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     followers = lookup(buckets, leaders.where("n > 1"), ["band"]).select("leader", "node", "size")
     followers = materialize(followers.distinct())
     load = f"greatest(count(*) / {block_size}, sum(size) / {_SHINGLES_PER_BLOCK})"
     blocks = followers.groupBy("leader").agg(F.expr(f"bigint(ceil({load})) AS blocks"))
-    own = "array(pmod(xxhash64(leader, node), blocks))"
-    return lookup(followers, blocks, ["leader"]).selectExpr(
-        "leader", "node", "blocks", f"explode(if(node = leader, sequence(0L, blocks - 1), {own})) AS block"
+    chosen = F.array([F.pmod(F.xxhash64("leader", "node", F.lit(it)), "blocks") for it in (1, 2)])
+    return lookup(followers, blocks, ["leader"]).select(
+        "leader", "node", "blocks", F.explode(F.array_distinct(chosen)).alias("block")
     )
 
 
 def _with_sets(corpus: ShardedCorpus, width: int, nodes: DataFrame) -> DataFrame:
+    """Add the `shingles` of each `node`."""
+
     def fetch(shard: Shard, asked: pa.Table) -> pa.Table:
         texts = Texts.of(shard.rows["text"].take(index_of(asked["node"].to_numpy())))
-        shingles, sizes = texts.words().shingle_sets(width)
-        return pa.table({"node": asked["node"], "shingles": to_lists(shingles.view(np.int64), sizes)})
+        hashes, sizes = texts.words().shingle_sets(width)
+        return asked.append_column("shingles", [to_lists(hashes.view(np.int64), sizes)])
 
-    addressed = nodes.select(shard_of(F.col("node")), "node")
-    return materialize(corpus.map_with(addressed, fetch, "node long, shingles array<long>"))
+    addressed = nodes.select("*", shard_of(F.col("node")))
+    schema = f"{addressed.schema.toNullable().toDDL()}, shingles array<long>"
+    return corpus.map_with(materialize(addressed), fetch, schema).drop("shard")
 
 
 def _spanning_links(jaccard: Jaccard, block: pa.Table) -> pa.Table:
