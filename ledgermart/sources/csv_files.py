@@ -35,7 +35,7 @@ def scan_csv(
     """
     reader = spark.read.options(**DIALECT, header=True, multiLine=multi_line, enforceSchema=False)
     rows = reader.csv(path)
-    if multi_line:
+    if multi_line and rows.columns:
         rows = _parse_records(read_records(spark, path), rows.schema)
     else:
         rows = rows.withColumn("_position", F.monotonically_increasing_id())
@@ -67,5 +67,5 @@ def _parse_records(texts: DataFrame, schema: StructType) -> DataFrame:
     )
     fields = F.inline(F.array(F.from_csv("record", schema.toDDL(), DIALECT)))
     return texts.select("*", each).where(is_data).select(
-        fields, F.expr("position + number AS _position")
+        fields, F.expr("position + number - 1 AS _position")
     )

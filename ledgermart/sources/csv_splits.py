@@ -37,16 +37,20 @@ _PLAIN = r'(?:[^",\r\n][^,\r\n]*)?'
 _UNTIL_OPEN = rf'(?:(?:{_OPENED}")?{_PLAIN}[,\r\n])*{_OPENED}$'
 _OPENS_QUOTES = f"^{_UNTIL_OPEN}"
 _STAYS_IN_QUOTES = rf'^(?:[^"]|"")*(?:$|"{_PLAIN}[,\r\n]{_UNTIL_OPEN})'
+_OTHER_LINE_END = {b"\n": r"\r[^\r\n]", b"\r": r"\n[^\r\n]"}
 _OFFSET_BITS = 42
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_SPLIT = ("file", "start", "length", "size")
 
 
 class SplitEnd(NamedTuple):
-    """How the split from `start` ends: after so many bytes of the file, and maybe in a record.
+    """How a split ends: with so many bytes of its file `read`, and maybe inside a record.
 
     `open_since` is then the start of the split in which that record began.
     """
 
     start: int = -1
+    length: int = 0
     read: int = 0
     open_since: int | None = None
 
@@ -55,12 +59,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of all `records`, whether it is the `first` of its `file`, and its `position`.
 
     A row holds several records where they are parted by another line end than the export's usual
-    one. Positions follow the order of file names and of records, and differ by at least their count.
+    one. Positions follow the order of file names and records, and leave room for all of those.
     """
     files = sorted(spark.read.text(path).inputFiles())
     sample = first_bytes(spark, files[0], 2**16) if files else b""
     line_end = "\r" if b"\r" in sample and b"\n" not in sample else "\n"
-    # No filter may reach this scan: with fewer files, Spark would choose other splits.
+    # Every scan must make the same splits. Spark sizes them by the executors it has and the files
+    # it reads, so the former is fixed, and no filter may reach the scan.
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
     places = {
         "file": F.col("_metadata.file_path"),
         "start": F.col("_metadata.file_block_start"),
@@ -92,29 +99,32 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def _split_ends(lines: DataFrame) -> dict[str, list[SplitEnd]]:
     """Collects a few numbers for each split, of which the scheduler holds a list anyway."""
-    schema = "file string, start long, bytes long, ends_inside array<boolean>, closes boolean"
+    schema = """file string, start long, length long, bytes long, ends_inside array<boolean>,
+                closes boolean"""
     ends = {}
     for split in sorted(lines.mapInArrow(_summarize, schema).collect()):
-        _, read, open_since = ends.setdefault(split.file, [SplitEnd()])[-1]
+        *_, read, open_since = ends.setdefault(split.file, [SplitEnd()])[-1]
         if not split.ends_inside[open_since is not None]:
             open_since = None
         elif split.closes or open_since is None:
             open_since = split.start
         elif split.start - open_since > LONGEST_RECORD:
             raise ValueError(f"a quote after byte {open_since} of {split.file} is not closed")
-        ends[split.file].append(SplitEnd(split.start, read + split.bytes, open_since))
+        ends[split.file].append(SplitEnd(split.start, split.length, read + split.bytes, open_since))
     return ends
 
 
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per split: if it ends in quotes after a start outside or inside, and if it closes those."""
-    for (file, start, _), parts in _by_split(batches):
+    for (file, start, length, _), parts in _by_split(batches):
         inside, closes, size = np.array([False, True]), False, 0
         for lines in parts:
             states = _in_quotes_after(lines, inside)
-            inside, closes, size = states[:, -1], closes or not states[1].all(), size + _bytes(lines)
+            inside, closes = states[:, -1], closes or not states[1].all()
+            size += _bytes(lines)
         outcome = {"bytes": size, "ends_inside": inside.tolist(), "closes": closes}
-        yield pa.RecordBatch.from_pylist([{"file": file, "start": start, **outcome}])
+        split = {"file": file, "start": start, "length": length}
+        yield pa.RecordBatch.from_pylist([split | outcome])
 
 
 def _join_lines(
@@ -124,10 +134,12 @@ def _join_lines(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """A split's records. Parts of those that cross a boundary say where they have `begun_at`."""
-    for (file, start, size), parts in _by_split(batches):
+    for (file, start, length, size), parts in _by_split(batches):
         earlier = split_ends.get(file, [SplitEnd()])
         at = bisect_left(earlier, start, key=itemgetter(0))
-        (_, read, continued), is_last = earlier[at - 1], at == len(earlier)
+        (*_, read, continued), is_last = earlier[at - 1], start + length >= size
+        if [it[:2] for it in earlier[at : at + 1]] != ([] if is_last else [(start, length)]):
+            raise RuntimeError(f"the splits of {file} have changed since it was opened")
         origin = position = (ranks[_without_scheme(file)] << _OFFSET_BITS) + read
         for texts, closed in _joined(parts, line_end, continued is not None, size - read):
             begun_at = [None] * len(texts)
@@ -135,7 +147,8 @@ def _join_lines(
                 begun_at[0], continued = continued, None
             elif not closed and not is_last:
                 begun_at[0] = start
-            ends = position + np.cumsum(pc.binary_length(texts).to_numpy())
+            further_records = pc.count_substring_regex(texts, _OTHER_LINE_END[line_end])
+            ends = position + np.cumsum(further_records.to_numpy() + 1)
             positions, position = np.append(position, ends[:-1]), ends[-1]
             columns = {
                 "file": pa.repeat(file, len(texts)),
@@ -200,7 +213,7 @@ def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterab
             changes = pc.or_(*(pc.not_equal(it[1:], it[:-1]) for it in (files, starts)))
             cuts = [0, *(it + 1 for it in pc.indices_nonzero(changes).to_pylist()), len(batch)]
             for first, end in pairwise(cuts):
-                split = tuple(batch[name][first].as_py() for name in ("file", "start", "size"))
+                split = tuple(batch[name][first].as_py() for name in _SPLIT)
                 yield split, batch["line"][first:end]
 
     for split, own in groupby(parts(), itemgetter(0)):

@@ -35,7 +35,8 @@ def arriving_deliveries(
 def by_month_landed(files: DataFrame) -> Iterator[DataFrame]:
     """The files of each month in order, chosen by a range that lets the scan skip all others."""
     landed_at = F.col("landed_at")
-    for (month,) in files.select(utc_month(landed_at).alias("month")).distinct().sort("month").collect():
+    months = files.select(utc_month(landed_at).alias("month")).distinct()
+    for (month,) in months.sort("month").collect():
         if month is None:
             yield files.where(landed_at.isNull())
             continue
