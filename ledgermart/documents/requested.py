@@ -60,9 +60,8 @@ def _found(logs: Mapping[str, DataFrame], field_specs: DataFrame, repeats: bool)
 
     def describe(spec: Column, found: Column) -> Column:
         present = (F.size(spec["key_path"]) > 0) & (found["status"] == json_text.FOUND)
-        return spec.dropFields("key_path").withField("present", present.eqNullSafe(True)).withField(
-            "text", found["text"]
-        )
+        described = spec.dropFields("key_path").withField("text", found["text"])
+        return described.withField("present", present.eqNullSafe(True))
 
     def of_log(table: str) -> DataFrame:
         own = field_specs.where(F.col("source_table") == table)

@@ -81,14 +81,16 @@ def look_up(text: Column, paths: Column) -> Column:
     Gives one struct per path: its `status` (FOUND, MISSING_KEY or NOT_OBJECT), the `failed_key`
     and the `text` of the value. Of a key given twice the last value counts.
     """
-    parsed = F.map_entries(let(parse_enveloped(_tag(text), _MEMBERS), unwrap))
-    top = F.when(~_may_be_deep(text), parsed).when(_is_object(text), _split_members(_tag(text)))
-    return let(
-        top,
-        lambda members: F.when(
-            members.isNotNull(), F.transform(paths, lambda path: _follow(members, path))
-        ),
-    )
+
+    def in_tagged(tagged: Column) -> Column:
+        def follow_all(members: Column) -> Column:
+            readable = F.when(_may_be_deep(tagged), _is_object(text)).otherwise(members.isNotNull())
+            return F.when(readable, F.transform(paths, lambda it: _follow(tagged, members, it)))
+
+        parsed = F.map_entries(let(parse_enveloped(tagged, _MEMBERS), unwrap))
+        return let(F.when(~_may_be_deep(tagged), parsed), follow_all)
+
+    return let(F.ltrim(_tag(text), F.lit(" \t\r\n")), in_tagged)
 
 
 def _is_object(text: Column) -> Column:
@@ -136,13 +138,14 @@ def _split_members(tagged_object: Column) -> Column:
             key, first = (F.try_element_at(tokens, after + it) for it in (1, 3))
             whole = F.array_join(F.slice(tokens, after + 3, before - after - 3), "")
             value = F.when(first.startswith('"'), _unquoted(first)).when(first != "null", whole)
-            return F.when(before > after + 1, F.struct(_unquoted(key).alias("key"), value.alias("value")))
+            entry = F.struct(_unquoted(key).alias("key"), value.alias("value"))
+            return F.when(before > after + 1, entry)
 
         def between(state: Column) -> Column:
             cuts = state["cuts"]
             return F.array_compact(F.zip_with(cuts, F.slice(cuts, 2, F.size(cuts)), member))
 
-        start = F.expr("CAST(struct(0, 0, array(1)) AS struct<at: int, depth: int, cuts: array<int>>)")
+        start = F.expr("(0, 0, array(1))").cast("struct<at: int, depth: int, cuts: array<int>>")
         return F.aggregate(tokens, start, advance, between)
 
     tokens = F.regexp_extract_all(tagged_object, F.lit(rf"{_STRING}|\w++|\S"), 0)
@@ -158,38 +161,38 @@ def _last_entry(members: Column, key: Column) -> Column:
     return F.try_element_at(named, F.lit(-1))
 
 
-def _follow(top: Column, path: Column) -> Column:
+def _follow(tagged: Column, top_members: Column, path: Column) -> Column:
+    """`top_members` spare each path a parse of the whole document, unless they are null."""
     nothing = F.lit(None).cast("string")
 
-    def state(status: str, failed_key: Column, value: Column, members: Column) -> Column:
+    def state(status: str, failed_key: Column, value: Column, at_top: bool = False) -> Column:
         return F.struct(
             F.lit(status).alias("status"),
             failed_key.alias("failed_key"),
             value.alias("value"),
-            members.alias("members"),
+            F.lit(at_top).alias("at_top"),
         )
 
     def step(here: Column, key: Column) -> Column:
         def enter(entry: Column) -> Column:
-            value = entry["value"]
-            inside = state(FOUND, nothing, value, F.when(value.startswith("{"), _members(value)))
-            absent = state(MISSING_KEY, key, nothing, here["members"])
-            return F.when(entry.isNull(), absent).otherwise(inside)
+            inside = state(FOUND, nothing, entry["value"])
+            return F.when(entry.isNull(), state(MISSING_KEY, key, nothing)).otherwise(inside)
 
+        members = F.coalesce(F.when(here["at_top"], top_members), _members(here["value"]))
         return (
             F.when(here["status"] != FOUND, here)
-            .when(here["members"].isNull(), state(NOT_OBJECT, key, nothing, here["members"]))
-            .otherwise(let(_last_entry(here["members"], key), enter))
+            .when(here["value"].startswith("{"), let(_last_entry(members, key), enter))
+            .otherwise(state(NOT_OBJECT, key, nothing))
         )
 
     def outcome(end: Column) -> Column:
         return F.struct(
             end["status"].alias("status"),
             end["failed_key"].alias("failed_key"),
-            _text_of(end["value"]).alias("text"),
+            F.when(~end["at_top"], _text_of(end["value"])).alias("text"),
         )
 
-    return F.aggregate(path, state(FOUND, nothing, nothing, top), step, outcome)
+    return F.aggregate(path, state(FOUND, nothing, tagged, at_top=True), step, outcome)
 
 
 def _with_plain_emoji(json: Column) -> Column:

@@ -85,7 +85,8 @@ def _decoder(**options: Any) -> json.JSONDecoder:
     def refuse(word: str) -> None:
         raise ValueError(f"{word} is not JSON")
 
-    return json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=refuse, **options)
+    numbers = {"parse_int": _Number, "parse_float": _Number, "parse_constant": refuse}
+    return json.JSONDecoder(**numbers, **options)
 
 
 def _parse(texts: pa.Array) -> Iterator[dict | None]:

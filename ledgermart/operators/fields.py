@@ -93,18 +93,6 @@ def shred(
     return _finish(parsed, values, keep_unreadable=on_unreadable == "flag")
 
 
-def classify_fields(df: DataFrame, specs: Sequence[FieldSpec], column: str = "data") -> DataFrame:
-    """For readable rows, add per spec what became of it: missing, json_null, converted, failed."""
-    outcomes = {
-        spec.name: F.when(_is_absent(position), "missing")
-        .when(F.expr(f"_texts[{position}] IS NULL"), "json_null")
-        .when(F.isnotnull(_value(position, spec.dtype)), "converted")
-        .otherwise("failed")
-        for position, spec in enumerate(specs)
-    }
-    return _finish(_read(df, column, specs, tell_null=True), outcomes)
-
-
 def trace_field(df: DataFrame, spec: FieldSpec, column: str = "data") -> DataFrame:
     """For readable rows, add a field with the `status` of its lookup and the `failed_key`."""
     traced = {

@@ -4,9 +4,9 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from pyspark.errors import SparkRuntimeException
 
-from ledgermart.documents.requested import requested_values
-from ledgermart.operators.fields import FieldSpec, classify_fields, shred, specs_from, trace_field
-from ledgermart.sources.schemas import TRANSACTIONS
+from ledgermart.documents.requested import conformance, requested_values
+from ledgermart.operators.fields import FieldSpec, shred, specs_from, trace_field
+from ledgermart.sources.schemas import FIELD_SPECS_SCHEMA, TRANSACTIONS
 from ledgermart.sources.tables import RawTables
 from ledgermart.storage.workspace import save
 from tests import json_documents
@@ -79,6 +79,9 @@ def test_any_document_gives_what_python_finds_in_it(spark, paths, documents):
         text = json_documents.text_of(value)
         return text and str(text)
 
+    # The same documents again, with a member too deep for Spark's parser to return.
+    deep = '{"deep": ' + "[" * 1001 + "]" * 1001 + ", "
+    documents += [it.replace("{", deep, 1) for it in documents[:40] if json_documents.parse(it)]
     specs = [FieldSpec(f"field_{number}", path) for number, path in enumerate(paths)]
     expected = [(document, *(find(document, path) for path in paths)) for document in documents]
     assert_same_rows(shred(table(spark, documents), specs), expected)
@@ -170,7 +173,12 @@ def test_a_lookup_can_be_traced_and_classified(spark):
     ]
     rows = table(spark, [case[0] for case in cases])
     assert_same_rows(trace_field(rows, STARS).drop("stars"), [case[:3] for case in cases])
-    assert_same_rows(classify_fields(rows, [STARS]), [case[::3] for case in cases])
+
+    logs = {text: table(spark, [text]).selectExpr("*", "1 AS event_id") for text, *_ in cases}
+    wanted = [(text, text, STARS.path, "float") for text in logs]
+    specs = spark.createDataFrame(wanted, FIELD_SPECS_SCHEMA)
+    counts = {row.field_name: row for row in conformance(logs, specs).collect()}
+    assert all(counts[text][outcome] == counts[text].documents == 1 for text, *_, outcome in cases)
 
 
 def test_a_field_replaces_the_column_of_its_name(spark):
