@@ -29,6 +29,7 @@ from ledgermart.storage.files import new_run_id
 from ledgermart.storage.warehouse import warehouse_table
 from ledgermart.storage.workspace import shared_root
 from ledgermart.streaming.alerts import DormancyAlerts, EntryBursts, UnsyncedEntries
+from ledgermart.streaming.balances import AccountBalances
 from ledgermart.streaming.base import StreamedTable
 from ledgermart.streaming.customers import CustomerTable, OpenAccounts
 from ledgermart.streaming.daily_totals import DailyTotals
@@ -48,6 +49,7 @@ STREAMS = {
     "entry_bursts": EntryBursts,
     "unsynced_entries": UnsyncedEntries,
     "dormancy_alerts": DormancyAlerts,
+    "account_balances": AccountBalances,
 }
 
 # Parameters of these types become options; the others can be set only from Python.

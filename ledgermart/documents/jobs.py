@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermart.documents import census, diffs, flatten, requested, wide
+from ledgermart.documents import attributes, census, diffs, flatten, requested, wide
 from ledgermart.operators.fields import FieldSpec, trace_field
 from ledgermart.operators.shape import stack
 from ledgermart.sources import records
@@ -72,6 +72,22 @@ def flatten_users_wide(
     return save(table, f"{output_folder(spark, output_dir, 'published')}/users_wide")
 
 
+def account_attribute_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    profile_prefix: str = "profile",
+    entry_prefix: str = "last_entry",
+    separator: str = "_",
+) -> DataFrame:
+    """Export each open account's profile and latest entry as one flat list of attributes."""
+    raw = RawTables(spark, data_dir)
+    rows = attributes.account_attributes(
+        raw.users, raw.transactions, profile_prefix, entry_prefix, separator
+    )
+    return save(rows, f"{output_folder(spark, output_dir, 'export')}/account_attributes")
+
+
 def json_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and kind of value in both change logs, with when it was first and last seen."""
     logs = RawTables(spark, data_dir).change_logs

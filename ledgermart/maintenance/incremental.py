@@ -44,7 +44,8 @@ class IncrementalMetrics:
         new = materialize(distinct.join(self.applied_files(), "digest", "left_anti"))
         chosen = files.join(new, "file_id", "left_semi")
         entries = shred(file_records(chosen, ["timestamp", "data"]), customers.LEDGER_FIELDS)
-        self._added.append(self._partials(entries).unionByName(new, allowMissingColumns=True), batch)
+        added = self._partials(entries).unionByName(new, allowMissingColumns=True)
+        self._added.append(added, batch)
         self._merge_added(batch)
 
     def applied_files(self) -> DataFrame:

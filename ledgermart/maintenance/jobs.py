@@ -1,6 +1,7 @@
 """Jobs that build and maintain stored tables from a folder of raw tables."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +12,12 @@ from ledgermart.functions.times import in_utc, parse_time
 from ledgermart.maintenance import erasure, history, sampling
 from ledgermart.maintenance.incremental import IncrementalMetrics
 from ledgermart.maintenance.ledger import CurrentLedger
+from ledgermart.maintenance.migration import SpecifiedTable
 from ledgermart.maintenance.partitions import MonthlyTransactions
 from ledgermart.maintenance.sorted_export import export_sorted
 from ledgermart.maintenance.upsert import MergedCustomers
 from ledgermart.operators import metrics
+from ledgermart.operators.fields import FieldSpec
 from ledgermart.operators.joins import assemble
 from ledgermart.plans import customers
 from ledgermart.session import side_by_side
@@ -26,6 +29,17 @@ from ledgermart.storage.workspace import output_folder, save
 MID_YEAR = datetime(2021, 7, 1, tzinfo=UTC)
 NEW_YEAR = datetime(2022, 1, 1, tzinfo=UTC)
 LAST_MONTH = datetime(2022, 4, 1, tzinfo=UTC)
+SPEC_CHANGE = datetime(2022, 3, 1, tzinfo=UTC)
+
+_REVISED = {
+    schemas.AMOUNT: schemas.EXACT_AMOUNT,
+    schemas.ENTRY_TYPE: replace(schemas.ENTRY_TYPE, name="entry_type"),
+}
+REVISED_ENTRY_FIELDS = (
+    *(_REVISED.get(spec, spec) for spec in schemas.TRANSACTIONS.fields),
+    schemas.CUSTOMER_ID,
+    FieldSpec("reminder_due", ("reminder", "due", "_seconds"), "int"),
+)
 
 _ROWS_ARE_CALLED = {
     schemas.TRANSACTIONS: "entries",
@@ -123,6 +137,24 @@ def transactions_partition_refresh(
     return table.refresh_and_report(log.where(is_recent))
 
 
+def transactions_schema_migration(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    old_specs: Sequence[FieldSpec] = schemas.TRANSACTIONS.fields,
+    new_specs: Sequence[FieldSpec] = REVISED_ENTRY_FIELDS,
+    cut: datetime = SPEC_CHANGE,
+) -> DataFrame:
+    """Load the entries before `cut`, move their table to new field specs, and load the rest."""
+    log = RawTables(spark, data_dir).transactions
+    is_recent = _stored_before(schemas.TRANSACTIONS, cut).eqNullSafe(False)
+    table = SpecifiedTable(spark, f"{output_folder(spark, output_dir, 'migrated')}/transactions")
+    table.append(log.where(~is_recent), old_specs, load=1)
+    table.migrate(log.where(~is_recent), new_specs)
+    table.append(log.where(is_recent), new_specs, load=2)
+    return table.read()
+
+
 def erase_closed_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

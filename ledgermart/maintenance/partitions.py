@@ -12,7 +12,7 @@ from ledgermart.storage.tables import empty_table
 from ledgermart.storage.workspace import materialize
 
 _RAW_COLUMNS = ("timestamp", "parent_path", "document_id", "operation")
-_SCHEMA = ", ".join(
+MONTHLY_SCHEMA = ", ".join(
     [
         "event_id bigint",
         *(f"{name} string" for name in _RAW_COLUMNS),
@@ -48,8 +48,8 @@ class MonthlyTransactions:
     def read(self) -> DataFrame:
         """The stored entries."""
         if not self._folder.exists():
-            return empty_table(self._folder.spark, _SCHEMA)
-        return self._folder.spark.read.schema(_SCHEMA).parquet(self._folder.path)
+            return empty_table(self._folder.spark, MONTHLY_SCHEMA)
+        return self._folder.spark.read.schema(MONTHLY_SCHEMA).parquet(self._folder.path)
 
     def refresh_and_report(self, log: DataFrame) -> DataFrame:
         """Refresh, and return per month the stored rows before and after, and the amount now."""

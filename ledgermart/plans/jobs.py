@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.defaults import RUN_TIME
 from ledgermart.operators.shape import nest
-from ledgermart.plans import customers
+from ledgermart.plans import customers, star
 from ledgermart.plans.load import control_totals, load
 from ledgermart.plans.transform import CUSTOMERS_STAGE, INPUT_STAGES, transform
 from ledgermart.session import side_by_side
@@ -15,7 +15,7 @@ from ledgermart.sources.tables import RawTables
 from ledgermart.storage.files import new_run_id
 from ledgermart.storage.stages import Stages
 from ledgermart.storage.versions import VersionedTable
-from ledgermart.storage.warehouse import warehouse_table
+from ledgermart.storage.warehouse import replaceable_table, warehouse_table
 from ledgermart.storage.workspace import output_folder, save
 
 
@@ -77,16 +77,41 @@ def load_customer_table(
 
 
 def load_transactions_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "transactions"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "transactions",
+    load_id: str | None = None,
+    part_rows: int = 5_000_000,
 ) -> DataFrame:
-    """Append all typed entries to the warehouse and return control totals of what is there."""
+    """Append all typed entries to the warehouse and return control totals of what is there.
+
+    A database takes them in transactions of about `part_rows`. Give a stopped load's id to resume.
+    """
     folder = output_folder(spark, output_dir, "warehouse")
-    target = warehouse_table(spark, table, folder, split_by="event_id")
+    target = warehouse_table(spark, table, folder, "event_id", part_rows)
     entries = records.typed(RawTables(spark, data_dir).transactions, schemas.TRANSACTIONS)
-    target.append(entries, new_run_id())
+    target.append(entries, load_id or new_run_id())
     return control_totals(target.read())
 
 
+def warehouse_star_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the live entries into the warehouse as facts and dimensions, and return them joined.
+
+    The tables are checked before any is replaced, and the facts go last.
+    """
+    raw, folder = RawTables(spark, data_dir), output_folder(spark, output_dir, "warehouse")
+    tables = star.star_tables(raw.users, raw.transactions)
+    star.check_references(tables)
+    stored = {}
+    for name, rows in tables.items():
+        split_by = star.DIMENSION_KEYS.get(name, "event_id")
+        stored[name] = replaceable_table(spark, name, folder, split_by).replace(rows)
+    return star.described_facts(stored)
+
+
 def customer_table_nested(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

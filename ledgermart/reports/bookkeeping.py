@@ -22,15 +22,14 @@ AGE_BANDS = {
     "due_61_90": "age BETWEEN 61 AND 90",
     "due_over_90": "age > 90",
 }
-
-_MOVEMENT = (schemas.USER_ID, schemas.CUSTOMER_ID, schemas.TRANSACTION_TYPE, schemas.EXACT_AMOUNT)
+MOVEMENT = (schemas.USER_ID, schemas.CUSTOMER_ID, schemas.TRANSACTION_TYPE, schemas.EXACT_AMOUNT)
 
 
 def running_balances(raw_transactions: DataFrame) -> DataFrame:
     """Each customer's balance after every entry, and its `drift` from what the phone recorded."""
     stated = replace(schemas.BALANCE, name="stated_balance", dtype="money")
     entries = (
-        records.live(raw_transactions, *_MOVEMENT, schemas.CREATION_TIME, stated)
+        records.live(raw_transactions, *MOVEMENT, schemas.CREATION_TIME, stated)
         .dropna(subset=[*ACCOUNT, "creation_timestamp"])
         .selectExpr(
             "document_id",
@@ -55,7 +54,7 @@ def receivables_by_age(raw_transactions: DataFrame, run_time: datetime) -> DataF
     Entries are summed per day first, so an account's window holds one row per day at most.
     """
     daily = (
-        records.live(raw_transactions, *_MOVEMENT, schemas.TRANSACTION_TIME)
+        records.live(raw_transactions, *MOVEMENT, schemas.TRANSACTION_TIME)
         .dropna(subset=list(ACCOUNT))
         .where(f"amount > 0 AND transaction_timestamp < {epoch_seconds(run_time)}")
         .groupBy(*ACCOUNT, days_before(run_time, epoch_date("transaction_timestamp")).alias("age"))
@@ -84,10 +83,10 @@ def receivables_by_age(raw_transactions: DataFrame, run_time: datetime) -> DataF
 
 def double_entries(raw_transactions: DataFrame, within_seconds: int) -> DataFrame:
     """Entries typed shortly after another with the same user, customer, type and amount."""
-    entries = records.live(raw_transactions, *_MOVEMENT, schemas.CREATION_TIME)
+    entries = records.live(raw_transactions, *MOVEMENT, schemas.CREATION_TIME)
     paired = scan(
         entries.dropna(subset=["user_id", "creation_timestamp", "amount"]).drop("row_time"),
-        [spec.name for spec in _MOVEMENT],
+        [spec.name for spec in MOVEMENT],
         TYPING_ORDER,
         earlier=previous(F.struct("document_id", "creation_timestamp")),
     )

@@ -5,7 +5,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.defaults import FIRST_DAY, LAST_DAY, RUN_TIME
-from ledgermart.reports import audience, bookkeeping, network, retention, standing, usage, volume
+from ledgermart.reports import (
+    audience,
+    bookkeeping,
+    network,
+    payments,
+    retention,
+    standing,
+    usage,
+    volume,
+)
 from ledgermart.sources.tables import RawTables
 from ledgermart.storage.workspace import output_folder, save
 
@@ -90,6 +99,13 @@ def receivables_aging(
     return bookkeeping.receivables_by_age(RawTables(spark, data_dir).transactions, run_time)
 
 
+def payment_allocation(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Match every payment to the credits it settles, to show how long customers take to repay."""
+    return payments.allocations(RawTables(spark, data_dir).transactions, run_time)
+
+
 def double_entry_suspects(
     spark: SparkSession, data_dir: str, within_seconds: int = 60
 ) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+ACTIONS_AT_ONCE = 8
+
 # No result depends on these; cluster sizing is left to spark-submit.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,6 +50,6 @@ def side_by_side(
 
     Waits for all of them, then returns each item's result or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+    with ThreadPoolExecutor(max_workers=ACTIONS_AT_ONCE) as pool:
         running = {it: pool.submit(inheritable_thread_target(spark)(action), it) for it in items}
     return {item: future.result() for item, future in running.items()}

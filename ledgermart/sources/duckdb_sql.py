@@ -64,7 +64,8 @@ def _entry_fields(log: str) -> str:
         {_int(_text("transaction_timestamp", "_seconds"))} AS transaction_timestamp,
         {_text("note")} AS note, {_text("transaction_type")} AS transaction_type,
         {_text("type")} AS type, {_text("user_id")} AS user_id,
-        {_text("customer_id")} AS customer_id
+        {_text("customer_id")} AS customer_id,
+        {_int(_text("reminder", "due", "_seconds"))} AS reminder_due
     FROM ({log}))"""
 
 

@@ -77,13 +77,14 @@ def timed(rows: DataFrame) -> DataFrame:
     return compute_once(rows, {"row_time": F.col("row_time")}).where("row_time IS NOT NULL")
 
 
-def parsed(log: DataFrame, *specs: FieldSpec) -> DataFrame:
+def parsed(log: DataFrame, *specs: FieldSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Every row of a change log with its fields, and whether it is `readable` and `deleted`."""
     return shred(log, specs, on_unreadable="flag").select(
         empty_as_null(F.col("document_id")).alias("document_id"),
         parse_time(F.col("timestamp")).alias("row_time"),
         "event_id",
         F.expr("operation <=> 'DELETE' AS deleted"),
+        *keep,
         *(spec.name for spec in specs),
         READABLE,
     )
@@ -111,9 +112,10 @@ def last_changes(changed: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     return reduced.select("document_id", "last.*", *summed)
 
 
-def live(log: DataFrame, *specs: FieldSpec) -> DataFrame:
+def live(log: DataFrame, *specs: FieldSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The current version of every document that has not been deleted."""
-    return last_changes(changes(log, *specs)).where("NOT deleted").drop("deleted")
+    changed = changes_among(parsed(log, *specs, keep=keep))
+    return last_changes(changed).where("NOT deleted").drop("deleted")
 
 
 def _with_row_time(rows: DataFrame, time_column: str) -> DataFrame:

@@ -31,7 +31,7 @@ class Folder:
         return self._files.getContentSummary(self._locate(name)).getLength()
 
     def names(self, pattern: str) -> list[str]:
-        """The relative paths of the files and folders inside that match a glob pattern, in order."""
+        """The relative paths of the files and folders that match a glob pattern, in order."""
         found, steps = self._files.globStatus(self._locate(pattern)) or [], pattern.count("/") + 1
         return sorted("/".join(it.getPath().toString().split("/")[-steps:]) for it in found)
 
@@ -47,10 +47,10 @@ class Folder:
         writer.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/{name}")
 
     def discard(self, name: str) -> None:
-        """Remove a dataset if it was created through this very object; leave anything else."""
-        if name in self._made:
+        """Remove a dataset or a part of one if this very object created it, and nothing else."""
+        if name.partition("/")[0] in self._made and ".." not in name:
             self._files.delete(self._locate(name), True)
-            self._made.remove(name)
+            self._made.discard(name)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

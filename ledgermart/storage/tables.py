@@ -5,6 +5,7 @@ already there is not written again, so a replayed batch has no further effect.
 """
 
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,6 @@ class AppendTable:
         self._folder = Folder(spark, path)
         self._schema = schema
 
-    def exists(self) -> bool:
-        """Whether any batch has been added."""
-        return bool(self.batches())
-
     def batches(self) -> list[str]:
         """The names of the batches added so far."""
         return [name.removeprefix("batch=") for name in self._folder.finished_datasets()]
@@ -97,15 +94,7 @@ class BatchLog:
             raise ValueError(f"batch {batch} is older than batch {last}, which is merged")
         segments.append(Segment(batch, batch, 0))
         self._folder.write_dataset(str(segments[-1]), self._stored(rows))
-
-        while [it.level for it in segments[-self._fan_in :]] == [segments[-1].level] * self._fan_in:
-            parts = segments[-self._fan_in :]
-            if parts[0].level == 0:
-                for name in self.superseded():
-                    self._folder.discard(name)
-            segments[-self._fan_in :] = [Segment(parts[0].first, batch, parts[0].level + 1)]
-            merged = self._combine(parts, is_all=len(segments) == 1)
-            self._folder.write_dataset(str(segments[-1]), merged)
+        self._merge_latest(segments)
         return True
 
     def read(self) -> DataFrame:
@@ -117,6 +106,19 @@ class BatchLog:
         current = set(map(str, self._segments()))
         return [name for name in self._folder.finished_datasets() if name not in current]
 
+    def _merge_latest(self, segments: list[Segment]) -> None:
+        for level in count():
+            larger = (at + 1 for at, segment in enumerate(segments) if segment.level > level)
+            parts = segments[max(larger, default=0) :]
+            if len(parts) < self._fan_in:
+                return
+            if level == 0:
+                for name in self.superseded():
+                    self._folder.discard(name)
+            merged = Segment(parts[0].first, parts[-1].last, level + 1)
+            self._folder.write_dataset(str(merged), self._combine(parts, is_all=parts == segments))
+            segments[-len(parts) :] = [merged]
+
     def _segments(self) -> list[Segment]:
         names, current = self._folder.finished_datasets(), []
         finished = (Segment(*map(int, name.split("_")[1:])) for name in names)
@@ -172,8 +174,8 @@ class KeyedTable(BatchLog):
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
         if len(segments) > 1:
             values = [column_named(name) for name in self._schema.names if name not in self._keys]
-            latest = rows.groupBy(*self._keys).agg(F.max_by(F.struct(values), "_batch").alias("row"))
-            rows = self._stored(latest.select(*self._keys, "row.*"))
+            latest = F.max_by(F.struct(values), "_batch").alias("row")
+            rows = self._stored(rows.groupBy(*self._keys).agg(latest).select(*self._keys, "row.*"))
         return rows.where(f"NOT {DELETED}") if is_all else rows
 
 

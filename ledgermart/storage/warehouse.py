@@ -1,6 +1,6 @@
 """The warehouse that runs append to: a relational table if one is configured, else a folder.
 
-Both kinds take each load once and as a whole, however often a task or the load is retried.
+Both kinds take each load once, however often a task or the load is retried.
 """
 
 import os
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ledgermart.operators.shape import unnest
 from ledgermart.storage.files import new_run_id
 from ledgermart.storage.tables import AppendTable
-from ledgermart.storage.workspace import materialize_and_measure
+from ledgermart.storage.versions import VersionedTable
+from ledgermart.storage.workspace import materialize, save_apart, scratch_path
 
 LOADS_TABLE = "ledgermart_loads"
 LOAD_ATTEMPTS = 3
@@ -35,9 +36,6 @@ class WarehouseTable(Protocol):
     def read(self) -> DataFrame:
         """The rows of all loads."""
 
-    def exists(self) -> bool:
-        """Whether the table can be read."""
-
 
 @dataclass(frozen=True)
 class Connection:
@@ -93,25 +91,34 @@ class RelationalTable:
 
     A large table should name a whole-number column to `split_by`. It is then read in parallel,
     each session taking the rows with one remainder of that number.
+
+    With `part_rows`, a load is cut into parts of about so many rows, each with a transaction of its
+    own. A load that stopped then shows its finished parts, and resumes after them.
     """
 
     spark: SparkSession
     connection: Connection
     name: str
     split_by: str | None = None
+    part_rows: int | None = None
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a load of this name has been added before."""
-        rows = unnest(rows)
-        self._create(self.name, lambda: self._write(rows.limit(0), self.name))
-        self._create(LOADS_TABLE, lambda: self._execute(_CREATE_LOADS))
-        if self._has_load(batch):
+        if self.part_rows is None:
+            self._load(rows, batch, replace=False)
             return
-
-        # The rows are computed once, however often they have to be sent.
-        rows, expected = materialize_and_measure(rows, F.count("*"))
-        if not any(self._try_load(rows, expected, batch) for _ in range(LOAD_ATTEMPTS)):
-            raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}")
+        rows = materialize(rows)
+        parts = 1 + rows.count() // self.part_rows
+        numbered = rows.select("*", F.pmod(F.xxhash64("*"), F.lit(parts)).alias("_part"))
+        stored = save_apart(numbered.hint("rebalance", "_part"), "_part", scratch_path(self.spark))
+        for part in range(parts):
+            own = stored.where(F.col("_part") == part).drop("_part")
+            self._load(own, f"{batch}, part {part + 1} of {parts}", replace=False)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Put the rows in place of all earlier ones in one transaction; return them read back."""
+        self._load(rows, new_run_id(), replace=True)
+        return self.read()
 
     def read(self) -> DataFrame:
         """The rows of all loads."""
@@ -123,9 +130,18 @@ class RelationalTable:
         shares = [f"{remainder} = {session}" for session in range(sessions)]
         return reader.jdbc(self.connection.url, self.name, predicates=shares, properties=options)
 
-    def exists(self) -> bool:
-        """Whether the table can be read."""
-        return self._exists(self.name)
+    def _load(self, rows: DataFrame, batch: str, replace: bool) -> None:
+        rows = unnest(rows)
+        self._create(self.name, lambda: self._write(rows.limit(0), self.name))
+        self._create(LOADS_TABLE, lambda: self._execute(_CREATE_LOADS))
+        if self._has_load(batch):
+            return
+
+        # The rows are computed once, however often they have to be sent.
+        rows = materialize(rows)
+        expected = rows.count()
+        if not any(self._try_load(rows, expected, batch, replace) for _ in range(LOAD_ATTEMPTS)):
+            raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}")
 
     def _create(self, table: str, create: Callable[[], None]) -> None:
         """Create a table, unless it exists or a concurrent load is quicker."""
@@ -147,7 +163,7 @@ class RelationalTable:
         query = f"SELECT COUNT(*) FROM {LOADS_TABLE} WHERE target = ? AND load_id = ?"
         return self._number(query, self.name, batch) > 0
 
-    def _try_load(self, rows: DataFrame, expected: int, batch: str) -> bool:
+    def _try_load(self, rows: DataFrame, expected: int, batch: str, replace: bool) -> bool:
         """Stage the rows and publish them, unless a task that ran twice has doubled some."""
         staging = f"ledgermart_staging_{new_run_id()}"
         self._write(rows.limit(0), staging)
@@ -155,12 +171,12 @@ class RelationalTable:
             self._write(rows, staging)
             is_exact = self._number(f"SELECT COUNT(*) FROM {staging}") == expected
             if is_exact:
-                self._publish(staging, rows.columns, batch)
+                self._publish(staging, rows.columns, batch, replace)
             return is_exact
         finally:
             self._execute(f"DROP TABLE {staging}")
 
-    def _publish(self, staging: str, columns: list[str], batch: str) -> None:
+    def _publish(self, staging: str, columns: list[str], batch: str, replace: bool) -> None:
         """The load is noted first, so that its key makes a concurrent attempt wait and give up."""
         names = self._quoted(columns)
         note = f"INSERT INTO {LOADS_TABLE} VALUES (?, ?)"
@@ -170,6 +186,8 @@ class RelationalTable:
             try:
                 try:
                     _prepared(session, note, self.name, batch).executeUpdate()
+                    if replace:
+                        _prepared(session, f"DELETE FROM {self.name}").executeUpdate()
                     _prepared(session, copy).executeUpdate()
                     session.commit()
                 finally:
@@ -204,16 +222,29 @@ class RelationalTable:
 
 
 def warehouse_table(
-    spark: SparkSession, name: str, folder: str | None, split_by: str | None = None
+    spark: SparkSession,
+    name: str,
+    folder: str | None,
+    split_by: str | None = None,
+    part_rows: int | None = None,
 ) -> WarehouseTable:
     """The table `name` in the database that the environment names, or else `<folder>/<name>`."""
     if connection := Connection.from_environment():
-        return RelationalTable(spark, connection, name, split_by)
+        return RelationalTable(spark, connection, name, split_by, part_rows)
     if not folder:
         raise ValueError("name a warehouse folder, or a database in LEDGERMART_JDBC_URL")
     return AppendTable(spark, f"{folder}/{name}")
 
 
+def replaceable_table(
+    spark: SparkSession, name: str, folder: str, split_by: str
+) -> RelationalTable | VersionedTable:
+    """Like `warehouse_table`, for a table that each load replaces."""
+    if connection := Connection.from_environment():
+        return RelationalTable(spark, connection, name, split_by)
+    return VersionedTable(spark, f"{folder}/{name}")
+
+
 def _prepared(session, statement: str, *texts: str):
     prepared = session.prepareStatement(statement)
     for position, text in enumerate(texts, 1):

@@ -76,9 +76,9 @@ class DormancyAlerts(AggregatedTable):
 class UnsyncedEntries(AggregatedTable):
     """The app's add_entry events for which no entry typed within `tolerance` seconds has come.
 
-    The state is kept per user and slot of the tolerance's width: the slot's events, the latest entry
-    from it or the slot before, and the earliest from it or the slot after. An entry thus meets only
-    the events around it, however late it comes, and an event is listed until one confirms it.
+    The state is kept per user and slot of the tolerance's width: the slot's events, the latest
+    entry from it or the slot before, and the earliest from it or the slot after. An entry thus
+    meets only the events around it, however late it comes. An event is listed until it is met.
     """
 
     inputs = schemas_of(schemas.ANALYTICS, schemas.TRANSACTIONS)
@@ -103,7 +103,8 @@ class UnsyncedEntries(AggregatedTable):
             .withColumn("own_slot", F.expr(f"floor(typed_at / {width})"))
             .withColumn("slot", F.expr("explode(sequence(own_slot - 1, own_slot + 1))"))
         )
-        slots = events.unionByName(entries, allowMissingColumns=True).groupBy("user_id", "slot").agg(
+        together = events.unionByName(entries, allowMissingColumns=True)
+        slots = together.groupBy("user_id", "slot").agg(
             F.expr("collect_list(event) AS events"),
             F.expr(f"max(if(own_slot <= slot, typed_at, NULL)) + {reach} AS confirmed_until"),
             F.expr(f"min(if(own_slot >= slot, typed_at, NULL)) - {reach} AS confirmed_from"),

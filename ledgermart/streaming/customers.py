@@ -56,7 +56,8 @@ class CustomerTable(AggregatedTable):
     def read(self) -> DataFrame:
         run_time = in_utc(self._run_time or datetime.now(UTC))
         passed = days_before(run_time, utc_date("created_at"))
-        current = {it: F.col(it) + passed for it in ("days_since_last_activity", "days_since_signup")}
+        ages = ("days_since_last_activity", "days_since_signup")
+        current = {name: F.col(name) + passed for name in ages}
         current["created_at"] = F.when(F.isnotnull("created_at"), run_time)
         return customers.with_plain_names(super().read()).withColumns(current)
 

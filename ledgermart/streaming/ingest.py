@@ -38,7 +38,8 @@ class IngestedTransactions(StreamedTable):
         schema = ", ".join(f"{name} {dtype}" for name, dtype in _COLUMNS.items())
         self._table = BatchLog(spark, f"{folder}/transactions", schema)
         texts = ", ".join(f"{name} string" for name in (*_RAW_COLUMNS, "reason"))
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"file_id long, record_no long, {texts}")
+        placed = f"file_id bigint, record_no bigint, {texts}"
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", placed)
 
     def arriving(self, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The CSV files that land in a folder, as a stream of deliveries."""

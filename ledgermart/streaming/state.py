@@ -3,6 +3,8 @@
 import sys
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
+from operator import itemgetter
 from typing import Literal
 
 import numpy as np
@@ -17,10 +19,10 @@ from ledgermart.storage.tables import DELETED
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RUN = np.dtype(
-    [(name, "<i8") for name in ("start", "end", "next_start", "entries", "amounts")] + [("amount", "<f8")]
-)
-_NO_NEXT_RUN = 2**63 - 1
+_WHOLE_NUMBERS = ("start", "end", "next_start", "entries", "amounts")
+_RUN = np.dtype([*((name, "<i8") for name in _WHOLE_NUMBERS), ("amount", "<f8")])
+_LATEST = 2**63 - 1
+_OLD_AND_NEW = pd.Index(["old", "new"])
 
 
 def drop_repeats(changes: DataFrame) -> DataFrame:
@@ -28,8 +30,27 @@ def drop_repeats(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["event_id"])
 
 
+def replacements(changes: DataFrame) -> DataFrame:
+    """From a stream of changes with a text `value`, how each batch alters the documents' values.
+
+    If a batch holds a document's last change so far in log order, the old `value` is given with
+    `sign` -1 and the new one with 1. The state is that change; a null value stands for none.
+    """
+    ordered = changes.selectExpr(
+        "document_id", f"coalesce(unix_micros(row_time), {-_LATEST}) AS time", "event_id", "value"
+    )
+    replaced = ordered.groupBy("document_id").applyInPandasWithState(
+        _replace_value,
+        "old string, new string",
+        "time long, event_id long, value string",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return replaced.selectExpr("stack(2, -1, old, 1, new) AS (sign, value)").dropna()
+
+
 def changed_runs(activity: DataFrame, max_gap: int, key: Literal["start", "end"]) -> DataFrame:
-    """From a stream of `user_id`, whole-number `time` and `amount`, the runs that each batch changes.
+    """From a stream of `user_id`, whole-number `time` and `amount`, the runs a batch changes.
 
     A run has `start`, `end`, `next_start`, `entries` and `amount`. One whose `key` has gone is
     given as it was, but `deleted`. Spark's session windows need a watermark to update their output.
@@ -38,7 +59,8 @@ def changed_runs(activity: DataFrame, max_gap: int, key: Literal["start", "end"]
     Each task first reduces its rows to one span per user and slot of the gap's width. So a user's
     state and input grow with the calendar, but not with the number of their rows.
     """
-    rows = activity.selectExpr("user_id", "time", "amount", f"time - pmod(time, {max_gap + 1}) AS slot")
+    slot = f"time - pmod(time, {max_gap + 1}) AS slot"
+    rows = activity.selectExpr("user_id", "time", "amount", slot)
     totals = "entries long, amounts long, amount double"
     spans = rows.mapInArrow(_reduce_to_spans, f"user_id string, start long, end long, {totals}")
     changed = spans.groupBy("user_id").applyInPandasWithState(
@@ -52,13 +74,25 @@ def changed_runs(activity: DataFrame, max_gap: int, key: Literal["start", "end"]
         "user_id",
         "start",
         "end",
-        f"nullif(next_start, {_NO_NEXT_RUN}) AS next_start",
+        f"nullif(next_start, {_LATEST}) AS next_start",
         "entries",
         "if(amounts > 0, amount, NULL) AS amount",
         DELETED,
     )
 
 
+def _replace_value(
+    _: tuple[str], changes: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    old = state.getOption
+    rows = (tuple(row[1:]) for frame in changes for row in frame.to_numpy())
+    new = max(chain([old] if old else [], rows), key=itemgetter(0, 1))
+    if new is not old:
+        state.update(new)
+        values = np.array([[old and old[2], new[2]]], object)
+        yield pd.DataFrame(values, columns=_OLD_AND_NEW, dtype=object)
+
+
 def _reduce_to_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {
         "start": ("time", "min"),
@@ -90,7 +124,8 @@ def _add_spans(
     gone = old[[it not in current for it in old[key].tolist()]]
     runs = np.concatenate([written, gone])
     columns = {name: runs[name] for name in _RUN.names}
-    yield pd.DataFrame({"user_id": user[0], **columns, DELETED: np.arange(len(runs)) >= len(written)})
+    deleted = np.arange(len(runs)) >= len(written)
+    yield pd.DataFrame({"user_id": user[0], **columns, DELETED: deleted})
 
 
 def _join_pieces(pieces: np.ndarray, max_gap: int) -> np.ndarray:
@@ -99,7 +134,7 @@ def _join_pieces(pieces: np.ndarray, max_gap: int) -> np.ndarray:
     firsts = np.flatnonzero(np.append(True, pieces["start"][1:] - reach[:-1] > max_gap))
     runs = pieces[firsts]
     runs["end"] = np.maximum.reduceat(pieces["end"], firsts)
-    runs["next_start"] = np.append(runs["start"][1:], _NO_NEXT_RUN)
+    runs["next_start"] = np.append(runs["start"][1:], _LATEST)
     for name in ("entries", "amounts", "amount"):
         runs[name] = np.add.reduceat(pieces[name], firsts)
     return runs

@@ -68,6 +68,9 @@ STATEMENTS = {
     "user_latest_profile": "latest_profiles",
     "entries_with_app_context": "entries_in_context",
     "linked_accounts": "linked_accounts",
+    "transactions_schema_migration": "migrated_transactions",
+    "account_attribute_export": "account_attributes",
+    "payment_allocation": "payment_allocations",
 }
 
 

@@ -27,7 +27,8 @@ def test_questions_about_the_views_read_only_what_they_ask_for(spark, small_dir)
     plan = plan_of(sql_over_views(session, small_dir, question))
     assert "EqualTo(operation,CREATE)" in plan
     assert "ReadSchema: struct<operation:string,amount:float>" in plan
-    assert "EqualTo(user_id,u)" in plan_of(session.sql("FROM analytics SELECT * WHERE user_id = 'u'"))
+    later_question = session.sql("SELECT * FROM analytics WHERE user_id = 'u'")
+    assert "EqualTo(user_id,u)" in plan_of(later_question)
 
 
 def test_the_customer_table_takes_three_scans_and_four_shuffles(spark, large_dir):
@@ -40,7 +41,8 @@ def test_both_customer_tables_are_compared_without_parsing_again(spark, small_di
 
 
 def test_the_census_drops_repeats_by_digest(spark, small_dir):
-    shuffles = re.findall(r"Exchange hashpartitioning\(event_id.*", plan_of(json_path_census(spark, small_dir)))
+    plan = plan_of(json_path_census(spark, small_dir))
+    shuffles = re.findall(r"Exchange hashpartitioning\(event_id.*", plan)
     assert shuffles
     assert all("digest" in it and "outline" not in it for it in shuffles)
 

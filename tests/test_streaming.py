@@ -15,6 +15,7 @@ from ledgermart.defaults import RUN_TIME
 from ledgermart.plans.jobs import customer_table_direct
 from ledgermart.storage.tables import BatchLog
 from ledgermart.streaming.alerts import DormancyAlerts, EntryBursts, UnsyncedEntries
+from ledgermart.streaming.balances import AccountBalances
 from ledgermart.streaming.customers import CustomerTable, OpenAccounts
 from ledgermart.streaming.daily_totals import DailyTotals
 from ledgermart.streaming.ingest import IngestedTransactions
@@ -156,7 +157,9 @@ def test_an_entry_confirms_events_that_came_before_or_after_it(feeder):
     assert_same_rows(unconfirmed.select("row_id"), [(939,), (1061,)])
 
 
-@pytest.mark.parametrize("kind", [EntryBursts, DormancyAlerts, UnsyncedEntries, IngestedTransactions])
+@pytest.mark.parametrize(
+    "kind", [EntryBursts, DormancyAlerts, UnsyncedEntries, IngestedTransactions]
+)
 def test_a_small_batch_touches_little_of_a_long_history(spark, tmp_path, monkeypatch, kind):
     table = kind(spark, str(tmp_path / "table"))
 
@@ -183,6 +186,19 @@ def test_a_small_batch_touches_little_of_a_long_history(spark, tmp_path, monkeyp
         assert state.numRowsUpdated <= 4 < 200 <= state.numRowsTotal
 
 
+def test_edits_and_deletions_are_taken_back_from_balances(feeder):
+    def change(event_id: int, document: str, customer: str, **more) -> tuple:
+        return entry(event_id, "u", of=document, customer_id=customer, **more)
+
+    deliver = feeder(AccountBalances)
+    gone = change(9, "gone", "b", operation="DELETE")
+    early = [change(1, "moved", "a", amount=5), change(2, "kept", "b", amount=7), gone]
+    deliver(transactions=early)
+    late = [change(3, "gone", "b"), change(8, "kept", "b", amount=99, at=None)]
+    balances = deliver(transactions=[change(4, "moved", "b", kind="debit", amount=2), *late])
+    assert_same_rows(balances, [("u", "b", 2, 7, 2, 5)])
+
+
 def test_the_ages_of_silent_users_keep_counting(spark, feeder, tmp_path):
     profile = snapshot(1, "u", user_last_activity=seconds("2022-04-08"))
     feeder(CustomerTable, run_time=RUN_TIME)(transactions=[entry(1, "u")], users=[profile])

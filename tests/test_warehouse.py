@@ -81,6 +81,23 @@ def test_two_attempts_at_once_load_once(spark, database, monkeypatch):
     assert_same_rows(table.read(), spark.range(5))
 
 
+def test_a_load_in_parts_resumes_after_the_finished_ones(spark, database, monkeypatch):
+    table = RelationalTable(spark, database, "numbers", part_rows=40)
+    publish = RelationalTable._publish
+
+    def stop_at_the_second(table, staging, columns, batch, replace):
+        if "part 2" in batch:
+            raise ConnectionError
+        publish(table, staging, columns, batch, replace)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(RelationalTable, "_publish", stop_at_the_second)
+        table.append(spark.range(100), "run-1")
+    assert 0 < table.read().count() < 50
+    table.append(spark.range(100), "run-1")
+    assert_same_rows(table.read(), spark.range(100))
+
+
 def test_a_load_computes_its_rows_once(spark, database):
     computed = spark.sparkContext.accumulator(0)
 
