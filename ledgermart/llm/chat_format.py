@@ -7,6 +7,7 @@ DataFrame operations are used, and nothing is shuffled.
 import re
 from collections.abc import Mapping
 from dataclasses import astuple, dataclass
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ class Template:
     def __post_init__(self) -> None:
         controls = astuple(self)
         firsts, inner = {it[:1] for it in controls}, set("".join(it[1:] for it in controls))
-        nested = sum(one.startswith(other) for one in controls for other in controls) > len(controls)
+        nested = any(one.startswith(other) for one, other in permutations(controls, 2))
         if nested or firsts & (inner | set("&#;0123456789")) or "&" in inner:
             raise ValueError("control strings must not be able to overlap each other or an escape")
 
@@ -65,7 +66,8 @@ def format_chats(
     """
 
     def write(said: Column) -> Column:
-        opening, role_end = F.lit(template.turn_start + template.role_start), F.lit(template.role_end)
+        opening = F.lit(template.turn_start + template.role_start)
+        role_end = F.lit(template.role_end)
         return F.struct(
             F.concat(opening, template.escape(said["role"]), role_end).alias("head"),
             F.concat(template.escape(said["text"]), F.lit(template.turn_end)).alias("body"),
@@ -89,7 +91,7 @@ def format_chats(
 
 
 def read_chats(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """Add to the rows of `format_chats` their `turns`, and the `learned` text under the loss mask."""
+    """Add to the rows of `format_chats` their `turns`, and the `learned` text under the mask."""
 
     def read_turn(written: Column) -> Column:
         role, text = (F.substring_index(written, template.role_end, side) for side in (1, -1))
@@ -97,7 +99,8 @@ def read_chats(formatted: DataFrame, template: Template = Template()) -> DataFra
         return turn(template.unescape(role), template.unescape(text))
 
     def read_span(span: Column) -> Column:
-        cut = F.substring(F.col("utf32"), (4 * span["start"] + 1).cast("int"), (4 * span["length"]).cast("int"))
+        start, length = ((4 * span[it]).cast("int") for it in ("start", "length"))
+        cut = F.substring("utf32", start + 1, length)
         # Behind a byte order mark, one at the start of the text is not taken for such a mark.
         return template.unescape(F.decode(F.concat(F.unhex(F.lit("0000FEFF")), cut), "UTF-32"))
 

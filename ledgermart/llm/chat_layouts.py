@@ -122,7 +122,8 @@ def turns_from_rows(rows: DataFrame) -> DataFrame:
     conversation becomes one value, it must be smaller than 2 GB.
     """
     numbered = F.struct("turn", turn(F.col("role"), F.col("text")).alias("said"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(numbered))["said"].alias("turns"))
+    in_order = F.sort_array(F.collect_list(numbered))
+    return rows.groupBy("conv_id").agg(in_order["said"].alias("turns"))
 
 
 def turn(role: Column, text: Column) -> Column:
@@ -139,8 +140,9 @@ def field_paths(record: Column) -> Column:
         name = F.regexp_extract(token, r"(?s)^`?(.*?)`?: [A-Z_]+<?$", 1)
         step = F.when(token.contains(": "), F.concat(F.lit("."), name)).otherwise("[]")
         path = F.concat(F.try_element_at(parents, F.lit(-1)), step)
+        outer_parents = F.slice(parents, 1, F.size(parents) - 1)
         return (
-            F.when(token == ">", state.withField("parents", F.slice(parents, 1, F.size(parents) - 1)))
+            F.when(token == ">", state.withField("parents", outer_parents))
             .when(token.endswith("<"), state.withField("parents", F.array_append(parents, path)))
             .otherwise(state.withField("leaves", F.array_append(leaves, path)))
         )

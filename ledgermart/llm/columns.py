@@ -12,7 +12,7 @@ def running_totals(lengths: Column) -> Column:
 
     def doubled(sums: Column, power: Column) -> Column:
         stretch = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda it, at: it + F.coalesce(F.get(sums, at - stretch), F.lit(0)))
+        return F.transform(sums, lambda it, at: F.coalesce(it + F.get(sums, at - stretch), it))
 
     powers = F.sequence(F.lit(0), F.log2(F.greatest(F.size(lengths), F.lit(1))).cast("int"))
     return F.aggregate(powers, lengths.cast("array<long>"), doubled)

@@ -3,7 +3,8 @@
 The *containment* of an item in a document is the share of the item's shingles that the document
 has. Comparing two MinHash signatures estimates Jaccard similarity, which vanishes as documents
 grow. So only items are sketched, by their smallest shingle hashes, and documents are screened for
-those: each is found with a probability equal to the containment, however long the document.
+those: each is found with a probability equal to the containment, however long the document
+(Koslicki and Zabeti, 2019).
 
 Items are partitioned by size, and each partition has its own sketch length and number of hits to
 ask for. Both allow for every shingle that a contained item may lack, so none is missed. Pairs with
@@ -42,8 +43,11 @@ def contained_items(
 
     `benchmark` has `item_id` and `text`. Shingles are `width` words, whatever their case and ASCII
     punctuation. A shorter text is one shingle, so a very short item matches only documents that
-    say nothing else. Null and empty texts match nothing. Rows that repeat both id and text count
-    once, and null ids are passed on. Other columns are ignored; an empty table gives no rows.
+    say nothing else.
+
+    Texts of any length are searched whole; null and empty ones match nothing. Rows that repeat both
+    id and text count once, and null ids are passed on. Other columns are ignored, and an empty
+    table gives no rows.
     """
     share = as_fraction(threshold)
     listed = benchmark.select(F.col("item_id").cast("long"), "text").distinct()

@@ -10,10 +10,12 @@ from ledgermart.operators.joins import lookup
 # Stands in for a null id wherever ids are ordered.
 LAST_ID = 2**63 - 1
 
+_TYPES = {"doc_id": "long", "text": "string"}
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the two columns that operators read."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
+    return Carried(docs).rows.select("doc_id", "text")
 
 
 def text_key() -> Column:
@@ -26,11 +28,13 @@ class Carried:
 
     def __init__(self, docs: DataFrame) -> None:
         self._names = docs.columns
-        self._aliases = [
-            name.lower() if name.lower() in ("doc_id", "text") else f"carried_{position}"
-            for position, name in enumerate(docs.columns)
-        ]
-        self.rows = docs.toDF(*self._aliases).withColumn("doc_id", F.col("doc_id").cast("long"))
+        self._aliases = [f"carried_{position}" for position in range(len(self._names))]
+        for name in _TYPES:
+            if name not in self._names:
+                raise ValueError(f"documents need a column {name}")
+            self._aliases[self._names.index(name)] = name
+        typed = {name: F.col(name).cast(dtype) for name, dtype in _TYPES.items()}
+        self.rows = docs.toDF(*self._aliases).withColumns(typed)
         self.schema: str = self.rows.schema.toNullable().toDDL()
 
     def column(self, name: str) -> Column:
@@ -38,7 +42,7 @@ class Carried:
         return F.col(self._aliases[self._names.index(name)])
 
     def restore(self, rows: DataFrame, added: Mapping[str, Column] | None = None) -> DataFrame:
-        """The documents' columns under their own names, then the `added`, which replace namesakes."""
+        """The documents' columns by their own names, then the `added`, which replace namesakes."""
         added = added or {}
         own = [
             F.col(alias).alias(name)

@@ -1,8 +1,8 @@
 """Group equal texts by merging sorted runs of digests in a tree. Uses only DataFrame operations.
 
-Every input partition is a *run* of digests. In each round, partitions form groups `fan_in` times
+Every input partition is a *run* of digests. At each level, partitions form groups `fan_in` times
 as large as before and exchange their runs within the group, so that each holds one share of the
-digests of all of them. A partition thus talks to `fan_in` others in a round instead of to all, and
+digests of all of them. A partition thus talks to `fan_in` others at a level instead of to all, and
 never holds more than its share. Equal digests collapse at every level, so a text with a billion
 copies arrives at most `fan_in` times anywhere.
 """
@@ -27,10 +27,12 @@ def exact_duplicates(
     """Per row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Of equal texts the one with the smallest or largest id is kept. `ignore_case` folds only A-Z.
-    Null and empty texts are equal. A null id is kept only if its group has no other. Rows that
-    repeat both id and text each count in `group_size` and share one verdict. Other columns are
-    ignored, and an empty table gives no rows. Entries are merged only after their lengths and a
-    second hash have been compared too; if those differ under one digest, the job fails.
+    Entries are merged only after their lengths and a second hash have been compared too; if those
+    differ under one digest, the job fails.
+
+    Texts of any length are digested whole, and null and empty ones are equal. A null id is kept
+    only if its group has no other. Rows that repeat both id and text each count in `group_size` and
+    share one verdict. Other columns are ignored, and an empty table gives no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -75,13 +77,13 @@ def exact_duplicates(
 
 
 def _tree(runs: int, fan_in: int) -> tuple[int, list[tuple[int, int]]]:
-    """The partitions of the tree, and for each round the distance and number of partners."""
-    stride, rounds = 1, []
+    """The partitions of the tree, and for each level the distance and number of partners."""
+    stride, levels = 1, []
     while stride < runs:
         partners = min(fan_in, -(-runs // stride))
-        rounds.append((stride, partners))
+        levels.append((stride, partners))
         stride *= partners
-    return stride, rounds
+    return stride, levels
 
 
 def _partner(stride: int, partners: int) -> Column:

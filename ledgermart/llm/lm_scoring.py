@@ -31,9 +31,9 @@ def backoff_scores(
     that had to go. A word that no other row has is *unseen* and scores `penalty` times as much as
     one seen once. Words end at ASCII white space and punctuation, and A-Z are lower-cased.
 
-    A null or empty text has score 0 and no perplexity. Ids are only passed on, so null and repeated
-    ones change nothing; a repeated row supports its copy. Other columns are ignored, and an empty
-    table gives no rows.
+    Texts of any length are scored whole; a null or empty one has score 0 and no perplexity. Ids are
+    only passed on, so null and repeated ones change nothing; a repeated row supports its copy.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if order < 1 or not 0 < penalty <= 1:
         raise ValueError("order must be at least 1, and penalty above 0 and at most 1")

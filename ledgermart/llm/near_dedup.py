@@ -39,7 +39,8 @@ def near_duplicates(
 
     Two documents are linked if the Jaccard similarity of their sets of `width`-word shingles is at
     least `threshold`, and chains of links count. Words end at ASCII white space and A-Z are
-    lower-cased. A shorter text is one shingle; a null or blank one is linked with nothing.
+    lower-cased. Long texts count whole, one of fewer words than `width` is one shingle, and a null
+    or blank one is linked with nothing.
 
     Exactly one row of each group is kept: that with the smallest id, a null id coming last, and any
     one of several rows with that id. Other columns are ignored, and an empty table gives no rows.
@@ -57,7 +58,8 @@ def drop_near_duplicates(
     dropped = _verdicts(corpus, threshold, width, block_size).where("NOT kept")
 
     def drop(shard: Shard, rows: pa.Table) -> pa.Table:
-        return shard.rows.take(np.delete(np.arange(len(shard.rows)), index_of(rows["place"].to_numpy())))
+        staying = np.delete(np.arange(len(shard.rows)), index_of(rows["place"].to_numpy()))
+        return shard.rows.take(staying)
 
     addressed = dropped.select(shard_of(F.col("place")), "place")
     kept = corpus.map_with(addressed, drop, corpus.carried.schema, whole_rows=True)

@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from ledgermart.llm.arrays import bounds_of, owners_of, ranges, to_lists
 from ledgermart.llm.documents import id_and_text
 from ledgermart.llm.tokens import Encoder
 from ledgermart.llm.words import Texts
+from ledgermart.llm.workers import share
 from ledgermart.storage.workspace import materialize_and_measure
 
 
@@ -46,7 +48,7 @@ def token_pieces(
     Every row is cut on its own, also if its id is null or repeated; other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
+    encoder = share(docs.sparkSession, Encoder(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +66,9 @@ def token_pieces(
                     "length": lengths,
                     "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])],
                 }
-                yield pa.record_batch(columns | ({"ids": to_lists(ids, lengths)} if with_ids else {}))
+                if with_ids:
+                    columns["ids"] = to_lists(ids, lengths)
+                yield pa.record_batch(columns)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     return id_and_text(docs).mapInArrow(cut, schema + (", ids array<int>" if with_ids else ""))
@@ -89,7 +93,7 @@ def pack_pieces(
     def pack_pool(rows):
         keys = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
         ordered = rows["piece"].combine_chunks()
-        ordered = ordered.take(pa.compute.sort_indices(ordered, keys))
+        ordered = ordered.take(pc.sort_indices(ordered, keys))
         sequences, offsets = best_fit(ordered.field("length").to_numpy(), capacity)
         sequence_ids = sequences * pools + rows["pool"][0].as_py()
         return pa.table({"piece": ordered, "sequence_id": sequence_ids, "offset": offsets})
@@ -101,7 +105,7 @@ def pack_pieces(
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence of packed pieces with ids: `sequence_id`, `ids`, `doc_ids` and their `lengths`."""
+    """Per sequence of packed pieces with ids: `sequence_id`, `ids`, `doc_ids` and `lengths`."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return packed.groupBy("sequence_id").agg(pieces.alias("pieces")).select(
         "sequence_id",

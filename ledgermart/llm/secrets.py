@@ -45,21 +45,22 @@ class SecretModel:
 def common_words(docs: DataFrame, size: int = 1000) -> list[str]:
     """The `size` most frequent ASCII words of three to twelve letters in all documents."""
     words = docs.select(F.explode(F.split("text", "[^A-Za-z]+")).alias("word"))
-    counts = words.where("length(word) BETWEEN 3 AND 12").groupBy(F.lower("word").alias("word")).count()
+    words = words.where("length(word) BETWEEN 3 AND 12")
+    counts = words.groupBy(F.lower("word").alias("word")).count()
     return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
 def fit_secret_model(
     findings: DataFrame, dictionary: Sequence[str], max_findings: int = 50_000, trees: int = 31
 ) -> SecretModel:
-    """Learn from reviewed findings: `value`, the text `before` and `after`, `path` and `is_secret`.
+    """Learn from labelled findings: `value`, the text `before` and `after`, `path` and `is_secret`.
 
     A pseudo-random sample of at most `max_findings` distinct findings is used. Those without value
     or label are left out, and other nulls count as empty. With none, every candidate is a secret.
     """
     words = tuple(sorted({*dictionary, *PLACEHOLDERS}, key=lambda word: (-len(word), word)))
     columns = ["value", "before", "after", "path"]
-    sample = (
+    sample = materialize(
         findings.select(*columns, F.col("is_secret").cast("double").alias("label"))
         .where("value != '' AND label IS NOT NULL")
         .fillna("")
@@ -67,10 +68,10 @@ def fit_secret_model(
         .orderBy(F.xxhash64(*columns), "label")
         .limit(max_findings)
     )
+    if sample.isEmpty():
+        return SecretModel(words, "1D")
     features = array_to_vector(_features(words, *map(F.col, columns)))
     examples = materialize(sample.select("label", features.alias("features")))
-    if examples.isEmpty():
-        return SecretModel(words, "1D")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=10, seed=1).fit(examples)
     votes = (_tree_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees)
     return SecretModel(words, f"({' + '.join(votes)}) / {trees}")
@@ -83,8 +84,11 @@ def scan_secrets(
 
     A finding has the `start` (from 0) and `length` of a secret in the original text, in code
     points, and the forest's `score` of at least 0.5. `path` names a column that says where the
-    document came from; null counts as unknown. Null and empty texts are returned as they are, with
-    no findings. Ids are only passed on, other columns are kept, and an empty table gives no rows.
+    document came from; null counts as unknown.
+
+    Texts of any length are scanned whole; null and empty ones are returned as they are, with no
+    findings. Null ids and repeated rows change nothing. Other columns are kept but for namesakes of
+    the new ones, and an empty table gives no rows.
     """
     carried, text = Carried(docs), F.coalesce("text", F.lit(""))
     rows = compute_once(
@@ -103,7 +107,7 @@ def scan_secrets(
 
     features = F.transform(
         F.transform("values", describe),
-        lambda it: _features(model.dictionary, it["value"], it["before"], it["after"], F.col("path")),
+        lambda it: _features(model.dictionary, it.value, it.before, it.after, F.col("path")),
     )
     steps = F.expr("transform(values, (value, at) -> length(gaps[at]) + length(value))")
     rows = compute_once(
@@ -114,7 +118,7 @@ def scan_secrets(
         },
     )
 
-    finding = "named_struct('start', ends[at] - length(it), 'length', length(it), 'score', scores[at])"
+    finding = "struct(ends[at] - length(it) AS start, length(it) AS length, scores[at] AS score)"
     findings = F.expr(f"filter(transform(values, (it, at) -> {finding}), it -> it.score >= 0.5)")
 
     def with_next_value(gap: Column, at: Column) -> Column:

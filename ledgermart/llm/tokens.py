@@ -10,7 +10,7 @@ from ledgermart.llm.arrays import bounds_of, ranges, spread
 from ledgermart.llm.words import AS_WRITTEN, Texts
 
 # Shows whether white space, or the word before, has any effect on a tokenizer's ids.
-_PROBE = " It's  a\ttest,\n\nisn't it? 12 3 ́e \x0b\x0c\r\nΟΔΟΣ 文 字 . "
+_PROBE = " It's  a\ttest,\n\nisn't it? 12 3 \u0301e \x0b\x0c\r\nΟΔΟΣ 文 字 . "
 _REMEMBERED = np.dtype([("hash", "u8"), ("start", "i4"), ("size", "i4")])
 
 
@@ -18,8 +18,8 @@ class Encoder:
     """A tokenizer that remembers the ids of words, in a fixed amount of memory.
 
     If a tokenizer drops white space, a text's ids are those of its words, and most words have been
-    seen before. Any other tokenizer gets each text whole. Broadcast an encoder, and each worker
-    process keeps its memory from task to task.
+    seen before. Any other tokenizer gets each text whole. If an encoder is shared with the
+    workers, each keeps its memory from task to task.
     """
 
     def __init__(self, definition: str, slots: int = 2**22) -> None:
@@ -54,7 +54,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        whole, by_word = (self._tokenize(it)[0] for it in ([_PROBE.encode()], _PROBE.encode().split()))
+        probe = _PROBE.encode()
+        (whole, _), (by_word, _) = self._tokenize([probe]), self._tokenize(probe.split())
         self._by_word = np.array_equal(whole, by_word)
         self._forget()
 

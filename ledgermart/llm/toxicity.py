@@ -6,7 +6,7 @@ to blame is inferred (multiple-instance learning). The kernel lets an insult be
 letters inserted, and fragments such as "i.d.i.o.t" or "i d i o t" are also judged joined.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.llm.arrays import bounds_of, owners_of, ranges, run_heads, runs, spread
+from ledgermart.llm.arrays import owners_of, ranges, run_heads, runs, spread
 from ledgermart.llm.documents import Carried, id_and_text
 from ledgermart.llm.string_kernel import StringKernel
 from ledgermart.llm.words import NO_PUNCTUATION, Texts, Words
+from ledgermart.llm.workers import share
 
 WORST_WORDS = 3
 # Below the first margin a word is no evidence at all, and above the second no stronger evidence.
@@ -52,7 +53,8 @@ class ToxicityModel:
         for index, word in enumerate(words):
             if len(word) > _LONGEST_WORD:
                 starts = range(0, len(word) - _LONGEST_WORD // 2, _LONGEST_WORD // 2)
-                margins[index] = self.margins([word[it : it + _LONGEST_WORD] for it in starts]).max()
+                parts = [word[start : start + _LONGEST_WORD] for start in starts]
+                margins[index] = self.margins(parts).max()
         return margins
 
     def scores(self, texts: Texts) -> np.ndarray:
@@ -94,10 +96,11 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """All documents with a `score` from 0 to 1, and `predicted`: 1 if it is at least 0.5, else 0.
 
-    Only the text is an input, all of it; a null or empty one scores like any without insults. Null
-    and repeated ids change nothing, other columns are kept, and an empty table gives no rows.
+    Only the text is an input, whole however long; a null or empty one scores like any without
+    insults. Null ids and repeated rows change nothing. Other columns are kept but for namesakes of
+    the new ones, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -120,8 +123,8 @@ def fit_toxicity(
     """Learn from the sentences or documents that `labels` marks by `doc_id` with `toxic` 0 or 1.
 
     Of each label, a pseudo-random sample of at most `max_examples` whole texts and `max_bytes` is
-    used. Null ids, texts and labels are left out, a repeated text counts once, and of conflicting
-    labels 1 counts. Without examples of both labels, the model finds nothing toxic.
+    used. Null ids, texts and labels are left out, a repeated id or text counts once, and of
+    conflicting labels 1 counts. Without examples of both labels, the model finds nothing toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
@@ -129,14 +132,16 @@ def fit_toxicity(
         known.where(F.col("toxic") == it).orderBy(F.xxhash64("doc_id")).limit(max_examples)
         for it in (0, 1)
     )
-    size = F.octet_length("text")
+    size, shuffled = F.octet_length("text"), Window.partitionBy("toxic").orderBy(F.xxhash64("text"))
     sample = (
         id_and_text(docs)
         .where(size <= max_bytes)
         .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
-        .withColumn("so_far", F.sum(size).over(Window.partitionBy("toxic").orderBy(F.xxhash64("text"))))
+        .withColumn("so_far", F.sum(size).over(shuffled))
         .where(F.col("so_far") <= max_bytes)
         .toArrow()
         .sort_by([("toxic", "ascending"), ("so_far", "ascending")])
@@ -235,7 +240,7 @@ def _blamed_words(
 
     def stems(length: int) -> np.ndarray:
         numbers: dict[str, int] = {}
-        return np.array([numbers.setdefault(word[:length], len(numbers)) for word in vocabulary], int)
+        return np.array([numbers.setdefault(it[:length], len(numbers)) for it in vocabulary], int)
 
     *by_stem, own = (surprise(stems(length)) for length in _STEM_LENGTHS)
     suspects = toxic[owners] & (own > 0)[words]
@@ -243,7 +248,8 @@ def _blamed_words(
     blame = (own + np.log1p(np.maximum(np.max(by_stem, axis=0) - own, 0)))[words]
     worst, runners_up = (_best_of_each(owners, blame, count) for count in (1, WORST_WORDS))
     blamed, votes = np.unique(words[worst], return_counts=True)
-    blamed, others = blamed[np.argsort(-votes, stable=True)], np.setdiff1d(words[runners_up], blamed)
+    blamed = blamed[np.argsort(-votes, stable=True)]
+    others = np.setdiff1d(words[runners_up], blamed)
     beyond_chance = own > np.log(10 * len(vocabulary) + 1)
     agreed = blamed[: np.count_nonzero(votes > 1)]
     alike = _likeness(vocabulary[others], vocabulary[agreed]) > 0.5
@@ -258,7 +264,9 @@ def _likeness(words: Sequence[str], others: Sequence[str]) -> np.ndarray:
     return likeness
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_svm(
+    features: np.ndarray, signs: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Minimise the squared hinge loss by Newton's method (Keerthi and DeCoste, 2005).
 
     The bias is fixed so that a word like no other is harmless.

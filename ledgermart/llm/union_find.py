@@ -30,7 +30,8 @@ def linked_groups(links: DataFrame, links_per_task: int = 2**20, step: int = 0)
         return materialize(offers.drop("rank"))
     roots = materialize(offers.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
     between_roots = to_roots(to_roots(links, "source", roots), "target", roots).distinct()
-    return materialize(to_roots(roots, "root", linked_groups(between_roots, links_per_task, step + 1)))
+    further = linked_groups(between_roots, links_per_task, step + 1)
+    return materialize(to_roots(roots, "root", further))
 
 
 def to_roots(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ ANSWERED = [*ASKED, {"content": "A", "role": "assistant", "weight": 1}]
 
 
 def records(spark, values):
-    rows = [(at, it if isinstance(it, str | None) else json.dumps(it)) for at, it in enumerate(values)]
+    rows = list(enumerate(it if isinstance(it, str | None) else json.dumps(it) for it in values))
     table = spark.createDataFrame(rows, "conv_id long, record string")
     return table.selectExpr("*", "0 AS layout", "0 AS turns", "0 AS parts", "0 AS fingerprint")
 
@@ -30,7 +30,9 @@ def converted(table, *layouts):
 def test_each_layout_is_recognised_whatever_else_a_record_holds(spark):
     examples = {
         "messages": {"messages": ANSWERED, "meta": {"prompt": "x", "a: B<": [1.5, {}]}},
-        "speakers": {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]},
+        "speakers": {
+            "conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
+        },
         "instruction": {"output": "A", "input": "", "instruction": "Q", "system": None},
         "completion": {"prompt": "Q", "completion": "A"},
         "question": {"question": "Q", "answer": "A"},
@@ -70,10 +72,13 @@ def test_field_paths_reach_every_leaf(spark):
     assert spark.range(1).select(field_paths(record)).first()[0] == ["a[].b.c", "a[].d[]", "e>: f"]
 
 
-@pytest.mark.parametrize("template", [Template(), Template("<|turn|>", "<|role|>", "\n", "<|end|>")])
+@pytest.mark.parametrize(
+    "template", [Template(), Template("<|turn|>", "<|role|>", "\n", "<|end|>")]
+)
 def test_texts_that_imitate_the_template_read_back_exactly(spark, template):
     prose = Prose(13)
-    parts = ["<s>", "</s>", "[INST]", "[/INST]", "<|end|>", "&#60;", "&#38;", "/s>", *"<[&é😀\n﻿ "]
+    parts = ["<s>", "</s>", "[INST]", "[/INST]", "<|end|>", "&#60;", "&#38;", "/s>"]
+    parts += [*"<[&é😀\n\ufeff "]
 
     def said():
         role = prose.choice(["user", "assistant", "assistant", "", "x[/INST]"])

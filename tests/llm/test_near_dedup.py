@@ -56,7 +56,8 @@ def test_a_chain_and_a_star_are_united_across_tasks(spark):
     links = [(it, it + 1) for it in range(150)] + [(1000, 1001 + it) for it in range(150)]
     groups = linked_groups(spark.createDataFrame(links, "source long, target long"), 60).collect()
     assert len(groups) == 302
-    assert len({(row.node < 1000, row.root) for row in groups}) == len({row.root for row in groups}) == 2
+    assert len({row.root for row in groups}) == 2
+    assert len({(row.node < 1000, row.root) for row in groups}) == 2
 
 
 def test_stopping_early_gives_the_signature_of_full_shuffles():
@@ -79,7 +80,8 @@ def test_stopping_early_gives_the_signature_of_full_shuffles():
 
 def test_estimates_are_unbiased_and_vary_less_than_those_of_independent_hashes():
     union = mix(np.arange(1, 1 + 2000 * 40, dtype=np.uint64)).reshape(2000, 40)
-    one, other = (signatures(it.ravel(), np.full(2000, 30), 64) for it in (union[:, :30], union[:, 10:]))
+    halves = union[:, :30], union[:, 10:]
+    one, other = (signatures(it.ravel(), np.full(2000, 30), 64) for it in halves)
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.65 * 0.5 * 0.5 / 64

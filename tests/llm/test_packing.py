@@ -25,7 +25,7 @@ def tokenizer_file(name="word_bpe_49k.json"):
 def test_an_encoder_that_keeps_forgetting_gives_the_ids_of_whole_texts(name):
     tokenizer, prose = Tokenizer.from_file(tokenizer_file(name)), Prose(5)
     encoder = Encoder(tokenizer.to_str(), slots=64)
-    parts = ["'s", "́", " ", "\x1c", "\x00", "Σ", "İ", "12", "<|endoftext|>", *" \n\ta."]
+    parts = ["'s", "\u0301", "\u00a0", "\x1c", "\x00", "Σ", "İ", "12", "<|endoftext|>", *" \n\ta."]
     for _ in range(40):
         texts = [prose.text(30), "", "".join(prose.choices(parts, k=60))]
         ids, sizes = encoder.encode(Texts.of(pa.array(texts)))

@@ -12,7 +12,8 @@ def folder(spark, tmp_path_factory):
     prose, path = Prose(17), tmp_path_factory.mktemp("corpus")
     item = prose.text(30)
     # The insult is made up for the test.
-    texts = {it: f"{prose.text(40)}\n{prose.text(40)}{' blockhead' * (it < 20)}" for it in range(100)}
+    insults = [" blockhead"] * 20 + [""] * 80
+    texts = {at: f"{prose.text(40)}\n{prose.text(40)}{it}" for at, it in enumerate(insults)}
     texts[100] = texts[50]
     texts[101] = texts[51].split("\n")[0] + "\nits own line"
     texts[102] = texts[52].replace("\n", " ") + " ke"

@@ -71,7 +71,8 @@ def test_odd_rows_and_other_columns_pass_unchanged(spark, model):
 
 def test_without_findings_every_candidate_is_a_secret(spark):
     untrained = fit_secret_model(spark.createDataFrame([], FINDINGS), [])
-    assert scan_secrets(documents(spark, [(1, "pin=123456")]), untrained).first().text == "pin=[SECRET]"
+    scanned = scan_secrets(documents(spark, [(1, "pin=123456")]), untrained)
+    assert scanned.first().text == "pin=[SECRET]"
     assert scan_secrets(documents(spark, []), untrained).isEmpty()
 
 

@@ -1,8 +1,15 @@
 """Shards are bounded and stable, and messages reach them without a shuffle of the texts."""
 
+import pickle
+import subprocess
+import sys
+
 import pyarrow as pa
 
+from ledgermart.llm.documents import Carried
 from ledgermart.llm.shards import ShardedCorpus
+from ledgermart.llm.similarity import Jaccard
+from ledgermart.llm.workers import _WithItsCode
 from tests.llm.corpora import documents
 
 
@@ -25,3 +32,17 @@ def test_messages_meet_the_same_rows_again_and_only_they_are_shuffled(spark):
     assert compared._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert [row.same for row in compared.collect()] == [True] * len(shards)
     assert not [it for it in spark.catalog.listTables() if it.name.startswith("corpus_shards")]
+
+
+def test_even_namesakes_of_the_id_and_text_are_carried(spark):
+    docs = spark.sql("SELECT 'a' AS TEXT, 1 AS doc_id, 'b' AS text, 2 AS doc_id")
+    carried = Carried(docs)
+    assert carried.rows.select("doc_id", "text").first() == (1, "b")
+    restored = carried.restore(carried.rows)
+    assert (restored.columns, restored.first()) == (docs.columns, docs.first())
+
+
+def test_shared_objects_work_where_the_package_is_not_installed(tmp_path):
+    program = "import pickle, sys; assert pickle.load(sys.stdin.buffer).reached(4, 4, 5)"
+    shared = pickle.dumps(_WithItsCode(Jaccard(0.8)))
+    subprocess.run([sys.executable, "-I", "-c", program], input=shared, cwd=tmp_path, check=True)

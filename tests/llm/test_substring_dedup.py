@@ -78,7 +78,8 @@ def test_matches_do_not_cross_documents_and_texts_stay_valid(spark):
     rows = [(1, "abcde"), (2, "fghij"), (3, "abcde\nfghij"), (4, "12345678é!"), (5, "12345678ê")]
     docs = documents(spark, [*rows, (6, None)], partitions=1)
     found = remove_repeated_strings(docs, 8).orderBy("doc_id").collect()
-    assert [row.text for row in found] == ["abcde", "fghij", "abcde\nfghij", "�!", "�", None]
+    untouched = [text for _, text in rows[:3]]
+    assert [row.text for row in found] == [*untouched, "\ufffd!", "\ufffd", None]
     assert all(found[0][name] == name for name in CLASHING if name != "n_bytes")
 
 

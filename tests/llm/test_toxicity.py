@@ -58,7 +58,8 @@ def model(spark):
 
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     prose = Prose(15)
-    disguises = ["BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "f o p d o o d l e", "dunnderpate", "lick*spitxtle"]
+    disguises = ["BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "f o p d o o d l e"]
+    disguises += ["dunnderpate", "lick*spitxtle"]
     toxic = [f"{prose.text(20)} {it} {prose.text(20)}" for it in disguises]
     toxic.append(f"{prose.text(100_000)} fopdoodle")
     rows = list(enumerate(toxic + [prose.text(40) for _ in range(50)]))
