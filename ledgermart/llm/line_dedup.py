@@ -3,7 +3,7 @@
 This is PPJoin (Xiao et al., 2008). A line's distinct tokens are ordered from the rarest to the most
 common; two similar lines then share a token among the first few, their *prefixes*. So only an
 *entry* for each prefix token is shuffled, and lines meet only on rare tokens. Pairs that pass the
-length and positional filters and a bitmap filter (Sandes et al., 2020) are verified on their tokens.
+length and positional filters and a bitmap filter (Sandes et al., 2020) are verified on all tokens.
 
 One earlier match is enough to remove a line, which keeps large families of similar lines linear:
 
@@ -35,15 +35,16 @@ from ledgermart.llm.arrays import (
     spread,
     to_lists,
 )
-from ledgermart.llm.parcels import deal, unpack
+from ledgermart.llm.parcels import by_bucket, deal, unpack
 from ledgermart.llm.shards import SHARD_BYTES, Shard, ShardedCorpus, index_of, shard_of
 from ledgermart.llm.similarity import Jaccard
 from ledgermart.llm.words import Words
+from ledgermart.operators.joins import lookup
 from ledgermart.storage.workspace import materialize
 
 # A bitmap tells lines apart only if it has about a bit for each token, so lines of different sizes
 # are joined apart: each class is its largest size and the 64-bit words in its bitmaps.
-_SIZE_CLASSES = ((48, 1), (144, 2), (512, 8), (2**31, 64))
+_SIZE_CLASSES = ((48, 1), (144, 2), (320, 4), (720, 8), (1600, 16), (3400, 32), (2**31, 64))
 # A token is 40 bits of its hash under 6 bits of commonness; 18 bits above hold its line's index.
 _HASH_BITS, _TOKEN_BITS = 40, 46
 # Tokens are counted in a table with a slot for about every 128 bytes of text, and a byte a slot.
@@ -91,20 +92,20 @@ def remove_similar_lines(
     its set of tokens has a Jaccard similarity of at least `threshold` with that of any earlier line
     of the input, in the order of ids and then of lines. `removed_lines` are their numbers from 0.
 
-    Blank lines stay, and null and empty texts are returned as they are. Rows that share an id are
-    taken in an arbitrary order, so of a repeated row one copy keeps its lines; a null id comes
-    last. Other columns are kept. The last three arguments shape the work but not the result.
+    Lines of any length are compared whole. Blank lines stay, and null and empty texts are returned
+    as they are. Rows that share an id are taken in the order read, so of a repeated row one copy
+    keeps its lines; a null id comes last. Other columns are kept but for namesakes of the new ones,
+    and an empty table gives no rows. The last three arguments shape the work but not the result.
     """
     corpus = ShardedCorpus(docs, shard_bytes)
     join = _Join(Jaccard(threshold), first_candidates, block_entries)
-    buckets = corpus.buckets(4 * shard_bytes)
+    buckets = corpus.buckets(2 * shard_bytes)
     slots = 2 ** int(np.clip((corpus.text_bytes // 128).bit_length(), *_SLOT_BITS))
 
     schema = "bucket long, kind long, parcel binary"
     census = materialize(corpus.map(partial(_take_census, slots, buckets), schema))
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(census, slots))
-    bags = census.where(F.col("kind") != _COUNTS).groupBy("kind", "bucket")
-    copies = materialize(bags.applyInArrow(_later_copies, "line long"))
+    copies = materialize(_later_copies(census, buckets))
 
     def search_bucket(received):
         return _search(join, received)
@@ -112,7 +113,8 @@ def remove_similar_lines(
     entries = corpus.map_with(
         _addressed(copies), partial(_prefix_entries, join, commonness, buckets), schema
     )
-    searched = materialize(entries.groupBy("kind", "bucket").applyInArrow(search_bucket, _SEARCHED))
+    lists = by_bucket(entries, buckets, "kind")
+    searched = materialize(lists.applyInArrow(search_bucket, _SEARCHED))
     first_pairs = searched.select("line", F.explode("candidates").alias("earlier"))
     matched = _verify(corpus, join.jaccard, first_pairs)
     matched_later = _verify(corpus, join.jaccard, _search_rest(join.jaccard, searched, matched))
@@ -163,10 +165,18 @@ def _split_copies(bags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bags[first], np.sort(bags["line"][~first])
 
 
-def _later_copies(received):
-    if received["kind"][0].as_py() == _COPIES:
-        return pa.table({"line": unpack(received["parcel"], np.int64)[0]})
-    return pa.table({"line": _split_copies(unpack(received["parcel"], _BAG)[0])[1]})
+def _later_copies(census: DataFrame, buckets: int) -> DataFrame:
+    """Each `line` that has the same tokens as an earlier one, in its own shard or in another."""
+
+    def within_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"line": unpack(it["parcel"], np.int64)[0]}) for it in batches)
+
+    def across_shards(received):
+        return pa.table({"line": _split_copies(unpack(received["parcel"], _BAG)[0])[1]})
+
+    known = census.where(F.col("kind") == _COPIES).mapInArrow(within_shards, "line long")
+    bags = by_bucket(census.where(F.col("kind") == _BAGS), buckets)
+    return known.union(bags.applyInArrow(across_shards, "line long"))
 
 
 def _commonness(census: DataFrame, slots: int) -> np.ndarray:
@@ -204,7 +214,7 @@ def _rarest_first(words: Words, commonness: np.ndarray) -> tuple[np.ndarray, np.
 def _prefix_entries(
     join: _Join, commonness: Broadcast, buckets: int, shard: Shard, copies: pa.Table
 ) -> pa.Table:
-    """An entry for each prefix token of each line, in every class in which it may have a partner."""
+    """An entry for each prefix token of each line, in every class where it may have a partner."""
     lines, line_counts = shard.texts().lines()
     doc_ids = np.repeat(shard.seniority(), line_counts)
     wanted = np.ones(len(lines), bool)
@@ -231,7 +241,8 @@ def _prefix_entries(
     tables = []
     for size_class, parts in enumerate(by_class):
         entries = np.concatenate(parts).view(_entry_type(size_class))
-        entries["block"] = spread(mix(entries["line"].view(np.uint64)), join.blocks(entries["token"]))
+        blocks = join.blocks(entries["token"])
+        entries["block"] = spread(mix(entries["line"].view(np.uint64)), blocks)
         tables.append(deal(entries, spread(_list_of(entries), buckets), "bucket", kind=size_class))
     return pa.concat_tables(tables)
 
@@ -281,16 +292,20 @@ def _search(join: _Join, received: pa.Table) -> pa.Table:
     while len(active):
         taken = np.minimum(high[active] - low[active], step)
         for part in portions(bounds_of(taken), _PAIRS_AT_ONCE):
-            own, other = np.repeat(active[part], taken[part]), ranges(low[active[part]], taken[part])
-            found.append(_filter_pairs(join.jaccard, entries, sizes, bitmaps, own, other))
-            np.add.at(counts, found[-1][0], 1)
+            own = np.repeat(active[part], taken[part])
+            other = ranges(low[active[part]], taken[part])
+            pairs = _filter_pairs(join.jaccard, entries, sizes, bitmaps, own, other)
+            number = counts[pairs[0]] + ranges(0, runs(pairs[0])[1])
+            found.append(pairs[:, number < join.first_candidates])
+            np.add.at(counts, pairs[0], 1)
         low[active] += taken
         active = active[(low[active] < high[active]) & (counts[active] < join.first_candidates)]
         step *= 2
 
     own, other = np.concatenate(found, axis=1)
     blocks = join.blocks(entries["token"])
-    unfinished = probing & ((low < high) | (blocks > 1))
+    unfinished = probing & ((low < high) | (counts > join.first_candidates) | (blocks > 1))
+    counts = np.minimum(counts, join.first_candidates)
     shown = np.flatnonzero((counts > 0) | (blocks > 1) | np.isin(lists, lists[unfinished]))
     columns = {name: entries[name][shown].astype(np.int64) for name, _ in _ENTRY}
     bitmap_words = entries["bitmap"][shown].view(np.int64).ravel()
@@ -330,7 +345,7 @@ def _filter_pairs(
 
 
 def _search_rest(jaccard: Jaccard, searched: DataFrame, matched: DataFrame) -> DataFrame:
-    """All candidates of the unfinished entries of unmatched lines, in every block of their lists."""
+    """All candidates of the unfinished entries of unmatched lines, in all blocks of their lists."""
     probes = searched.where("unfinished").join(matched, "line", "left_anti")
     x = probes.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).alias("x")
     flipped = "zip_with(x.bitmap, y.bitmap, (a, b) -> bit_count(a ^ b))"
@@ -351,11 +366,11 @@ def _verify(corpus: ShardedCorpus, jaccard: Jaccard, pairs: DataFrame) -> DataFr
     if pairs.isEmpty():
         return pairs.select("line")
     asked = pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct()
-    tokens = materialize(corpus.map_with(_addressed(asked), _tokens, "line long, tokens array<string>"))
+    schema = "line long, tokens array<string>"
+    tokens = materialize(corpus.map_with(_addressed(asked), _tokens, schema))
     shared = F.size(F.array_intersect("tokens", "others")).cast("long")
     return materialize(
-        pairs.join(tokens.toDF("earlier", "others"), "earlier")
-        .join(tokens, "line")
+        lookup(lookup(pairs, tokens.toDF("earlier", "others"), ["earlier"]), tokens, ["line"])
         .where(jaccard.reached(shared, F.size("tokens").cast("long"), F.size("others")))
         .select("line")
         .distinct()
@@ -365,7 +380,8 @@ def _verify(corpus: ShardedCorpus, jaccard: Jaccard, pairs: DataFrame) -> DataFr
 def _tokens(shard: Shard, asked: pa.Table) -> pa.Table:
     lines, _ = shard.texts().lines()
     sets = [list(set(lines[index].lower().split())) for index in index_of(asked["line"].to_numpy())]
-    return pa.table({"line": asked["line"], "tokens": pa.array(sets, pa.list_(pa.binary())).view(pa.list_(pa.string()))})
+    tokens = pa.array(sets, pa.list_(pa.binary())).view(pa.list_(pa.string()))
+    return pa.table({"line": asked["line"], "tokens": tokens})
 
 
 def _rewrite(shard: Shard, removed: pa.Table) -> pa.Table:

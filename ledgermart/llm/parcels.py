@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import runs, spread
 from ledgermart.llm.shards import Shard, ShardedCorpus
@@ -45,13 +46,26 @@ def unpack(parcels: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.nd
 
 def deal(records: np.ndarray, destinations: np.ndarray, column: str, **labels: int) -> pa.Table:
     """A row for each destination: its number as `column`, the constant `labels`, and a `parcel`."""
-    order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), stable=True)
+    # NumPy sorts integers of up to 16 bits in linear time.
+    narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
+    order = np.argsort(narrow, stable=True)
     starts, sizes = runs(destinations[order])
     constants = {name: np.full(len(starts), label) for name, label in labels.items()}
     parcels = pack(records.take(order), sizes)
     return pa.table({column: destinations[order[starts]], **constants, "parcel": parcels})
 
 
+def by_bucket(rows: DataFrame, buckets: int, *keys: str) -> GroupedData:
+    """Group by `bucket` and `keys`, with the buckets dealt to tasks in turn.
+
+    Buckets are equal in size by design. Hashing them would give some tasks several and others none,
+    and adaptive execution would merge those whose work is large for their bytes.
+    """
+    tasks = min(buckets, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = rows.withColumn("task", F.pmod("bucket", F.lit(tasks)).cast("int"))
+    return numbered.repartitionById(tasks, "task").groupBy("task", "bucket", *keys)
+
+
 def count_across_shards(
     corpus: ShardedCorpus, hashes_of: Callable[[Shard], Iterable[np.ndarray]], buckets: int
 ) -> DataFrame:
@@ -91,7 +105,8 @@ def count_across_shards(
         sums = np.add.reduceat(records["count"][order], firsts, dtype=np.int64)
         answers = np.empty(len(hashes), np.int64)
         answers[order] = np.repeat(sums, senders)
-        return received.drop_columns("parcel").append_column("parcel", pack(answers, sizes))
+        addresses = received.select(["table", "bucket", "shard"])
+        return addresses.append_column("parcel", pack(answers, sizes))
 
     schema = "table long, bucket long, shard long, parcel binary"
     return corpus.map(tally, schema).groupBy("table", "bucket").applyInArrow(sum_and_join, schema)
