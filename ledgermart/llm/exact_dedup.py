@@ -32,7 +32,7 @@ def exact_duplicates(
 
     Texts of any length are digested whole, and null and empty ones are equal. A null id is kept
     only if its group has no other. Rows that repeat both id and text each count in `group_size` and
-    share one verdict. Other columns are ignored, and an empty table gives no rows.
+    share one result. Other columns are ignored, and an empty table gives no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")

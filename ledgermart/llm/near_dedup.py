@@ -47,7 +47,7 @@ def near_duplicates(
     `block_size` shapes the work but not the result.
     """
     corpus = ShardedCorpus(id_and_text(docs))
-    return _verdicts(corpus, threshold, width, block_size).drop("place")
+    return _decisions(corpus, threshold, width, block_size).drop("place")
 
 
 def drop_near_duplicates(
@@ -55,7 +55,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents, with all their columns, that `near_duplicates` keeps."""
     corpus = ShardedCorpus(docs)
-    dropped = _verdicts(corpus, threshold, width, block_size).where("NOT kept")
+    dropped = _decisions(corpus, threshold, width, block_size).where("NOT kept")
 
     def drop(shard: Shard, rows: pa.Table) -> pa.Table:
         staying = np.delete(np.arange(len(shard.rows)), index_of(rows["place"].to_numpy()))
@@ -66,7 +66,7 @@ def drop_near_duplicates(
     return corpus.carried.restore(kept)
 
 
-def _verdicts(corpus: ShardedCorpus, threshold: float, width: int, block_size: int) -> DataFrame:
+def _decisions(corpus: ShardedCorpus, threshold: float, width: int, block_size: int) -> DataFrame:
     jaccard = Jaccard(threshold)
     miss_in_band = max(1 - threshold**ROWS_PER_BAND, MISS_CHANCE)
     bands = int(np.ceil(np.log(MISS_CHANCE) / np.log(miss_in_band)))

@@ -1,4 +1,4 @@
-"""Property tests judge results, not how long a busy machine takes for them."""
+"""Property tests look at results, not how long a busy machine takes for them."""
 
 from hypothesis import settings
 
