@@ -32,12 +32,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # No Spark value can be longer.
 LONGEST_RECORD = 2**31
 
+# Whether a line ends inside quotes if it starts outside them, and if it starts inside.
 _OPENED = '"(?:[^"]|"")*'
 _PLAIN = r'(?:[^",\r\n][^,\r\n]*)?'
 _UNTIL_OPEN = rf'(?:(?:{_OPENED}")?{_PLAIN}[,\r\n])*{_OPENED}$'
 _OPENS_QUOTES = f"^{_UNTIL_OPEN}"
 _STAYS_IN_QUOTES = rf'^(?:[^"]|"")*(?:$|"{_PLAIN}[,\r\n]{_UNTIL_OPEN})'
+
 _OTHER_LINE_END = {b"\n": r"\r[^\r\n]", b"\r": r"\n[^\r\n]"}
+# A position is the rank of its file above so many bits for the place in it.
 _OFFSET_BITS = 42
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _SPLIT = ("file", "start", "length", "size")
