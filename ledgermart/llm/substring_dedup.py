@@ -15,11 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_heads, runs, to_lists
-from ledgermart.llm.parcels import count_across_shards, received_counts
+from ledgermart.llm.arrays import GOLDEN, mix, ranges, run_heads, runs, to_lists
+from ledgermart.llm.parcels import by_bucket, count_across_shards, received_counts
 from ledgermart.llm.shards import SHARD_BYTES, Shard, ShardedCorpus, index_of, shard_of
 from ledgermart.llm.suffix_array import permuted_common_prefixes, suffix_array
 from ledgermart.llm.words import Texts, eight_bytes_at
@@ -41,9 +42,10 @@ def remove_repeated_strings(
     of such bytes, by `start` and `length`. `text` is `kept_bytes` with any character that was cut
     in two replaced by U+FFFD.
 
-    Null and empty texts are returned as they are, with no bytes. Ids are only passed on, so null
-    and repeated ones change nothing, and a repeated row repeats its text. Other columns are kept,
-    and an empty table gives no rows. The last two arguments shape the work but not the result.
+    Texts of any length are searched whole; null and empty ones are returned as they are. Ids are
+    only passed on, so null and repeated ones change nothing, and a repeated row repeats its text.
+    Other columns are kept but for namesakes of the new ones, and an empty table gives no rows. The
+    last two arguments shape the work but not the result.
     """
     if not 8 <= length <= 2**_WINDOW_BITS:
         raise ValueError(f"length must be between 8 and {2**_WINDOW_BITS}")
@@ -65,7 +67,7 @@ def remove_repeated_strings(
     pieces = corpus.map_with(counts, suspects, f"source long, {_PIECE_COLUMNS}")
     spans = _repeats(pieces, length, longer, sort_bytes).select("*", shard_of(F.col("source")))
 
-    added = "n_bytes long, removed_spans array<struct<start: long, length: long>>, kept_bytes binary"
+    added = "n_bytes long, removed_spans array<struct<start long, length long>>, kept_bytes binary"
     rows = corpus.map_with(spans, _remove, f"{corpus.carried.schema}, {added}", whole_rows=True)
     text = F.concat("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
     names = ("n_bytes", "removed_spans", "kept_bytes")
@@ -86,11 +88,10 @@ def _repeats(pieces: DataFrame, length: int, longer: Sequence[int], sort_bytes:
         return _repeats_in_shard(length, rows)
 
     def search(rows: DataFrame) -> DataFrame:
-        shards = rows.withColumn("anchor", F.pmod("anchor", F.lit(1 + size // sort_bytes)))
-        # Sorting costs far more for a byte than Spark expects, so it must not merge partitions.
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        grouped = shards.repartition(partitions, "anchor").groupBy("anchor")
-        return grouped.applyInArrow(sort_and_compare, f"{source}, start long, end long")
+        shards = 1 + size // sort_bytes
+        grouped = by_bucket(rows.withColumn("bucket", F.pmod("anchor", F.lit(shards))), shards)
+        schema = f"{source}, start long, end long"
+        return materialize(grouped.applyInArrow(sort_and_compare, schema))
 
     load = distinct.groupBy("anchor").agg(F.sum("bytes").alias("bytes"))
     crowded = materialize(load.where(F.col("bytes") > 2 * sort_bytes).select("anchor"))
@@ -133,7 +134,7 @@ def _cut(texts: Texts, length: int, anchor_length: int) -> np.ndarray:
 def _anchor_changes(
     data: np.ndarray, length: int, anchor_length: int, breaks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at `breaks` and those whose anchor is not their predecessor's, with the anchors."""
+    """The windows at `breaks` and those whose anchor is not their predecessor's, with anchors."""
     hashes = mix(eight_bytes_at(data))
     for step in _doublings(8, anchor_length):
         hashes = hashes[:-step] * (GOLDEN + np.uint64(2 * step)) + hashes[step:]
@@ -215,10 +216,11 @@ def _remove(shard: Shard, spans: pa.Table) -> pa.Table:
         del kept[owner][start : start + length]
 
     removed = pa.StructArray.from_arrays([starts, lengths], ["start", "length"])
-    blank = pa.compute.utf8_slice_codeunits(shard.rows["text"], 0, 0)
+    removed = to_lists(removed, np.bincount(owners, minlength=len(texts)))
+    blank = pc.utf8_slice_codeunits(shard.rows["text"], 0, 0)
     return (
         shard.rows.set_column(shard.rows.column_names.index("text"), "text", blank)
         .append_column("n_bytes", [texts.lengths])
-        .append_column("removed_spans", [to_lists(removed, np.bincount(owners, minlength=len(texts)))])
+        .append_column("removed_spans", [removed])
         .append_column("kept_bytes", [pa.array(kept, pa.binary())])
     )
