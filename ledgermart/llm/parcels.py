@@ -109,7 +109,7 @@ def count_across_shards(
         return addresses.append_column("parcel", pack(answers, sizes))
 
     schema = "table long, bucket long, shard long, parcel binary"
-    return corpus.map(tally, schema).groupBy("table", "bucket").applyInArrow(sum_and_join, schema)
+    return by_bucket(corpus.map(tally, schema), buckets, "table").applyInArrow(sum_and_join, schema)
 
 
 def received_counts(messages: pa.Table, table: int = 0) -> np.ndarray:
