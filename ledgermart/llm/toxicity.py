@@ -7,7 +7,7 @@ letters inserted, and fragments such as "i.d.i.o.t" or "i d i o t" are also judg
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -65,7 +65,7 @@ class ToxicityModel:
     def evidence(self, texts: Texts) -> np.ndarray:
         """For each text, by how much its worst words exceed the least margin that counts."""
         evidence = np.zeros(len(texts))
-        for first, portion in texts.portions(2**21):
+        for first, portion in texts.portions(2**20):
             words = portion.words(NO_PUNCTUATION)
             starts, ends = _fragment_chains(portion, words)
             joined = self.margins(_spelled(portion, starts, ends))
@@ -153,31 +153,43 @@ def fit_to_texts(
     texts: Texts, toxic: np.ndarray, landmarks: int = 512, degree: int = 2, cost: float = 30.0
 ) -> ToxicityModel:
     """Fit a model to labelled texts in memory."""
-    vocabulary, owners, words = _distinct_words(texts)
-    insults = _blamed_words(vocabulary, owners, words, toxic)
-    in_clean_texts = np.bincount(words[~toxic[owners]], minlength=len(vocabulary))
-    in_clean_texts[insults] = 0
-    by_frequency = np.argsort(-in_clean_texts, stable=True)[: np.count_nonzero(in_clean_texts)]
-    insults, harmless = vocabulary[insults].tolist(), vocabulary[by_frequency]
-    if not insults or not len(harmless):
+    insults, harmless = _labelled_words(texts, toxic)
+    if not insults or not harmless:
         return ToxicityModel(StringKernel([], degree), np.empty(0), -1.0, (0.0, -10.0))
+    machine = _fit_machine(insults, harmless, landmarks, degree, cost)
+    return replace(machine, pooling=_fit_pooling(machine.evidence(texts), toxic))
 
-    # The machine is shown the commonest harmless words, and those that look most like insults.
-    # Half of the landmarks are insults, and the rest are those look-alikes.
-    marks = insults[: landmarks // 2]
-    alike = harmless[np.argsort(-_likeness(harmless, marks), stable=True)[:_HARD_WORDS]].tolist()
-    kernel = StringKernel(marks + alike[: landmarks - len(marks)], degree)
-    # Insults with an unknown character inserted are examples too, but give way to real words.
-    gapped = [f"{word[:at]}\0{word[at:]}" for word in marks for at in range(1, len(word))]
-    others = sorted({*alike, *harmless[: _HARD_WORDS // 4]})
-    shown, sizes = insults + gapped + others, [len(insults), len(gapped), len(others)]
 
+def _labelled_words(texts: Texts, toxic: np.ndarray) -> tuple[list[str], list[str]]:
+    """The insults, and of the harmless words those most like them followed by the commonest."""
+    vocabulary, owners, words = _distinct_words(texts)
+    blamed = _blamed_words(vocabulary, owners, words, toxic)
+    uses = np.bincount(words[~toxic[owners]], minlength=len(vocabulary))
+    uses[blamed] = 0
+    harmless = vocabulary[np.argsort(-uses, stable=True)[: np.count_nonzero(uses)]]
+    insults = vocabulary[blamed].tolist()
+    alike = harmless[np.argsort(-_likeness(harmless, insults), stable=True)[:_HARD_WORDS]]
+    return insults, list(dict.fromkeys([*alike, *harmless[: _HARD_WORDS // 4]]))
+
+
+def _fit_machine(
+    insults: list[str], harmless: list[str], landmarks: int, degree: int, cost: float
+) -> ToxicityModel:
+    """Up to half of the landmarks are insults, and the rest are their look-alikes."""
+    marks = insults[: landmarks // 2]
+    kernel = StringKernel(marks + harmless[: landmarks - len(marks)], degree)
     values, vectors = np.linalg.eigh(kernel.matrix(kernel.landmarks))
     whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
+
+    # Insults with an unknown character inserted are examples too, but give way to real words.
+    gapped = [f"{word[:at]}\0{word[at:]}" for word in marks for at in range(1, len(word))]
+    sizes = [len(insults), len(gapped), len(harmless)]
     signs, costs = np.repeat([[1, 1, -1], [cost, cost / 10, cost]], sizes, axis=1)
-    weights, bias = _fit_svm(kernel.matrix(shown) @ whitening, signs, costs)
-    machine = kernel, (whitening @ weights).astype(np.float32), bias
-    return ToxicityModel(*machine, _fit_pooling(ToxicityModel(*machine).evidence(texts), toxic))
+    features = np.empty((len(signs), whitening.shape[1]))
+    for chosen, block in kernel.blocks(insults + gapped + harmless):
+        features[chosen] = block @ whitening
+    weights, bias = _fit_svm(features, signs, costs)
+    return ToxicityModel(kernel, (whitening @ weights).astype(np.float32), bias)
 
 
 def _spelled(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list[str]:
@@ -205,20 +217,21 @@ def _best_of_each(owners: np.ndarray, values: np.ndarray, count: int) -> np.ndar
 def _distinct_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The vocabulary, and each pair of a text and the number of a word in it."""
     numbers: dict[str, int] = {}
-    pairs = [np.empty(0, np.int64)]
-    for first, portion in texts.portions(2**21):
+    found = [np.empty((2, 0), np.int32)]
+    for first, portion in texts.portions():
         words = portion.words(NO_PUNCTUATION)
         _, firsts, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         spelled = _spelled(portion, words.starts[firsts], words.ends[firsts])
         known = [numbers.setdefault(word[:_LONGEST_WORD], len(numbers)) for word in spelled]
-        pairs.append(_distinct_pairs(first + owners_of(words.counts), np.array(known, int)[which]))
-    joined = np.concatenate(pairs)
-    return np.array(list(numbers), object), (joined >> 32).astype(np.int32), joined.astype(np.int32)
+        found.append(_distinct_pairs(first + owners_of(words.counts), np.array(known, int)[which]))
+    return np.array(list(numbers), object), *np.concatenate(found, axis=1)
 
 
 def _distinct_pairs(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    pairs = np.sort(high.astype(np.int64) << 32 | low)
-    return pairs[run_heads(pairs)]
+    """Two rows of 32-bit integers, whose columns are sorted as one 64-bit integer each."""
+    pairs = np.stack([low, high], axis=1, dtype="<i4").view("<i8").ravel()
+    pairs.sort()
+    return pairs[run_heads(pairs)].view("<i4").reshape(-1, 2).T[::-1]
 
 
 def _blamed_words(
@@ -234,13 +247,15 @@ def _blamed_words(
 
     def surprise(units: np.ndarray) -> np.ndarray:
         """For each word, the log-likelihood ratio that its unit is an insult."""
-        pairs = _distinct_pairs(owners, units[words])
+        holders, held = _distinct_pairs(owners, units[words])
         odds = np.log([_INNOCENT_USE, 1]) - np.log(np.where(toxic, 1, _INNOCENT_USE).mean())
-        return np.bincount(pairs.astype(np.int32), odds[toxic.astype(int)][pairs >> 32])[units]
+        totals = np.zeros(len(units), np.float32)
+        np.add.at(totals, held, odds.astype(np.float32)[toxic.astype(int)][holders])
+        return totals[units]
 
     def stems(length: int) -> np.ndarray:
         numbers: dict[str, int] = {}
-        return np.array([numbers.setdefault(it[:length], len(numbers)) for it in vocabulary], int)
+        return np.array([numbers.setdefault(it[:length], len(numbers)) for it in vocabulary], "i4")
 
     *by_stem, own = (surprise(stems(length)) for length in _STEM_LENGTHS)
     suspects = toxic[owners] & (own > 0)[words]
