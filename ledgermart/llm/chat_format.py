@@ -1,11 +1,12 @@
 """Write conversations as training text with a loss mask, and read them back.
 
 No text can forge a turn: wherever it holds a control string, that is escaped, reversibly. Only
-DataFrame operations are used, and nothing is shuffled.
+DataFrame operations are used, and formatting shuffles nothing. The parts of a long conversation are
+formatted apart; in the order of their numbers, their texts are that of the whole.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from itertools import permutations
 
@@ -55,14 +56,17 @@ class Template:
 
 
 def format_chats(
-    records: DataFrame, template: Template = Template(), layouts: Mapping[str, Layout] = LAYOUTS
+    records: DataFrame,
+    template: Template = Template(),
+    layouts: Mapping[str, Layout] = LAYOUTS,
+    keys: Sequence[str] = ("conv_id",),
 ) -> DataFrame:
-    """Per row of `conv_id` and JSON `record`: `conv_id`, `layout`, `text` and `loss_spans`.
+    """Per row of `keys` and a JSON `record`: the keys, `layout`, `text` and `loss_spans`.
 
     The spans are the loss mask: the `start` (from 0) and `length`, in code points of `text`, of
     what the assistant says in each of its turns. Null roles and texts are empty. A record that is
     null, malformed or of no known layout keeps its row, with nulls. Every row is formatted on its
-    own, whatever its id; other columns are ignored, and an empty table gives no rows.
+    own, whatever its keys; other columns are ignored, and an empty table gives no rows.
     """
 
     def write(said: Column) -> Column:
@@ -74,20 +78,44 @@ def format_chats(
             (said["role"] == LEARNED_ROLE).alias("learned"),
         )
 
-    def span(part: Column, end: Column) -> Column:
-        size = F.length(part["body"]).cast("long")
+    def span(said: Column, end: Column) -> Column:
+        size = F.length(said["body"]).cast("long")
         place = (end - size).alias("start"), (size - len(template.turn_end)).alias("length")
-        return F.when(part["learned"], F.struct(*place))
+        return F.when(said["learned"], F.struct(*place))
 
-    rows = compute_once(canonical_turns(records, layouts), {"parts": F.transform("turns", write)})
-    written = F.transform("parts", lambda part: F.concat(part["head"], part["body"]))
+    converted = canonical_turns(records, layouts, keys)
+    rows = compute_once(converted, {"framed": F.transform("turns", write)})
+    written = F.transform("framed", lambda said: F.concat(said["head"], said["body"]))
     ends = running_totals(F.transform(written, F.length))
     return rows.select(
-        "conv_id",
+        *keys,
         "layout",
         F.array_join(written, "").alias("text"),
-        F.array_compact(F.zip_with("parts", ends, span)).alias("loss_spans"),
+        F.array_compact(F.zip_with("framed", ends, span)).alias("loss_spans"),
+    )
+
+
+def join_parts(formatted: DataFrame) -> DataFrame:
+    """One row of `conv_id`, `layout`, `text` and `loss_spans` from each conversation's parts.
+
+    This is for readers that need a conversation as one value, which must be smaller than 2 GB. Only
+    those `in_parts` are shuffled, and they take the layout of their first part.
+    """
+
+    def moved(spans: Column, origin: Column) -> Column:
+        return F.transform(spans, lambda span: span.withField("start", origin + span["start"]))
+
+    parts = F.sort_array(F.collect_list(F.struct("part", "layout", "text", "loss_spans")))
+    gathered = formatted.where("in_parts").groupBy("conv_id").agg(parts.alias("parts"))
+    lengths = F.transform("parts.text", F.length)
+    origins = F.zip_with(running_totals(lengths), lengths, lambda end, length: end - length)
+    joined = gathered.select(
+        "conv_id",
+        F.get("parts.layout", 0).alias("layout"),
+        F.array_join("parts.text", "").alias("text"),
+        F.flatten(F.zip_with("parts.loss_spans", origins, moved)).alias("loss_spans"),
     )
+    return formatted.where("NOT in_parts").select(joined.columns).union(joined)
 
 
 def read_chats(formatted: DataFrame, template: Template = Template()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A record's *fingerprint* is a hash of its nested field paths, such as `messages[].role`, leaving out
 those that no layout mentions. It selects the `Layout`, a declaration of where the turns are. Only
-DataFrame operations are used, and nothing is shuffled.
+DataFrame operations are used, and records are never shuffled.
 """
 
 import hashlib
@@ -13,7 +13,12 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.operators.joins import lookup
 from ledgermart.operators.shape import compute_once
+from ledgermart.storage.workspace import materialize
+
+# The columns that place a row of `turns_from_rows` in its conversation.
+PART_KEYS = ("conv_id", "part", "in_parts")
 
 # In the text of a variant's schema: a type after an optional field name, or the end of a container.
 _SCHEMA_TOKEN = r"(?:(?:(?:`[^`]*+`)++|\w+): )?[A-Z_]+<?|>"
@@ -87,11 +92,13 @@ LAYOUTS: Mapping[str, Layout] = {
 }
 
 
-def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
-    """Per row of `conv_id` and JSON `record`: `conv_id`, `fingerprint`, `layout` and `turns`.
+def canonical_turns(
+    records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS, keys: Sequence[str] = ("conv_id",)
+) -> DataFrame:
+    """Per row of `keys` and a JSON `record`: the keys, `fingerprint`, `layout` and `turns`.
 
     Turns are structs of `role` and `text`; where either is null it is empty. A record that is null,
-    malformed or of no known layout keeps its row, with null `layout` and `turns`. Ids are only
+    malformed or of no known layout keeps its row, with null `layout` and `turns`. Keys are only
     passed on, other columns are ignored, and an empty table gives no rows.
     """
     by_fingerprint: dict[str, str] = {}
@@ -101,7 +108,7 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
                 raise ValueError(f"layouts {name} and {by_fingerprint[fingerprint]} look the same")
     mentioned = sorted({path for part in chain(*layouts.values()) for path in part.fields()})
 
-    rows = compute_once(records.select("conv_id", "record"), {"record": F.try_parse_json("record")})
+    rows = compute_once(records.select(*keys, "record"), {"record": F.try_parse_json("record")})
     paths = F.array_intersect(F.lit(mentioned), field_paths(F.col("record")))
     rows = compute_once(rows, {"fingerprint": F.sha2(F.array_join(paths, "\n"), 256)})
     names = F.create_map(*map(F.lit, chain(*by_fingerprint.items())))
@@ -110,20 +117,31 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
         for name, layout in layouts.items()
     )
     return rows.withColumn("layout", F.try_element_at(names, "fingerprint")).select(
-        "conv_id", "fingerprint", "layout", F.coalesce(*converted).alias("turns")
+        *keys, "fingerprint", "layout", F.coalesce(*converted).alias("turns")
     )
 
 
-def turns_from_rows(rows: DataFrame) -> DataFrame:
-    """Gather rows of `conv_id`, `turn`, `role` and `text` into `conv_id` and `turns`.
+def turns_from_rows(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
+    """Gather rows of `conv_id`, `turn`, `role` and `text` into the `PART_KEYS` and `turns`.
+
+    Each `part` holds `turns_per_part` turn numbers, so a conversation of any length is spread over
+    the tasks. One that goes on beyond part 0 is marked as `in_parts` on all its rows.
 
     Null roles and texts are empty. Rows go by turn, null first, and ties by role and text; repeated
-    rows all stay. Rows with a null id are one conversation. Other columns are ignored. As each
-    conversation becomes one value, it must be smaller than 2 GB.
+    rows all stay. Rows with a null id are one conversation. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    numbered = F.struct("turn", turn(F.col("role"), F.col("text")).alias("said"))
-    in_order = F.sort_array(F.collect_list(numbered))
-    return rows.groupBy("conv_id").agg(in_order["said"].alias("turns"))
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    numbered = rows.select(
+        "conv_id",
+        F.expr(f"greatest(bigint(turn), 0) DIV {turns_per_part} AS part"),
+        F.struct("turn", turn(F.col("role"), F.col("text")).alias("said")).alias("numbered"),
+    )
+    long = numbered.where("part > 0").selectExpr("conv_id", "true AS in_parts").distinct()
+    marked = lookup(numbered, materialize(long), ["conv_id"], "left").fillna({"in_parts": False})
+    in_order = F.sort_array(F.collect_list("numbered"))
+    return marked.groupBy(*PART_KEYS).agg(in_order["said"].alias("turns"))
 
 
 def turn(role: Column, text: Column) -> Column:

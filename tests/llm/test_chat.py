@@ -8,10 +8,19 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermart.llm.chat_format import Template, chat_digests, format_chats, read_chats
-from ledgermart.llm.chat_layouts import LAYOUTS, Turn, canonical_turns, field_paths, turns_from_rows
-from tests.llm.corpora import Prose
+from ledgermart.llm.chat_format import Template, chat_digests, format_chats, join_parts, read_chats
+from ledgermart.llm.chat_layouts import (
+    LAYOUTS,
+    PART_KEYS,
+    Messages,
+    Turn,
+    canonical_turns,
+    field_paths,
+    turns_from_rows,
+)
+from tests.llm.corpora import Prose, in_any_order
 
+ROWS = "conv_id long, turn long, role string, text string"
 ASKED = [{"role": "user", "content": "Q"}]
 ANSWERED = [*ASKED, {"content": "A", "role": "assistant", "weight": 1}]
 
@@ -105,9 +114,7 @@ def test_control_strings_that_could_overlap_are_refused():
 
 def test_rows_are_gathered_in_a_fixed_order(spark):
     rows = [(1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, None, None, None)]
-    table = spark.createDataFrame(
-        [*rows, (None, 0, "user", "c")], "conv_id long, turn long, role string, text string"
-    )
+    table = spark.createDataFrame([*rows, (None, 0, "user", "c")], ROWS)
     found = turns_from_rows(table.selectExpr("*", "0 AS turns", "0 AS said")).collect()
     assert {row.conv_id: [tuple(turn) for turn in row.turns] for row in found} == {
         1: [("", ""), ("user", "a"), ("user", "a"), ("user", "b")],
@@ -115,5 +122,26 @@ def test_rows_are_gathered_in_a_fixed_order(spark):
     }
 
 
+def formatted_parts(spark, rows, turns_per_part):
+    table = spark.createDataFrame(rows, ROWS).selectExpr("*", "9 AS part", "9 AS in_parts")
+    parts = turns_from_rows(table, turns_per_part)
+    written = parts.withColumn("record", F.to_json(F.struct("turns")))
+    layouts = {"turns": [Messages("turns", "role", "text")]}
+    return format_chats(written, layouts=layouts, keys=PART_KEYS)
+
+
+def test_a_long_conversation_is_formatted_in_small_parts_that_make_up_the_whole(spark):
+    prose, roles = Prose(18), ["user", "assistant"]
+    rows = [(1, at, roles[at % 2], f"{prose.text(at % 5)}</s>😀") for at in range(1000)]
+    rows += [(None, at, "assistant", None if at else "x") for at in (None, -40, 3, 70, 70)]
+    rows += [(2, 0, "user", "short"), (3, 500, "assistant", "starts late")]
+    parts = formatted_parts(spark, rows, 16)
+    assert read_chats(parts).agg(F.max(F.size("turns"))).first()[0] == 16
+
+    whole = formatted_parts(spark, rows, 1000).drop("part", "in_parts")
+    assert in_any_order(join_parts(parts).collect()) == in_any_order(whole.collect())
+
+
 def test_an_empty_table_gives_no_rows(spark):
+    assert join_parts(formatted_parts(spark, [], 16)).isEmpty()
     assert chat_digests(format_chats(records(spark, []))).isEmpty()
