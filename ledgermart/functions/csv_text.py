@@ -27,6 +27,13 @@ def split_at_any_line_end(text: Column) -> Column:
     return F.when(text.contains("\r") | text.contains("\n"), several).otherwise(F.array(text))
 
 
+def close_last_quote(record: Column) -> Column:
+    """Close a quote that opens at the very end, which `from_csv` would take for the value."""
+    may_open = record.endswith(',"') | (record == '"')
+    opens = may_open & record.rlike(rf'\A(?:{_FIELD},)*+"\z')
+    return F.when(opens, F.concat(record, F.lit('"'))).otherwise(record)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record as they are written; `unquote` gives their values."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermart.functions.csv_text import split_at_any_line_end, split_fields, unquote
+from ledgermart.functions.csv_text import (
+    close_last_quote,
+    split_at_any_line_end,
+    split_fields,
+    unquote,
+)
 from ledgermart.functions.text import empty_as_null
 from ledgermart.sources.csv_splits import read_records
 
@@ -65,7 +70,8 @@ def _parse_records(texts: DataFrame, schema: StructType) -> DataFrame:
         .when(F.transform(header, is_expected) == F.lit([True] * len(schema)), False)
         .otherwise(F.raise_error(F.concat(F.lit("a different header in "), "file")))
     )
-    fields = F.inline(F.array(F.from_csv("record", schema.toDDL(), DIALECT)))
+    record = close_last_quote(F.col("record"))
+    fields = F.inline(F.array(F.from_csv(record, schema.toDDL(), DIALECT)))
     return texts.select("*", each).where(is_data).select(
         fields, F.expr("position + number - 1 AS _position")
     )

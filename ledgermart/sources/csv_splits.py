@@ -10,6 +10,7 @@ start of a field, and an unclosed one runs to the end of its file.
 
 import sys
 from bisect import bisect_left
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import groupby, pairwise
@@ -91,6 +92,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         pieces = F.expr("sort_array(collect_list(struct(position, string(text) AS text))).text")
         crossing = (
             lines.where(F.col("file").isin(*crossed))
+            .where(_may_be_crossed(ends))
             .mapInArrow(join, schema)
             .where("begun_at IS NOT NULL")
             .groupBy("file", "begun_at")
@@ -102,8 +104,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def _split_ends(lines: DataFrame) -> dict[str, list[SplitEnd]]:
     """Collects a few numbers for each split, of which the scheduler holds a list anyway."""
-    schema = """file string, start long, length long, bytes long, ends_inside array<boolean>,
-                closes boolean"""
+    schema = """file string, start long, length long, size long, bytes long,
+                ends_inside array<boolean>, closes boolean"""
     ends = {}
     for split in sorted(lines.mapInArrow(_summarize, schema).collect()):
         *_, read, open_since = ends.setdefault(split.file, [SplitEnd()])[-1]
@@ -113,21 +115,37 @@ def _split_ends(lines: DataFrame) -> dict[str, list[SplitEnd]]:
             open_since = split.start
         elif split.start - open_since > LONGEST_RECORD:
             raise ValueError(f"a quote after byte {open_since} of {split.file} is not closed")
-        ends[split.file].append(SplitEnd(split.start, split.length, read + split.bytes, open_since))
+        read += split.bytes
+        if split.size - read == len(BOM_UTF8):
+            # The bytes still missing are a short last line, or a mark that Spark has left out.
+            marked = first_bytes(lines.sparkSession, split.file, len(BOM_UTF8)) == BOM_UTF8
+            read = split.size if marked else read
+        ends[split.file].append(SplitEnd(split.start, split.length, read, open_since))
     return ends
 
 
+def _may_be_crossed(split_ends: Mapping[str, list[SplitEnd]]) -> str:
+    """SQL that holds in every split that starts or ends inside a record."""
+    starts = {
+        str(end.start)
+        for ends in split_ends.values()
+        for before, end in pairwise(ends)
+        if before.open_since is not None or end.open_since is not None
+    }
+    # The last split of a file has no summary.
+    return f"start IN ({', '.join(sorted(starts, key=int))}) OR start + length >= size"
+
+
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per split: if it ends in quotes after a start outside or inside, and if it closes those."""
-    for (file, start, length, _), parts in _by_split(batches):
+    for split, parts in _by_split(batches):
         inside, closes, size = np.array([False, True]), False, 0
         for lines in parts:
             states = _in_quotes_after(lines, inside)
             inside, closes = states[:, -1], closes or not states[1].all()
             size += _bytes(lines)
         outcome = {"bytes": size, "ends_inside": inside.tolist(), "closes": closes}
-        split = {"file": file, "start": start, "length": length}
-        yield pa.RecordBatch.from_pylist([split | outcome])
+        yield pa.RecordBatch.from_pylist([dict(zip(_SPLIT, split)) | outcome])
 
 
 def _join_lines(
@@ -144,7 +162,8 @@ def _join_lines(
         if [it[:2] for it in earlier[at : at + 1]] != ([] if is_last else [(start, length)]):
             raise RuntimeError(f"the splits of {file} have changed since it was opened")
         origin = position = (ranks[_without_scheme(file)] << _OFFSET_BITS) + read
-        for texts, closed in _joined(parts, line_end, continued is not None, size - read):
+        unread = size - read if is_last or earlier[at].read == size else -1
+        for texts, closed in _joined(parts, line_end, continued is not None, unread):
             begun_at = [None] * len(texts)
             if continued is not None:
                 begun_at[0], continued = continued, None
@@ -166,7 +185,10 @@ def _join_lines(
 def _joined(
     parts: Iterable[pa.Array], line_end: bytes, inside: bool, unread: int
 ) -> Iterator[tuple[pa.Array, bool]]:
-    """Lines joined wherever they end in quotes, without empty ones, and whether they are closed."""
+    """Lines joined wherever they end in quotes, without empty ones, and whether they are closed.
+
+    `unread` is the number of bytes left in the file if these are its last lines, else negative.
+    """
 
     def join(lines: pa.Array, bounds: Iterable[int]) -> pa.Array:
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines)
@@ -183,8 +205,9 @@ def _joined(
             if len(texts := texts.filter(pc.match_substring_regex(texts, r"[^\r\n]"))):
                 yield texts, True
     if inside:
-        # If the lines and their ends add up to the file, its last line end lies in the quotes.
-        if unread == 0:
+        # If the lines, their ends and any byte order mark add up to the file, its last line end
+        # lies in the quotes.
+        if unread in (0, len(BOM_UTF8)):
             pending.append(pa.array([b""], pending[0].type))
         yield join(pa.concat_arrays(pending), [0, sum(map(len, pending))]), False
 

@@ -1,6 +1,7 @@
 """CSV exports and deliveries."""
 
 import csv
+import io
 import random
 from collections import Counter
 from pathlib import Path
@@ -26,6 +27,9 @@ ODD_FILES = {
     "mixed ends": ('n,v\r1,"a\nb"\r2,c\n3,d\r\n', [("1", "a\nb"), ("2", "c"), ("3", "d")]),
     "unclosed quote": ('n,v\n1,a\n2,"b\n3,c\n4,d\n', [("1", "a"), ("2", "b\n3,c\n4,d\n")]),
     "cut off": ('n,v\n1,"b\n3,c', [("1", "b\n3,c")]),
+    "marked and unclosed": ('\ufeffn,v\n1,"b\n3,c\n', [("1", "b\n3,c\n")]),
+    "marked, long last line": ('\ufeffn,v\n1,"b and more\n', [("1", "b and more\n")]),
+    "marked and cut off": ('\ufeffn,v\n1,"b\n3,c', [("1", "b\n3,c")]),
     "quotes alone": ('n,v\n"\n","\n"\n"\n""\n",x', [("\n", "\n"), ('\n"\n', "x")]),
     "ragged": (
         '\ufeff"n",v\r\n1,""\r\n\r\n2\r\n3,"x\ny",surplus\r\n4,last',
@@ -71,6 +75,19 @@ def test_odd_files_read_the_same_however_they_are_split(spark, tmp_path, name, s
     assert_same_rows(scan_csv(with_splits_of(spark, split_bytes), str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("split_bytes", [5, 23, 2**27])
+def test_files_cut_off_anywhere_read_as_in_the_csv_module(spark, tmp_path, split_bytes):
+    whole, expected = '1,"a\n\nb"\n2,7"\n3,"x""\r\n,y\n"\n4,"z,"\n', []
+    for end in range(1, len(whole) + 1):
+        for name, mark in (("plain", ""), ("marked", "\ufeff")):
+            (tmp_path / f"{name}-{end}.csv").write_bytes(f"{mark}n,v\n{whole[:end]}".encode())
+            rows = csv.reader(io.StringIO(whole[:end], newline=""))
+            expected += [(number, "".join(value) or None) for number, *value in rows]
+    session = with_splits_of(spark, split_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 8)
+    assert_same_rows(scan_csv(session, str(tmp_path)), expected)
+
+
 def test_only_records_that_cross_a_boundary_are_shuffled(small_splits, tmp_path):
     (tmp_path / "export.csv").write_text("n,n,\n" + '1,"a,b",c\n' * 500)
     read = scan_csv(small_splits, str(tmp_path))
@@ -79,6 +96,14 @@ def test_only_records_that_cross_a_boundary_are_shuffled(small_splits, tmp_path)
     assert_same_rows(read, [("1", "a,b", "c")] * 500)
 
 
+def test_only_the_splits_of_a_crossing_record_are_joined_again(small_splits, tmp_path):
+    value = "line\n" * 40
+    (tmp_path / "export.csv").write_text("n\n" + "1\n" * 650 + f'"{value}"\n' + "1\n" * 1000)
+    read = scan_csv(small_splits, str(tmp_path))
+    assert "IN (700,1400)" in plan_of(read)
+    assert_same_rows(read, [("1",)] * 1650 + [(value,)])
+
+
 def test_a_quote_left_open_for_longer_than_any_value_is_named(small_splits, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_splits, "LONGEST_RECORD", 2000)
     (tmp_path / "export.csv").write_text('n\n"' + "line\n" * 1000)
