@@ -6,6 +6,7 @@ to blame is inferred (multiple-instance learning). The kernel lets an insult be
 letters inserted, and fragments such as "i.d.i.o.t" or "i d i o t" are also judged joined.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -31,6 +32,10 @@ _STEM_LENGTHS = (5, 7, _LONGEST_WORD)
 _INNOCENT_USE = 0.02
 _HARD_WORDS = 4000
 _REMEMBERED_WORDS = 2**22
+# A digit, soft hyphen or character of no width, between two letters.
+_FILLER = re.compile(r"[0-9\xad\u200b-\u200d\u2060\ufeff](?<=[^\W\d].)(?=[^\W\d])")
+# The length of a UTF-8 character, by its first byte.
+_CHARACTER_BYTES = np.digitize(np.arange(256), [0x00, 0xC0, 0xE0, 0xF0])
 
 
 @dataclass(frozen=True)
@@ -193,15 +198,17 @@ def _fit_machine(
 
 
 def _spelled(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list[str]:
-    """Spans of the texts in lower case, without white space and punctuation."""
+    """Spans of the texts in lower case, without white space, punctuation and fillers."""
     data = texts.data.tobytes().translate(NO_PUNCTUATION)
     spans = b"\n".join([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
-    return spans.replace(b" ", b"").decode(errors="replace").lower().split("\n")[: len(starts)]
+    joined = spans.replace(b" ", b"").decode(errors="replace").lower()
+    return _FILLER.sub("", joined).split("\n")[: len(starts)]
 
 
 def _fragment_chains(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The spans of words joined by one punctuation mark each, or of single letters by one blank."""
-    single, between = words.ends - words.starts == 1, texts.data.take(words.ends[:-1])
+    single = words.ends - words.starts == _CHARACTER_BYTES.take(texts.data.take(words.starts))
+    between = texts.data.take(words.ends[:-1])
     linked = (between > ord(" ")) | (between == ord(" ")) & single[:-1] & single[1:]
     linked &= words.starts[1:] == words.ends[:-1] + 1
     first, last = np.flatnonzero(np.diff(linked, prepend=False, append=False)).reshape(-1, 2).T

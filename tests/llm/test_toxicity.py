@@ -17,7 +17,7 @@ from ledgermart.llm.string_kernel import DECAY, MOST_SKIPPED, StringKernel
 from ledgermart.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpora import CLASHING, Prose, documents, odd_rows
 
-INSULTS = ["blockhead", "dunderpate", "fopdoodle", "lickspittle"]
+INSULTS = ["blockhead", "dunderpate", "fopdoodle", "lickspittle", "tölpé"]
 WORDS = st.lists(st.text("abé", min_size=1, max_size=9), min_size=1, max_size=6)
 
 
@@ -59,7 +59,7 @@ def model(spark):
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     prose = Prose(15)
     disguises = ["BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "f o p d o o d l e"]
-    disguises += ["dunnderpate", "lick*spitxtle"]
+    disguises += ["dunnderpate", "lick*spitxtle", "t ö l p é", "t1ö2l3pé", "\u200b".join("tölpé")]
     toxic = [f"{prose.text(20)} {it} {prose.text(20)}" for it in disguises]
     toxic.append(f"{prose.text(100_000)} fopdoodle")
     rows = list(enumerate(toxic + [prose.text(40) for _ in range(50)]))
@@ -68,7 +68,7 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
 
 
 def test_odd_rows_get_a_low_score_and_keep_their_columns(spark, model):
-    rows = odd_rows(Prose(16))
+    rows = [*odd_rows(Prose(16)), (1, "\u200b 7 \u200b\xad")]
     scored = score_toxicity(documents(spark, rows), model).collect()
     assert [0 <= row.score < 0.5 for row in scored] == [True] * len(rows)
     assert all(scored[0][name] == name for name in CLASHING if name != "score")
