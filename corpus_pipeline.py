@@ -49,8 +49,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the folder's `benchmark`."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), threshold=0.8, width=5)
+    """Drop documents that contain an item of the folder's `benchmark`, or 13 words of one in a row.
+
+    Line dedup may have taken some of an item's lines out of a document and left the others.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return decontaminate(docs, benchmark, threshold=0.8, width=5, passage=13)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

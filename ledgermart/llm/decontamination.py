@@ -9,6 +9,9 @@ those: each is found with a probability equal to the containment, however long t
 Items are partitioned by size, and each partition has its own sketch length and number of hits to
 ask for. Both allow for every shingle that a contained item may lack, so none is missed. Pairs with
 enough hits are verified on all of the item's shingles.
+
+A long quotation gives an item away even if it is a small share of it. So documents can also be
+screened for *passages*, runs of so many of an item's words that a single one counts.
 """
 
 from collections.abc import Iterator
@@ -50,21 +53,7 @@ def contained_items(
     table gives no rows.
     """
     share = as_fraction(threshold)
-    listed = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
-    items = listed.withColumn("item", F.xxhash64("item_id", "text")).mapInArrow(
-        partial(_item_shingles, width), "item long, item_id long, shingles array<long>"
-    )
-    items, shingles = materialize_and_measure(
-        items.where("size(shingles) > 0"), F.sum(F.size("shingles"))
-    )
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, shingles or 0))
-    suspects = materialize(
-        id_and_text(docs)
-        .select("*", text_key())
-        .mapInArrow(partial(_screen, width, bloom), "doc_id long, text_key long, found array<long>")
-        .distinct()
-    )
-
+    items, suspects = _screened(docs, _items(benchmark, width), width)
     candidates = (
         suspects.select(*_DOCUMENT, F.explode("found").alias("shingle"))
         .join(_sketches(items, share), "shingle")
@@ -81,12 +70,57 @@ def contained_items(
     )
 
 
+def quoting_documents(docs: DataFrame, benchmark: DataFrame, passage: int = 13) -> DataFrame:
+    """The `doc_id` and `text_key` of documents with any `passage` consecutive words of an item.
+
+    Words and odd rows are read as by `contained_items`. Shorter items have no such passage.
+    """
+    long_enough = _items(benchmark, passage).where(F.col("width") == passage)
+    items, suspects = _screened(docs, long_enough, passage)
+    return (
+        suspects.select(*_DOCUMENT, F.explode("found").alias("shingle"))
+        .join(items.select(F.explode("shingles").alias("shingle")), "shingle", "left_semi")
+        .select(_DOCUMENT)
+        .distinct()
+    )
+
+
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    passage: int | None = None,
 ) -> DataFrame:
-    """The documents, with all their columns, in which `contained_items` finds nothing."""
-    found = contained_items(docs, benchmark, threshold, width)
-    return without(docs, materialize(found.select(_DOCUMENT)))
+    """The documents, with all their columns, in which `contained_items` finds nothing.
+
+    If `passage` is given, those with so many consecutive words of an item go as well.
+    """
+    found = contained_items(docs, benchmark, threshold, width).select(_DOCUMENT)
+    if passage is not None:
+        found = found.union(quoting_documents(docs, benchmark, passage))
+    return without(docs, materialize(found))
+
+
+def _items(benchmark: DataFrame, width: int) -> DataFrame:
+    """The distinct items that have words, with their `shingles` and the `width` of those."""
+    listed = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+    items = listed.withColumn("item", F.xxhash64("item_id", "text")).mapInArrow(
+        partial(_item_shingles, width), "item long, item_id long, width long, shingles array<long>"
+    )
+    return items.where("size(shingles) > 0")
+
+
+def _screened(docs: DataFrame, items: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Store the items, and the documents with the shingles `found` in a filter of the items'."""
+    items, shingles = materialize_and_measure(items, F.sum(F.size("shingles")))
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, shingles or 0))
+    return items, materialize(
+        id_and_text(docs)
+        .select("*", text_key())
+        .mapInArrow(partial(_screen, width, bloom), "doc_id long, text_key long, found array<long>")
+        .distinct()
+    )
 
 
 def _sketches(items: DataFrame, share: Fraction) -> DataFrame:
@@ -115,7 +149,9 @@ def _item_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for rows, words in _words(batch):
             hashes, sizes = words.shingle_sets(width)
             shingles = to_lists(hashes.view(np.int64), sizes)
-            yield rows.select(["item", "item_id"]).append_column("shingles", shingles)
+            widths = pa.array(np.minimum(words.counts, width))
+            named = rows.select(["item", "item_id"]).append_column("width", widths)
+            yield named.append_column("shingles", shingles)
 
 
 def _bloom_filter(items: DataFrame, shingles: int) -> np.ndarray:

@@ -53,6 +53,14 @@ def test_only_the_rows_with_a_leak_go_and_all_columns_stay(spark):
     assert in_any_order(row[:2] for row in kept.collect()) == [(1, "clean"), (2, ""), (None, None)]
 
 
+def test_every_passage_of_an_item_counts_but_no_shorter_one(spark):
+    words = [f"w{it}" for it in range(60)]
+    rows = [(at, f"so {' '.join(words[at : at + 13])} it goes") for at in range(49)]
+    items = benchmark(spark, [(1, " ".join(words)), (2, None)])
+    kept = decontaminate(documents(spark, rows), items, passage=13)
+    assert [row.doc_id for row in kept.collect()] == [48]
+
+
 def test_empty_tables_give_no_leaks(spark):
     assert contained_items(documents(spark, []), benchmark(spark, [(1, "a b")])).isEmpty()
     assert decontaminate(documents(spark, [(1, "a b")]), benchmark(spark, [])).count() == 1

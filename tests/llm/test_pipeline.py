@@ -48,6 +48,21 @@ def test_each_stage_takes_effect(spark, folder):
     assert pack(spark, docs, folder).where("piece = 0").count() == docs.count()
 
 
+def test_a_leak_goes_even_if_line_dedup_took_a_part_of_it(spark, tmp_path):
+    prose = Prose(18)
+    lines = [prose.text(16) for _ in range(3)]
+    item = "\n".join(lines)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(it, f"{prose.text(60)} {item} {prose.text(60)}") for it in (1, 2)]
+    docs = documents(spark, [*rows, (3, prose.text(60))])
+    docs = materialize(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)))
+    later = docs.where("doc_id = 2").first().text
+    assert [line in later for line in lines] == [True, False, True]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [3]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         empty = spark.read.parquet(f"{folder}/{name}.parquet").limit(0)
