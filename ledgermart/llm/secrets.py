@@ -22,6 +22,8 @@ from ledgermart.storage.workspace import materialize
 
 CANDIDATE = r"""(?<![\w+/-])(?:(?<=[=:] ?["']?)[\w+/$<][!#-&(-+\--:<-~]{5,}+|[\w+/-]{16,}+={0,2})"""
 CONTEXT_CHARS = 48
+# A candidate has at least six characters, so this many of them fill the context on one side.
+_NEIGHBOURS = -(-CONTEXT_CHARS // 6)
 
 # Words that announce a credential, that announce a harmless identifier, and that fill in examples.
 SECRET_WORDS = "auth|bearer|credential|key|passw|private|pwd|secret|token"
@@ -99,10 +101,22 @@ def scan_secrets(
             "path": F.coalesce(carried.column(path), F.lit("")) if path else F.lit(""),
         },
     )
+    # Contexts are joined from these, as cutting them out of a text would scan it once for each.
+    tail = f"right(concat_ws('', get(values, at - 1), gap), {CONTEXT_CHARS})"
+    head = f"left(concat_ws('', gap, get(values, at)), {CONTEXT_CHARS})"
+    rows = compute_once(
+        rows,
+        {
+            "tails": F.expr(f"transform(gaps, (gap, at) -> {tail})"),
+            "heads": F.expr(f"transform(gaps, (gap, at) -> {head})"),
+        },
+    )
 
     def describe(value: Column, at: Column) -> Column:
-        before = F.right(F.get("gaps", at), F.lit(CONTEXT_CHARS))
-        after = F.left(F.get("gaps", at + 1), F.lit(CONTEXT_CHARS))
+        tails = (F.get("tails", at - step) for step in reversed(range(_NEIGHBOURS)))
+        heads = (F.get("heads", at + 1 + step) for step in range(_NEIGHBOURS))
+        before = F.right(F.concat_ws("", *tails), F.lit(CONTEXT_CHARS))
+        after = F.left(F.concat_ws("", *heads), F.lit(CONTEXT_CHARS))
         return F.struct(value.alias("value"), before.alias("before"), after.alias("after"))
 
     features = F.transform(

@@ -4,7 +4,7 @@ import string
 
 import pytest
 
-from ledgermart.llm.secrets import common_words, fit_secret_model, scan_secrets
+from ledgermart.llm.secrets import SecretModel, common_words, fit_secret_model, scan_secrets
 from tests.llm.corpora import CLASHING, Prose, documents, in_any_order, odd_rows
 
 FINDINGS = "before string, value string, after string, path string, is_secret boolean"
@@ -60,6 +60,28 @@ def test_unseen_secrets_are_masked_and_look_alikes_are_not(spark, model):
     assert not any(word in plan for word in ("Exchange", "Python", "Arrow"))
 
 
+def test_a_key_name_that_is_itself_a_candidate_still_announces_its_secret(spark, model):
+    # The credential is made up for the test.
+    value = "9f3c07b1e84a52d6c0b7f19e3a6d4c28"
+    leads = ['GITHUB_CLIENT_SECRET = "', "GITHUB_CLIENT_SECRET=", "DATABASE_PASSWORD="]
+    leads += ["LAST_DEPLOYED_COMMIT="]
+    rows = [(at, f"total {lead}{value} report", "app/main.py") for at, lead in enumerate(leads)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, file string")
+    scanned = scan_secrets(docs, model, path="file").orderBy("doc_id").collect()
+    assert [value in row.text for row in scanned] == [False, False, False, True]
+
+
+def test_the_context_reaches_48_characters_across_other_candidates(spark):
+    secret_word_nearby = SecretModel(("word",), "features[16]")
+    # The values are made up for the test.
+    values = " :111111" * 5
+    texts = [f"pwd{' ' * blanks}{values} :222222" for blanks in (3, 4)]
+    texts += [f":222222{values}{' ' * blanks}pwd" for blanks in (5, 6)]
+    scanned = scan_secrets(documents(spark, enumerate(texts)), secret_word_nearby)
+    found = [(row.n_candidates, "222222" in row.text) for row in scanned.sort("doc_id").collect()]
+    assert found == [(6, False), (6, True)] * 2
+
+
 def test_odd_rows_and_other_columns_pass_unchanged(spark, model):
     rows = [row for row in odd_rows(Prose(12)) if len(row[1] or "") < 10]
     rows += [(1, "just words " * 100_000)] * 2
