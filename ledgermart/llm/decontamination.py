@@ -45,15 +45,15 @@ def contained_items(
     """Per document and item in it: `doc_id`, `text_key`, `item_id` and `containment`.
 
     `benchmark` has `item_id` and `text`. Shingles are `width` words, whatever their case and ASCII
-    punctuation. A shorter text is one shingle, so a very short item matches only documents that
-    say nothing else.
+    punctuation. A shorter item is one shingle, and is found wherever a document has its words in a
+    row, however common they are.
 
     Texts of any length are searched whole; null and empty ones match nothing. Rows that repeat both
     id and text count once, and null ids are passed on. Other columns are ignored, and an empty
     table gives no rows.
     """
     share = as_fraction(threshold)
-    items, suspects = _screened(docs, _items(benchmark, width), width)
+    items, suspects = _screened(docs, _items(benchmark, width))
     candidates = (
         suspects.select(*_DOCUMENT, F.explode("found").alias("shingle"))
         .join(_sketches(items, share), "shingle")
@@ -76,7 +76,7 @@ def quoting_documents(docs: DataFrame, benchmark: DataFrame, passage: int = 13)
     Words and odd rows are read as by `contained_items`. Shorter items have no such passage.
     """
     long_enough = _items(benchmark, passage).where(F.col("width") == passage)
-    items, suspects = _screened(docs, long_enough, passage)
+    items, suspects = _screened(docs, long_enough)
     return (
         suspects.select(*_DOCUMENT, F.explode("found").alias("shingle"))
         .join(items.select(F.explode("shingles").alias("shingle")), "shingle", "left_semi")
@@ -105,20 +105,22 @@ def decontaminate(
 def _items(benchmark: DataFrame, width: int) -> DataFrame:
     """The distinct items that have words, with their `shingles` and the `width` of those."""
     listed = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
-    items = listed.withColumn("item", F.xxhash64("item_id", "text")).mapInArrow(
+    return listed.withColumn("item", F.xxhash64("item_id", "text")).mapInArrow(
         partial(_item_shingles, width), "item long, item_id long, width long, shingles array<long>"
     )
-    return items.where("size(shingles) > 0")
 
 
-def _screened(docs: DataFrame, items: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+def _screened(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store the items, and the documents with the shingles `found` in a filter of the items'."""
-    items, shingles = materialize_and_measure(items, F.sum(F.size("shingles")))
+    items, (shingles, widths) = materialize_and_measure(
+        items, F.struct(F.sum(F.size("shingles")), F.collect_set("width"))
+    )
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, shingles or 0))
+    schema = "doc_id long, text_key long, found array<long>"
     return items, materialize(
         id_and_text(docs)
         .select("*", text_key())
-        .mapInArrow(partial(_screen, width, bloom), "doc_id long, text_key long, found array<long>")
+        .mapInArrow(partial(_screen, sorted(widths), bloom), schema)
         .distinct()
     )
 
@@ -147,11 +149,12 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
 def _item_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, words in _words(batch):
-            hashes, sizes = words.shingle_sets(width)
-            shingles = to_lists(hashes.view(np.int64), sizes)
-            widths = pa.array(np.minimum(words.counts, width))
-            named = rows.select(["item", "item_id"]).append_column("width", widths)
-            yield named.append_column("shingles", shingles)
+            widths = np.minimum(words.counts, width)
+            named = rows.select(["item", "item_id"]).append_column("width", pa.array(widths))
+            for own in np.unique(widths[widths > 0]).tolist():
+                hashes, sizes = words.shingle_sets(own)
+                shingles = to_lists(hashes.view(np.int64), sizes)
+                yield named.append_column("shingles", shingles).filter(widths == own)
 
 
 def _bloom_filter(items: DataFrame, shingles: int) -> np.ndarray:
@@ -170,17 +173,20 @@ def _bloom_filter(items: DataFrame, shingles: int) -> np.ndarray:
 
 
 def _screen(
-    width: int, bloom: Broadcast, batches: Iterator[pa.RecordBatch]
+    widths: list[int], bloom: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The documents that may have shingles of the benchmark, with those shingles."""
     for batch in batches:
         for rows, words in _words(batch):
-            hashes, sizes = words.shingles(width)
-            hashes, owners = hashes.view(np.int64), owners_of(sizes)
-            for group in _BIT_GROUPS:
-                word = bloom.value[hashes & (len(bloom.value) - 1)]
-                passed = np.flatnonzero((word >> ((hashes >> group) & 63)) & 1)
-                hashes, owners = hashes[passed], owners[passed]
-            owners, hashes = np.unique(np.stack([owners, hashes]), axis=1)
+            found = [np.empty((2, 0), np.int64)]
+            for width in widths:
+                hashes, sizes = words.shingles(width)
+                hashes, owners = hashes.view(np.int64), owners_of(sizes)
+                for group in _BIT_GROUPS:
+                    word = bloom.value[hashes & (len(bloom.value) - 1)]
+                    passed = np.flatnonzero((word >> ((hashes >> group) & 63)) & 1)
+                    hashes, owners = hashes[passed], owners[passed]
+                found.append(np.stack([owners, hashes]))
+            owners, hashes = np.unique(np.hstack(found), axis=1)
             starts, counts = runs(owners)
             yield rows.take(owners[starts]).append_column("found", to_lists(hashes.copy(), counts))

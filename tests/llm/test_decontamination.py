@@ -14,13 +14,15 @@ def benchmark(spark, items):
 
 
 def compared_with_every_item(rows, items, threshold):
-    def with_shingles(table):
+    def with_words(table):
         words = {row: re.findall(r"[^\s!]+", (row[1] or "").lower()) for row in table}
-        return [(row[0], shingles(words[row], 5)) for row in words if words[row]]
+        return [(row[0], words[row]) for row in words if words[row]]
 
-    wanted = with_shingles(items)
-    for doc_id, document in with_shingles(rows):
-        for item_id, item in wanted:
+    wanted = [(item_id, min(len(it), 5), shingles(it, 5)) for item_id, it in with_words(items)]
+    for doc_id, words in with_words(rows):
+        by_width = {width: shingles(words, width) for width in range(1, 6)}
+        for item_id, width, item in wanted:
+            document = by_width[width]
             if len(item & document) >= Fraction(str(threshold)) * len(item):
                 yield doc_id, item_id, len(item & document) / len(item)
 
@@ -53,6 +55,14 @@ def test_only_the_rows_with_a_leak_go_and_all_columns_stay(spark):
     assert in_any_order(row[:2] for row in kept.collect()) == [(1, "clean"), (2, ""), (None, None)]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = [(1, "one"), (2, "two b"), (3, "three b c"), (4, "four b c d"), (5, "five b c d e")]
+    rows = [(at, f"it says that {item.upper()}, and more") for at, item in items]
+    rows += [(6, "at the very end comes two b"), (7, "someone has b two three b x c"), (8, "two")]
+    found = contained_items(documents(spark, rows), benchmark(spark, items)).drop("text_key")
+    assert in_any_order(found.collect()) == [*((at, at, 1.0) for at, _ in items), (6, 2, 1.0)]
+
+
 def test_every_passage_of_an_item_counts_but_no_shorter_one(spark):
     words = [f"w{it}" for it in range(60)]
     rows = [(at, f"so {' '.join(words[at : at + 13])} it goes") for at in range(49)]
