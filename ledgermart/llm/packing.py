@@ -4,6 +4,9 @@ A piece takes up three resources of a sequence: tokens, one of its document slot
 whose cost is the square of the piece's length when documents are masked from each other. Pieces
 are placed from the longest down, each into the sequence that has room in all three and is left with
 the least weighted norm of room (Panigrahy et al., 2011).
+
+Pieces of one length are alike to this rule. So the whole corpus is planned at once from the number
+of pieces of each length, in time and memory that depend only on how many lengths there are.
 """
 
 import zlib
@@ -14,7 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import bounds_of, owners_of, ranges, to_lists
@@ -22,7 +25,7 @@ from ledgermart.llm.documents import id_and_text
 from ledgermart.llm.tokens import Encoder
 from ledgermart.llm.words import Texts
 from ledgermart.llm.workers import share
-from ledgermart.storage.workspace import materialize_and_measure
+from ledgermart.storage.workspace import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -79,8 +82,8 @@ def pack_pieces(
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to the rows of `token_pieces`, replacing any such columns.
 
-    Pieces are dealt into pools of about `pool_size`, which are packed independently. Every pool has
-    the corpus's mix of lengths, so that costs about one sequence in each. Ties go by id and piece.
+    The sequences are those of `best_fit` over all pieces. Pools of about `pool_size` only share out
+    the work of looking up each piece's place: equally long pieces go by pool, id and piece.
     A piece that alone exceeds the capacity gets a sequence to itself. No pieces give no rows.
     """
     # The row's number spreads even identical rows; it is stored, so a retried task deals alike.
@@ -89,18 +92,31 @@ def pack_pieces(
     )
     numbered, count = materialize_and_measure(numbered, F.count("*"))
     pools = 1 + count // pool_size
+    dealt = numbered.select("piece", F.pmod(F.xxhash64("number"), F.lit(pools)).alias("pool"))
+    tallies = materialize(dealt.groupBy("pool", F.col("piece.length").alias("length")).count())
+
+    longest_first = [("length", "descending")]
+    totals = tallies.groupBy("length").agg(F.sum("count")).toArrow().sort_by(longest_first)
+    lengths, counts = (column.to_numpy() for column in totals.columns)
+    plan = pieces.sparkSession.sparkContext.broadcast(_plan(lengths, counts, capacity))
 
-    def pack_pool(rows):
-        keys = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+    def place(rows, tally):
+        keys = [*longest_first, ("doc_id", "ascending"), ("piece", "ascending")]
         ordered = rows["piece"].combine_chunks()
-        ordered = ordered.take(pc.sort_indices(ordered, keys))
-        sequences, offsets = best_fit(ordered.field("length").to_numpy(), capacity)
-        sequence_ids = sequences * pools + rows["pool"][0].as_py()
+        ordered, tally = ordered.take(pc.sort_indices(ordered, keys)), tally.sort_by(longest_first)
+        longer = bounds_of(counts)[np.searchsorted(-lengths, -tally["length"].to_numpy())]
+        ranks = ranges(longer + tally["earlier"].to_numpy(), tally["count"].to_numpy())
+        steps = plan.value[np.searchsorted(plan.value[:, 0], ranks, "right") - 1]
+        first_rank, first_sequence, each, filled = steps.T
+        further, slot = np.divmod(ranks - first_rank, each)
+        sequence_ids = first_sequence + further
+        offsets = filled + slot * ordered.field("length").to_numpy()
         return pa.table({"piece": ordered, "sequence_id": sequence_ids, "offset": offsets})
 
-    dealt = numbered.select("piece", F.pmod(F.xxhash64("number"), F.lit(pools)).alias("pool"))
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("pool"))
+    ranked = tallies.withColumn("earlier", so_far - F.col("count"))
     schema = dealt.select("piece").schema.toNullable().toDDL() + ", sequence_id long, offset long"
-    packed = dealt.groupBy("pool").applyInArrow(pack_pool, schema)
+    packed = dealt.groupBy("pool").cogroup(ranked.groupBy("pool")).applyInArrow(place, schema)
     return packed.select("piece.*", "sequence_id", "offset")
 
 
@@ -133,3 +149,39 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
         chosen[piece], offsets[piece] = sequence, capacity.tokens - room[0, sequence]
         room[:, sequence] -= need
     return chosen, offsets
+
+
+def _plan(lengths: np.ndarray, counts: np.ndarray, capacity: Capacity) -> np.ndarray:
+    """`best_fit` for `counts` pieces of each length, as steps of (rank, sequence, each, offset).
+
+    From the piece of that rank up to the next step's, consecutive sequences take `each` pieces at
+    `offset`. The best sequence for a piece stays the best for its like until it has no more room,
+    so a *block* of consecutive sequences with the same room is filled in one step.
+    """
+    full = np.array([capacity.tokens, capacity.documents, capacity.attention * capacity.tokens**2])
+    weights = np.array(capacity.weights) / full**2
+    # Block 0 has the sequences that are still empty. A length splits off at most two new blocks.
+    room = np.repeat(full[:, None].astype(float), 2 * len(lengths) + 1, axis=1)
+    firsts, sizes = np.zeros((2, room.shape[1]), np.int64)
+    sizes[0], blocks, rank, steps = counts.sum() + 1, 1, 0, []
+    for length, count in zip(lengths.tolist(), counts.tolist()):
+        need = np.array([length, 1, length**2], float)
+        roomy = 1 + np.flatnonzero((room[:, 1:blocks] >= need[:, None]).all(axis=0))
+        norms = weights @ (room.take(roomy, axis=1) - need[:, None]) ** 2
+        best_first = iter(roomy[np.lexsort((firsts[roomy], norms))])
+        block = next(best_first, 0)
+        while count:
+            fitting = int((room[need > 0, block] // need[need > 0]).min())
+            each = min(max(fitting, 1), count)
+            taken = min(count // each, int(sizes[block]))
+            steps.append((rank, firsts[block], each, capacity.tokens - int(room[0, block])))
+            rank, count = rank + taken * each, count - taken * each
+            if taken == sizes[block]:
+                room[:, block] -= each * need
+                block = next(best_first, 0)
+            else:
+                room[:, blocks] = room[:, block] - each * need
+                firsts[blocks], sizes[blocks] = firsts[block], taken
+                firsts[block], sizes[block] = firsts[block] + taken, sizes[block] - taken
+                blocks += 1
+    return np.array(steps, np.int64).reshape(-1, 4)

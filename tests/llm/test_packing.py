@@ -59,6 +59,18 @@ def test_sequences_hold_every_token_once_without_gaps(spark):
     assert len(by_sequence) <= 1.03 * sum(row.length for row in placed) / 256
 
 
+@pytest.mark.parametrize("capacity", [Capacity(tokens=64), Capacity(64, 4, 0.5, (1, 1, 1))])
+def test_many_pools_give_the_sequences_of_one_best_fit(spark, capacity):
+    lengths = np.sort(np.random.default_rng(2).geometric(0.06, 2000))[::-1]
+    rows = [(at, 0, length) for at, length in enumerate(lengths.tolist())]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    placed = pack_pieces(pieces, capacity, pool_size=50).collect()
+    chosen, offsets = best_fit(lengths, capacity)
+    assert sorted(row[:3] for row in placed) == rows
+    assert len({row.sequence_id for row in placed}) == chosen.max() + 1
+    assert sorted(row[2:] for row in placed) == sorted(zip(lengths, chosen, offsets))
+
+
 def test_every_constraint_holds():
     lengths = np.sort(np.random.default_rng(1).geometric(0.06, 600).clip(max=70))[::-1]
     chosen, _ = best_fit(lengths, Capacity(100, documents=4, attention=0.5, weights=(1, 1, 1)))
