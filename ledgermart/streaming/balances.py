@@ -2,20 +2,24 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ledgermart.functions.conversions import MONEY, MONEY_TOTAL
+from ledgermart.functions.conversions import MONEY_TOTAL
 from ledgermart.reports.bookkeeping import ACCOUNT, MOVEMENT
+from ledgermart.session import default_settings
 from ledgermart.sources import records, schemas
 from ledgermart.storage.tables import DELETED
 from ledgermart.streaming.base import AggregatedTable, schemas_of
 from ledgermart.streaming.state import replacements
 
-_SHARE = f"user_id string, customer_id string, transaction_type string, amount {MONEY}"
 _TOTALS = {
     "credits": "if(transaction_type = 'credit', amount, 0)",
     "debits": "if(transaction_type = 'debit', amount, 0)",
     "balance": "if(transaction_type = 'credit', amount, -amount)",
 }
+# Spark refuses one aggregation after another, in case a watermark drops rows between them. Neither
+# of the two here has a watermark or a time in its key, so no row is ever late.
+_SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 class AccountBalances(AggregatedTable):
@@ -31,17 +35,19 @@ class AccountBalances(AggregatedTable):
                  debits {MONEY_TOTAL}, balance {MONEY_TOTAL}"""
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
-        share = F.to_json(F.struct(*(spec.name for spec in MOVEMENT)))
+        fields = [spec.name for spec in MOVEMENT]
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in fields)
+        counts = F.expr(f"NOT deleted AND transaction_type IN ('credit', 'debit') AND {complete}")
         changes = records.changes(transactions, *MOVEMENT)
-        moved = (
-            replacements(changes.withColumn("value", F.when(~F.col("deleted"), share)))
-            .select("sign", F.inline(F.array(F.from_json("value", _SHARE))))
-            .dropna()
-            .where("transaction_type IN ('credit', 'debit')")
-        )
+        shares = changes.withColumn("value", F.when(counts, F.struct(*fields)))
+        moved = replacements(shares).select("sign", "value.*")
         totals = [
             F.sum(F.col("sign") * F.expr(amount)).cast(MONEY_TOTAL).alias(name)
             for name, amount in _TOTALS.items()
         ]
         balances = moved.groupBy(*ACCOUNT).agg(F.sum("sign").alias("entries"), *totals)
         return balances.withColumn(DELETED, F.col("entries") == 0)
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        with default_settings(self.spark, _SETTINGS):
+            return super().start(*streams, every=every)

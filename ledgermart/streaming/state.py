@@ -3,8 +3,6 @@
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
-from operator import itemgetter
 from typing import Literal
 
 import numpy as np
@@ -12,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgermart.storage.tables import DELETED
@@ -22,7 +21,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _WHOLE_NUMBERS = ("start", "end", "next_start", "entries", "amounts")
 _RUN = np.dtype([*((name, "<i8") for name in _WHOLE_NUMBERS), ("amount", "<f8")])
 _LATEST = 2**63 - 1
-_OLD_AND_NEW = pd.Index(["old", "new"])
 
 
 def drop_repeats(changes: DataFrame) -> DataFrame:
@@ -31,21 +29,30 @@ def drop_repeats(changes: DataFrame) -> DataFrame:
 
 
 def replacements(changes: DataFrame) -> DataFrame:
-    """From a stream of changes with a text `value`, how each batch alters the documents' values.
+    """From a stream of changes with a `value`, how each batch alters the documents' values.
 
-    If a batch holds a document's last change so far in log order, the old `value` is given with
-    `sign` -1 and the new one with 1. The state is that change; a null value stands for none.
+    A document's value is that of its last change in log order; null stands for none. If a batch
+    alters it, the old `value` is given with `sign` -1 and the new one with 1. The stream must run
+    in update mode.
+
+    Each task first reduces its rows, an Arrow batch at a time, to one change per document. The
+    state keeps those with the time of their micro-batch, which tells the present batch's changes
+    from earlier ones. So a document's state grows with the batches that hold it, not with its rows.
     """
     ordered = changes.selectExpr(
         "document_id", f"coalesce(unix_micros(row_time), {-_LATEST}) AS time", "event_id", "value"
     )
-    replaced = ordered.groupBy("document_id").applyInPandasWithState(
-        _replace_value,
-        "old string, new string",
-        "time long, event_id long, value string",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    known = (
+        ordered.mapInArrow(_reduce_to_last_changes, ordered.schema)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("document_id")
+        .agg(F.expr("collect_list(struct(time, event_id, batch_time, value)) AS changes"))
+    )
+    values = known.selectExpr(
+        "array_max(filter(changes, it -> it.batch_time != current_timestamp())).value AS old",
+        "array_max(changes).value AS new",
     )
+    replaced = values.where("NOT old <=> new")
     return replaced.selectExpr("stack(2, -1, old, 1, new) AS (sign, value)").dropna()
 
 
@@ -81,16 +88,12 @@ def changed_runs(activity: DataFrame, max_gap: int, key: Literal["start", "end"]
     )
 
 
-def _replace_value(
-    _: tuple[str], changes: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    old = state.getOption
-    rows = (tuple(row[1:]) for frame in changes for row in frame.to_numpy())
-    new = max(chain([old] if old else [], rows), key=itemgetter(0, 1))
-    if new is not old:
-        state.update(new)
-        values = np.array([[old and old[2], new[2]]], object)
-        yield pd.DataFrame(values, columns=_OLD_AND_NEW, dtype=object)
+def _reduce_to_last_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        last_first = batch.sort_by([("time", "descending"), ("event_id", "descending")])
+        documents = last_first["document_id"].dictionary_encode(null_encoding="encode")
+        _, places = np.unique(documents.indices.to_numpy(), return_index=True)
+        yield last_first.take(places)
 
 
 def _reduce_to_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

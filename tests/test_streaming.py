@@ -4,6 +4,7 @@ Every delivery is taken in by a new query that resumes from the checkpoint, and
 if the application had died after writing the batch and before committing it.
 """
 
+import random
 from datetime import date, datetime
 from itertools import count
 
@@ -199,6 +200,63 @@ def test_edits_and_deletions_are_taken_back_from_balances(feeder):
     assert_same_rows(balances, [("u", "b", 2, 7, 2, 5)])
 
 
+def test_balances_equal_a_recount_after_every_batch_in_any_order(feeder):
+    draw = random.Random(5)
+    changes = [
+        {
+            "event_id": number,
+            "of": f"d{draw.randrange(40)}",
+            "at": draw.choice([None, "2021-03-01", "2021-03-02", "2021-03-03"]),
+            "operation": draw.choice(["CREATE", "UPDATE", "UPDATE", "DELETE"]),
+            "user": draw.choice(["u", "u", "U", "v", None]),
+            "customer_id": draw.choice([*"abcdef", "", None]),
+            "kind": draw.choice(["credit", "credit", "debit", "debit", "Credit", None]),
+            "amount": draw.choice([*range(-2, 9), None]),
+        }
+        for number in range(240)
+    ]
+    arrivals = draw.sample(changes + changes[::3], 320)
+
+    def recount(seen: list[dict]) -> list[tuple]:
+        in_log_order = sorted(seen, key=lambda it: (it["at"] or "", it["event_id"]))
+        accounts = {}
+        for it in {it["of"]: it for it in in_log_order}.values():
+            account, amount = (it["user"], it["customer_id"]), it["amount"]
+            if it["operation"] != "DELETE" and None not in (*account, amount):
+                shares = {"credit": (1, amount, 0, amount), "debit": (1, 0, amount, -amount)}
+                if it["kind"] in shares:
+                    accounts.setdefault(account, []).append(shares[it["kind"]])
+        return [(*account, *map(sum, zip(*shares))) for account, shares in accounts.items()]
+
+    deliver = feeder(AccountBalances)
+    for end in (80, 160, 240, 320):
+        balances = deliver(transactions=[entry(**it) for it in arrivals[end - 80 : end]])
+        assert_same_rows(balances, recount(arrivals[:end]))
+
+
+def test_balances_keep_little_state_and_call_no_python_per_document(spark, tmp_path):
+    table, landing = AccountBalances(spark, str(tmp_path / "table")), tmp_path / "landing"
+    landing.mkdir()
+    settings = spark.conf.getAll
+
+    def take_in(numbers: range, **more) -> list:
+        rows = [entry(it, "u", amount=it, customer_id=f"c{it % 200}", **more) for it in numbers]
+        write_table(landing / str(numbers.start), "raw_transactions", rows)
+        query = table.start(table.arriving("transactions", str(landing)))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators
+
+    take_in(range(400))
+    accounts, documents = take_in(range(400, 20_000), of="d7")
+    assert accounts.operatorName == documents.operatorName == "stateStoreSave"
+    assert (accounts.numRowsUpdated, accounts.numRowsTotal) == (2, 200)
+    assert (documents.numRowsUpdated, documents.numRowsTotal) == (1, 400)
+    assert 0 < documents.customMetrics["rocksdbTotalBytesWritten"] < 2000
+    edited = table.read().where("entries != 2").select("customer_id", "entries", "balance")
+    assert_same_rows(edited, [("c7", 1, 207), ("c199", 3, 199 + 399 + 19_999)])
+    assert spark.conf.getAll == settings
+
+
 def test_the_ages_of_silent_users_keep_counting(spark, feeder, tmp_path):
     profile = snapshot(1, "u", user_last_activity=seconds("2022-04-08"))
     feeder(CustomerTable, run_time=RUN_TIME)(transactions=[entry(1, "u")], users=[profile])
